@@ -1,4 +1,7 @@
-"""Null-preserving helpers for floating-point columns."""
+"""Helpers for missing and floating-point values."""
+
+import operator
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,6 +10,11 @@ from pyspark.sql import functions as F
 TOLERANCE = 1e-9
 
 
+def all_known(*columns: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, Spark can push each test down by itself."""
+    return reduce(operator.and_, map(F.isnotnull, columns))
+
+
 def finite(column: str) -> Column:
     """The value, or null for NaN and the infinities. Spark orders NaN above infinity."""
     return F.when(F.abs(column) < float("inf"), F.col(column))

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.numbers import all_known
 from shelfcast.operators.frames import broadcast_if_small, number_distinct
 from shelfcast.operators.series import SERIES_DAY, pack
 from shelfcast.sources.results import read_result, write_table
@@ -53,17 +54,17 @@ def with_sales_features(rows: DataFrame, before: str = "position") -> DataFrame:
     A rolling value is null unless its whole window is known. The terms are written out, which Spark
     compiles to plain array reads; sliding window frames need a sort and run several times slower.
     """
-
-    def terms(template: str, window: int) -> str:
-        return " + ".join(template.format(back=back, window=window) for back in range(1, window + 1))
-
-    squared_gap = "pow(back_{back} - roll_mean_{window}, 2)"
-    earlier = [f"get(sales_path, {before} - {back}) AS back_{back}" for back in range(1, LOOKBACK + 1)]
-    lags = [f"back_{lag} AS lag_{lag}" for lag in LAGS]
-    means = [f"({terms('back_{back}', size)}) / {size} AS roll_mean_{size}" for size in WINDOWS]
-    deviations = [f"sqrt(({terms(squared_gap, size)}) / {size - 1}) AS roll_std_{size}" for size in WINDOWS]
-    featured = rows.selectExpr("*", *earlier).selectExpr("*", *lags, *means).selectExpr("*", *deviations)
-    return featured.select(*rows.columns, *SALES_FEATURES)
+    earlier = [f"get(sales_path, {before} - {back}) AS lag_{back}" for back in range(1, LOOKBACK + 1)]
+    means, deviations = [], []
+    for window in WINDOWS:
+        lags, mean = [f"lag_{back}" for back in range(1, window + 1)], f"roll_mean_{window}"
+        squares = [f"({lag} - {mean}) * ({lag} - {mean})" for lag in lags]
+        means.append(f"({' + '.join(lags)}) / {window} AS {mean}")
+        deviations.append(f"sqrt(({' + '.join(squares)}) / {window - 1}) AS roll_std_{window}")
+    featured = rows.selectExpr("*", *earlier).selectExpr("*", *means).selectExpr("*", *deviations)
+    # Filters cannot cross a generator. Without this one-row one, a later filter on a feature would be
+    # pushed down with all these terms inlined, and planning would grow exponentially in their number.
+    return featured.select(*rows.columns, F.inline(F.array(F.struct(*SALES_FEATURES))))
 
 
 def lag_features(series: DataFrame) -> DataFrame:
@@ -84,7 +85,8 @@ def affected_lag_features(series: DataFrame) -> DataFrame:
 
 def training_rows(featured: DataFrame, cutoff: date | None) -> DataFrame:
     """The rows before ``cutoff`` whose label and ``FEATURES`` are all known."""
-    return featured.where(F.col("date") < F.lit(cutoff)).select(*SERIES_DAY, "sales", *FEATURES).dropna()
+    usable = (F.col("date") < F.lit(cutoff)) & all_known("sales", *FEATURES)
+    return featured.where(usable).select(*SERIES_DAY, "sales", *FEATURES)
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions import arrays
+from shelfcast.functions.numbers import all_known
 from shelfcast.operators.calendar import with_calendar
 from shelfcast.operators.features import COVARIATES, LOOKBACK, pack_panel
 from shelfcast.operators.horizons import Horizon, unroll, with_history
@@ -59,8 +60,8 @@ def readiness_report(origins: DataFrame) -> DataFrame:
 
 def covariates_by_step(origins: DataFrame) -> DataFrame:
     """The covariates of every series with history on every forecast date, and whether all are known."""
-    complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in COVARIATES))
-    return unroll(with_history(origins), {}).select(*SERIES_DAY, "step", *COVARIATES, complete.alias("complete"))
+    complete = all_known(*COVARIATES).alias("complete")
+    return unroll(with_history(origins), {}).select(*SERIES_DAY, "step", *COVARIATES, complete)
 
 
 def with_planned_days(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.numbers import all_known
 from shelfcast.operators.frames import broadcast_if_small, latest_per_key
 from shelfcast.operators.series import SERIES_DAY
 
@@ -16,7 +17,7 @@ def with_problem(reports: DataFrame, stores: DataFrame, calendar: DataFrame) ->
     known_stores = broadcast_if_small(stores.select("store_id", F.lit(True).alias("known_store")))
     known_dates = F.broadcast(calendar.select("date", F.lit(True).alias("known_date")))
     problem = (
-        F.when(F.isnull("store_id") | F.isnull("item_id") | F.isnull("date"), "missing_key")
+        F.when(~all_known(*SERIES_DAY), "missing_key")
         .when(F.isnull("known_store"), "unknown_store")
         .when(F.isnull("known_date"), "unknown_date")
         .when(F.isnull("sales"), "missing_sales")

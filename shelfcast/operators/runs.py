@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions import metrics
-from shelfcast.functions.numbers import clip_at_zero, finite
+from shelfcast.functions.numbers import all_known, clip_at_zero, finite
 from shelfcast.operators.frames import broadcast_if_small
 from shelfcast.operators.series import SERIES, SERIES_DAY, join_series
 
@@ -42,7 +42,7 @@ def match_actuals(forecasts: DataFrame, series: DataFrame) -> DataFrame:
 
 def pairs(matches: DataFrame) -> DataFrame:
     """The matches whose forecast and sales are both known."""
-    return matches.where(F.isnotnull("sales") & F.isnotnull("sales_pred"))
+    return matches.where(all_known("sales", "sales_pred"))
 
 
 def full_weeks(paired: DataFrame, *attributes: str) -> DataFrame:

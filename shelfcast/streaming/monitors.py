@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.numbers import all_known
 from shelfcast.operators.segments import MOMENTS, with_moments, with_ratios
 from shelfcast.operators.series import SERIES, pack
 from shelfcast.plans.inputs import Inputs
@@ -20,7 +21,7 @@ _FLAGS = ["incomplete", "late", "zero"]
 def _arrivals(batch: DataFrame, batch_id: int) -> DataFrame:
     """Each report of a batch with its flags and the number of its copies in that batch."""
     received_date = F.to_date("received_at")
-    incomplete = F.isnull("store_id") | F.isnull("item_id") | F.isnull("date") | F.isnull("sales")
+    incomplete = ~all_known(*SERIES, "date", "sales")
     return batch.groupBy(
         received_date.alias("received_date"),
         "report_id",
