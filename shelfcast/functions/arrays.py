@@ -1,6 +1,6 @@
 """Expressions over arrays that hold one series' values in date order."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -13,6 +13,11 @@ def date_array(dates: Iterable[date]) -> Column:
     return F.expr(f"array({literals})").cast("array<date>")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once for ``body``. Named inside a lambda, it would be redone for every element."""
+    return F.transform(F.array(value), body)[0]
+
+
 def tail(values: Column, count: int) -> Column:
     """The last ``count`` elements, or all if there are fewer."""
     return F.slice(values, F.greatest(F.size(values) - count + 1, F.lit(1)), count)
@@ -41,3 +46,23 @@ def count_known(values: Column) -> Column:
 def mean(units: Column) -> Column:
     """The mean of the non-null elements, null without any."""
     return F.try_divide(total(units), count_known(units))
+
+
+def fill_gaps(values: Column) -> Column:
+    """Replace each null by the nearest earlier value, and leading nulls by the first value.
+
+    Each value is repeated up to the next one, in linear time. An array of only nulls becomes empty.
+    """
+
+    def fill(values: Column) -> Column:
+        def repeat_up_to_next(starts: Column) -> Column:
+            def run(start: Column, number: Column) -> Column:
+                end = F.coalesce(F.get(starts, number + 1), F.size(values))
+                return F.array_repeat(F.get(values, start), F.when(number == 0, end).otherwise(end - start))
+
+            return F.flatten(F.transform(starts, run))
+
+        positions = F.transform(values, lambda value, position: F.when(value.isNotNull(), position))
+        return let(F.array_compact(positions), repeat_up_to_next)
+
+    return let(values, fill)

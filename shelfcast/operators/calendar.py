@@ -3,7 +3,9 @@
 The calendar has one row per date, 36,525 for a century, so it is always safe to broadcast.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,17 +43,40 @@ def with_event_flag(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(events), "date", "left").fillna({"is_event": False})
 
 
+def with_state(rows: DataFrame, stores: DataFrame) -> DataFrame:
+    """Add the store's ``state_id``, null for an unknown store."""
+    return rows.join(broadcast_if_small(stores.select("store_id", "state_id")), "store_id", "left")
+
+
+def own_benefit_flag(calendar: DataFrame, read: Callable[[str], Column] = F.col) -> Column:
+    """The benefit flag of the row's ``state_id``, where ``read`` gives a calendar column's value."""
+    flags = benefit_columns(calendar).items()
+    return F.coalesce(*[F.when(F.col("state_id") == state, read(name)) for state, name in flags])
+
+
 def with_calendar(rows: DataFrame, calendar: DataFrame, stores: DataFrame) -> DataFrame:
     """Add the date's attributes, the ``snap`` flag of the store's state and ``is_event``.
 
     Rows of unknown dates and stores stay, with nulls.
     """
-    flags = [F.when(F.col("state_id") == state, F.col(name)) for state, name in benefit_columns(calendar).items()]
-    return (
-        rows.join(F.broadcast(calendar), "date", "left")
-        .join(broadcast_if_small(stores.select("store_id", "state_id")), "store_id", "left")
-        .select(*rows.columns, *CALENDAR_ATTRIBUTES, F.coalesce(*flags).alias("snap"), is_event().alias("is_event"))
-    )
+    joined = with_state(rows.join(F.broadcast(calendar), "date", "left"), stores)
+    flags = [own_benefit_flag(calendar).alias("snap"), is_event().alias("is_event")]
+    return joined.select(*rows.columns, *CALENDAR_ATTRIBUTES, *flags)
+
+
+def lookup_by_date(attributes: DataFrame) -> Callable[[Column, str], Column]:
+    """A function from a date and a column name to the value of one of a calendar's numeric ``attributes``.
+
+    No join reaches into packed series, so each column becomes a literal array indexed by day.
+    """
+    by_date = {row["date"]: row for row in attributes.collect()}
+    first, last = (extreme(by_date, default=date(1970, 1, 1)) for extreme in (min, max))
+    span = [by_date.get(first + timedelta(offset)) for offset in range((last - first).days + 1)]
+    columns = {
+        name: F.from_json(F.lit(json.dumps([row and row[name] for row in span])), f"array<{kind}>")
+        for name, kind in attributes.drop("date").dtypes
+    }
+    return lambda day, name: F.get(columns[name], F.datediff(day, F.lit(first)))
 
 
 def stores_without_benefit_flag(rows: DataFrame, calendar: DataFrame, stores: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import all_known
 from shelfcast.operators.frames import broadcast_if_small, number_distinct
-from shelfcast.operators.series import SERIES_DAY, pack
+from shelfcast.operators.series import SERIES_DAY, unpack
 from shelfcast.sources.results import read_result, write_table
 from shelfcast.workspace import in_parallel
 
@@ -28,24 +28,9 @@ ID_FEATURES = ["store_enc", "item_enc"]
 FEATURES = [*SALES_FEATURES, *COVARIATES, *ID_FEATURES]
 
 
-def with_numeric_flags(panel: DataFrame) -> DataFrame:
-    """Turn the panel's two boolean flags into 0 and 1."""
-    return panel.withColumns({name: F.col(name).cast("int") for name in ("is_event", "price_change_flag")})
-
-
-def pack_panel(panel: DataFrame) -> DataFrame:
-    """Packed series whose days hold sales and the ``COVARIATES``."""
-    return pack(with_numeric_flags(panel), ["sales", *COVARIATES])
-
-
 def with_positions(series: DataFrame) -> DataFrame:
     """Unpack series, giving each row its ``position`` in the series' whole ``sales_path``."""
-    return (
-        series.withColumn("sales_path", F.col("days.sales").cast("array<double>"))
-        .select("*", F.posexplode("days").alias("position", "day"))
-        .select("*", "day.*")
-        .drop("days", "day")
-    )
+    return unpack(series.withColumn("sales_path", F.col("days.sales").cast("array<double>")), "position")
 
 
 def with_sales_features(rows: DataFrame, before: str = "position") -> DataFrame:
@@ -53,18 +38,22 @@ def with_sales_features(rows: DataFrame, before: str = "position") -> DataFrame:
 
     A rolling value is null unless its whole window is known. The terms are written out, which Spark
     compiles to plain array reads; sliding window frames need a sort and run several times slower.
+    Unknown values travel as NaN, which spares the compiled sums a null check per term.
     """
-    earlier = [f"get(sales_path, {before} - {back}) AS lag_{back}" for back in range(1, LOOKBACK + 1)]
+    earlier = [
+        f"coalesce(get(sales_path, {before} - {back}), double('NaN')) AS lag_{back}" for back in range(1, LOOKBACK + 1)
+    ]
     means, deviations = [], []
     for window in WINDOWS:
         lags, mean = [f"lag_{back}" for back in range(1, window + 1)], f"roll_mean_{window}"
         squares = [f"({lag} - {mean}) * ({lag} - {mean})" for lag in lags]
-        means.append(f"({' + '.join(lags)}) / {window} AS {mean}")
+        means.append(f"coalesce(({' + '.join(lags)}) / {window}, double('NaN')) AS {mean}")
         deviations.append(f"sqrt(({' + '.join(squares)}) / {window - 1}) AS roll_std_{window}")
     featured = rows.selectExpr("*", *earlier).selectExpr("*", *means).selectExpr("*", *deviations)
+    features = F.struct(*[F.nanvl(name, F.lit(None)).alias(name) for name in SALES_FEATURES])
     # Filters cannot cross a generator. Without this one-row one, a later filter on a feature would be
     # pushed down with all these terms inlined, and planning would grow exponentially in their number.
-    return featured.select(*rows.columns, F.inline(F.array(F.struct(*SALES_FEATURES))))
+    return featured.select(*rows.columns, F.inline(F.array(features)))
 
 
 def lag_features(series: DataFrame) -> DataFrame:
@@ -83,12 +72,6 @@ def affected_lag_features(series: DataFrame) -> DataFrame:
     return with_sales_features(rows).drop("sales_path", "position", "all_dates", "changed_dates")
 
 
-def training_rows(featured: DataFrame, cutoff: date | None) -> DataFrame:
-    """The rows before ``cutoff`` whose label and ``FEATURES`` are all known."""
-    usable = (F.col("date") < F.lit(cutoff)) & all_known("sales", *FEATURES)
-    return featured.where(usable).select(*SERIES_DAY, "sales", *FEATURES)
-
-
 @dataclass(frozen=True)
 class IdCodes:
     """Integer codes for store and item ids, numbered from 0 in text order."""
@@ -121,3 +104,9 @@ class IdCodes:
             .join(broadcast_if_small(self.items), "item_id", "left")
             .select(*rows.columns, *ID_FEATURES)
         )
+
+
+def training_rows(panel: DataFrame, codes: IdCodes, cutoff: date | None) -> DataFrame:
+    """The days of a packed panel before ``cutoff`` whose label and ``FEATURES`` are all known."""
+    usable = (F.col("date") < F.lit(cutoff)) & all_known("sales", *FEATURES)
+    return lag_features(codes.encode(panel)).where(usable).select(*SERIES_DAY, "sales", *FEATURES)

@@ -1,33 +1,71 @@
-"""The daily panel: sales joined to everything known about their day."""
+"""The daily panel: sales with everything known about their day, as long rows or packed for models."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.calendar import CALENDAR_ATTRIBUTES, with_calendar
-from shelfcast.operators.prices import with_prices
-from shelfcast.operators.series import unpack
+from shelfcast.functions import arrays
+from shelfcast.operators.calendar import (
+    CALENDAR_ATTRIBUTES,
+    benefit_columns,
+    is_event,
+    lookup_by_date,
+    own_benefit_flag,
+    with_calendar,
+    with_state,
+)
+from shelfcast.operators.features import COVARIATES
+from shelfcast.operators.horizons import Horizon
+from shelfcast.operators.prices import PRICE_COLUMNS, with_prices
+from shelfcast.operators.series import SERIES, blank_days, pack, unpack
 
-PANEL_COLUMNS = [
-    "item_id",
-    "store_id",
-    "sales",
-    "date",
-    *CALENDAR_ATTRIBUTES,
-    "snap",
-    "is_event",
-    "sell_price",
-    "price_change_flag",
-]
+PANEL_COLUMNS = ["item_id", "store_id", "sales", "date", *CALENDAR_ATTRIBUTES, "snap", "is_event", *PRICE_COLUMNS]
 
 
 def build_panel(series: DataFrame, calendar: DataFrame, stores: DataFrame, prices: DataFrame) -> DataFrame:
     """The panel rows of packed series, clustered by series and in date order within each."""
-    return with_prices(with_calendar(unpack(series), calendar, stores), prices).select(*PANEL_COLUMNS)
+    return with_calendar(unpack(with_prices(series, calendar, prices)), calendar, stores).select(*PANEL_COLUMNS)
+
+
+def pack_panel(panel: DataFrame) -> DataFrame:
+    """A packed panel from panel rows: series whose days hold sales and the ``COVARIATES`` as numbers."""
+    flags = {name: F.col(name).cast("int") for name in ("is_event", "price_change_flag")}
+    return pack(panel.withColumns(flags), ["sales", *COVARIATES])
+
+
+def build_packed_panel(series: DataFrame, calendar: DataFrame, stores: DataFrame, prices: DataFrame) -> DataFrame:
+    """The same as ``pack_panel(build_panel(...))``, made without unpacking the series."""
+    numbers = ["wday", "month", is_event().cast("int").alias("is_event"), *benefit_columns(calendar).values()]
+    on_date = lookup_by_date(calendar.select("date", *numbers))
+
+    def describe(day: Column) -> Column:
+        read = partial(on_date, day["date"])
+        fields = {
+            "date": day["date"],
+            "sales": day["sales"],
+            "wday": read("wday"),
+            "month": read("month"),
+            "is_event": F.coalesce(read("is_event"), F.lit(0)),
+            "snap": own_benefit_flag(calendar, read),
+            "sell_price": day["sell_price"],
+            "price_change_flag": day["price_change_flag"].cast("int"),
+        }
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+    located = with_state(with_prices(series, calendar, prices), stores)
+    return located.select(*SERIES, F.transform("days", describe).alias("days"))
+
 
+def with_planned_days(
+    panel: DataFrame, horizon: Horizon, calendar: DataFrame, stores: DataFrame, prices: DataFrame
+) -> DataFrame:
+    """Append the coming days to a packed panel, with planned covariates and unknown sales.
 
-def priced_days(series: DataFrame, calendar: DataFrame, prices: DataFrame) -> DataFrame:
-    """The days of packed series with only the panel's two price columns added."""
-    weeks = F.broadcast(calendar.select("date", "wm_yr_wk"))
-    days = unpack(series)
-    priced = with_prices(days.join(weeks, "date", "left"), prices)
-    return priced.select(*days.columns, "sell_price", "price_change_flag")
+    Weeks without a planned price carry the last one forward. A series that never had a price is left
+    as it is, since no model has seen it in training.
+    """
+    past = F.arrays_zip(F.col("days.date").alias("date"), F.col("days.sales").alias("sales"))
+    has_price = F.get("days", 0)["sell_price"].isNotNull()
+    days = F.when(has_price, F.concat(past, blank_days(arrays.date_array(horizon.dates)))).otherwise(past)
+    return build_packed_panel(panel.withColumn("days", days), calendar, stores, prices)

@@ -1,36 +1,48 @@
 """Daily prices from weekly price lists, and how sales respond when they change."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions import arrays
 from shelfcast.functions.numbers import finite
-from shelfcast.operators.series import SERIES, SERIES_DAY, days_before, in_date_order, join_series, pack
+from shelfcast.operators.calendar import lookup_by_date
+from shelfcast.operators.series import SERIES, SERIES_DAY, days_before, join_series, pack, unpack
 
 PRICE_KEY = [*SERIES, "wm_yr_wk"]
+PRICE_COLUMNS = ["sell_price", "price_change_flag"]
 
 
-def with_prices(rows: DataFrame, prices: DataFrame, opening_price: Column | None = None) -> DataFrame:
-    """Add ``sell_price`` and ``price_change_flag`` to distinct daily rows that have ``wm_yr_wk``.
+def with_prices(series: DataFrame, calendar: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add the ``PRICE_COLUMNS`` to the days of packed series.
 
-    A row without a price for its week takes that of the series' nearest earlier priced row, else
-    ``opening_price``, else that of the nearest later one. Prices never cross series. Each series'
-    weeks are joined as one map, so rows partitioned by series need no shuffle by week and back.
+    A day without a price for its week takes that of the series' nearest earlier priced day, else of
+    its nearest later one. Prices never cross series. Each series meets its weeks as one map, so the
+    days are neither shuffled by week nor sorted for a window.
     """
-    known = prices.where(F.col("sell_price").isNotNull() & ~F.isnan("sell_price"))
-    weeks = F.map_from_entries(F.collect_set(F.struct("wm_yr_wk", "sell_price")))
-    joined = join_series(rows, known.groupBy(*SERIES).agg(weeks.alias("price_by_week")), "left")
-    listed = joined.select(*rows.columns, F.try_element_at("price_by_week", "wm_yr_wk").alias("listed"))
-
-    so_far = in_date_order().rowsBetween(Window.unboundedPreceding, -1)
-    whole = in_date_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier = F.coalesce(F.last("listed", ignorenulls=True).over(so_far), F.lit(opening_price))
-    earliest = F.first("listed", ignorenulls=True).over(whole)
-    return listed.withColumns({"earlier": earlier, "earliest": earliest}).select(
-        *rows.columns,
-        F.coalesce("listed", "earlier", "earliest").alias("sell_price"),
-        F.coalesce(F.col("listed") != F.col("earlier"), F.lit(False)).alias("price_change_flag"),
-    )
+    known = prices.where(F.isnotnull("sell_price") & ~F.isnan("sell_price"))
+    by_week = F.map_from_entries(F.collect_set(F.struct("wm_yr_wk", "sell_price")))
+    joined = join_series(series, known.groupBy(*SERIES).agg(by_week.alias("price_by_week")), "left")
+    on_date = lookup_by_date(calendar.select("date", "wm_yr_wk"))
+
+    def listed(weeks: Column) -> Column:
+        """The price on a series' first day in each week; the fill spreads it over the others."""
+
+        def on_first_day(week: Column, position: Column) -> Column:
+            return F.when(~week.eqNullSafe(F.get(weeks, position - 1)), F.try_element_at("price_by_week", week))
+
+        return F.transform(weeks, on_first_day)
+
+    def attach(filled: Column) -> Column:
+        def priced(day: Column, position: Column) -> Column:
+            price = F.get(filled, position)
+            changed = F.coalesce(price != F.get(filled, position - 1), F.lit(False))
+            return day.withField("sell_price", price).withField("price_change_flag", changed)
+
+        return F.transform("days", priced)
+
+    weeks = F.transform("days", lambda day: on_date(day["date"], "wm_yr_wk"))
+    days = arrays.let(arrays.fill_gaps(arrays.let(weeks, listed)), attach)
+    return joined.withColumn("days", days).drop("price_by_week")
 
 
 def with_price_as_of(rows: DataFrame, prices: DataFrame, calendar: DataFrame, day: str) -> DataFrame:
@@ -41,30 +53,24 @@ def with_price_as_of(rows: DataFrame, prices: DataFrame, calendar: DataFrame, da
     return join_series(rows, pack(dated, ["sell_price"]), "left").withColumn("sell_price", price).drop("days")
 
 
-def change_deltas(panel: DataFrame, window: int = 7) -> DataFrame:
-    """Mean sales of the ``window`` rows from each price change on, against the rows before it.
+def change_deltas(priced: DataFrame, window: int = 7) -> DataFrame:
+    """Mean sales of the ``window`` rows from each price change on, against as many rows before it.
 
-    Changes too close to either end of a series to fill both sides are left out.
+    ``priced`` is packed. Changes too close to either end of a series to fill both sides are left out.
     """
-    order = in_date_order()
-    has_room = F.lag("date", window).over(order).isNotNull() & F.lead("date", window - 1).over(order).isNotNull()
-    compared = panel.select(
+    position = F.col("position")
+    paths = priced.select(*SERIES, "days", F.col("days.sales").alias("units"), F.col("days.sell_price").alias("prices"))
+    has_room = position.between(window, F.size("units") - window)
+    changes = unpack(paths, "position").where(F.col("price_change_flag") & has_room)
+    old_price = F.get("prices", position - 1)
+    return changes.select(
         *SERIES_DAY,
-        (F.col("price_change_flag") & has_room).alias("measurable"),
-        F.lag("sell_price").over(order).alias("old_price"),
+        F.when(F.col("sell_price") > old_price, "price up").otherwise("price down").alias("direction"),
+        old_price.alias("old_price"),
         F.col("sell_price").alias("new_price"),
-        F.avg("sales").over(order.rowsBetween(-window, -1)).alias("mean_before"),
-        F.avg("sales").over(order.rowsBetween(0, window - 1)).alias("mean_after"),
-    )
-    return compared.where("measurable").select(
-        *SERIES_DAY,
-        F.when(F.col("new_price") > F.col("old_price"), "price up").otherwise("price down").alias("direction"),
-        "old_price",
-        "new_price",
-        "mean_before",
-        "mean_after",
-        (F.col("mean_after") - F.col("mean_before")).alias("delta"),
-    )
+        arrays.mean(F.slice("units", position - window + 1, window)).alias("mean_before"),
+        arrays.mean(F.slice("units", position + 1, window)).alias("mean_after"),
+    ).withColumn("delta", F.col("mean_after") - F.col("mean_before"))
 
 
 def response_by_direction(deltas: DataFrame) -> DataFrame:

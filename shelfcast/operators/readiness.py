@@ -5,11 +5,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions import arrays
 from shelfcast.functions.numbers import all_known
-from shelfcast.operators.calendar import with_calendar
-from shelfcast.operators.features import COVARIATES, LOOKBACK, pack_panel
-from shelfcast.operators.horizons import Horizon, unroll, with_history
-from shelfcast.operators.prices import with_prices
-from shelfcast.operators.series import SERIES, SERIES_DAY, join_series
+from shelfcast.operators.features import COVARIATES, LOOKBACK
+from shelfcast.operators.horizons import unroll, with_history
+from shelfcast.operators.series import SERIES, SERIES_DAY
 
 READY = "ready"
 
@@ -62,22 +60,3 @@ def covariates_by_step(origins: DataFrame) -> DataFrame:
     """The covariates of every series with history on every forecast date, and whether all are known."""
     complete = all_known(*COVARIATES).alias("complete")
     return unroll(with_history(origins), {}).select(*SERIES_DAY, "step", *COVARIATES, complete)
-
-
-def with_planned_days(
-    series: DataFrame, horizon: Horizon, calendar: DataFrame, stores: DataFrame, prices: DataFrame
-) -> DataFrame:
-    """Append the coming days to a packed panel, with planned covariates and unknown sales.
-
-    Weeks without a planned price carry the last one forward. A series that never had a price is left
-    as it is, since no model has seen it in training.
-    """
-    coming = (
-        series.select(*SERIES, arrays.last(F.col("days"))["sell_price"].alias("last_price"))
-        .dropna(subset="last_price")
-        .withColumn("date", F.explode(arrays.date_array(horizon.dates)))
-        .withColumn("sales", F.lit(None).cast("bigint"))
-    )
-    planned = pack_panel(with_prices(with_calendar(coming, calendar, stores), prices, F.col("last_price")))
-    joined = join_series(series, planned.withColumnRenamed("days", "planned"), "left")
-    return joined.withColumn("days", F.coalesce(F.concat("days", "planned"), "days")).drop("planned")

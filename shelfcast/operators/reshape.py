@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions import arrays
-from shelfcast.operators.series import SERIES
+from shelfcast.operators.frames import broadcast_if_small
+from shelfcast.operators.series import SERIES, blank_days
 
 DAY_PREFIX = "d_"
 
@@ -32,30 +33,22 @@ def wide_to_series(wide: DataFrame, days: Mapping[str, date]) -> DataFrame:
     return distinct.select(*SERIES, entries.alias("days"))
 
 
-def item_units(wide: DataFrame, days: Mapping[str, date]) -> DataFrame:
-    """Units per dept and item over the given days. Each row is summed before anything is shuffled."""
-    per_series = wide.select("dept_id", *SERIES, arrays.total(_cells(days)).alias("units")).distinct()
-    return per_series.groupBy("dept_id", "item_id").agg(F.sum("units").alias("units"))
-
-
 def rank_items(wide: DataFrame, days: Mapping[str, date], count: int) -> DataFrame:
-    """Each dept's ``count`` best-selling items; ties go to the lower id.
+    """Each dept's ``count`` items with most units on the given days; ties go to the lower id.
 
-    Spark applies the limit in every task before the shuffle, so a large dept is never sorted whole.
+    Rows are summed before anything is shuffled, and Spark applies the limit in every task before the
+    last shuffle, so a large dept is never sorted whole.
     """
+    per_series = wide.select("dept_id", *SERIES, arrays.total(_cells(days)).alias("units")).distinct()
+    units = per_series.where(F.isnotnull("dept_id")).groupBy("dept_id", "item_id").agg(F.sum("units").alias("units"))
     best_first = Window.partitionBy("dept_id").orderBy(F.desc("units"), "item_id")
-    units = item_units(wide.where(F.col("dept_id").isNotNull()), days)
     return units.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= count)
 
 
-def best_sellers(
-    wide: DataFrame, days: Mapping[str, date], dept: str, stores: Sequence[str], count: int
-) -> DataFrame:
-    """The given stores' rows for the ``count`` items of ``dept`` that sell most in those stores."""
-    in_stores = wide.where(F.col("store_id").isin(*stores))
-    units = item_units(in_stores.where(F.col("dept_id") == dept), days)
-    chosen = units.orderBy(F.desc("units"), "item_id").limit(count).select("item_id")
-    return in_stores.join(chosen, "item_id", "left_semi")
+def keep_items(rows: DataFrame, stores: Sequence[str], items: DataFrame) -> DataFrame:
+    """The rows of the given stores whose ``item_id`` is among ``items``."""
+    in_stores = rows.where(F.col("store_id").isin(*stores))
+    return in_stores.join(broadcast_if_small(items.select("item_id")), "item_id", "left_semi")
 
 
 def align_to_dates(series: DataFrame, dates: Sequence[date]) -> DataFrame:
@@ -64,10 +57,7 @@ def align_to_dates(series: DataFrame, dates: Sequence[date]) -> DataFrame:
     ``dates`` must include every date that the series have.
     """
     axis = arrays.date_array(dates)
-    blanks = F.transform(
-        F.array_except(axis, F.col("days.date")),
-        lambda day: F.struct(day.alias("date"), F.lit(None).cast("bigint").alias("sales")),
-    )
+    blanks = blank_days(F.array_except(axis, F.col("days.date")))
     return series.select(
         *SERIES,
         F.array_min(axis).alias("first_date"),

@@ -9,7 +9,7 @@ per date, so its size follows the time span and not the size of the table.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions import arrays
@@ -18,11 +18,6 @@ SERIES = ["store_id", "item_id"]
 SERIES_DAY = [*SERIES, "date"]
 
 
-def in_date_order() -> WindowSpec:
-    """A window over each series' rows by date."""
-    return Window.partitionBy(*SERIES).orderBy("date")
-
-
 def pack(rows: DataFrame, columns: Sequence[str] = ("sales",), key: Sequence[str] = SERIES) -> DataFrame:
     """One row per series with its distinct ``(date, *columns)`` entries as ``days``.
 
@@ -31,9 +26,14 @@ def pack(rows: DataFrame, columns: Sequence[str] = ("sales",), key: Sequence[str
     return rows.groupBy(*key).agg(F.sort_array(F.collect_set(F.struct("date", *columns))).alias("days"))
 
 
-def unpack(series: DataFrame) -> DataFrame:
-    """The long form of a packed table, still partitioned by series."""
-    return series.select("*", F.inline("days")).drop("days")
+def unpack(series: DataFrame, position: str | None = None) -> DataFrame:
+    """The long form of a packed table, still partitioned by series, optionally numbered from 0.
+
+    The outer generator keeps Spark from adding a size test that would compute ``days`` a second time.
+    """
+    days = series.select("*", F.posexplode_outer("days").alias("_position", "_day")).where(F.isnotnull("_position"))
+    numbering = [F.col("_position").alias(position)] if position else []
+    return days.select(*[name for name in series.columns if name != "days"], "_day.*", *numbering)
 
 
 def join_series(rows: DataFrame, per_series: DataFrame, how: str = "inner") -> DataFrame:
@@ -54,14 +54,22 @@ def overlay(series: DataFrame, updates: DataFrame) -> DataFrame:
     none = F.array().cast(series.schema["days"].dataType)
     both = joined.select(*SERIES, F.coalesce("days", none).alias("old"), F.coalesce("updates", none).alias("new"))
 
-    def is_replaced(day: Column) -> Column:
-        return F.array_contains("new_dates", day["date"])
+    def merge(restated: Column) -> Column:
+        def is_restated(day: Column) -> Column:
+            return F.when(day["date"] >= F.get(restated, 0), F.array_contains(restated, day["date"])).otherwise(False)
+
+        return F.struct(
+            F.sort_array(F.concat(F.filter("old", lambda day: ~is_restated(day)), "new")).alias("days"),
+            F.array_except("new", F.filter("old", is_restated))["date"].alias("changed_dates"),
+        )
+
+    merged = both.withColumn("merged", arrays.let(F.array_intersect("old.date", "new.date"), merge))
+    return merged.select(*SERIES, "merged.*")
+
 
-    return both.withColumn("new_dates", F.col("new.date")).select(
-        *SERIES,
-        F.sort_array(F.concat(F.filter("old", lambda day: ~is_replaced(day)), "new")).alias("days"),
-        F.array_except("new", F.filter("old", is_replaced))["date"].alias("changed_dates"),
-    )
+def blank_days(dates: Column) -> Column:
+    """Entries for ``days`` on the given dates, with unknown sales."""
+    return F.transform(dates, lambda day: F.struct(day.alias("date"), F.lit(None).cast("bigint").alias("sales")))
 
 
 def days_before(cutoff: Column | date | None) -> Column:

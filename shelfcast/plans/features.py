@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.calendar import with_calendar
-from shelfcast.operators.features import IdCodes, lag_features, training_rows, with_numeric_flags
+from shelfcast.operators.features import IdCodes, lag_features, training_rows
 from shelfcast.operators.horizons import HORIZON_DAYS, at_origins, holdout
-from shelfcast.operators.prices import with_prices
 from shelfcast.operators.readiness import covariates_by_step
 from shelfcast.operators.series import SERIES, SERIES_DAY
 from shelfcast.plans.inputs import Inputs
@@ -43,9 +41,7 @@ def training_table(
     """
     inputs = Inputs(spark, data_dir)
     codes = IdCodes.fit(inputs.history(horizon)).save(out_dir or new_folder(spark, "training_table"))
-    dated = with_calendar(lag_features(inputs.series()), inputs.calendar, inputs.stores)
-    featured = codes.encode(with_numeric_flags(with_prices(dated, inputs.prices)))
-    return training_rows(featured, holdout(inputs.dates, horizon).cutoff)
+    return training_rows(inputs.packed_panel(), codes, holdout(inputs.dates, horizon).cutoff)
 
 
 def horizon_covariates(

@@ -7,9 +7,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.features import pack_panel
 from shelfcast.operators.horizons import distinct_dates, holdout
-from shelfcast.operators.panel import build_panel
+from shelfcast.operators.panel import build_packed_panel, build_panel
+from shelfcast.operators.prices import with_prices
 from shelfcast.operators.reports import with_problem
 from shelfcast.operators.reshape import day_columns, wide_to_series
 from shelfcast.operators.runs import date_span, match_actuals
@@ -76,13 +76,17 @@ class Inputs:
         """Each series' demand statistics."""
         return with_profile(self.series()).drop("days")
 
+    def priced_series(self) -> DataFrame:
+        """Packed series whose days hold sales and filled prices."""
+        return with_prices(self.series(), self.calendar, self.prices)
+
     def panel(self) -> DataFrame:
         """Distinct daily sales with their calendar attributes and filled prices."""
         return build_panel(self.series(), self.calendar, self.stores, self.prices)
 
     def packed_panel(self) -> DataFrame:
         """Packed series whose days hold sales and covariates."""
-        return pack_panel(self.panel())
+        return build_packed_panel(self.series(), self.calendar, self.stores, self.prices)
 
     def check(self, reports: DataFrame) -> DataFrame:
         """Sales reports with the ``problem`` that the store list and the calendar reveal."""

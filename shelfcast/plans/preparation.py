@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from shelfcast.operators import reshape
 from shelfcast.operators.calendar import stores_from_ids, stores_without_benefit_flag, with_calendar
 from shelfcast.operators.horizons import HORIZON_DAYS, holdout, label_split
-from shelfcast.operators.panel import build_panel, priced_days
+from shelfcast.operators.panel import build_panel
 from shelfcast.operators.quality import null_counts, quality_summary
 from shelfcast.operators.series import SERIES, SERIES_DAY, pack, top_series, unpack
 from shelfcast.plans.inputs import Inputs
 from shelfcast.sources import raw_csv
 from shelfcast.sources.raw_csv import RawFiles
 from shelfcast.sources.results import write_reports, write_table
-from shelfcast.workspace import new_folder
+from shelfcast.workspace import checkpointed, new_folder
 
 __all__ = [
     "prepare_modeling_table",
@@ -61,11 +61,14 @@ def prepare_modeling_table(
     out_dir = out_dir or new_folder(spark, "modeling_table")
     wide = raw_csv.read_sales(spark, f"{raw_dir}/{files.sales_file}")
     calendar = raw_csv.read_calendar(spark, f"{raw_dir}/{files.calendar_file}")
-    prices = raw_csv.read_prices(spark, f"{raw_dir}/{files.prices_file}").where(F.col("store_id").isin(*scope.stores))
+    prices = raw_csv.read_prices(spark, f"{raw_dir}/{files.prices_file}")
+    stores = stores_from_ids(scope.stores, calendar)
 
     days = reshape.day_columns(wide, calendar, scope.start_date)
-    chosen = reshape.best_sellers(wide, days, scope.dept, scope.stores, scope.item_count)
-    panel = build_panel(reshape.wide_to_series(chosen, days), calendar, stores_from_ids(scope.stores, calendar), prices)
+    competing = wide.where((F.col("dept_id") == scope.dept) & F.col("store_id").isin(*scope.stores))
+    items = checkpointed(reshape.rank_items(competing, days, scope.item_count))
+    series = reshape.wide_to_series(reshape.keep_items(wide, scope.stores, items), days)
+    panel = build_panel(series, calendar, stores, reshape.keep_items(prices, scope.stores, items))
 
     table = write_table(panel.orderBy(*SERIES_DAY), f"{out_dir}/modeling_table")
     write_reports(out_dir, missing_values=null_counts(table), panel_quality=quality_summary(table))
@@ -125,8 +128,7 @@ def calendar_features(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every day of sales a price, filling gaps within its series, and flag the changes."""
-    inputs = Inputs(spark, data_dir)
-    return priced_days(inputs.series(), inputs.calendar, inputs.prices).drop("sales")
+    return unpack(Inputs(spark, data_dir).priced_series()).drop("sales")
 
 
 def holdout_split(spark: SparkSession, data_dir: str, *, horizon: int = HORIZON_DAYS) -> DataFrame:

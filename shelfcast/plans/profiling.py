@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import seasonality, segments
 from shelfcast.operators.distributions import percentiles, stack_measures
-from shelfcast.operators.panel import priced_days
 from shelfcast.operators.prices import change_deltas, response_by_direction
 from shelfcast.operators.series import SERIES, unpack
 from shelfcast.plans.inputs import Inputs
@@ -37,19 +36,19 @@ def write_segments(segmented: DataFrame, out_dir: str) -> DataFrame:
     return write_table(segmented.select(*SERIES, "mean", "std", "cv", "segment"), f"{out_dir}/segments")
 
 
-def write_profile(series: DataFrame, priced: DataFrame, calendar: DataFrame, out_dir: str) -> DataFrame:
+def write_profile(series: DataFrame, calendar: DataFrame, out_dir: str) -> DataFrame:
     """Write every profile report and the ``segments`` table, and return that table.
 
-    ``series`` is packed and read twice, ``priced`` has their days with filled prices, and ``calendar``
-    needs only the dates that occur.
+    ``series`` is packed with prices. ``calendar`` needs only the dates that occur.
     """
+    series = checkpointed(series)
     spans = {"first_date": F.array_min("days.date"), "last_date": F.array_max("days.date")}
     totals, profiles, _ = in_parallel(
         series.sparkSession,
         [
             partial(checkpointed, seasonality.totals_by_date(unpack(series))),
             partial(segments.with_segments, segments.with_profile(series).withColumns(spans).drop("days")),
-            partial(write_reports, out_dir, price_response=response_by_direction(change_deltas(priced))),
+            partial(write_reports, out_dir, price_response=response_by_direction(change_deltas(series))),
         ],
     )
     overview = profiles.agg(
@@ -80,9 +79,7 @@ def profile_demand(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     The sales are read once for all the reports. Returns the saved ``segments`` table.
     """
     inputs = Inputs(spark, data_dir)
-    series = checkpointed(inputs.series())
-    priced = priced_days(series, inputs.calendar, inputs.prices)
-    return write_profile(series, priced, inputs.calendar, out_dir or new_folder(spark, "profile"))
+    return write_profile(inputs.priced_series(), inputs.calendar, out_dir or new_folder(spark, "profile"))
 
 
 def _totals_and_calendar(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -138,8 +135,7 @@ def series_histograms(spark: SparkSession, data_dir: str, *, bins: int = segment
 
 def price_change_deltas(spark: SparkSession, data_dir: str, *, window: int = 7) -> DataFrame:
     """For every price change, compare mean sales in the week from it with the week before."""
-    inputs = Inputs(spark, data_dir)
-    return change_deltas(priced_days(inputs.series(), inputs.calendar, inputs.prices), window)
+    return change_deltas(Inputs(spark, data_dir).priced_series(), window)
 
 
 def price_response(spark: SparkSession, data_dir: str, *, window: int = 7) -> DataFrame:

@@ -11,9 +11,8 @@ from shelfcast.models.baselines import moving_average
 from shelfcast.models.boosted import BoostedForecaster
 from shelfcast.models.trees import TreeParams
 from shelfcast.operators import reports
-from shelfcast.operators.features import pack_panel
 from shelfcast.operators.horizons import Horizon, at_origins, distinct_dates, holdout
-from shelfcast.operators.panel import build_panel
+from shelfcast.operators.panel import build_packed_panel
 from shelfcast.operators.series import SERIES_DAY, overlay, pack, unpack
 from shelfcast.plans.inputs import Inputs
 from shelfcast.sources.catalog import open_table
@@ -48,7 +47,7 @@ def _current_panel(inputs: Inputs) -> DataFrame:
     """
     arrived = reports.winners(inputs.checked_reports().where(F.col("date") <= F.to_date("received_at")))
     merged = overlay(inputs.series(), pack(arrived))
-    return pack_panel(build_panel(merged, inputs.calendar, inputs.stores, inputs.prices))
+    return build_packed_panel(merged, inputs.calendar, inputs.stores, inputs.prices)
 
 
 def _compare(origins: DataFrame, serving: BoostedForecaster, candidate: BoostedForecaster) -> DataFrame:

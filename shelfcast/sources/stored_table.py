@@ -12,7 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.operators.frames import broadcast_if_small
 from shelfcast.sources.files import is_finished, list_names
+from shelfcast.workspace import checkpointed
 
 
 def by_month(column: str) -> str:
@@ -67,9 +69,11 @@ class StoredTable:
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert ``rows``, replacing the stored rows that have the same key."""
-        replaced = rows.select(*key).distinct()
-        kept = self.read_partitions_of(rows).join(replaced, list(key), "left_anti")
-        self._write(kept.unionByName(rows))
+        if self._written():
+            replaced = checkpointed(rows.select(*key).distinct())
+            kept = self.read_partitions_of(replaced).join(broadcast_if_small(replaced), list(key), "left_anti")
+            rows = rows.unionByName(kept)
+        self._write(rows)
 
     def superseded_folders(self) -> list[str]:
         """Partition folders that newer versions replace, which a retention job may drop."""

@@ -1,5 +1,6 @@
 """Comparing Spark results with SQL run by DuckDB."""
 
+import csv
 from pathlib import Path
 
 import duckdb
@@ -41,3 +42,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             np.testing.assert_allclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-9, err_msg=name)
         else:
             assert got.equals(wanted), f"{name} differs"
+
+
+def read_csv_folder(folder: str) -> list[dict[str, str]]:
+    """The rows of a folder of CSV files with headers, in file order."""
+    texts = [part.read_text(encoding="utf-8") for part in sorted(Path(folder).glob("part-*.csv"))]
+    return [row for text in texts for row in csv.DictReader(text.splitlines())]
