@@ -2,6 +2,7 @@
 
 from shelfcast.plans import (
     accuracy,
+    anomalies,
     baselines,
     boosting,
     deliveries,
@@ -22,6 +23,7 @@ JOB_MODULES = [
     preparation,
     deliveries,
     quality,
+    anomalies,
     maintenance,
     profiling,
     baselines,

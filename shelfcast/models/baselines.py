@@ -29,6 +29,24 @@ def seasonal_naive(lag: int = 364, fallback_lag: int = 28) -> Column:
     return F.when(F.size("history") >= lag, repeat_last(lag)).otherwise(repeat_last(fallback_lag))
 
 
+def chance_times_size(chance_smoothing: float = 0.05, size_smoothing: float = 0.1) -> Column:
+    """Stay flat at the smoothed chance of a sale times the smoothed size of a sale.
+
+    This is the method of Teunter, Syntetos and Babai (2011), with weights scaled to sum to 1 in place
+    of starting values. Nulls are skipped and net returns count as days without a sale.
+    """
+
+    def smoothed(values: Column, smoothing: float) -> Column:
+        total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far * (1 - smoothing) + value)
+        return F.try_divide(total * smoothing, 1 - F.pow(F.lit(1 - smoothing), F.size(values)))
+
+    def rate(known: Column) -> Column:
+        chance = smoothed(F.transform(known, lambda units: (units > 0).cast("int")), chance_smoothing)
+        return chance * F.zeroifnull(smoothed(F.filter(known, lambda units: units > 0), size_smoothing))
+
+    return F.array(arrays.let(F.array_compact("history"), rate))
+
+
 def standard_baselines() -> dict[str, Column]:
     """The three baselines by name, in the order in which they win ties."""
     return {MOVING_AVERAGE: moving_average(), WEEKLY_NAIVE: repeat_last(), SEASONAL_NAIVE: seasonal_naive()}

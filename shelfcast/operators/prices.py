@@ -1,10 +1,11 @@
 """Daily prices from weekly price lists, and how sales respond when they change."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions import arrays
 from shelfcast.functions.numbers import finite
+from shelfcast.operators.anomalies import with_price_check
 from shelfcast.operators.calendar import lookup_by_date
 from shelfcast.operators.series import SERIES, SERIES_DAY, days_before, join_series, pack, unpack
 
@@ -80,3 +81,23 @@ def response_by_direction(deltas: DataFrame) -> DataFrame:
         .groupBy(*SERIES, "direction")
         .agg(F.count("*").alias("n_changes"), F.avg("delta").alias("mean_delta"))
     )
+
+
+def elasticity_by_item(priced: DataFrame) -> DataFrame:
+    """Each item's slope of log mean sales on log price, from packed series with prices.
+
+    Every price at which a series sold is one point, weighted by its days. Points are centred within
+    their store, so a busy store with low prices does not pass for a price effect.
+    """
+    days = unpack(priced).where(finite("sell_price") > 0)
+    points = days.groupBy(*SERIES, "sell_price").agg(F.count("sales").alias("n"), F.avg("sales").alias("rate"))
+    plausible = with_price_check(points.where(F.col("rate") > 0)).where(~F.col("far_off"))
+
+    weight, series = F.col("n"), Window.partitionBy(*SERIES)
+    logs = {"x": F.log("sell_price"), "y": F.log("rate")}
+    centred = {name: log - F.sum(weight * log).over(series) / F.sum(weight).over(series) for name, log in logs.items()}
+    compared = plausible.withColumns({**centred, "n_prices": F.count("*").over(series)}).where(F.col("n_prices") > 1)
+    slope = F.try_divide(F.sum(weight * F.col("x") * F.col("y")), F.sum(weight * F.col("x") * F.col("x")))
+    return compared.groupBy("item_id").agg(
+        F.count_distinct("store_id").alias("n_stores"), F.count("*").alias("n_prices"), slope.alias("elasticity")
+    )

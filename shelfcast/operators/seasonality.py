@@ -7,7 +7,7 @@ so the calendar is never joined to the sales themselves.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators.calendar import with_event_flag
+from shelfcast.operators.calendar import own_benefit_flag, with_event_flag, with_state
 from shelfcast.operators.frames import with_empty_groups
 from shelfcast.operators.series import SERIES
 
@@ -17,17 +17,17 @@ WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 _SKETCH_BITS = 14
 
 
-def totals_by_date(daily: DataFrame) -> DataFrame:
+def totals_by_date(daily: DataFrame, *also_by: str) -> DataFrame:
     """``units``, ``n_series`` and non-null ``n_values`` per date, from distinct daily rows."""
-    return daily.groupBy("date").agg(
+    return daily.groupBy("date", *also_by).agg(
         F.zeroifnull(F.sum("sales")).alias("units"),
         F.count("*").alias("n_series"),
         F.count("sales").alias("n_values"),
     )
 
 
-def _mean_sales_by(totals: DataFrame, column: str) -> DataFrame:
-    return totals.groupBy(column).agg(
+def _mean_sales_by(totals: DataFrame, *columns: str) -> DataFrame:
+    return totals.groupBy(*columns).agg(
         F.zeroifnull(F.sum("n_values")).alias("n_values"),
         F.try_divide(F.sum("units"), F.sum("n_values")).alias("mean_sales"),
     )
@@ -59,6 +59,13 @@ def by_event_type(totals: DataFrame, calendar: DataFrame) -> DataFrame:
     return means.withColumn("rank", F.row_number().over(highest_first))
 
 
+def by_benefit_day(store_totals: DataFrame, calendar: DataFrame, stores: DataFrame) -> DataFrame:
+    """Mean sales in each state on its benefit days and on other days, from totals per date and store."""
+    located = with_state(store_totals.join(F.broadcast(calendar), "date"), stores)
+    flagged = located.withColumn("snap", own_benefit_flag(calendar)).dropna(subset="snap")
+    return _mean_sales_by(flagged, "state_id", "snap")
+
+
 def selling_assortment(rows: DataFrame) -> DataFrame:
     """Estimated distinct items and series with sales per month, per year and overall.
 

@@ -23,6 +23,7 @@ __all__ = [
     "gain_over_moving_average",
     "accuracy_by_horizon_step",
     "weekly_total_accuracy",
+    "accuracy_by_planning_level",
     "accuracy_drift",
     "approx_residual_quantiles",
 ]
@@ -85,6 +86,11 @@ def weekly_total_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.weekly_against_daily(pairs(Inputs(spark, data_dir).profiled_matches()))
 
 
+def accuracy_by_planning_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score runs on the totals that are ordered and staffed for: per item, per store and chain-wide."""
+    return accuracy.by_planning_level(pairs(Inputs(spark, data_dir).matches()))
+
+
 def accuracy_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each model's WAPE and bias in every store over its runs, so that a decline shows early."""
     return accuracy.drift(pairs(Inputs(spark, data_dir).matches()))

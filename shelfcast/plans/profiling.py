@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import seasonality, segments
 from shelfcast.operators.distributions import percentiles, stack_measures
-from shelfcast.operators.prices import change_deltas, response_by_direction
+from shelfcast.operators.prices import change_deltas, elasticity_by_item, response_by_direction
 from shelfcast.operators.series import SERIES, unpack
 from shelfcast.plans.inputs import Inputs
 from shelfcast.sources.results import write_reports, write_table
@@ -20,12 +20,14 @@ __all__ = [
     "month_profile",
     "event_effect",
     "event_type_effect",
+    "benefit_day_effect",
     "segment_summary",
     "series_intermittency",
     "intermittency_summary",
     "series_histograms",
     "price_change_deltas",
     "price_response",
+    "price_elasticity",
     "approx_assortment_counts",
     "approx_series_percentiles",
 ]
@@ -112,6 +114,13 @@ def event_type_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonality.by_event_type(*_totals_and_calendar(spark, data_dir))
 
 
+def benefit_day_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each state's mean sales on the days it pays food benefits against those on other days."""
+    inputs = Inputs(spark, data_dir)
+    totals = seasonality.totals_by_date(inputs.sales.distinct(), "store_id")
+    return seasonality.by_benefit_day(totals, inputs.calendar, inputs.stores)
+
+
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the stable and the volatile series in number, volume and variability."""
     return segments.summarize_segments(segments.with_segments(Inputs(spark, data_dir).profiles()))
@@ -143,6 +152,11 @@ def price_response(spark: SparkSession, data_dir: str, *, window: int = 7) -> Da
     return response_by_direction(price_change_deltas(spark, data_dir, window=window))
 
 
+def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate by how many percent each item's sales move when its price rises by one, over all stores."""
+    return elasticity_by_item(Inputs(spark, data_dir).priced_series())
+
+
 def approx_assortment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the number of items and series that had sales in each month, each year and ever."""
     return seasonality.selling_assortment(Inputs(spark, data_dir).sales)

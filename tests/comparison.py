@@ -6,6 +6,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from shelfcast.sources.tables import SCHEMAS
@@ -48,3 +49,8 @@ def read_csv_folder(folder: str) -> list[dict[str, str]]:
     """The rows of a folder of CSV files with headers, in file order."""
     texts = [part.read_text(encoding="utf-8") for part in sorted(Path(folder).glob("part-*.csv"))]
     return [row for text in texts for row in csv.DictReader(text.splitlines())]
+
+
+def read_parts(folder: str) -> list[dict]:
+    """The rows of a folder of Parquet files, in file order."""
+    return [row for part in sorted(Path(folder).glob("part-*.parquet")) for row in pq.read_table(part).to_pylist()]

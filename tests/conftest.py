@@ -38,6 +38,17 @@ def awkward_dir(tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("awkward"), made_up.awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def other_holdout_dir(tmp_path_factory) -> str:
+    """The awkward tables with other sales in the holdout, stored in reverse order."""
+    tables = made_up.awkward_tables()
+    tables["daily_sales"] = [
+        (store, item, day, 9000 * len(item) if day >= made_up.HOLDOUT[0] else sales, loaded_at)
+        for store, item, day, sales, loaded_at in reversed(tables["daily_sales"])
+    ]
+    return made_up.write_tables(tmp_path_factory.mktemp("other_holdout"), tables)
+
+
 @pytest.fixture
 def out_dir(tmp_path) -> str:
     return str(tmp_path / "out")
