@@ -19,6 +19,9 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.log.level": "OFF",
+        # Tests are many short jobs, for which the optimising compiler never pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.memory": "4g",
     }
     return build_session("local[*]", settings)
 

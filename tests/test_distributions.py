@@ -81,7 +81,7 @@ def test_calibrated_z_values(spark, awkward_dir):
 def test_assortment_counts_stay_within_five_percent(spark, tmp_path):
     spark.range(400_000).selectExpr(
         "string(id % 7) AS store_id",
-        "string(id % 50_021) AS item_id",
+        "string(id % 50021) AS item_id",
         "date_add(DATE'2020-11-15', int(id % 80)) AS date",
         "id % 11 - 1 AS sales",
     ).write.parquet(f"{tmp_path}/daily_sales.parquet")

@@ -21,7 +21,7 @@ def report(out_dir: str, name: str) -> list[dict]:
 def assert_reports_match_their_jobs(out_dir: str, data_dir: str, names: str) -> None:
     for name in names.split():
         expected = run_sql(sql_definition(JOBS[name]), data_dir)
-        written = run_sql(f"SELECT * FROM read_csv('{out_dir}/reports/{name}/*.csv', header = true)", data_dir)
+        written = run_sql(f"FROM read_csv('{out_dir}/reports/{name}/*.csv', allow_quoted_nulls = false)", data_dir)
         assert_same_rows(written.cast(expected.schema), expected)
 
 
@@ -39,11 +39,13 @@ def test_modeling_table_is_the_scoped_part_of_the_full_panel(spark, awkward_dir,
 
 
 def test_modeling_table_follows_its_scope(spark, tmp_path):
-    raw_dir = made_up.write_raw_files(tmp_path / "raw", made_up.awkward_tables())
+    tables = made_up.awkward_tables()
     scope = preparation.Scope("FOODS_3", ("NV_5",), date(2013, 6, 1), 2)
-    table = preparation.prepare_modeling_table(spark, raw_dir, scope=scope)
+    table = preparation.prepare_modeling_table(spark, made_up.write_raw_files(tmp_path / "raw", tables), scope=scope)
+    june_units = {row[0]: sum(row[-30:-1]) for row in tables["sales_wide"] if row[2] == "NV_5"}
+    best = sorted(june_units, key=june_units.get)[-2:]
     found = table.groupBy("store_id", "item_id").agg(F.min("date"), F.count("snap")).collect()
-    assert sorted(found) == [("NV_5", item, date(2013, 6, 1), 29) for item in ("B_1", "É_1")]
+    assert sorted(found) == [("NV_5", item, date(2013, 6, 1), 29) for item in sorted(best)]
 
 
 @pytest.mark.parametrize(
