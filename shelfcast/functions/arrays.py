@@ -48,6 +48,11 @@ def mean(units: Column) -> Column:
     return F.try_divide(total(units), count_known(units))
 
 
+def positions_where(values: Column, condition: Callable[[Column], Column]) -> Column:
+    """The zero-based positions of the elements that meet a condition."""
+    return F.array_compact(F.transform(values, lambda value, position: F.when(condition(value), position)))
+
+
 def fill_gaps(values: Column) -> Column:
     """Replace each null by the nearest earlier value, and leading nulls by the first value.
 
@@ -62,7 +67,6 @@ def fill_gaps(values: Column) -> Column:
 
             return F.flatten(F.transform(starts, run))
 
-        positions = F.transform(values, lambda value, position: F.when(value.isNotNull(), position))
-        return let(F.array_compact(positions), repeat_up_to_next)
+        return let(positions_where(values, F.isnotnull), repeat_up_to_next)
 
     return let(values, fill)

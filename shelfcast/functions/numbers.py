@@ -15,9 +15,10 @@ def all_known(*columns: str) -> Column:
     return reduce(operator.and_, map(F.isnotnull, columns))
 
 
-def finite(column: str) -> Column:
+def finite(column: Column | str) -> Column:
     """The value, or null for NaN and the infinities. Spark orders NaN above infinity."""
-    return F.when(F.abs(column) < float("inf"), F.col(column))
+    value = F.col(column) if isinstance(column, str) else column
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def clip_at_zero(value: Column) -> Column:

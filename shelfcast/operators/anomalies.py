@@ -27,8 +27,8 @@ def _zero_runs() -> Column:
 
         return F.array_compact(F.transform(breaks, run_before))
 
-    others = F.transform("days", lambda day, position: F.when(~day["sales"].eqNullSafe(0), position))
-    return arrays.let(F.array_append(F.array_compact(others), F.size("days")), between)
+    others = arrays.positions_where(F.col("days"), lambda day: ~day["sales"].eqNullSafe(0))
+    return arrays.let(F.array_append(others, F.size("days")), between)
 
 
 def unlikely_zero_runs(series: DataFrame, chance: float) -> DataFrame:

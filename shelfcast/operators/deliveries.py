@@ -15,7 +15,7 @@ from shelfcast.operators.series import SERIES
 LINE = ["file_id", "line_no"]
 OK = "ok"
 
-_LINES_PER_CHUNK = 10_000
+_LINES_PER_CHUNK = 1000
 
 
 def _with_header(lines: DataFrame, kind: str, **layout: Column) -> DataFrame:
@@ -37,7 +37,7 @@ def _with_header(lines: DataFrame, kind: str, **layout: Column) -> DataFrame:
     )
     return (
         chunked.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
-        .join(headers, ["file_id", "chunk"], "left")
+        .join(headers.hint("merge"), ["file_id", "chunk"], "left")
         .where(~F.equal_null("line_text", "header"))
         .withColumn("fields", csv_fields(F.col("line_text")))
     )

@@ -40,16 +40,16 @@ def with_sales_features(rows: DataFrame, before: str = "position") -> DataFrame:
     compiles to plain array reads; sliding window frames need a sort and run several times slower.
     Unknown values travel as NaN, which spares the compiled sums a null check per term.
     """
-    earlier = [
-        f"coalesce(get(sales_path, {before} - {back}), double('NaN')) AS lag_{back}" for back in range(1, LOOKBACK + 1)
-    ]
+    start, length = f"greatest({before} - {LOOKBACK}, 0) + 1", f"least(greatest({before}, 0), {LOOKBACK})"
+    recent = rows.selectExpr("*", f"reverse(slice(sales_path, {start}, {length})) AS newest_first")
+    earlier = [f"coalesce(get(newest_first, {index}), double('NaN')) AS lag_{index + 1}" for index in range(LOOKBACK)]
     means, deviations = [], []
     for window in WINDOWS:
         lags, mean = [f"lag_{back}" for back in range(1, window + 1)], f"roll_mean_{window}"
         squares = [f"({lag} - {mean}) * ({lag} - {mean})" for lag in lags]
         means.append(f"coalesce(({' + '.join(lags)}) / {window}, double('NaN')) AS {mean}")
         deviations.append(f"sqrt(({' + '.join(squares)}) / {window - 1}) AS roll_std_{window}")
-    featured = rows.selectExpr("*", *earlier).selectExpr("*", *means).selectExpr("*", *deviations)
+    featured = recent.selectExpr("*", *earlier).selectExpr("*", *means).selectExpr("*", *deviations)
     features = F.struct(*[F.nanvl(name, F.lit(None)).alias(name) for name in SALES_FEATURES])
     # Filters cannot cross a generator. Without this one-row one, a later filter on a feature would be
     # pushed down with all these terms inlined, and planning would grow exponentially in their number.

@@ -7,7 +7,7 @@ from shelfcast.functions import arrays
 from shelfcast.functions.numbers import finite
 from shelfcast.operators.anomalies import with_price_check
 from shelfcast.operators.calendar import lookup_by_date
-from shelfcast.operators.series import SERIES, SERIES_DAY, days_before, join_series, pack, unpack
+from shelfcast.operators.series import SERIES, days_before, join_series, pack, unpack
 
 PRICE_KEY = [*SERIES, "wm_yr_wk"]
 PRICE_COLUMNS = ["sell_price", "price_change_flag"]
@@ -59,19 +59,22 @@ def change_deltas(priced: DataFrame, window: int = 7) -> DataFrame:
 
     ``priced`` is packed. Changes too close to either end of a series to fill both sides are left out.
     """
-    position = F.col("position")
-    paths = priced.select(*SERIES, "days", F.col("days.sales").alias("units"), F.col("days.sell_price").alias("prices"))
-    has_room = position.between(window, F.size("units") - window)
-    changes = unpack(paths, "position").where(F.col("price_change_flag") & has_room)
-    old_price = F.get("prices", position - 1)
-    return changes.select(
-        *SERIES_DAY,
-        F.when(F.col("sell_price") > old_price, "price up").otherwise("price down").alias("direction"),
-        old_price.alias("old_price"),
-        F.col("sell_price").alias("new_price"),
-        arrays.mean(F.slice("units", position - window + 1, window)).alias("mean_before"),
-        arrays.mean(F.slice("units", position + 1, window)).alias("mean_after"),
-    ).withColumn("delta", F.col("mean_after") - F.col("mean_before"))
+
+    def measure(position: Column) -> Column:
+        day, old_price = F.get("days", position), F.get("days", position - 1)["sell_price"]
+        return F.struct(
+            day["date"].alias("date"),
+            F.when(day["sell_price"] > old_price, "price up").otherwise("price down").alias("direction"),
+            old_price.alias("old_price"),
+            day["sell_price"].alias("new_price"),
+            arrays.mean(F.slice("days", position - window + 1, window)["sales"]).alias("mean_before"),
+            arrays.mean(F.slice("days", position + 1, window)["sales"]).alias("mean_after"),
+        )
+
+    changes = arrays.positions_where(F.col("days"), lambda day: day["price_change_flag"])
+    measurable = F.filter(changes, lambda position: position.between(window, F.size("days") - window))
+    measured = priced.select(*SERIES, F.inline(F.transform(measurable, measure)))
+    return measured.withColumn("delta", F.col("mean_after") - F.col("mean_before"))
 
 
 def response_by_direction(deltas: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ cut short is never read. One job at a time may write to a table.
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,21 +77,25 @@ class StoredTable:
         self._write(rows)
 
     def superseded_folders(self) -> list[str]:
-        """Partition folders that newer versions replace, which a retention job may drop."""
+        """Folders that no read uses any more, which a retention job may drop while no job is writing."""
         written = self._written()
-        current = dict(written)
-        return [folder for part, folder in written if folder != current[part]]
+        current = set(dict(written).values())
+        in_use = {dirname(folder) for folder in current}
+        replaced = [folder for _, folder in written if folder not in current and dirname(folder) in in_use]
+        return [version for version in self._versions() if version not in in_use] + replaced
 
     def _numbered(self, folder: str, prefix: str) -> list[int]:
         names = list_names(self.spark, folder)
         return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
 
+    def _versions(self) -> list[str]:
+        return [f"{self.path}/version={number}" for number in self._numbered(self.path, "version=")]
+
     def _written(self) -> list[tuple[int, str]]:
         """Every partition of every finished version with its folder, oldest first."""
-        versions = [f"{self.path}/version={number}" for number in self._numbered(self.path, "version=")]
         return [
             (part, f"{version}/part={part}")
-            for version in versions
+            for version in self._versions()
             if is_finished(self.spark, version)
             for part in self._numbered(version, "part=")
         ]

@@ -35,6 +35,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Read an input table as a stream of the files that land in it."""
     allow_small_splits(spark)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark would skip a file stamped over a week before the newest, as a late copy may be.
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # The braces make the path a pattern, which a file stream accepts for a single file too.
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")

@@ -4,6 +4,6 @@ A correction counts however late it comes, so no watermark could ever release st
 lives in partitioned tables instead, of which a batch rewrites only what it touches. Every update is
 idempotent, so the batch that is replayed after a stop neither loses nor doubles a row.
 
-A run handles the files that have arrived since the last run in the same output folder, and ends.
-Give each job an output folder of its own.
+A run handles the files that have arrived since the last run in the same output folder, and then
+ends unless its ``Pace`` tells it to keep polling. Give each job an output folder of its own.
 """

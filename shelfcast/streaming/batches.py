@@ -1,6 +1,7 @@
-"""Running a file stream to its present end."""
+"""Running a file stream batch by batch."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -8,14 +9,21 @@ from shelfcast.plans.inputs import Inputs
 from shelfcast.sources.tables import stream_table
 from shelfcast.workspace import shared_root
 
-FILES_PER_BATCH = 1000
+
+@dataclass(frozen=True)
+class Pace:
+    """How a stream runs: until it has caught up, or for good if ``poll_seconds`` is above 0."""
+
+    files_per_batch: int = 1000
+    poll_seconds: int = 0
 
 
 def for_each_batch(
-    inputs: Inputs, table: str, out_dir: str, files_per_batch: int, handle: Callable[[DataFrame, int], None]
+    inputs: Inputs, table: str, out_dir: str, pace: Pace, handle: Callable[[DataFrame, int], None]
 ) -> None:
     """Call ``handle`` with each batch of the table's new files and its id, keeping progress in ``out_dir``."""
     shared_root(inputs.spark)
-    stream = stream_table(inputs.spark, inputs.data_dir, table, files_per_batch)
+    stream = stream_table(inputs.spark, inputs.data_dir, table, pace.files_per_batch)
+    trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if pace.poll_seconds else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out_dir}/stream_progress")
-    writer.trigger(availableNow=True).start().awaitTermination()
+    writer.trigger(**trigger).start().awaitTermination()

@@ -13,7 +13,7 @@ from shelfcast.operators.runs import RUN, match_actuals, pairs
 from shelfcast.operators.series import pack, series_tail, unpack
 from shelfcast.plans.inputs import Inputs
 from shelfcast.sources.catalog import open_table
-from shelfcast.streaming.batches import FILES_PER_BATCH, for_each_batch
+from shelfcast.streaming.batches import Pace, for_each_batch
 from shelfcast.workspace import checkpointed, in_parallel, new_folder
 
 __all__ = [
@@ -24,7 +24,7 @@ __all__ = [
 ]
 
 
-def _follow_feed(inputs: Inputs, out_dir: str, files_per_batch: int, apply: Callable[[DataFrame], None]) -> None:
+def _follow_feed(inputs: Inputs, out_dir: str, pace: Pace, apply: Callable[[DataFrame], None]) -> None:
     """Pass each batch's winning reports to ``apply`` and put its invalid ones in ``report_quarantine``."""
     quarantine = open_table(inputs.spark, out_dir, "report_quarantine")
 
@@ -35,11 +35,11 @@ def _follow_feed(inputs: Inputs, out_dir: str, files_per_batch: int, apply: Call
             [lambda: apply(checkpointed(reports.winners(checked))), partial(quarantine.add, reports.invalid(checked))],
         )
 
-    for_each_batch(inputs, "sales_reports", out_dir, files_per_batch, handle)
+    for_each_batch(inputs, "sales_reports", out_dir, pace, handle)
 
 
 def _follow_days(
-    inputs: Inputs, out_dir: str, files_per_batch: int, table: str, summarize: Callable[[DataFrame, Column], DataFrame]
+    inputs: Inputs, out_dir: str, pace: Pace, table: str, summarize: Callable[[DataFrame, Column], DataFrame]
 ) -> DataFrame:
     """Keep ``live_sales``, and in ``table`` a summary that is redone for the dates each batch touches.
 
@@ -53,22 +53,22 @@ def _follow_days(
         touched = F.col("date").isin(distinct_dates(winners))
         summary.upsert(checkpointed(summarize(live.read_partitions_of(winners).where(touched), touched)), ["date"])
 
-    _follow_feed(inputs, out_dir, files_per_batch, apply)
+    _follow_feed(inputs, out_dir, pace, apply)
     return summary.read()
 
 
 def stream_report_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep ``live_sales``: the newest valid report for each series and day."""
     out_dir = out_dir or new_folder(spark, "live_sales")
     live = open_table(spark, out_dir, "live_sales")
-    _follow_feed(Inputs(spark, data_dir), out_dir, files_per_batch, partial(live.merge, resolve=reports.newest))
+    _follow_feed(Inputs(spark, data_dir), out_dir, pace, partial(live.merge, resolve=reports.newest))
     return live.read()
 
 
 def stream_store_daily_totals(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep ``live_store_totals``: units, items reported and items without sales per store and day."""
 
@@ -80,11 +80,11 @@ def stream_store_daily_totals(
         )
 
     out_dir = out_dir or new_folder(spark, "live_store_totals")
-    return _follow_days(Inputs(spark, data_dir), out_dir, files_per_batch, "live_store_totals", totals)
+    return _follow_days(Inputs(spark, data_dir), out_dir, pace, "live_store_totals", totals)
 
 
 def stream_forecast_accuracy(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep ``live_accuracy``: each issued run's error per day against the sales reported so far."""
     inputs = Inputs(spark, data_dir)
@@ -94,7 +94,7 @@ def stream_forecast_accuracy(
         return paired.groupBy(*RUN, "date").agg(*metrics.scorecard()).drop("rmse")
 
     out_dir = out_dir or new_folder(spark, "live_accuracy")
-    return _follow_days(inputs, out_dir, files_per_batch, "live_accuracy", scores)
+    return _follow_days(inputs, out_dir, pace, "live_accuracy", scores)
 
 
 def stream_moving_average(
@@ -103,7 +103,7 @@ def stream_moving_average(
     out_dir: str | None = None,
     *,
     window: int = 28,
-    files_per_batch: int = FILES_PER_BATCH,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep ``live_moving_average``: each series' mean over its last rows, settled or reported.
 
@@ -125,5 +125,5 @@ def stream_moving_average(
         return averages(reports.newest(unpack(windows).select(*reports.REPORTED_DAY)))
 
     table.seed(averages(reports.as_settled(unpack(series_tail(inputs.series(), window)))))
-    _follow_feed(inputs, out_dir, files_per_batch, lambda winners: table.merge(averages(winners), resolve))
+    _follow_feed(inputs, out_dir, pace, lambda winners: table.merge(averages(winners), resolve))
     return table.read().drop("days")

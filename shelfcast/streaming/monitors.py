@@ -8,7 +8,7 @@ from shelfcast.operators.segments import MOMENTS, with_moments, with_ratios
 from shelfcast.operators.series import SERIES, pack
 from shelfcast.plans.inputs import Inputs
 from shelfcast.sources.catalog import open_table
-from shelfcast.streaming.batches import FILES_PER_BATCH, for_each_batch
+from shelfcast.streaming.batches import Pace, for_each_batch
 from shelfcast.workspace import checkpointed, new_folder
 
 __all__ = ["stream_feed_quality", "stream_series_profile"]
@@ -41,7 +41,7 @@ def _quality_by_day(arrivals: DataFrame) -> DataFrame:
 
 
 def stream_feed_quality(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep ``live_feed_quality``: repeated, incomplete, late and zero reports per day of arrival.
 
@@ -55,7 +55,7 @@ def stream_feed_quality(
         seen.add(arrivals)
         quality.upsert(checkpointed(_quality_by_day(seen.read_partitions_of(arrivals))), ["received_date"])
 
-    for_each_batch(Inputs(spark, data_dir), "sales_reports", out_dir, files_per_batch, handle)
+    for_each_batch(Inputs(spark, data_dir), "sales_reports", out_dir, pace, handle)
     return quality.read()
 
 
@@ -67,7 +67,7 @@ def _merge_months(months: DataFrame) -> DataFrame:
 
 
 def stream_series_profile(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep ``live_series_profile``: each series' volatility and intermittency as nightly loads arrive.
 
@@ -84,5 +84,5 @@ def stream_series_profile(
         totals = with_ratios(months.read().groupBy(*SERIES).agg(F.max("last_date").alias("last_date"), *sums))
         profile.upsert(totals.select(*SERIES, "n_days", "last_date", "zero_share", "mean", "std", "cv"), SERIES)
 
-    for_each_batch(Inputs(spark, data_dir), "daily_sales", out_dir, files_per_batch, handle)
+    for_each_batch(Inputs(spark, data_dir), "daily_sales", out_dir, pace, handle)
     return profile.read()

@@ -48,7 +48,7 @@ def test_tail_of_a_short_array_is_the_whole_array(spark):
 
 def test_clipping_and_finiteness_keep_nulls(spark):
     values = [-1.5, 2.0, None, float("nan"), float("inf"), float("-inf")]
-    cleaned = apply(spark, lambda _: clip_at_zero(finite("value")), values, "DOUBLE")
+    cleaned = apply(spark, lambda value: clip_at_zero(finite(value)), values, "DOUBLE")
     assert cleaned == [0.0, 2.0, None, None, None, None]
 
 

@@ -85,6 +85,7 @@ def test_a_half_written_version_is_never_read(spark, table):
     assert table.read().count() == 3
     table.add(spark.createDataFrame([(1, "a"), (3, "new")], table.schema))
     assert sorted(table.read().collect()) == [(1, "a"), (2, "b"), (3, "new"), (11, "c")]
+    assert str(debris.parent) in table.superseded_folders()
 
 
 def test_scratch_folders_lie_in_the_configured_folder(spark):

@@ -12,6 +12,7 @@ from shelfcast.operators.series import pack
 from shelfcast.plans import maintenance, preparation
 from shelfcast.sources.catalog import open_table
 from shelfcast.sources.stored_table import StoredTable
+from shelfcast.streaming.batches import Pace
 from tests import made_up
 from tests.comparison import assert_same_rows, run_sql
 
@@ -68,7 +69,7 @@ def test_invalid_reports_are_quarantined_once_across_batches(spark, tmp_path, ou
     tables = made_up.awkward_tables()
     data_dir = made_up.write_tables(tmp_path / "in", tables)
     made_up.add_file(data_dir, "sales_reports", [row for row in tables["sales_reports"] if row[4] is None])
-    totals = JOBS["stream_store_daily_totals"](spark, data_dir, out_dir, files_per_batch=1)
+    totals = JOBS["stream_store_daily_totals"](spark, data_dir, out_dir, pace=Pace(files_per_batch=1))
     assert_same_rows(totals, run_sql(sql_definition(JOBS["stream_store_daily_totals"]), data_dir))
     statuses = sorted(row.status for row in open_table(spark, out_dir, "report_quarantine").read().collect())
     assert statuses == ["missing_key", "missing_key", "missing_sales", "unknown_date", "unknown_store"]
