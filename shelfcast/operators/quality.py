@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.horizons import distinct_dates
-from shelfcast.operators.series import SERIES
+from shelfcast.operators.series import SERIES, count_days
 
 
 def null_counts(rows: DataFrame) -> DataFrame:
@@ -13,21 +13,6 @@ def null_counts(rows: DataFrame) -> DataFrame:
     return counts.unpivot([], rows.columns, "column_name", "n_missing").where(F.col("n_missing") > 0)
 
 
-def _row_counts(rows: DataFrame) -> DataFrame:
-    """Rows, distinct dates and zero rows per series.
-
-    Dates are counted as bits of 64-day blocks, so that one row per block is shuffled, not one per day.
-    """
-    block = F.expr("shiftright(unix_date(date), 6)")
-    bit = F.expr("shiftleft(1L, unix_date(date) & 63)")
-    blocks = rows.groupBy(*SERIES, block).agg(
-        F.count("*").alias("n_rows"),
-        F.bit_count(F.bit_or(bit)).alias("n_days"),
-        F.count_if(F.col("sales") == 0).alias("zero_rows"),
-    )
-    return blocks.groupBy(*SERIES).agg(*[F.sum(name).alias(name) for name in ("n_rows", "n_days", "zero_rows")])
-
-
 def quality_summary(rows: DataFrame) -> DataFrame:
     """One row with the table's size and span, duplicate keys, incomplete series and zero sales.
 
@@ -36,7 +21,7 @@ def quality_summary(rows: DataFrame) -> DataFrame:
     """
     dates = distinct_dates(rows)
     n_rows, n_days, zero_rows = (F.zeroifnull(F.sum(name)) for name in ("n_rows", "n_days", "zero_rows"))
-    return _row_counts(rows).agg(
+    return count_days(rows).agg(
         n_rows.alias("n_rows"),
         F.lit(min(dates, default=None)).cast("date").alias("first_date"),
         F.lit(max(dates, default=None)).cast("date").alias("last_date"),

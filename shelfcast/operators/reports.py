@@ -49,7 +49,7 @@ def verdicts(checked: DataFrame, accepted: DataFrame) -> DataFrame:
     distinct = checked.groupBy("report_id", "problem").agg(F.count("*").alias("copies"))
     won = accepted.select("report_id", F.lit("accepted").alias("outcome"))
     status = F.coalesce("problem", "outcome", F.lit("superseded"))
-    return distinct.join(won, "report_id", "left").select("report_id", "copies", status.alias("status"))
+    return distinct.join(won.hint("merge"), "report_id", "left").select("report_id", "copies", status.alias("status"))
 
 
 def as_settled(daily: DataFrame) -> DataFrame:

@@ -36,6 +36,25 @@ def unpack(series: DataFrame, position: str | None = None) -> DataFrame:
     return days.select(*[name for name in series.columns if name != "days"], "_day.*", *numbering)
 
 
+def count_days(rows: DataFrame) -> DataFrame:
+    """Per series: ``n_rows`` and ``zero_rows`` as stored, distinct ``n_days`` and ``zero_days``, and ``zero_share``.
+
+    Counting needs no values, so it is cheaper than packing: dates become bits of 64-day blocks, where
+    copies fall on the same bit, and only the blocks are shuffled.
+    """
+    block, bit = F.expr("shiftright(unix_date(date), 6)"), F.expr("shiftleft(1L, unix_date(date) & 63)")
+    is_zero = F.col("sales") == 0
+    counts = {
+        "n_rows": F.count("*"),
+        "zero_rows": F.count_if(is_zero),
+        "n_days": F.bit_count(F.bit_or(bit)),
+        "zero_days": F.bit_count(F.bit_or(F.when(is_zero, bit).otherwise(0))),
+    }
+    blocks = rows.groupBy(*SERIES, block).agg(*[count.alias(name) for name, count in counts.items()])
+    totals = blocks.groupBy(*SERIES).agg(*[F.sum(name).alias(name) for name in counts])
+    return totals.withColumn("zero_share", F.col("zero_days") / F.col("n_days"))
+
+
 def join_series(rows: DataFrame, per_series: DataFrame, how: str = "inner") -> DataFrame:
     """Join a table with one row per series.
 

@@ -53,7 +53,7 @@ def series_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.per_series(Inputs(spark, data_dir).matches())
 
 
-def forecast_vs_actual(spark: SparkSession, data_dir: str, *, rows: int = 56) -> DataFrame:
+def forecast_vs_actual(spark: SparkSession, data_dir: str, *, rows: int = accuracy.CHART_ROWS) -> DataFrame:
     """Show each series' last eight weeks beside each model's latest forecast made by the holdout's start."""
     inputs = Inputs(spark, data_dir)
     in_time = inputs.forecasts.where(F.col("cutoff") <= F.lit(holdout(inputs.dates).cutoff))
@@ -64,7 +64,7 @@ def forecast_vs_actual(spark: SparkSession, data_dir: str, *, rows: int = 56) ->
 
 def representative_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the items worth a look in each run and store: best predicted, worst predicted, most intermittent."""
-    return accuracy.pick_examples(pairs(Inputs(spark, data_dir).profiled_matches()))
+    return accuracy.pick_examples(pairs(Inputs(spark, data_dir).matches_with_zero_share()))
 
 
 def gain_over_moving_average(spark: SparkSession, data_dir: str, *, window: int = 28) -> DataFrame:
@@ -83,7 +83,7 @@ def accuracy_by_horizon_step(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_total_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score runs on weekly totals too, since even a good forecast misses most days of an intermittent series."""
-    return accuracy.weekly_against_daily(pairs(Inputs(spark, data_dir).profiled_matches()))
+    return accuracy.weekly_against_daily(pairs(Inputs(spark, data_dir).matches_with_zero_share()))
 
 
 def accuracy_by_planning_level(spark: SparkSession, data_dir: str) -> DataFrame:

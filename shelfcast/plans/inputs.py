@@ -14,7 +14,7 @@ from shelfcast.operators.reports import with_problem
 from shelfcast.operators.reshape import day_columns, wide_to_series
 from shelfcast.operators.runs import date_span, match_actuals
 from shelfcast.operators.segments import with_profile, with_segments
-from shelfcast.operators.series import SERIES_DAY, days_between, pack
+from shelfcast.operators.series import SERIES_DAY, count_days, days_between, join_series, pack
 from shelfcast.sources.tables import read_table
 
 
@@ -100,15 +100,18 @@ class Inputs:
         """Cut packed series down to the span of the issued forecasts."""
         return series.withColumn("days", days_between(*date_span(self.forecasts)))
 
+    def actuals(self) -> DataFrame:
+        """Packed sales within the span of the issued forecasts. Other dates are not read."""
+        return pack(self.sales.where(F.col("date").between(*map(F.lit, date_span(self.forecasts)))))
+
     def matches(self) -> DataFrame:
-        """Issued forecasts beside actual sales. Only the span of the forecasts is read from the sales."""
-        in_span = F.col("date").between(*map(F.lit, date_span(self.forecasts)))
-        return match_actuals(self.forecasts, pack(self.sales.where(in_span)))
+        """Issued forecasts beside actual sales."""
+        return match_actuals(self.forecasts, self.actuals())
 
-    def profiled_matches(self) -> DataFrame:
-        """Like ``matches``, with the statistics of each series' whole history."""
-        return match_actuals(self.forecasts, self.on_forecast_dates(with_profile(self.series())))
+    def matches_with_zero_share(self) -> DataFrame:
+        """Like ``matches``, with the share of days without sales in each series' whole history."""
+        return match_actuals(self.forecasts, join_series(self.actuals(), count_days(self.sales)))
 
     def segmented_matches(self) -> DataFrame:
-        """Like ``profiled_matches``, with each series' segment."""
+        """Like ``matches``, with each series' statistics and segment."""
         return match_actuals(self.forecasts, with_segments(self.on_forecast_dates(with_profile(self.series()))))

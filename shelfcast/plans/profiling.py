@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators import seasonality, segments
 from shelfcast.operators.distributions import percentiles, stack_measures
 from shelfcast.operators.prices import change_deltas, elasticity_by_item, response_by_direction
-from shelfcast.operators.series import SERIES, unpack
+from shelfcast.operators.series import SERIES, count_days, unpack
 from shelfcast.plans.inputs import Inputs
 from shelfcast.sources.results import write_reports, write_table
 from shelfcast.workspace import checkpointed, in_parallel, new_folder
@@ -128,13 +128,13 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_intermittency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each series its share of days without sales, and flag those above a fifth."""
-    flagged = Inputs(spark, data_dir).profiles().withColumn("intermittent", segments.is_intermittent())
+    flagged = count_days(Inputs(spark, data_dir).sales).withColumn("intermittent", segments.is_intermittent())
     return flagged.select(*SERIES, "n_days", "zero_days", "zero_share", "intermittent")
 
 
 def intermittency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up in one row how common days without sales are across the series."""
-    return segments.summarize_intermittency(checkpointed(Inputs(spark, data_dir).profiles().select("zero_share")))
+    return segments.summarize_intermittency(checkpointed(count_days(Inputs(spark, data_dir).sales)))
 
 
 def series_histograms(spark: SparkSession, data_dir: str, *, bins: int = segments.HISTOGRAM_BINS) -> DataFrame:

@@ -54,15 +54,21 @@ class StoredTable:
         touched = {part for (part,) in rows.selectExpr(self.partition).distinct().collect()}
         return self._read(folder for part, folder in current.items() if part in touched)
 
+    def write(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the partitions that they fall into."""
+        version = max(self._numbered(self.path, "version="), default=0) + 1
+        partitioned = rows.withColumn("part", F.expr(self.partition))
+        partitioned.write.partitionBy("part").parquet(f"{self.path}/version={version}")
+
     def seed(self, rows: DataFrame) -> None:
         """Store the table's first content; does nothing once the table holds rows."""
         if not self._written():
-            self._write(rows)
+            self.write(rows)
 
     def merge(self, updates: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
         """Add ``updates``. ``resolve`` reduces the stored and new rows together to one row per key."""
         stored = self.read_partitions_of(updates)
-        self._write(resolve(stored.unionByName(updates, allowMissingColumns=True)))
+        self.write(resolve(stored.unionByName(updates, allowMissingColumns=True)))
 
     def add(self, rows: DataFrame) -> None:
         """Add the ``rows`` that the table does not hold yet."""
@@ -74,7 +80,7 @@ class StoredTable:
             replaced = checkpointed(rows.select(*key).distinct())
             kept = self.read_partitions_of(replaced).join(broadcast_if_small(replaced), list(key), "left_anti")
             rows = rows.unionByName(kept)
-        self._write(rows)
+        self.write(rows)
 
     def superseded_folders(self) -> list[str]:
         """Folders that no read uses any more, which a retention job may drop while no job is writing."""
@@ -105,8 +111,3 @@ class StoredTable:
         if not folders:
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def _write(self, rows: DataFrame) -> None:
-        version = max(self._numbered(self.path, "version="), default=0) + 1
-        partitioned = rows.withColumn("part", F.expr(self.partition))
-        partitioned.write.partitionBy("part").parquet(f"{self.path}/version={version}")

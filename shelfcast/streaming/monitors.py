@@ -82,7 +82,7 @@ def stream_series_profile(
         months.merge(loaded, _merge_months)
         sums = [F.sum(name).alias(name) for name in MOMENTS]
         totals = with_ratios(months.read().groupBy(*SERIES).agg(F.max("last_date").alias("last_date"), *sums))
-        profile.upsert(totals.select(*SERIES, "n_days", "last_date", "zero_share", "mean", "std", "cv"), SERIES)
+        profile.write(totals.select(*SERIES, "n_days", "last_date", "zero_share", "mean", "std", "cv"))
 
     for_each_batch(Inputs(spark, data_dir), "daily_sales", out_dir, pace, handle)
     return profile.read()

@@ -18,7 +18,7 @@ from shelfcast.plans.inventory import service_level_uplift
 from shelfcast.plans.stages import Analysis, run_all_stages
 from shelfcast.sources.results import read_result
 from tests import made_up
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, read_csv_folder
 
 
 def test_a_stopped_analysis_resumes_at_its_first_unfinished_stage(spark, tmp_path, out_dir):
@@ -39,6 +39,8 @@ def test_a_stopped_analysis_resumes_at_its_first_unfinished_stage(spark, tmp_pat
     assert final_fit.call_args.args[2] == TreeParams(4, 0.5, 4)
     for name in ("top_series_forecasts", "baseline_results", "tuning_results", "results_by_segment", "safety_stock"):
         assert Path(out_dir, name, "_SUCCESS").exists()
+    for name, n_rows in {"top_series_comparison": 3, "representative_series": 6, "wape_breakdown": 6}.items():
+        assert len(read_csv_folder(f"{out_dir}/reports/{name}")) == n_rows
 
     sigma = F.stddev_samp(F.col("sales") - F.col("sales_pred"))
     expected = (

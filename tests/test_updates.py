@@ -20,14 +20,14 @@ from tests.comparison import assert_same_rows, run_sql
 @contextmanager
 def stop_after_writing(table_name: str):
     """Expect the enclosed job to die right after it writes to a table, before it can record that."""
-    write = StoredTable._write
+    write = StoredTable.write
 
     def write_then_stop(table, rows):
         write(table, rows)
         if table.path.endswith(table_name):
             raise RuntimeError("stopped")
 
-    with patch.object(StoredTable, "_write", write_then_stop), pytest.raises(Exception, match="stopped"):
+    with patch.object(StoredTable, "write", write_then_stop), pytest.raises(Exception, match="stopped"):
         yield
 
 
