@@ -1,9 +1,11 @@
 """Merging and streaming jobs reach the same tables however their input is split, repeated or interrupted."""
 
 from contextlib import contextmanager
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.definitions import sql_definition
 from shelfcast.jobs import JOBS
@@ -75,6 +77,23 @@ def test_invalid_reports_are_quarantined_once_across_batches(spark, tmp_path, ou
     assert statuses == ["missing_key", "missing_key", "missing_sales", "unknown_date", "unknown_store"]
 
 
+def test_a_polling_stream_picks_up_files_while_it_runs(spark, tmp_path, out_dir):
+    job, tables = JOBS["stream_report_upsert"], made_up.awkward_tables()
+    first, second = halves("sales_reports", tables["sales_reports"])
+    data_dir = made_up.write_tables(tmp_path / "in", tables | {"sales_reports": first})
+
+    def deliver_then_stop(query):
+        query.processAllAvailable()
+        made_up.add_file(tmp_path / "outside", "sales_reports", second)
+        Path(data_dir, "sales_reports.parquet", "late.parquet").hardlink_to(next(tmp_path.glob("outside/*/*")))
+        query.processAllAvailable()
+        query.stop()
+
+    with patch.object(StreamingQuery, "awaitTermination", deliver_then_stop):
+        live = job(spark, data_dir, out_dir, pace=Pace(poll_seconds=1))
+    assert_same_rows(live, run_sql(sql_definition(job), data_dir))
+
+
 def test_applied_price_files_are_not_merged_again(spark, awkward_dir, out_dir):
     first = maintenance.upsert_prices(spark, awkward_dir, out_dir)
     assert maintenance.upsert_prices(spark, awkward_dir, out_dir).inputFiles() == first.inputFiles()
