@@ -1,0 +1,16 @@
+"""Setting a group's aggregate beside its rows when one group may hold a large share of them."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def lookup_by_key(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate by ``key`` into a table to join rows with, where a window would give a hot key to one task.
+
+    Adaptive execution splits a hot key only if both sides of the join come straight from a shuffle.
+    Passing the key through an aggregate hides that this side is already partitioned by it.
+    """
+    groups = rows.groupBy(*(F.col(name).alias(f"group_{name}") for name in key))
+    return groups.agg(*(F.first(name).alias(name) for name in key), *aggregates).drop(*(f"group_{name}" for name in key))
