@@ -19,9 +19,13 @@ from tokenizers import Tokenizer
 from shelfcast.llm.text import Kernel, map_texts, remembering, whole_text
 from shelfcast.llm.vocabularies import share_vocabulary
 
-# Unicode's White_Space characters. No piece reaches from a word into the white space after it.
+# Unicode's White_Space characters.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_SPACED_WORD = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
+# No piece reaches from a word into the white space, comma or full stop after it, so texts can be cut there.
+_SPACED_WORD = re.compile(rf" [^\W_]++(?=[ ,.])|[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
+# Byte-level vocabularies write the bytes that do not print as the characters from U+0100 on.
+_UNPRINTABLE_BYTES = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
+_BYTE_SYMBOLS = [chr(256 + _UNPRINTABLE_BYTES.index(byte) if byte in _UNPRINTABLE_BYTES else byte) for byte in range(256)]
 
 
 def count_after_merges(symbols: list[str], ranks: Mapping[str, Mapping[str, int]]) -> int:
@@ -76,7 +80,7 @@ def _check_supported(definition: dict) -> None:
 
 
 def text_counter(tokenizer_file: bytes) -> Callable[[str], int]:
-    """A function that counts a text's tokens. It remembers words and pieces, so few are merged twice."""
+    """A function that counts a text's tokens. It remembers words, so few are merged twice."""
     definition, tokenizer = json.loads(tokenizer_file), Tokenizer.from_buffer(tokenizer_file)
     normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
     split = tokenizer.pre_tokenizer.pre_tokenize_str
@@ -84,8 +88,17 @@ def text_counter(tokenizer_file: bytes) -> Callable[[str], int]:
     word_end = definition["model"].get("end_of_word_suffix") or ""
     specials = sorted((added["content"] for added in definition["added_tokens"]), key=len, reverse=True)
     special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
-    count_piece = remembering(lambda piece: count_after_merges([*piece[:-1], piece[-1] + word_end], ranks))
-    count_word = remembering(lambda word: sum([count_piece(piece) for piece, _ in split(normalize(word))]))
+    letters_are_one_piece = not tokenizer.normalizer and definition["pre_tokenizer"]["type"] == "ByteLevel"
+
+    def count_piece(symbols: list[str]) -> int:
+        symbols[-1] += word_end
+        return count_after_merges(symbols, ranks)
+
+    @remembering
+    def count_word(word: str) -> int:
+        if letters_are_one_piece and word.removeprefix(" ").isalpha():
+            return count_piece([_BYTE_SYMBOLS[byte] for byte in word.encode()])
+        return sum(count_piece(list(piece)) for piece, _ in split(normalize(word)))
 
     def count_text(text: str) -> int:
         parts = special.split(text)
