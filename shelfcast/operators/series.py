@@ -101,6 +101,11 @@ def days_between(first: Column | date | None, last: Column | date | None) -> Col
     return F.filter("days", lambda day: day["date"].between(F.lit(first), F.lit(last)))
 
 
+def count_rows_before(series: DataFrame, cutoff: date | None) -> int:
+    """The number of days that packed series have before ``cutoff``."""
+    return series.agg(F.sum(F.size(days_before(cutoff)))).first()[0] or 0
+
+
 def series_tail(series: DataFrame, count: int) -> DataFrame:
     """Keep the last ``count`` days of each packed series."""
     return series.withColumn("days", arrays.tail(F.col("days"), count))

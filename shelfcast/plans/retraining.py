@@ -98,7 +98,7 @@ def scheduled_retraining(
 
     # No candidate depends on an earlier verdict, so all are trained side by side.
     cutoffs = [trial.cutoff for trial in due] + ([] if last else [serving])
-    fits = [partial(BoostedForecaster.fit, series, cutoff, params, len(cutoffs)) for cutoff in cutoffs]
+    fits = [partial(BoostedForecaster.fit, series, cutoff, params) for cutoff in cutoffs]
     models = dict(zip(cutoffs, in_parallel(spark, fits)))
     if last:
         models[serving] = serving_model(spark, out_dir)
