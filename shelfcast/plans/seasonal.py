@@ -41,7 +41,7 @@ def seasonal_all_series_forecast(
 ) -> DataFrame:
     """Fit the seasonal model to every series and save the holdout in ``seasonal_forecasts``.
 
-    Short histories get fewer terms. Series with under two values are reported instead.
+    The priors damp what a short history cannot show. Series with under two values are reported instead.
     """
     out_dir = out_dir or new_folder(spark, "seasonal_forecasts")
     inputs = Inputs(spark, data_dir)

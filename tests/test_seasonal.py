@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.functions import metrics
 from shelfcast.models import seasonal
@@ -30,6 +31,14 @@ def test_planted_components_are_recovered_and_carried_forward(spark):
     assert np.abs(forecast["a"] - sum(planted.values())[1100:]).max() < 3
 
 
+def test_a_yearly_pattern_shapes_the_forecast_after_thirteen_months(spark):
+    t = np.arange(417)
+    planted = 100 + 80 * np.exp(-(((t % 365.25 - 42) / 12) ** 2))
+    series = series_of(spark, a=(planted + np.random.default_rng(1).normal(0, 2, len(t))).round().astype(int).tolist())
+    forecast = by_item(seasonal.forecast(series, Horizon(tuple(map(day, range(390, 418))))), "sales_pred")["a"]
+    assert np.corrcoef(forecast, planted[389:])[0, 1] > 0.95 and max(forecast) > 160
+
+
 def test_degenerate_histories(spark):
     series = series_of(
         spark, one=[4, None], two=[2, 4], flat=[5] * 60, zero=[0] * 60, falling=range(59, -1, -1), returns=[-3] * 60
@@ -55,8 +64,10 @@ def test_components_keep_their_shapes(spark, small_dir):
 @pytest.mark.parametrize("job", [jobs.seasonal_top_series_forecast, jobs.seasonal_all_series_forecast])
 def test_forecasts_beat_the_moving_average(spark, medium_dir, job):
     flat = moving_average_forecast(spark, medium_dir).withColumnRenamed("sales_pred", "flat")
-    own, baseline = job(spark, medium_dir).join(flat, SERIES_DAY).agg(metrics.wape(), metrics.wape("flat")).first()
-    assert own < baseline
+    forecasts = job(spark, medium_dir)
+    own, baseline = forecasts.join(flat, SERIES_DAY).agg(metrics.wape(), metrics.wape("flat")).first()
+    totals = dict(forecasts.groupBy(F.dayname("date")).sum("sales_pred").collect())
+    assert own < baseline and totals["Sun"] > totals["Wed"]
 
 
 def test_top_series_are_chosen_and_fitted_on_history_only(spark, awkward_dir, other_holdout_dir):
