@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions import arrays
 from shelfcast.functions.numbers import TOLERANCE, finite
-from shelfcast.operators.features import lag_features
-from shelfcast.operators.segments import with_profile
-from shelfcast.operators.series import SERIES, SERIES_DAY
+from shelfcast.operators.segments import with_moments
+from shelfcast.operators.series import SERIES, SERIES_DAY, days_between, unpack
 
 # No promotion or price rise moves a price this many times away from its usual level.
 PRICE_FACTOR = 4.0
@@ -34,22 +33,39 @@ def _zero_runs() -> Column:
 def unlikely_zero_runs(series: DataFrame, chance: float) -> DataFrame:
     """Runs of zeros less likely than ``chance`` if the series' zero days fell independently.
 
-    ``lost_units`` is what the series would have sold at its mean outside the run.
+    A series is on sale from its first to its last day with sales. Only those days give its mean and its
+    ``zero_share``, which counts one more day of each kind so that it is never 0. Zeros before the launch
+    are no stockout. ``lost_units`` is what the series would have sold at its mean outside the run; it is
+    null while the run ``is_open``, since without a later sale the item may just be delisted.
     """
-    runs = with_profile(series).select(*SERIES, "zero_share", "units", "n_values", F.inline(_zero_runs()))
-    lost = F.try_divide(F.col("units") * F.col("run_days"), F.col("n_values") - F.col("run_days"))
-    unlikely = runs.where(F.col("run_days") * F.log("zero_share") < math.log(chance))
-    return unlikely.select(*SERIES, "run_start", "run_end", "run_days", "zero_share", lost.alias("lost_units"))
-
-
-def spikes(series: DataFrame, deviations: float) -> DataFrame:
-    """Days whose sales exceed the mean of the 28 rows before by more than so many ``deviations``.
-
-    The deviation is taken as at least 1, or a slow seller's every sale would be a spike.
+    sold_on = F.filter("days", lambda day: day["sales"] > 0)["date"]
+    spans = series.withColumns({"runs": _zero_runs(), "launch": F.array_min(sold_on), "last_sale": F.array_max(sold_on)})
+    on_sale = with_moments(spans.withColumn("days", days_between(F.col("launch"), F.col("last_sale"))))
+    zero_share = (F.col("zero_days") + 1) / (F.col("n_days") + 2)
+    runs = on_sale.select("*", zero_share.alias("zero_share"), F.inline("runs"))
+
+    is_open = F.col("run_start") > F.col("last_sale")
+    lost = F.when(~is_open, F.try_divide(F.col("units") * F.col("run_days"), F.col("n_values") - F.col("run_days")))
+    return (
+        runs.where(F.col("run_start") > F.col("launch"))
+        .where(F.col("run_days") * F.log("zero_share") < math.log(chance) - TOLERANCE)
+        .withColumns({"is_open": is_open, "lost_units": lost})
+        .select(*SERIES, "run_start", "run_end", "run_days", "zero_share", "is_open", "lost_units")
+    )
+
+
+def spikes(series: DataFrame, deviations: float, window: int = 28, min_values: int = 7) -> DataFrame:
+    """Days whose sales exceed the mean of the ``window`` rows before by more than so many ``deviations``.
+
+    Unknown sales are skipped, and a day is judged once its window has ``min_values`` known ones. The
+    deviation is taken as at least 1, or a slow seller's every sale would be a spike.
     """
-    z_score = (F.col("sales") - F.col("roll_mean_28")) / F.greatest("roll_std_28", F.lit(1.0))
-    scored = lag_features(series).select(*SERIES_DAY, "sales", "roll_mean_28", "roll_std_28", z_score.alias("z_score"))
-    return scored.where(F.col("z_score") > deviations + TOLERANCE)
+    before = Window.partitionBy(*SERIES).orderBy("date").rowsBetween(-window, -1)
+    statistics = {"n_recent": F.count, "recent_mean": F.avg, "recent_std": F.stddev_samp}
+    recent = [statistic("sales").over(before).alias(name) for name, statistic in statistics.items()]
+    z_score = (F.col("sales") - F.col("recent_mean")) / F.greatest("recent_std", F.lit(1.0))
+    scored = unpack(series).select(*SERIES_DAY, "sales", *recent).withColumn("z_score", z_score)
+    return scored.where((F.col("n_recent") >= min_values) & (F.col("z_score") > deviations + TOLERANCE))
 
 
 def with_price_check(prices: DataFrame, factor: float = PRICE_FACTOR) -> DataFrame:

@@ -13,9 +13,9 @@ def suspected_stockouts(spark: SparkSession, data_dir: str, *, chance: float = 1
     return anomalies.unlikely_zero_runs(Inputs(spark, data_dir).series(), chance)
 
 
-def sales_spikes(spark: SparkSession, data_dir: str, *, deviations: float = 6.0) -> DataFrame:
+def sales_spikes(spark: SparkSession, data_dir: str, *, deviations: float = 6.0, min_values: int = 7) -> DataFrame:
     """Find days far above their series' recent sales, such as bulk orders, which no lag can foresee."""
-    return anomalies.spikes(Inputs(spark, data_dir).series(), deviations)
+    return anomalies.spikes(Inputs(spark, data_dir).series(), deviations, min_values=min_values)
 
 
 def price_outliers(spark: SparkSession, data_dir: str, *, factor: float = anomalies.PRICE_FACTOR) -> DataFrame:

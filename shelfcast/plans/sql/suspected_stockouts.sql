@@ -1,13 +1,16 @@
-WITH runs AS (
+WITH placed AS (
+    SELECT *, min(date) FILTER (sales > 0) OVER series AS launch, max(date) FILTER (sales > 0) OVER series AS last_sale,
+           count(*) FILTER (sales IS DISTINCT FROM 0) OVER (series ORDER BY date) AS run
+    FROM daily WINDOW series AS (PARTITION BY store_id, item_id)
+),
+runs AS (
     SELECT store_id, item_id, min(date) AS run_start, max(date) AS run_end, count(*)::INT AS run_days
-    FROM (
-        SELECT *, count(*) FILTER (sales IS DISTINCT FROM 0) OVER (PARTITION BY store_id, item_id ORDER BY date) AS run
-        FROM daily
-    )
-    WHERE sales = 0 GROUP BY store_id, item_id, run
+    FROM placed WHERE sales = 0 AND date > launch GROUP BY store_id, item_id, run
 ),
-unlikely AS (
-    SELECT runs.*, zero_share FROM runs JOIN profiles USING (store_id, item_id) WHERE pow(zero_share, run_days) < 1e-6
+judged AS (
+    SELECT runs.*, (count(*) FILTER (sales = 0) + 1) / (count(*) + 2) AS zero_share,
+           bool_or(run_start > last_sale) AS is_open,
+           avg(run_days * sales) FILTER (run_start < last_sale AND date NOT BETWEEN run_start AND run_end) AS lost_units
+    FROM runs JOIN placed USING (store_id, item_id) WHERE date BETWEEN launch AND last_sale GROUP BY ALL
 )
-SELECT unlikely.*, avg(run_days * sales) FILTER (date NOT BETWEEN run_start AND run_end) AS lost_units
-FROM unlikely JOIN daily USING (store_id, item_id) GROUP BY ALL
+SELECT * FROM judged WHERE run_days * ln(zero_share) < ln(1e-6) - 1e-9
