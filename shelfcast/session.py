@@ -15,22 +15,13 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A task holds this many partly packed series, about 0.5 GB, before it falls back to sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Daily sales compress to two or three bytes a row, so the usual smallest split of 4 MB would hand
+    # one task over a million rows while other cores stand idle.
+    "spark.sql.files.openCostInBytes": "256k",
 }
 
-_SMALLEST_SPLIT = "spark.sql.files.openCostInBytes"
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session tuned for these jobs. ``master`` defaults to spark-submit's choice."""
     builder = SparkSession.builder.appName("shelfcast").config(map={**SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def allow_small_splits(spark: SparkSession) -> None:
-    """Let scans split files down to 256 KB, unless the session has chosen a size itself.
-
-    Daily sales compress to two or three bytes a row, so Spark's usual floor of 4 MB would hand one
-    task more than a million rows while other cores stand idle. Large inputs split as before.
-    """
-    if spark.conf.get(_SMALLEST_SPLIT, None) is None:
-        spark.conf.set(_SMALLEST_SPLIT, 256 * 1024)

@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.session import allow_small_splits
-
 # The wide sales table is absent because it has one column per day, however many there are.
 SCHEMAS = {
     "daily_sales": "store_id STRING, item_id STRING, date DATE, sales BIGINT, loaded_at TIMESTAMP_NTZ",
@@ -27,14 +25,12 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table as it is stored, repeated rows included."""
-    allow_small_splits(spark)
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Read an input table as a stream of the files that land in it."""
-    allow_small_splits(spark)
     # By default Spark would skip a file stamped over a week before the newest, as a late copy may be.
     reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # The braces make the path a pattern, which a file stream accepts for a single file too.

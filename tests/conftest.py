@@ -26,14 +26,20 @@ def spark(tmp_path_factory) -> SparkSession:
     return build_session("local[*]", settings)
 
 
+def sample_dir(size: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample input {size}.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], size))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
