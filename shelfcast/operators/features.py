@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import all_known
 from shelfcast.operators.frames import broadcast_if_small, number_distinct
-from shelfcast.operators.series import SERIES_DAY, unpack
+from shelfcast.operators.series import SERIES, SERIES_DAY, unpack
 from shelfcast.sources.results import read_result, write_table
-from shelfcast.workspace import in_parallel
+from shelfcast.workspace import checkpointed, in_parallel
 
 # Lags and rolling windows count rows of a series, not calendar days.
 LAGS = (7, 14, 28)
@@ -72,6 +72,27 @@ def affected_lag_features(series: DataFrame) -> DataFrame:
     return with_sales_features(rows).drop("sales_path", "position", "all_dates", "changed_dates")
 
 
+def days_within_reach(daily: DataFrame, updates: DataFrame) -> DataFrame:
+    """The rows of ``daily`` that are needed to redo the features from the first day of packed ``updates`` on.
+
+    Twice ``LOOKBACK`` days before that day hold enough rows for most series, and the scan skips all older
+    ones. These are read only for the series that gaps or a recent start leave short of rows.
+    """
+    firsts = updates.select(*SERIES, F.get("days", 0)["date"].alias("first_update"))
+    since = F.date_sub("first_update", 2 * LOOKBACK)
+    earliest, latest = firsts.agg(F.min(since), F.max(since)).first()
+    daily = daily.select(*SERIES_DAY, "sales")
+    scanned = daily.where(F.col("date") >= F.lit(earliest)).join(broadcast_if_small(firsts), SERIES)
+    recent = checkpointed(scanned.where(F.col("date") >= since))
+
+    counts = recent.where(F.col("date") < F.col("first_update")).groupBy(*SERIES).count()
+    short = checkpointed(firsts.join(counts.where(F.col("count") >= LOOKBACK), SERIES, "left_anti"))
+    if short.isEmpty():
+        return recent.select(daily.columns)
+    older = daily.where(F.col("date") < latest).join(broadcast_if_small(short), SERIES).where(F.col("date") < since)
+    return recent.union(older).select(daily.columns)
+
+
 @dataclass(frozen=True)
 class IdCodes:
     """Integer codes for store and item ids, numbered from 0 in text order."""

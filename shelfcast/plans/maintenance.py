@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import deliveries, reports, runs
-from shelfcast.operators.features import affected_lag_features, lag_features
+from shelfcast.operators.features import affected_lag_features, days_within_reach, lag_features
 from shelfcast.operators.frames import broadcast_if_small, latest_per_key
 from shelfcast.operators.panel import build_panel
 from shelfcast.operators.prices import PRICE_KEY
-from shelfcast.operators.series import SERIES, SERIES_DAY, join_series, overlay, pack
+from shelfcast.operators.series import SERIES, SERIES_DAY, overlay, pack
 from shelfcast.plans.inputs import Inputs
 from shelfcast.plans.preparation import START_DATE
 from shelfcast.sources.catalog import open_table
@@ -34,7 +34,7 @@ def upsert_daily_sales(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Merge the feed's new days and restatements into the stored daily sales.
 
     Keeps ``merged_sales`` and ``report_quarantine``, and returns the whole table with each row's
-    ``change`` against the settled sales. Only the months that the feed touches are rewritten.
+    ``change`` against the settled sales. Only the days that the feed reports are written.
     """
     out_dir = out_dir or new_folder(spark, "merged_sales")
     inputs = Inputs(spark, data_dir)
@@ -59,15 +59,18 @@ def _latest_prices(rows: DataFrame) -> DataFrame:
 def upsert_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply delivered price files to the stored weekly prices; later files and lines win.
 
-    Keeps ``merged_prices`` and ``line_quarantine``. Files enter ``applied_price_files`` only after
-    their merge is complete, and are skipped from then on.
+    Keeps ``merged_prices`` and ``line_quarantine``. A file enters ``applied_price_files`` with its number
+    of lines only after its merge is complete, and is skipped from then on unless more of its lines land.
     """
     out_dir = out_dir or new_folder(spark, "merged_prices")
     inputs = Inputs(spark, data_dir)
     table, quarantine, applied = (
         open_table(spark, out_dir, name) for name in ("merged_prices", "line_quarantine", "applied_price_files")
     )
-    pending = inputs.table("csv_lines").join(broadcast_if_small(applied.read()), "file_id", "left_anti")
+    lines = inputs.table("csv_lines").where(F.col("kind") == "prices")
+    landed = lines.groupBy("file_id").agg(F.count("*").alias("n_lines"))
+    due = checkpointed(landed.join(applied.read(), landed.columns, "left_anti"))
+    pending = lines.join(broadcast_if_small(due), "file_id", "left_semi")
     parsed, _ = in_parallel(
         spark,
         [partial(checkpointed, deliveries.parse_price_lines(pending)), partial(table.seed, inputs.prices.distinct())],
@@ -79,7 +82,7 @@ def upsert_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None
             partial(quarantine.add, deliveries.rejected(parsed)),
         ],
     )
-    applied.add(parsed.select("file_id"))
+    applied.upsert(due)
     return table.read().drop("line_no")
 
 
@@ -110,13 +113,12 @@ def refresh_panel_from_files(
     new_prices = deliveries.price_updates(price_lines)
     affected = checkpointed(delivered.select(*SERIES).union(new_prices.select(*SERIES)).distinct())
 
-    stored = join_series(pack(table.read_partitions_of(affected)), affected, "left_semi")
-    series = overlay(stored, pack(latest_per_key(delivered, SERIES_DAY, deliveries.LINE)))
+    series = overlay(pack(table.look_up(affected)), pack(latest_per_key(delivered, SERIES_DAY, deliveries.LINE)))
     prices = _latest_prices(inputs.prices.unionByName(new_prices, allowMissingColumns=True))
     rebuilt = checkpointed(build_panel(series, inputs.calendar, inputs.stores, prices))
 
     rejected = deliveries.rejected(sales_lines).union(deliveries.rejected(price_lines))
-    in_parallel(spark, [partial(table.upsert, rebuilt, SERIES), partial(quarantine.add, rejected)])
+    in_parallel(spark, [partial(table.upsert, rebuilt), partial(quarantine.add, rejected)])
     return rebuilt.select(*SERIES_DAY, "sales", "sell_price", "price_change_flag")
 
 
@@ -135,9 +137,7 @@ def refresh_features(spark: SparkSession, data_dir: str, out_dir: str | None = N
             partial(table.seed, lag_features(inputs.series())),
         ],
     )
-    refreshed = checkpointed(affected_lag_features(overlay(pack(table.read()), reported)))
-    table.upsert(refreshed, SERIES_DAY)
-    return refreshed
+    return table.upsert(affected_lag_features(overlay(pack(days_within_reach(table.read(), reported)), reported)))
 
 
 def publish_latest_forecasts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,71 +1,94 @@
-"""The tables that jobs keep up to date in an output folder, with their schemas and partitioning."""
+"""The tables that jobs keep up to date in an output folder, with their schemas, keys and partitioning."""
 
 from pyspark.sql import SparkSession
 
+from shelfcast.operators.series import SERIES, SERIES_DAY
 from shelfcast.sources.stored_table import StoredTable, by_month, by_series, by_week
 from shelfcast.sources.tables import SCHEMAS
 
 _SERIES = "store_id STRING, item_id STRING"
 _DAY = "date DATE, sales BIGINT"
 _REPORTED_DAY = f"{_DAY}, report_id BIGINT, received_at TIMESTAMP_NTZ"
+_MONTH_SUMS = (
+    "month DATE, last_date DATE, n_days BIGINT, zero_days BIGINT, n_values BIGINT, units BIGINT, squares DECIMAL(38,0)"
+)
 _BY_FILE = "pmod(file_id div 1000, 256)"
 
-# Name: schema, partitioning.
+# Name: schema, key, partitioning.
 TABLES = {
-    "merged_sales": (f"{_SERIES}, {_REPORTED_DAY}, settled BOOLEAN, settled_sales BIGINT", by_month("date")),
-    "merged_prices": (f"{SCHEMAS['sell_prices']}, file_id BIGINT, line_no INT", "pmod(wm_yr_wk div 100, 100)"),
-    "applied_price_files": ("file_id BIGINT", _BY_FILE),
+    "merged_sales": (
+        f"{_SERIES}, {_REPORTED_DAY}, settled BOOLEAN, settled_sales BIGINT",
+        SERIES_DAY,
+        by_month("date"),
+    ),
+    "merged_prices": (
+        f"{SCHEMAS['sell_prices']}, file_id BIGINT, line_no INT",
+        [*SERIES, "wm_yr_wk"],
+        "pmod(wm_yr_wk div 20, 500)",
+    ),
+    "applied_price_files": ("file_id BIGINT, n_lines BIGINT", ["file_id"], _BY_FILE),
     "merged_panel": (
         "item_id STRING, store_id STRING, sales BIGINT, date DATE, wm_yr_wk BIGINT, weekday STRING, "
         "wday INT, month INT, year INT, event_name_1 STRING, event_type_1 STRING, event_name_2 STRING, "
         "event_type_2 STRING, snap INT, is_event BOOLEAN, sell_price DOUBLE, price_change_flag BOOLEAN",
+        SERIES,
         by_series(),
     ),
     "sales_features": (
         f"{_SERIES}, {_DAY}, lag_7 DOUBLE, lag_14 DOUBLE, lag_28 DOUBLE, "
         "roll_mean_7 DOUBLE, roll_std_7 DOUBLE, roll_mean_28 DOUBLE, roll_std_28 DOUBLE",
+        SERIES_DAY,
         by_month("date"),
     ),
     "serving_forecasts": (
         f"model STRING, {_SERIES}, date DATE, cutoff DATE, sales_pred DOUBLE, cutoffs ARRAY<DATE>",
+        ["model", *SERIES_DAY],
         by_month("date"),
     ),
-    "report_quarantine": (f"{SCHEMAS['sales_reports']}, status STRING", by_month("received_at")),
-    "line_quarantine": ("file_id BIGINT, line_no INT, status STRING, line_text STRING", _BY_FILE),
-    "live_sales": (f"{_SERIES}, {_REPORTED_DAY}", by_week("date")),
+    "report_quarantine": (f"{SCHEMAS['sales_reports']}, status STRING", ["report_id"], by_month("received_at")),
+    "line_quarantine": (
+        "file_id BIGINT, line_no INT, status STRING, line_text STRING",
+        ["file_id", "line_no"],
+        _BY_FILE,
+    ),
+    "live_sales": (f"{_SERIES}, {_REPORTED_DAY}", SERIES_DAY, by_week("date")),
     "live_store_totals": (
         "store_id STRING, date DATE, units BIGINT, n_items BIGINT, zero_items BIGINT",
+        ["store_id", "date"],
         by_month("date"),
     ),
     "live_accuracy": (
         "model STRING, cutoff DATE, date DATE, n_pairs BIGINT, mae DOUBLE, wape DOUBLE",
+        ["model", "cutoff", "date"],
         by_month("date"),
     ),
     "live_moving_average": (
         f"{_SERIES}, days ARRAY<STRUCT<{_REPORTED_DAY}>>, last_date DATE, n_values BIGINT, sales_pred DOUBLE",
+        SERIES,
         by_series(),
     ),
     "report_arrivals": (
         "received_date DATE, report_id BIGINT, incomplete BOOLEAN, late BOOLEAN, zero BOOLEAN, "
         "batch_id BIGINT, copies BIGINT",
+        ["report_id", "batch_id"],
         by_week("received_date"),
     ),
     "live_feed_quality": (
         "received_date DATE, n_reports BIGINT, n_repeats BIGINT, n_incomplete BIGINT, n_late BIGINT, n_zero BIGINT",
+        ["received_date"],
         by_month("received_date"),
     ),
-    "series_months": (
-        f"{_SERIES}, month DATE, days ARRAY<STRUCT<{_DAY}>>, last_date DATE, "
-        "n_days BIGINT, zero_days BIGINT, n_values BIGINT, units BIGINT, squares DECIMAL(38,0)",
-        by_month("month"),
-    ),
+    "series_months": (f"{_SERIES}, {_MONTH_SUMS}, days ARRAY<STRUCT<{_DAY}>>", [*SERIES, "month"], by_month("month")),
     "live_series_profile": (
-        f"{_SERIES}, n_days BIGINT, last_date DATE, zero_share DOUBLE, mean DOUBLE, std DOUBLE, cv DOUBLE",
+        f"{_SERIES}, n_days BIGINT, last_date DATE, zero_share DOUBLE, mean DOUBLE, std DOUBLE, cv DOUBLE, "
+        f"months ARRAY<STRUCT<{_MONTH_SUMS}>>",
+        SERIES,
         by_series(),
     ),
     "model_trials": (
         "trial_start DATE, trial_end DATE, serving_cutoff DATE, n_pairs BIGINT, serving_wape DOUBLE, "
         "candidate_wape DOUBLE, baseline_wape DOUBLE, promoted BOOLEAN",
+        ["trial_start"],
         "year(trial_start)",
     ),
 }

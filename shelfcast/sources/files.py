@@ -27,6 +27,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of the files in a folder."""
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a short text file; empty if the file is missing."""
     file_system, location = _resolve(spark, path)

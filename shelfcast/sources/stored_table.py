@@ -1,21 +1,29 @@
-"""Parquet tables that jobs merge updates into.
+"""Parquet tables that jobs merge updates into, at a cost that follows the update and not the table.
 
-Overwriting Parquet in place can lose rows when a job stops midway. A merge therefore writes the
-partitions it touches to a new folder, ``version=<n>/part=<p>``, and a partition's content is that of
-the newest finished version holding it. Other partitions are neither read nor rewritten, and a version
-cut short is never read. One job at a time may write to a table.
+Nothing is overwritten. A write puts just the changed keys in a new folder, as one more layer of each
+partition it touches, and a key's rows are those of the newest layer that has it. Layers are folded
+together now and then, so a partition never has many.
+
+A manifest lists the current layers, which makes a write visible all at once and spares readers any
+listing. Two manifest files are written in turn, so one that is cut short leaves the other in force.
+One job at a time may write to a table.
 """
 
+import json
+import uuid
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from posixpath import dirname
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.frames import broadcast_if_small
-from shelfcast.sources.files import is_finished, list_names
-from shelfcast.workspace import checkpointed
+from shelfcast.sources.files import folder_bytes, list_names, read_text, write_text
+
+MAX_LAYERS = 8
 
 
 def by_month(column: str) -> str:
@@ -33,81 +41,114 @@ def by_series(buckets: int = 16) -> str:
     return f"pmod(hash(store_id, item_id), {buckets})"
 
 
+class _Layer(NamedTuple):
+    folder: str
+    n_bytes: int
+
+
+def _layers_to_keep(layers: list[_Layer]) -> int:
+    """How many of a partition's layers to leave as they are. The first is rewritten only once the others outweigh it."""
+    if sum(layer.n_bytes for layer in layers[1:]) > layers[0].n_bytes:
+        return 0
+    return 1 if len(layers) > MAX_LAYERS else len(layers)
+
+
 @dataclass(frozen=True)
 class StoredTable:
-    """A table at ``path``. ``partition`` is an integer SQL expression over its key columns."""
+    """A table at ``path``. ``partition`` is an integer SQL expression that is the same for all rows of a ``key``."""
 
     spark: SparkSession
     path: str
     schema: str
+    key: Sequence[str]
     partition: str
 
     def read(self) -> DataFrame:
         """The table as of its last finished write. Later writes do not change the returned frame."""
-        return self._read(dict(self._written()).values())
+        return self._newest(self._manifest()[1].values())
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall into."""
-        current = dict(self._written())
-        if not current:
-            return self._read([])
-        touched = {part for (part,) in rows.selectExpr(self.partition).distinct().collect()}
-        return self._read(folder for part, folder in current.items() if part in touched)
-
-    def write(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions that they fall into."""
-        version = max(self._numbered(self.path, "version="), default=0) + 1
-        partitioned = rows.withColumn("part", F.expr(self.partition))
-        partitioned.write.partitionBy("part").parquet(f"{self.path}/version={version}")
+        partitions = self._manifest()[1]
+        touched = rows.selectExpr(self.partition).distinct().collect() if partitions else []
+        return self._newest(partitions[part] for (part,) in touched if part in partitions)
+
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share a key with ``rows``."""
+        keys = broadcast_if_small(rows.select(*self.key))
+        return self.read_partitions_of(rows).join(keys, list(self.key), "left_semi")
+
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the only rows of their keys, and return them as stored."""
+        version, partitions = self._manifest()
+        written = self._add_layers(version + 1, partitions, rows)
+        kept = {part: layers[: _layers_to_keep(layers)] for part, layers in partitions.items()}
+        if folded := [layers[len(kept[part]) :] for part, layers in partitions.items() if layers != kept[part]]:
+            self._add_layers(version + 2, kept, self._newest(folded))
+        return self._newest([layer] for layer in written)
 
     def seed(self, rows: DataFrame) -> None:
         """Store the table's first content; does nothing once the table holds rows."""
-        if not self._written():
-            self.write(rows)
+        if not self._manifest()[1]:
+            self.upsert(rows)
 
-    def merge(self, updates: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
-        """Add ``updates``. ``resolve`` reduces the stored and new rows together to one row per key."""
-        stored = self.read_partitions_of(updates)
-        self.write(resolve(stored.unionByName(updates, allowMissingColumns=True)))
+    def merge(self, updates: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Upsert what ``resolve`` makes of ``updates`` together with the stored rows of the same keys."""
+        stored = self.look_up(updates) if self._manifest()[1] else self.read()
+        return self.upsert(resolve(stored.unionByName(updates, allowMissingColumns=True)))
 
     def add(self, rows: DataFrame) -> None:
-        """Add the ``rows`` that the table does not hold yet."""
-        self.merge(rows, lambda both: both.distinct())
-
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert ``rows``, replacing the stored rows that have the same key."""
-        if self._written():
-            replaced = checkpointed(rows.select(*key).distinct())
-            kept = self.read_partitions_of(replaced).join(broadcast_if_small(replaced), list(key), "left_anti")
-            rows = rows.unionByName(kept)
-        self.write(rows)
+        """Upsert rows that may come with copies."""
+        self.upsert(rows.distinct())
 
     def superseded_folders(self) -> list[str]:
         """Folders that no read uses any more, which a retention job may drop while no job is writing."""
-        written = self._written()
-        current = set(dict(written).values())
-        in_use = {dirname(folder) for folder in current}
-        replaced = [folder for _, folder in written if folder not in current and dirname(folder) in in_use]
-        return [version for version in self._versions() if version not in in_use] + replaced
-
-    def _numbered(self, folder: str, prefix: str) -> list[int]:
-        names = list_names(self.spark, folder)
-        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
-
-    def _versions(self) -> list[str]:
-        return [f"{self.path}/version={number}" for number in self._numbered(self.path, "version=")]
-
-    def _written(self) -> list[tuple[int, str]]:
-        """Every partition of every finished version with its folder, oldest first."""
-        return [
-            (part, f"{version}/part={part}")
-            for version in self._versions()
-            if is_finished(self.spark, version)
-            for part in self._numbered(version, "part=")
-        ]
-
-    def _read(self, folders: Iterable[str]) -> DataFrame:
-        folders = list(folders)
-        if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        current = {layer.folder for layers in self._manifest()[1].values() for layer in layers}
+        in_use = set(map(dirname, current))
+        versions = {name for name in list_names(self.spark, self.path) if name.startswith("version-")}
+        parts = {f"{version}/{name}" for version in in_use for name in self._part_names(version)}
+        return [f"{self.path}/{folder}" for folder in sorted((versions - in_use) | (parts - current))]
+
+    def _manifest(self) -> tuple[int, dict[int, list[_Layer]]]:
+        """The last finished version, and each partition's layers, oldest first."""
+        readable = [{"version": 0, "partitions": {}}]
+        for slot in (0, 1):
+            with suppress(json.JSONDecodeError):
+                readable.append(json.loads(read_text(self.spark, f"{self.path}/manifest-{slot}.json")))
+        last = max(readable, key=lambda manifest: manifest["version"])
+        return last["version"], {int(part): list(map(_Layer._make, own)) for part, own in last["partitions"].items()}
+
+    def _add_layers(self, version: int, partitions: dict[int, list[_Layer]], rows: DataFrame) -> list[_Layer]:
+        """Write ``rows``, put their layers on top of ``partitions``, and publish these as ``version``."""
+        folder, written = f"version-{version}-{uuid.uuid4().hex[:8]}", []
+        stamped = rows.withColumns({"version": F.lit(version).cast("bigint"), "part": F.expr(self.partition)})
+        stamped.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        for name in self._part_names(folder):
+            written.append(_Layer(f"{folder}/{name}", folder_bytes(self.spark, f"{self.path}/{folder}/{name}")))
+            partitions.setdefault(int(name.removeprefix("part=")), []).append(written[-1])
+        if written:
+            manifest = json.dumps({"version": version, "partitions": partitions})
+            write_text(self.spark, f"{self.path}/manifest-{version % 2}.json", manifest)
+        return written
+
+    def _part_names(self, version_folder: str) -> list[str]:
+        return [name for name in list_names(self.spark, f"{self.path}/{version_folder}") if name.startswith("part=")]
+
+    def _newest(self, partitions: Iterable[list[_Layer]]) -> DataFrame:
+        """Each key's rows from the last layer that has it. Partitions of one layer are only scanned."""
+        partitions = list(partitions)
+        rows = self._scan([layers[0] for layers in partitions if len(layers) == 1])
+        if layered := [layers for layers in partitions if len(layers) > 1]:
+            changes = self._scan([layer for layers in layered for layer in layers[1:]])
+            is_last = F.col("version") == F.max("version").over(Window.partitionBy(*self.key))
+            changed = changes.withColumn("is_last", is_last).where("is_last").drop("is_last")
+            first = self._scan([layers[0] for layers in layered])
+            unchanged = first.join(broadcast_if_small(changes.select(*self.key)), list(self.key), "left_anti")
+            rows = rows.unionByName(unchanged).unionByName(changed)
+        return rows.drop("version")
+
+    def _scan(self, layers: list[_Layer]) -> DataFrame:
+        schema = f"{self.schema}, version BIGINT"
+        if not layers:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{layer.folder}" for layer in layers))

@@ -24,7 +24,7 @@ __all__ = [
 ]
 
 
-def _follow_feed(inputs: Inputs, out_dir: str, pace: Pace, apply: Callable[[DataFrame], None]) -> None:
+def _follow_feed(inputs: Inputs, out_dir: str, pace: Pace, apply: Callable[[DataFrame], object]) -> None:
     """Pass each batch's winning reports to ``apply`` and put its invalid ones in ``report_quarantine``."""
     quarantine = open_table(inputs.spark, out_dir, "report_quarantine")
 
@@ -51,7 +51,7 @@ def _follow_days(
     def apply(winners: DataFrame) -> None:
         live.merge(winners, reports.newest)
         touched = F.col("date").isin(distinct_dates(winners))
-        summary.upsert(checkpointed(summarize(live.read_partitions_of(winners).where(touched), touched)), ["date"])
+        summary.upsert(summarize(live.read_partitions_of(winners).where(touched), touched))
 
     _follow_feed(inputs, out_dir, pace, apply)
     return summary.read()
@@ -125,5 +125,5 @@ def stream_moving_average(
         return averages(reports.newest(unpack(windows).select(*reports.REPORTED_DAY)))
 
     table.seed(averages(reports.as_settled(unpack(series_tail(inputs.series(), window)))))
-    _follow_feed(inputs, out_dir, pace, lambda winners: table.merge(averages(winners), resolve))
+    _follow_feed(inputs, out_dir, pace, lambda winners: table.merge(checkpointed(averages(winners)), resolve))
     return table.read().drop("days")

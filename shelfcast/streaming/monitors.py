@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import all_known
+from shelfcast.operators.frames import latest_per_key
 from shelfcast.operators.segments import MOMENTS, with_moments, with_ratios
 from shelfcast.operators.series import SERIES, pack
 from shelfcast.plans.inputs import Inputs
@@ -16,6 +17,7 @@ __all__ = ["stream_feed_quality", "stream_series_profile"]
 # Stores report a day by the end of the next one.
 _ON_TIME_DAYS = 1
 _FLAGS = ["incomplete", "late", "zero"]
+_MONTH_SUMS = ["month", "last_date", *MOMENTS]
 
 
 def _arrivals(batch: DataFrame, batch_id: int) -> DataFrame:
@@ -52,8 +54,8 @@ def stream_feed_quality(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         arrivals = checkpointed(_arrivals(batch, batch_id))
-        seen.add(arrivals)
-        quality.upsert(checkpointed(_quality_by_day(seen.read_partitions_of(arrivals))), ["received_date"])
+        seen.upsert(arrivals)
+        quality.upsert(_quality_by_day(seen.read_partitions_of(arrivals)))
 
     for_each_batch(Inputs(spark, data_dir), "sales_reports", out_dir, pace, handle)
     return quality.read()
@@ -66,23 +68,32 @@ def _merge_months(months: DataFrame) -> DataFrame:
     return with_moments(merged).withColumn("last_date", F.array_max("days.date"))
 
 
+def _add_up_months(profiles: DataFrame) -> DataFrame:
+    """One profile per series from the ``months`` of its rows. A month only gains days, so the fuller version counts."""
+    months = latest_per_key(profiles.select(*SERIES, F.inline("months")), [*SERIES, "month"], ["n_days"])
+    totals = months.groupBy(*SERIES).agg(
+        F.max("last_date").alias("last_date"),
+        F.collect_list(F.struct(*_MONTH_SUMS)).alias("months"),
+        *[F.sum(name).alias(name) for name in MOMENTS],
+    )
+    return with_ratios(totals).select(*SERIES, "n_days", "last_date", "zero_share", "mean", "std", "cv", "months")
+
+
 def stream_series_profile(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep ``live_series_profile``: each series' volatility and intermittency as nightly loads arrive.
 
-    ``series_months`` holds the days seen, to recognise repeats, and their sums. A load rewrites only
-    its own months, and the profile is added up from the monthly sums without reading any days.
+    ``series_months`` holds the days seen, to recognise repeats, and each profile holds its series' monthly
+    sums. A load reads no other months than its own, and writes only the series that it has rows of.
     """
     out_dir = out_dir or new_folder(spark, "live_series_profile")
     months, profile = (open_table(spark, out_dir, name) for name in ("series_months", "live_series_profile"))
 
     def handle(batch: DataFrame, _: int) -> None:
         loaded = pack(batch.withColumn("month", F.trunc("date", "month")), key=[*SERIES, "month"])
-        months.merge(loaded, _merge_months)
-        sums = [F.sum(name).alias(name) for name in MOMENTS]
-        totals = with_ratios(months.read().groupBy(*SERIES).agg(F.max("last_date").alias("last_date"), *sums))
-        profile.write(totals.select(*SERIES, "n_days", "last_date", "zero_share", "mean", "std", "cv"))
+        merged = months.merge(checkpointed(loaded), _merge_months)
+        profile.merge(merged.select(*SERIES, F.array(F.struct(*_MONTH_SUMS)).alias("months")), _add_up_months)
 
     for_each_batch(Inputs(spark, data_dir), "daily_sales", out_dir, pace, handle)
-    return profile.read()
+    return profile.read().drop("months")

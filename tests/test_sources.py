@@ -1,14 +1,15 @@
 """Reading raw files, writing results, merged tables and the shared workspace."""
 
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.sources import raw_csv
+from shelfcast.sources import raw_csv, stored_table
+from shelfcast.sources.files import write_text
 from shelfcast.sources.results import read_result, write_csv, write_table
-from shelfcast.sources.stored_table import StoredTable
+from shelfcast.sources.stored_table import MAX_LAYERS, StoredTable
 from shelfcast.sources.tables import read_table
 from shelfcast.workspace import new_folder, shared_root
 from tests.comparison import assert_same_rows, read_csv_folder
@@ -59,17 +60,40 @@ def test_a_result_cut_short_is_refused_until_rewritten(spark, out_dir):
 
 @pytest.fixture
 def table(spark, out_dir):
-    table = StoredTable(spark, out_dir, "key BIGINT, value STRING", "key div 10")
+    table = StoredTable(spark, out_dir, "key BIGINT, value STRING", ["key"], "key div 10")
     table.seed(spark.createDataFrame([(1, "a"), (2, "b"), (11, "c")], table.schema))
     return table
 
 
-def test_upsert_rewrites_only_the_touched_partitions(spark, table):
+def test_upsert_writes_only_its_own_keys(spark, table):
     before = table.read()
-    table.upsert(spark.createDataFrame([(2, "B"), (25, "d")], table.schema), ["key"])
+    written = table.upsert(spark.createDataFrame([(2, "B"), (25, "d")], table.schema))
     assert dict(table.read().collect()) == {1: "a", 2: "B", 11: "c", 25: "d"}
     assert dict(before.collect()) == {1: "a", 2: "b", 11: "c"}
-    assert table.superseded_folders() == [f"{table.path}/version=1/part=0"]
+    assert dict(written.collect()) == {2: "B", 25: "d"}
+    assert set(table.read().inputFiles()) == {*before.inputFiles(), *written.inputFiles()}
+
+
+def test_changes_that_outweigh_a_partition_are_folded_into_it(spark, table):
+    table.upsert(spark.range(2, 10).selectExpr("id AS key", "sha2(string(id), 512) AS value"))
+    assert sorted(row.key for row in table.read().collect()) == [*range(1, 10), 11]
+    assert len(table.read().inputFiles()) == 2
+    assert [Path(folder).name[:9] for folder in table.superseded_folders()] == ["part=0", "version-2"]
+
+
+def test_late_batches_list_and_read_no_more_than_early_ones(spark, out_dir):
+    table = StoredTable(spark, out_dir, "key BIGINT, value BIGINT", ["key"], "key div 100000")
+    first_files = table.upsert(spark.range(20_000).selectExpr("id AS key", "xxhash64(id) AS value")).inputFiles()
+    # Made-up stand-ins for the folders of 200 earlier versions.
+    for number in range(200):
+        Path(out_dir, f"version-0-{number}", "part=0").mkdir(parents=True)
+    for batch in range(2 * MAX_LAYERS):
+        with patch.object(stored_table, "list_names", wraps=stored_table.list_names) as listing:
+            table.upsert(spark.sql(f"SELECT {batch % 3}L AS key, {batch}L AS value"))
+        assert listing.call_count <= 2 and out_dir not in [call.args[1] for call in listing.call_args_list]
+    rows = table.read()
+    assert set(first_files) < set(rows.inputFiles()) and len(rows.inputFiles()) <= MAX_LAYERS
+    assert rows.count() == 20_000 and dict(rows.where("key < 3").collect()) == {0: 15, 1: 13, 2: 14}
 
 
 def test_seeding_again_changes_nothing(spark, table):
@@ -78,14 +102,17 @@ def test_seeding_again_changes_nothing(spark, table):
 
 
 def test_a_half_written_version_is_never_read(spark, table):
-    # Made-up debris of a write that stopped after its first file.
-    debris = Path(table.path, "version=2", "part=0")
-    debris.mkdir(parents=True)
-    (debris / "part-0.parquet").write_text("cut off")
+    def write_half(session, path, text):
+        write_text(session, path, text[: len(text) // 2])
+        raise OSError("stopped")
+
+    with patch.object(stored_table, "write_text", write_half), pytest.raises(OSError):
+        table.upsert(spark.createDataFrame([(4, "lost")], table.schema))
     assert table.read().count() == 3
-    table.add(spark.createDataFrame([(1, "a"), (3, "new")], table.schema))
+    (debris,) = table.superseded_folders()
+    table.add(spark.createDataFrame([(1, "a"), (3, "new"), (3, "new")], table.schema))
     assert sorted(table.read().collect()) == [(1, "a"), (2, "b"), (3, "new"), (11, "c")]
-    assert str(debris.parent) in table.superseded_folders()
+    assert debris in table.superseded_folders()
 
 
 def test_scratch_folders_lie_in_the_configured_folder(spark):

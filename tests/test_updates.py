@@ -1,45 +1,52 @@
 """Merging and streaming jobs reach the same tables however their input is split, repeated or interrupted."""
 
 from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.definitions import sql_definition
 from shelfcast.jobs import JOBS
-from shelfcast.operators.features import lag_features
-from shelfcast.operators.series import pack
+from shelfcast.operators.features import days_within_reach, lag_features
+from shelfcast.operators.series import pack, unpack
 from shelfcast.plans import maintenance, preparation
 from shelfcast.sources.catalog import open_table
 from shelfcast.sources.stored_table import StoredTable
 from shelfcast.streaming.batches import Pace
 from tests import made_up
 from tests.comparison import assert_same_rows, run_sql
+from tests.frames import by_item, day, series_of
 
 
 @contextmanager
 def stop_after_writing(table_name: str):
     """Expect the enclosed job to die right after it writes to a table, before it can record that."""
-    write = StoredTable.write
+    upsert = StoredTable.upsert
 
     def write_then_stop(table, rows):
-        write(table, rows)
+        written = upsert(table, rows)
         if table.path.endswith(table_name):
             raise RuntimeError("stopped")
+        return written
 
-    with patch.object(StoredTable, "write", write_then_stop), pytest.raises(Exception, match="stopped"):
+    with patch.object(StoredTable, "upsert", write_then_stop), pytest.raises(Exception, match="stopped"):
         yield
 
 
-def halves(table: str, rows: list[tuple]) -> tuple[list[tuple], list[tuple]]:
-    """Split shuffled rows in two, so that copies and corrections fall on both sides; files stay whole."""
-    if table == "csv_lines":
-        return [row for row in rows if row[0] in (2, 5)], [row for row in rows if row[0] not in (2, 5)]
+def halves(rows: list[tuple]) -> tuple[list[tuple], list[tuple]]:
+    """Split shuffled rows in two, so that copies, corrections and the lines of a file fall on both sides."""
     return rows[::2], rows[1::2]
 
 
+def rows_on_disk(folder: str) -> int:
+    """The rows ever written below a folder, current or not."""
+    return sum(pq.read_metadata(part).num_rows for part in Path(folder).rglob("part-*.parquet"))
+
+
 @pytest.mark.parametrize(
     ("name", "arriving", "first_written"),
     [
@@ -57,7 +64,7 @@ def halves(table: str, rows: list[tuple]) -> tuple[list[tuple], list[tuple]]:
 )
 def test_two_deliveries_with_a_stop_equal_one(spark, tmp_path, out_dir, name, arriving, first_written):
     job, tables = JOBS[name], made_up.awkward_tables()
-    first, second = halves(arriving, tables[arriving])
+    first, second = halves(tables[arriving])
     data_dir = made_up.write_tables(tmp_path / "in", tables | {arriving: first})
     job(spark, data_dir, out_dir)
 
@@ -79,7 +86,7 @@ def test_invalid_reports_are_quarantined_once_across_batches(spark, tmp_path, ou
 
 def test_a_polling_stream_picks_up_files_while_it_runs(spark, tmp_path, out_dir):
     job, tables = JOBS["stream_report_upsert"], made_up.awkward_tables()
-    first, second = halves("sales_reports", tables["sales_reports"])
+    first, second = halves(tables["sales_reports"])
     data_dir = made_up.write_tables(tmp_path / "in", tables | {"sales_reports": first})
 
     def deliver_then_stop(query):
@@ -100,6 +107,44 @@ def test_applied_price_files_are_not_merged_again(spark, awkward_dir, out_dir):
     assert open_table(spark, out_dir, "line_quarantine").read().count() == 14
 
 
+def test_lines_that_land_after_their_file_was_applied_are_merged(spark, tmp_path, out_dir):
+    texts = ["store_id,item_id,wm_yr_wk,sell_price", "S,A,1,2.5", "S,A,2,3.5"]
+    lines = [(1, "prices", number, text) for number, text in enumerate(texts, 1)]
+    data_dir = made_up.write_tables(tmp_path / "in", {"sell_prices": [], "csv_lines": lines[:2]})
+    assert maintenance.upsert_prices(spark, data_dir, out_dir).count() == 1
+    made_up.add_file(data_dir, "csv_lines", lines[2:])
+    merged = maintenance.upsert_prices(spark, data_dir, out_dir)
+    assert sorted(merged.collect()) == [("S", "A", 1, 2.5, 1), ("S", "A", 2, 3.5, 1)]
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("stream_moving_average", "live_moving_average"),
+        ("stream_series_profile", "live_series_profile"),
+        ("refresh_features", "sales_features"),
+    ],
+)
+def test_one_more_day_of_one_series_writes_one_row(spark, tmp_path, out_dir, name, table):
+    tables, arrival = made_up.awkward_tables(), datetime(2015, 1, 1)
+    tables["daily_sales"] = [("CA_1", str(item), made_up.DAYS[10], item, arrival) for item in range(2000)]
+    data_dir = made_up.write_tables(tmp_path / "in", tables | {"sales_reports": []})
+    JOBS[name](spark, data_dir, out_dir)
+    assert rows_on_disk(f"{out_dir}/{table}") == 2000
+
+    made_up.add_file(data_dir, "daily_sales", [("CA_1", "7", made_up.DAYS[11], 3, arrival)])
+    made_up.add_file(data_dir, "sales_reports", [(1, "CA_1", "7", made_up.DAYS[11], 3, arrival, None)])
+    JOBS[name](spark, data_dir, out_dir)
+    assert rows_on_disk(f"{out_dir}/{table}") == 2001
+
+
+def test_a_refresh_reads_old_days_only_for_series_short_of_recent_rows(spark):
+    daily = unpack(series_of(spark, dense=[1] * 400, ended=[1] * 100, unreported=[1] * 400))
+    updates = pack(spark.createDataFrame([("S", item, day(401), 2) for item in ("dense", "ended")], daily.schema))
+    dates = by_item(days_within_reach(daily, updates), "date")
+    assert dates == {"dense": list(map(day, range(345, 401))), "ended": list(map(day, range(1, 101)))}
+
+
 def test_refreshed_features_equal_a_full_rebuild(spark, awkward_dir, out_dir):
     assert maintenance.refresh_features(spark, awkward_dir, out_dir).count() > 0
     assert maintenance.refresh_features(spark, awkward_dir, out_dir).count() == 0
