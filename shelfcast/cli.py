@@ -15,7 +15,14 @@ from shelfcast.jobs import JOBS
 from shelfcast.session import build_session
 from shelfcast.sources.results import write_table
 
-_PARSERS = {int: int, float: float, str: str, date: date.fromisoformat}
+
+def _pair(text: str) -> tuple[str, str]:
+    """Two ids written as ``first,second``."""
+    first, second = text.split(",", 1)
+    return first, second
+
+
+_PARSERS = {int: int, float: float, str: str, date: date.fromisoformat, tuple: _pair}
 
 
 def _defaults(job: Callable) -> dict[str, Any]:

@@ -16,6 +16,7 @@ from shelfcast.plans import (
     retraining,
     seasonal,
     stages,
+    validation,
 )
 from shelfcast.streaming import live_sales, monitors
 
@@ -35,6 +36,7 @@ JOB_MODULES = [
     live_sales,
     monitors,
     boosting,
+    validation,
     retraining,
     stages,
 ]

@@ -23,9 +23,14 @@ from shelfcast.operators.series import SERIES, blank_days, pack, unpack
 PANEL_COLUMNS = ["item_id", "store_id", "sales", "date", *CALENDAR_ATTRIBUTES, "snap", "is_event", *PRICE_COLUMNS]
 
 
+def unpack_panel(priced: DataFrame, calendar: DataFrame, stores: DataFrame) -> DataFrame:
+    """The panel rows of packed series that have their prices, clustered by series and in date order within each."""
+    return with_calendar(unpack(priced), calendar, stores).select(*PANEL_COLUMNS)
+
+
 def build_panel(series: DataFrame, calendar: DataFrame, stores: DataFrame, prices: DataFrame) -> DataFrame:
-    """The panel rows of packed series, clustered by series and in date order within each."""
-    return with_calendar(unpack(with_prices(series, calendar, prices)), calendar, stores).select(*PANEL_COLUMNS)
+    """The panel rows of packed sales."""
+    return unpack_panel(with_prices(series, calendar, prices), calendar, stores)
 
 
 def pack_panel(panel: DataFrame) -> DataFrame:

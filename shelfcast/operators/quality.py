@@ -1,39 +1,69 @@
 """Data checks on daily tables. They describe problems and repair nothing."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.horizons import distinct_dates
-from shelfcast.operators.series import SERIES, count_days
+from shelfcast.operators.series import SERIES, add_up_blocks, dates_in_blocks, day_blocks
+from shelfcast.workspace import checkpointed
+
+
+def _columns_with_nulls(rows: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
+    totals = rows.agg(*[count.alias(name) for name, count in counts.items()])
+    return totals.unpivot([], list(counts), "column_name", "n_missing").where(F.col("n_missing") > 0)
 
 
 def null_counts(rows: DataFrame) -> DataFrame:
     """The number of nulls in each column that has any."""
-    counts = rows.agg(*[F.count_if(F.isnull(name)).alias(name) for name in rows.columns])
-    return counts.unpivot([], rows.columns, "column_name", "n_missing").where(F.col("n_missing") > 0)
+    return _columns_with_nulls(rows, {name: F.count_if(F.isnull(name)) for name in rows.columns})
+
+
+@dataclass(frozen=True)
+class DailyChecks:
+    """Every check of a daily table, from one scan that leaves a row per series and 64 days."""
+
+    blocks: DataFrame
+    columns: list[str]
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "DailyChecks":
+        """Scan the table."""
+        known = [F.count(name).alias(f"known_{name}") for name in rows.columns]
+        return cls(checkpointed(day_blocks(rows, *known)), rows.columns)
+
+    def missing_values(self) -> DataFrame:
+        """The table's ``null_counts``."""
+        nulls = {name: F.sum(F.col("n_rows") - F.col(f"known_{name}")) for name in self.columns}
+        return _columns_with_nulls(self.blocks, nulls)
+
+    def summary(self) -> DataFrame:
+        """One row with the table's size and span, duplicate keys, incomplete series and zero sales.
+
+        A series is incomplete when its row count differs from the table's number of dates, so a repeated
+        row can hide a gap. ``missing_stretches`` finds the gaps themselves.
+        """
+        dates = dates_in_blocks(self.blocks)
+        n_rows, n_days, zero_rows = (F.zeroifnull(F.sum(name)) for name in ("n_rows", "n_days", "zero_rows"))
+        return add_up_blocks(self.blocks).agg(
+            n_rows.alias("n_rows"),
+            F.lit(min(dates, default=None)).cast("date").alias("first_date"),
+            F.lit(max(dates, default=None)).cast("date").alias("last_date"),
+            F.count_distinct("item_id").alias("n_items"),
+            F.count_distinct("store_id").alias("n_stores"),
+            F.count("*").alias("n_series"),
+            F.lit(len(dates)).cast("bigint").alias("n_dates"),
+            (n_rows - n_days).alias("duplicate_rows"),
+            F.count_if(F.col("n_rows") != len(dates)).alias("incomplete_series"),
+            zero_rows.alias("zero_rows"),
+            F.try_divide(zero_rows, n_rows).alias("zero_share"),
+        )
 
 
 def quality_summary(rows: DataFrame) -> DataFrame:
-    """One row with the table's size and span, duplicate keys, incomplete series and zero sales.
-
-    A series is incomplete when its row count differs from the table's number of dates, so a repeated
-    row can hide a gap. ``missing_stretches`` finds the gaps themselves.
-    """
-    dates = distinct_dates(rows)
-    n_rows, n_days, zero_rows = (F.zeroifnull(F.sum(name)) for name in ("n_rows", "n_days", "zero_rows"))
-    return count_days(rows).agg(
-        n_rows.alias("n_rows"),
-        F.lit(min(dates, default=None)).cast("date").alias("first_date"),
-        F.lit(max(dates, default=None)).cast("date").alias("last_date"),
-        F.count_distinct("item_id").alias("n_items"),
-        F.count_distinct("store_id").alias("n_stores"),
-        F.count("*").alias("n_series"),
-        F.lit(len(dates)).cast("bigint").alias("n_dates"),
-        (n_rows - n_days).alias("duplicate_rows"),
-        F.count_if(F.col("n_rows") != len(dates)).alias("incomplete_series"),
-        zero_rows.alias("zero_rows"),
-        F.try_divide(zero_rows, n_rows).alias("zero_share"),
-    )
+    """The ``summary`` of a daily table's checks."""
+    return DailyChecks.of(rows).summary()
 
 
 def missing_stretches(rows: DataFrame) -> DataFrame:

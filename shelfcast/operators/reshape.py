@@ -26,20 +26,23 @@ def _cells(days: Mapping[str, date]) -> Column:
     return F.expr(f"array({names})").cast("array<bigint>")
 
 
-def wide_to_series(wide: DataFrame, days: Mapping[str, date]) -> DataFrame:
-    """Pack the given day columns, null cells included. Repeated rows count once."""
-    distinct = wide.select(*SERIES, _cells(days).alias("sales")).dropDuplicates(SERIES)
+def wide_to_series(wide: DataFrame, days: Mapping[str, date], *attributes: str) -> DataFrame:
+    """Pack the given day columns, null cells included, beside any ``attributes``. Repeated rows count once."""
+    distinct = wide.select(*SERIES, *attributes, _cells(days).alias("sales")).dropDuplicates(SERIES)
     entries = F.arrays_zip(arrays.date_array(days.values()).alias("date"), F.col("sales"))
-    return distinct.select(*SERIES, entries.alias("days"))
+    return distinct.select(*SERIES, *attributes, entries.alias("days"))
 
 
-def rank_items(wide: DataFrame, days: Mapping[str, date], count: int) -> DataFrame:
-    """Each dept's ``count`` items with most units on the given days; ties go to the lower id.
+def units_by_series(wide: DataFrame, days: Mapping[str, date]) -> DataFrame:
+    """Each series' ``dept_id`` and its ``units`` on the given days, summed before anything is shuffled."""
+    return wide.select("dept_id", *SERIES, arrays.total(_cells(days)).alias("units")).distinct()
 
-    Rows are summed before anything is shuffled, and Spark applies the limit in every task before the
-    last shuffle, so a large dept is never sorted whole.
+
+def rank_items(per_series: DataFrame, count: int) -> DataFrame:
+    """Each dept's ``count`` items with most ``units`` over their series; ties go to the lower id.
+
+    Spark applies the limit in every task before the last shuffle, so a large dept is never sorted whole.
     """
-    per_series = wide.select("dept_id", *SERIES, arrays.total(_cells(days)).alias("units")).distinct()
     units = per_series.where(F.isnotnull("dept_id")).groupBy("dept_id", "item_id").agg(F.sum("units").alias("units"))
     best_first = Window.partitionBy("dept_id").orderBy(F.desc("units"), "item_id")
     return units.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= count)

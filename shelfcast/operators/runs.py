@@ -1,7 +1,5 @@
 """Issued forecast runs, each a model and a cutoff, and their pairing with actual sales."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,20 +13,22 @@ RUN_SERIES = [*RUN, *SERIES]
 WEEK_DAYS = 7
 
 
-def date_span(forecasts: DataFrame) -> tuple[date | None, date | None]:
-    """The first and last date forecast. Sales outside it need not be read to score the runs."""
-    return tuple(forecasts.agg(F.min("date"), F.max("date")).first())
+def summarize_models(forecasts: DataFrame) -> DataFrame:
+    """One row per model with its ``latest_cutoff`` and the ``first_date`` and ``last_date`` that it forecast."""
+    return forecasts.groupBy("model").agg(
+        F.max("cutoff").alias("latest_cutoff"), F.min("date").alias("first_date"), F.max("date").alias("last_date")
+    )
 
 
 def match_actuals(forecasts: DataFrame, series: DataFrame) -> DataFrame:
     """The distinct forecasts with the day's ``sales`` and the packed series' other columns.
 
     ``matched`` tells a day with null sales from one without a row. Forecasts that are not finite
-    become null. Both sides meet as one row per series, so the result is partitioned by series and
-    aggregates per run and series need no further shuffle.
+    become null. Each run of a series meets the series' sales as one row, whose size does not grow with the
+    number of runs. The result is partitioned by series, so aggregates per run and series need no shuffle.
     """
-    entry = F.struct(*RUN, "date", finite("sales_pred").alias("sales_pred"))
-    issued = forecasts.groupBy(*SERIES).agg(F.collect_set(entry).alias("issued"))
+    entry = F.struct("date", finite("sales_pred").alias("sales_pred"))
+    issued = forecasts.groupBy(*RUN_SERIES).agg(F.collect_set(entry).alias("issued"))
     actuals = series.withColumns({"actual_dates": F.col("days.date"), "actual_sales": F.col("days.sales")})
     found_at = F.col("found_at")
     return (
@@ -65,10 +65,9 @@ def full_weeks(paired: DataFrame, *attributes: str) -> DataFrame:
     )
 
 
-def with_latest_cutoff(rows: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """Add the ``latest_cutoff`` that the row's model has in ``forecasts``."""
-    latest = forecasts.groupBy("model").agg(F.max("cutoff").alias("latest_cutoff"))
-    return rows.join(broadcast_if_small(latest), "model")
+def with_latest_cutoff(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """Add the ``latest_cutoff`` that ``summarize_models`` found for the row's model."""
+    return rows.join(broadcast_if_small(models.select("model", "latest_cutoff")), "model")
 
 
 def publishable(forecasts: DataFrame) -> DataFrame:

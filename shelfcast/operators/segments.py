@@ -65,6 +65,17 @@ def with_segments(profiles: DataFrame) -> DataFrame:
     return profiles.withColumn("segment", F.when(below_median, STABLE).otherwise(VOLATILE))
 
 
+def summarize_volatility(profiles: DataFrame) -> DataFrame:
+    """One row with the median ``cv`` that divides the segments, and its range. ``profiles`` is read several times."""
+    return profiles.agg(
+        F.count("*").alias("n_series"),
+        F.count("cv").alias("n_defined"),
+        F.min("cv").alias("min_cv"),
+        F.lit(exact_median(profiles, "cv")).cast("double").alias("median_cv"),
+        F.max("cv").alias("max_cv"),
+    )
+
+
 def summarize_segments(segmented: DataFrame) -> DataFrame:
     """Series count, volume and range of ``cv`` per segment."""
     return segmented.groupBy("segment").agg(

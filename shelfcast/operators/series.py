@@ -7,7 +7,7 @@ per date, so its size follows the time span and not the size of the table.
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,25 +36,46 @@ def unpack(series: DataFrame, position: str | None = None) -> DataFrame:
     return days.select(*[name for name in series.columns if name != "days"], "_day.*", *numbering)
 
 
-def count_days(rows: DataFrame) -> DataFrame:
-    """Per series: ``n_rows`` and ``zero_rows`` as stored, distinct ``n_days`` and ``zero_days``, and ``zero_share``.
+def day_blocks(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """Per series and ``block`` of 64 days: ``n_rows``, ``zero_rows``, and the dates as ``day_bits`` and ``zero_bits``.
 
-    Counting needs no values, so it is cheaper than packing: dates become bits of 64-day blocks, where
-    copies fall on the same bit, and only the blocks are shuffled.
+    Counting needs no values, so this is cheaper than packing: copies fall on the same bit, and only the
+    blocks are shuffled.
     """
     block, bit = F.expr("shiftright(unix_date(date), 6)"), F.expr("shiftleft(1L, unix_date(date) & 63)")
     is_zero = F.col("sales") == 0
-    counts = {
-        "n_rows": F.count("*"),
-        "zero_rows": F.count_if(is_zero),
-        "n_days": F.bit_count(F.bit_or(bit)),
-        "zero_days": F.bit_count(F.bit_or(F.when(is_zero, bit).otherwise(0))),
-    }
-    blocks = rows.groupBy(*SERIES, block).agg(*[count.alias(name) for name, count in counts.items()])
-    totals = blocks.groupBy(*SERIES).agg(*[F.sum(name).alias(name) for name in counts])
+    return rows.groupBy(*SERIES, block.alias("block")).agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(is_zero).alias("zero_rows"),
+        F.bit_or(bit).alias("day_bits"),
+        F.bit_or(F.when(is_zero, bit).otherwise(0)).alias("zero_bits"),
+        *aggregates,
+    )
+
+
+def dates_in_blocks(blocks: DataFrame) -> list[date]:
+    """The dates that any of the ``day_blocks`` has, ascending."""
+    merged = blocks.groupBy("block").agg(F.bit_or("day_bits")).collect()
+    numbers = (64 * block + bit for block, bits in merged for bit in range(64) if bits >> bit & 1)
+    return [date(1970, 1, 1) + timedelta(number) for number in sorted(numbers)]
+
+
+def add_up_blocks(blocks: DataFrame) -> DataFrame:
+    """Per series: ``n_rows`` and ``zero_rows`` as stored, distinct ``n_days`` and ``zero_days``, and ``zero_share``."""
+    totals = blocks.groupBy(*SERIES).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("zero_rows").alias("zero_rows"),
+        F.sum(F.bit_count("day_bits")).alias("n_days"),
+        F.sum(F.bit_count("zero_bits")).alias("zero_days"),
+    )
     return totals.withColumn("zero_share", F.col("zero_days") / F.col("n_days"))
 
 
+def count_days(rows: DataFrame) -> DataFrame:
+    """The counts of ``add_up_blocks`` for daily rows."""
+    return add_up_blocks(day_blocks(rows))
+
+
 def join_series(rows: DataFrame, per_series: DataFrame, how: str = "inner") -> DataFrame:
     """Join a table with one row per series.
 
@@ -111,9 +132,11 @@ def series_tail(series: DataFrame, count: int) -> DataFrame:
     return series.withColumn("days", arrays.tail(F.col("days"), count))
 
 
-def select_series(rows: DataFrame, store_id: str, item_id: str) -> DataFrame:
-    """The rows of one series. The filter reaches the scan of a stored table."""
-    return rows.where((F.col("store_id") == store_id) & (F.col("item_id") == item_id))
+def select_series(rows: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
+    """The rows of the given store and item pairs. The filters on each id reach the scan of a stored table."""
+    stores, items = ([pair[side] for pair in pairs] for side in (0, 1))
+    exact = F.array(*SERIES).isin([F.lit(list(pair)) for pair in pairs])
+    return rows.where(F.col("store_id").isin(stores) & F.col("item_id").isin(items) & exact)
 
 
 def top_series(series: DataFrame, counted_days: Column, count: int) -> DataFrame:

@@ -1,4 +1,7 @@
-"""How good the issued forecasts were, and where they failed."""
+"""How good the issued forecasts were, and where they failed.
+
+Every job takes a ``forecasts_path`` to judge saved runs, such as ``tree_forecasts``, in their place.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +11,7 @@ from shelfcast.operators import accuracy
 from shelfcast.operators.calendar import with_event_flag
 from shelfcast.operators.distributions import percentiles
 from shelfcast.operators.horizons import distinct_dates, holdout
-from shelfcast.operators.runs import RUN, RUN_SERIES, match_actuals, pairs, with_latest_cutoff
+from shelfcast.operators.runs import RUN, RUN_SERIES, match_actuals, pairs, summarize_models, with_latest_cutoff
 from shelfcast.operators.segments import with_profile, with_segments
 from shelfcast.operators.series import series_tail
 from shelfcast.plans.inputs import Inputs
@@ -29,77 +32,82 @@ __all__ = [
 ]
 
 
-def forecast_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_residuals(spark: SparkSession, data_dir: str, *, forecasts_path: str = "") -> DataFrame:
     """Set each issued forecast beside its actual, with the residual, the segment and the event flag."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, forecasts_path)
     matched = with_event_flag(inputs.segmented_matches().where("matched"), inputs.calendar)
     residual = metrics.residual().alias("residual")
     return matched.select(*RUN_SERIES, "date", "sales", "sales_pred", residual, "segment", "is_event")
 
 
-def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_accuracy(spark: SparkSession, data_dir: str, *, forecasts_path: str = "") -> DataFrame:
     """Give every run its pooled RMSE, MAE and WAPE; runs without actuals yet get nulls."""
-    return Inputs(spark, data_dir).matches().groupBy(*RUN).agg(F.count("*").alias("n_forecasts"), *metrics.scorecard())
+    matches = Inputs(spark, data_dir, forecasts_path).matches()
+    return matches.groupBy(*RUN).agg(F.count("*").alias("n_forecasts"), *metrics.scorecard())
 
 
-def wape_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def wape_breakdown(spark: SparkSession, data_dir: str, *, forecasts_path: str = "") -> DataFrame:
     """Break each run's WAPE down by event day, segment and store, to see what drives its errors."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, forecasts_path)
     return accuracy.breakdown(with_event_flag(pairs(inputs.segmented_matches()), inputs.calendar))
 
 
-def series_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_accuracy(spark: SparkSession, data_dir: str, *, forecasts_path: str = "") -> DataFrame:
     """Give each series its metrics per run, withheld if any of its days cannot be scored."""
-    return accuracy.per_series(Inputs(spark, data_dir).matches())
+    return accuracy.per_series(Inputs(spark, data_dir, forecasts_path).matches())
 
 
-def forecast_vs_actual(spark: SparkSession, data_dir: str, *, rows: int = accuracy.CHART_ROWS) -> DataFrame:
+def forecast_vs_actual(
+    spark: SparkSession, data_dir: str, *, rows: int = accuracy.CHART_ROWS, forecasts_path: str = ""
+) -> DataFrame:
     """Show each series' last eight weeks beside each model's latest forecast made by the holdout's start."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, forecasts_path)
     in_time = inputs.forecasts.where(F.col("cutoff") <= F.lit(holdout(inputs.dates).cutoff))
-    chosen = with_latest_cutoff(in_time, in_time).where(F.col("cutoff") == F.col("latest_cutoff"))
+    chosen = with_latest_cutoff(in_time, summarize_models(in_time)).where(F.col("cutoff") == F.col("latest_cutoff"))
     series = inputs.series()
     return accuracy.beside_actuals(match_actuals(chosen, series), series_tail(series, rows))
 
 
-def representative_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def representative_series(spark: SparkSession, data_dir: str, *, forecasts_path: str = "") -> DataFrame:
     """Name the items worth a look in each run and store: best predicted, worst predicted, most intermittent."""
-    return accuracy.pick_examples(pairs(Inputs(spark, data_dir).matches_with_zero_share()))
+    return accuracy.pick_examples(pairs(Inputs(spark, data_dir, forecasts_path).matches_with_zero_share()))
 
 
-def gain_over_moving_average(spark: SparkSession, data_dir: str, *, window: int = 28) -> DataFrame:
+def gain_over_moving_average(
+    spark: SparkSession, data_dir: str, *, window: int = 28, forecasts_path: str = ""
+) -> DataFrame:
     """Measure how far each run beats a moving average made at its cutoff, overall and by segment."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, forecasts_path)
     cutoffs = distinct_dates(inputs.forecasts, "cutoff")
     series = accuracy.with_trailing_means(with_profile(inputs.series()), cutoffs, window)
     segmented = with_segments(inputs.on_forecast_dates(series))
     return accuracy.gain_over_baseline(pairs(match_actuals(inputs.forecasts, segmented)))
 
 
-def accuracy_by_horizon_step(spark: SparkSession, data_dir: str) -> DataFrame:
+def accuracy_by_horizon_step(spark: SparkSession, data_dir: str, *, forecasts_path: str = "") -> DataFrame:
     """Give each model's error and bias for every number of days ahead."""
-    return accuracy.by_step(pairs(Inputs(spark, data_dir).matches()))
+    return accuracy.by_step(pairs(Inputs(spark, data_dir, forecasts_path).matches()))
 
 
-def weekly_total_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_total_accuracy(spark: SparkSession, data_dir: str, *, forecasts_path: str = "") -> DataFrame:
     """Score runs on weekly totals too, since even a good forecast misses most days of an intermittent series."""
-    return accuracy.weekly_against_daily(pairs(Inputs(spark, data_dir).matches_with_zero_share()))
+    return accuracy.weekly_against_daily(pairs(Inputs(spark, data_dir, forecasts_path).matches_with_zero_share()))
 
 
-def accuracy_by_planning_level(spark: SparkSession, data_dir: str) -> DataFrame:
+def accuracy_by_planning_level(spark: SparkSession, data_dir: str, *, forecasts_path: str = "") -> DataFrame:
     """Score runs on the totals that are ordered and staffed for: per item, per store and chain-wide."""
-    return accuracy.by_planning_level(pairs(Inputs(spark, data_dir).matches()))
+    return accuracy.by_planning_level(pairs(Inputs(spark, data_dir, forecasts_path).matches()))
 
 
-def accuracy_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def accuracy_drift(spark: SparkSession, data_dir: str, *, forecasts_path: str = "") -> DataFrame:
     """Follow each model's WAPE and bias in every store over its runs, so that a decline shows early."""
-    return accuracy.drift(pairs(Inputs(spark, data_dir).matches()))
+    return accuracy.drift(pairs(Inputs(spark, data_dir, forecasts_path).matches()))
 
 
 def approx_residual_quantiles(
-    spark: SparkSession, data_dir: str, *, points: tuple[int, ...] = (1, 5, 50, 95, 99)
+    spark: SparkSession, data_dir: str, *, points: tuple[int, ...] = (1, 5, 50, 95, 99), forecasts_path: str = ""
 ) -> DataFrame:
     """Estimate the residuals' tails per model and segment; safety stock assumes that they are normal."""
-    paired = pairs(Inputs(spark, data_dir).segmented_matches()).withColumn("residual", metrics.residual())
+    paired = pairs(Inputs(spark, data_dir, forecasts_path).segmented_matches()).withColumn("residual", metrics.residual())
     estimates = percentiles(paired, ["model", "segment"], "residual", points)
     return estimates.withColumnsRenamed({"n_values": "n_pairs", "estimate": "residual"})

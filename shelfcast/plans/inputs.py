@@ -12,18 +12,21 @@ from shelfcast.operators.panel import build_packed_panel, build_panel
 from shelfcast.operators.prices import with_prices
 from shelfcast.operators.reports import with_problem
 from shelfcast.operators.reshape import day_columns, wide_to_series
-from shelfcast.operators.runs import date_span, match_actuals
+from shelfcast.operators.runs import match_actuals, summarize_models
 from shelfcast.operators.segments import with_profile, with_segments
-from shelfcast.operators.series import SERIES_DAY, count_days, days_between, join_series, pack
+from shelfcast.operators.series import SERIES_DAY, days_between, pack
+from shelfcast.sources.results import read_result
 from shelfcast.sources.tables import read_table
+from shelfcast.workspace import checkpointed
 
 
 @dataclass
 class Inputs:
-    """Lazy views of the tables in ``data_dir``. Nothing is cached in Spark."""
+    """Lazy views of the tables in ``data_dir``. A ``forecasts_path`` names saved runs to read as the issued ones."""
 
     spark: SparkSession
     data_dir: str
+    forecasts_path: str = ""
 
     def table(self, name: str) -> DataFrame:
         """An input table as stored."""
@@ -52,8 +55,20 @@ class Inputs:
     @cached_property
     def forecasts(self) -> DataFrame:
         """Issued forecasts, repeated rows included."""
+        if self.forecasts_path:
+            return read_result(self.spark, self.forecasts_path).select("model", "cutoff", *SERIES_DAY, "sales_pred")
         return self.table("issued_forecasts")
 
+    @cached_property
+    def models(self) -> DataFrame:
+        """Each model's latest cutoff and span of dates, from one scan of the forecasts."""
+        return checkpointed(summarize_models(self.forecasts))
+
+    @cached_property
+    def forecast_span(self) -> tuple[date | None, date | None]:
+        """The first and last date forecast. Sales outside it need not be read to score the runs."""
+        return tuple(self.models.agg(F.min("first_date"), F.max("last_date")).first())
+
     @cached_property
     def dates(self) -> list[date]:
         """The dates of the daily sales, ascending."""
@@ -98,11 +113,11 @@ class Inputs:
 
     def on_forecast_dates(self, series: DataFrame) -> DataFrame:
         """Cut packed series down to the span of the issued forecasts."""
-        return series.withColumn("days", days_between(*date_span(self.forecasts)))
+        return series.withColumn("days", days_between(*self.forecast_span))
 
     def actuals(self) -> DataFrame:
         """Packed sales within the span of the issued forecasts. Other dates are not read."""
-        return pack(self.sales.where(F.col("date").between(*map(F.lit, date_span(self.forecasts)))))
+        return pack(self.sales.where(F.col("date").between(*map(F.lit, self.forecast_span))))
 
     def matches(self) -> DataFrame:
         """Issued forecasts beside actual sales."""
@@ -110,7 +125,7 @@ class Inputs:
 
     def matches_with_zero_share(self) -> DataFrame:
         """Like ``matches``, with the share of days without sales in each series' whole history."""
-        return match_actuals(self.forecasts, join_series(self.actuals(), count_days(self.sales)))
+        return match_actuals(self.forecasts, self.on_forecast_dates(with_profile(self.series())))
 
     def segmented_matches(self) -> DataFrame:
         """Like ``matches``, with each series' statistics and segment."""

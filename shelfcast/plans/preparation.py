@@ -6,12 +6,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions import arrays
 from shelfcast.operators import reshape
-from shelfcast.operators.calendar import stores_from_ids, stores_without_benefit_flag, with_calendar
+from shelfcast.operators.calendar import stores_from_ids, stores_without_benefit_flag, with_calendar, with_event_flag
+from shelfcast.operators.frames import grid
 from shelfcast.operators.horizons import HORIZON_DAYS, holdout, label_split
-from shelfcast.operators.panel import build_panel
-from shelfcast.operators.quality import null_counts, quality_summary
-from shelfcast.operators.series import SERIES, SERIES_DAY, pack, top_series, unpack
+from shelfcast.operators.panel import build_panel, unpack_panel
+from shelfcast.operators.prices import PRICE_COLUMNS, change_deltas, with_prices
+from shelfcast.operators.quality import DailyChecks
+from shelfcast.operators.series import SERIES, SERIES_DAY, pack, select_series, top_series, unpack
 from shelfcast.plans.inputs import Inputs
 from shelfcast.sources import raw_csv
 from shelfcast.sources.raw_csv import RawFiles
@@ -28,11 +31,21 @@ __all__ = [
     "daily_prices",
     "holdout_split",
     "top_series_history",
+    "series_lookup",
 ]
 
 START_DATE = date(2013, 1, 1)
 TOP_ITEMS = 150
 TOP_SERIES = 10
+# The store and item pairs that a lookup shows unless it is given others.
+WATCH_LIST = (
+    ("CA_1", "FOODS_3_20000"),
+    ("TX_1", "FOODS_3_20001"),
+    ("CA_1", "FOODS_3_20003"),
+    ("TX_1", "FOODS_3_20004"),
+    ("TX_1", "FOODS_3_20006"),
+    ("ca_1", "FOODS_3_20001"),
+)
 
 
 @dataclass(frozen=True)
@@ -55,8 +68,8 @@ def prepare_modeling_table(
 ) -> DataFrame:
     """Build, check and save the daily panel of a scope from the raw CSV exports.
 
-    Writes ``modeling_table``, ordered by store, item and date, and two quality reports. Items are
-    chosen on the wide rows, so only the chosen ones are ever turned into days.
+    Writes ``modeling_table``, ordered by store, item and date, and two quality reports. Each file is parsed
+    once. Items are chosen and ordered as packed series, so only the chosen ones are ever turned into days.
     """
     out_dir = out_dir or new_folder(spark, "modeling_table")
     wide = raw_csv.read_sales(spark, f"{raw_dir}/{files.sales_file}")
@@ -65,13 +78,16 @@ def prepare_modeling_table(
     stores = stores_from_ids(scope.stores, calendar)
 
     days = reshape.day_columns(wide, calendar, scope.start_date)
-    competing = wide.where((F.col("dept_id") == scope.dept) & F.col("store_id").isin(*scope.stores))
-    items = checkpointed(reshape.rank_items(competing, days, scope.item_count))
-    series = reshape.wide_to_series(reshape.keep_items(wide, scope.stores, items), days)
-    panel = build_panel(series, calendar, stores, reshape.keep_items(prices, scope.stores, items))
-
-    table = write_table(panel.orderBy(*SERIES_DAY), f"{out_dir}/modeling_table")
-    write_reports(out_dir, missing_values=null_counts(table), panel_quality=quality_summary(table))
+    in_stores = checkpointed(reshape.wide_to_series(wide.where(F.col("store_id").isin(*scope.stores)), days, "dept_id"))
+    competing = in_stores.where(F.col("dept_id") == scope.dept).withColumn("units", arrays.total(F.col("days.sales")))
+    items = checkpointed(reshape.rank_items(competing, scope.item_count))
+    series, prices = (reshape.keep_items(rows, scope.stores, items) for rows in (in_stores.drop("dept_id"), prices))
+    ranges = checkpointed(with_prices(series, calendar, prices)).repartitionByRange(*SERIES)
+    panel = unpack_panel(ranges, calendar, stores).sortWithinPartitions(*SERIES_DAY)
+
+    table = write_table(panel, f"{out_dir}/modeling_table")
+    checks = DailyChecks.of(table)
+    write_reports(out_dir, missing_values=checks.missing_values(), panel_quality=checks.summary())
     return table
 
 
@@ -86,11 +102,12 @@ def prepare_full_panel(
     inputs = Inputs(spark, data_dir)
     panel = build_panel(inputs.wide_series(start_date), inputs.calendar, inputs.stores, inputs.prices)
     table = write_table(panel, f"{out_dir}/panel")
+    checks = DailyChecks.of(table)
     write_reports(
         out_dir,
-        missing_values=null_counts(table),
-        panel_quality=quality_summary(table),
-        stores_without_benefit_flag=stores_without_benefit_flag(table, inputs.calendar, inputs.stores),
+        missing_values=checks.missing_values(),
+        panel_quality=checks.summary(),
+        stores_without_benefit_flag=stores_without_benefit_flag(checks.blocks, inputs.calendar, inputs.stores),
     )
     return table
 
@@ -101,7 +118,8 @@ def top_items(
     """Rank each dept's best-selling items across all stores."""
     inputs = Inputs(spark, data_dir)
     wide = inputs.table("sales_wide")
-    return reshape.rank_items(wide, reshape.day_columns(wide, inputs.calendar, start_date), count)
+    days = reshape.day_columns(wide, inputs.calendar, start_date)
+    return reshape.rank_items(reshape.units_by_series(wide, days), count)
 
 
 def wide_to_long(spark: SparkSession, data_dir: str, *, start_date: date = START_DATE) -> DataFrame:
@@ -143,3 +161,27 @@ def top_series_history(
     """Extract the histories, as ``ds`` and ``y``, of the series that sold most before the holdout."""
     best = top_series(pack(Inputs(spark, data_dir).history(horizon)), F.col("days"), count)
     return unpack(best).select(*SERIES, "rank", "units", F.col("date").alias("ds"), F.col("sales").alias("y"))
+
+
+def series_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    pairs: tuple[tuple[str, str], ...] = WATCH_LIST,
+    start_date: date = START_DATE,
+) -> DataFrame:
+    """Show the named series day by day, with events, prices and how sales moved after each price change.
+
+    Ids must match exactly; the pairs that match no series of the wide sales table are reported.
+    """
+    inputs = Inputs(spark, data_dir)
+    series, prices = (select_series(rows, *pairs) for rows in (inputs.wide_series(start_date), inputs.prices))
+    found = checkpointed(with_prices(series, inputs.calendar, prices))
+
+    requests = F.lit([list(pair) for pair in set(pairs)]).cast("array<array<string>>")
+    requested = grid(spark).select(F.explode(requests).alias("pair")).selectExpr("pair[0]", "pair[1]").toDF(*SERIES)
+    write_reports(out_dir or new_folder(spark, "lookup"), unmatched_pairs=requested.join(found, SERIES, "left_anti"))
+
+    days = with_event_flag(unpack(found), inputs.calendar).join(change_deltas(found), SERIES_DAY, "left")
+    return days.select(*SERIES_DAY, "sales", "is_event", *PRICE_COLUMNS, "delta")

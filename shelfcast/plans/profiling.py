@@ -21,6 +21,7 @@ __all__ = [
     "event_effect",
     "event_type_effect",
     "benefit_day_effect",
+    "volatility_threshold",
     "segment_summary",
     "series_intermittency",
     "intermittency_summary",
@@ -68,6 +69,7 @@ def write_profile(series: DataFrame, calendar: DataFrame, out_dir: str) -> DataF
         month_profile=seasonality.by_month(totals, calendar),
         event_effect=seasonality.by_event(totals, calendar),
         event_type_effect=seasonality.by_event_type(totals, calendar),
+        volatility_threshold=segments.summarize_volatility(profiles),
         segment_summary=segments.summarize_segments(profiles),
         intermittency_summary=segments.summarize_intermittency(profiles),
         series_histograms=segments.profile_histograms(profiles),
@@ -121,6 +123,11 @@ def benefit_day_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonality.by_benefit_day(totals, inputs.calendar, inputs.stores)
 
 
+def volatility_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the median coefficient of variation that divides stable from volatile series, and the range around it."""
+    return segments.summarize_volatility(checkpointed(Inputs(spark, data_dir).profiles().select("cv")))
+
+
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the stable and the volatile series in number, volume and variability."""
     return segments.summarize_segments(segments.with_segments(Inputs(spark, data_dir).profiles()))

@@ -23,6 +23,11 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+    """Overwrite just those partitions of a Parquet table that ``rows`` fall into."""
+    rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path, mode="overwrite")
+
+
 def read_result(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table that an earlier job wrote, refusing one whose write was cut short."""
     if not is_finished(spark, path):

@@ -19,6 +19,7 @@ SCHEMAS = {
     "issued_forecasts": (
         "model STRING, cutoff DATE, store_id STRING, item_id STRING, date DATE, sales_pred DOUBLE"
     ),
+    "stock_counts": "store_id STRING, item_id STRING, date DATE, on_hand BIGINT, on_order BIGINT, lead_days INT",
     "csv_lines": "file_id BIGINT, kind STRING, line_no INT, line_text STRING",
 }
 

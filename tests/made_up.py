@@ -198,6 +198,16 @@ def _sales_reports(random: np.random.Generator) -> list[tuple]:
     return rows + rows[::9] + rows[-1:] * 3
 
 
+def _stock_counts(keys: set[tuple]) -> list[tuple]:
+    on_hand, on_order, lead_days = [12, None, -3, 9999, 0], [0, 20, None], [3, 14, None, 0, -1, 22, 2**31 - 1]
+    rows = [
+        (*key, day, on_hand[turn % 5], on_order[turn % 3], lead_days[turn % 7])
+        for number, key in enumerate(sorted(keys))
+        for turn, day in enumerate(DAYS[440 + number : 510 : 3 + number % 7], number)
+    ]
+    return rows + rows[::10]
+
+
 def _csv_lines() -> list[tuple]:
     # The broken lines are corrupted on purpose.
     sales, prices = "d_189,item_id,remark,store_id,d_2,d_195,d_9000,d_189", "sell_price,wm_yr_wk,store_id,item_id"
@@ -256,5 +266,6 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "issued_forecasts": _issued_forecasts(random, keys),
         "sales_reports": _sales_reports(random),
         "csv_lines": _csv_lines(),
+        "stock_counts": _stock_counts(keys),
     }
     return {name: [rows[index] for index in random.permutation(len(rows))] for name, rows in tables.items()}

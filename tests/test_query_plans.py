@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.jobs import JOBS
 from shelfcast.operators.frames import broadcast_if_small
+from shelfcast.operators.series import select_series
+from shelfcast.plans.inputs import Inputs
+from shelfcast.plans.preparation import START_DATE, WATCH_LIST
 
 
 @pytest.fixture
@@ -31,7 +34,6 @@ def plan_of(capsys):
         ("price_response", 2),
         ("training_table", 2),
         ("forecast_readiness", 2),
-        ("series_accuracy", 2),
     ],
 )
 def test_each_growing_input_is_shuffled_once_after_a_partial_aggregate(spark, small_dir, plan_of, name, shuffles):
@@ -42,6 +44,24 @@ def test_each_growing_input_is_shuffled_once_after_a_partial_aggregate(spark, sm
     assert not re.search("Cartesian|NestedLoop|Window|BatchEvalPython", plan)
 
 
+def test_forecasts_are_packed_by_run_before_they_meet_the_sales(spark, small_dir, plan_of):
+    plan = plan_of(JOBS["series_accuracy"](spark, small_dir))
+    below_shuffles = re.findall(r"- Exchange \w+\((\w+).*\n.*?- (\w+)", plan)
+    assert sorted(key for key, _ in below_shuffles) == ["model", "store_id", "store_id"]
+    assert all(child.endswith("Aggregate") for _, child in below_shuffles)
+    assert not re.search("Cartesian|NestedLoop|Window|BatchEvalPython", plan)
+
+
+@pytest.mark.parametrize("name", ["weekly_stock_targets", "weekly_total_accuracy"])
+def test_sales_and_forecasts_appear_once_in_the_plan(spark, small_dir, plan_of, name):
+    assert plan_of(JOBS[name](spark, small_dir)).count("FileScan") == 2
+
+
+def test_a_lookup_filters_at_the_scan(spark, small_dir, plan_of):
+    chosen = select_series(Inputs(spark, small_dir).wide_series(START_DATE), *WATCH_LIST)
+    assert re.search(r"PushedFilters: .*In\(store_id.*In\(item_id", plan_of(chosen, "formatted"))
+
+
 def test_scoring_reads_only_the_forecast_dates_and_needed_columns(spark, small_dir, plan_of):
     plan = plan_of(JOBS["forecast_accuracy"](spark, small_dir), "formatted")
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(date", plan)
