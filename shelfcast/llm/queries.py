@@ -5,6 +5,7 @@ toxic), ``benchmark`` (item_id, text) and ``pages`` (page_id, url), each as ``<n
 """
 
 from dataclasses import dataclass
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,11 @@ URL_RULES = (
     ("com", "/de/", BLOCK),
 )
 
+# What the exact results are, in DuckDB's SQL over views of the tables.
+BASE_QUALITY_COUNTS_SQL = (files(__package__) / "sql" / "base_quality_counts.sql").read_text()
+URL_VERDICTS_SQL = (files(__package__) / "sql" / "url_verdicts.sql").read_text()
+SUBSTRING_DEDUP_SQL = (files(__package__) / "sql" / "substring_dedup.sql").read_text()
+
 
 @dataclass(frozen=True)
 class LabelSplit:
