@@ -97,6 +97,10 @@ def forest_sql(forest: RandomForestRegressionModel) -> str:
     return f"({' + '.join(branch(lines) for _ in range(forest.getNumTrees))}) / {forest.getNumTrees}"
 
 
+def _joined(left: Column, right: Column) -> Column:
+    return F.concat(left, right)
+
+
 def _running_totals(values: Column) -> Column:
     """Prefix sums of an array, in a logarithmic number of passes over it."""
 
@@ -141,9 +145,13 @@ class SecretScanner:
         candidates = F.regexp_extract_all("text", F.lit(CANDIDATE), 0)
         rows = docs.select(F.struct("*").alias("row"), where.alias("path"), candidates.alias("candidates"))
         count = F.size("candidates")
+        gap = F.slice("gaps", 1, count)
+        # The word that names a secret may itself be a candidate, so the text before reaches across the last one.
+        earlier = F.array_prepend(F.zip_with(gap, "candidates", _joined), "")
         findings = F.arrays_zip(
             F.col("candidates").alias("candidate"),
-            F.slice("gaps", 1, count).alias("before"),
+            gap.alias("gap"),
+            F.zip_with(F.slice(earlier, 1, count), gap, _joined).alias("before"),
             F.slice("gaps", 2, count).alias("after"),
             F.array_repeat("path", count).alias("path"),
         )
@@ -160,7 +168,7 @@ class SecretScanner:
         ``doc_id`` and ``start``, in characters from 0, locate it. ``path`` names the column that says where
         a text came from; null is no path. Null and empty texts give no rows, and repeated rows repeat theirs.
         """
-        steps = F.transform("findings", lambda finding: F.length(finding["before"]) + F.length(finding["candidate"]))
+        steps = F.transform("findings", lambda finding: F.length(finding["gap"]) + F.length(finding["candidate"]))
         located = self._scored(docs, path).withColumn("ends", _running_totals(steps))
         rows = located.select("row.doc_id", F.inline(F.arrays_zip("findings", "scores", "ends")))
         return rows.select(
@@ -180,6 +188,6 @@ class SecretScanner:
         def rewritten(finding: Column, score: Column) -> Column:
             return F.concat(F.when(score >= threshold, REDACTED).otherwise(finding["candidate"]), finding["after"])
 
-        text = F.concat(F.get("findings", 0)["before"], F.array_join(F.zip_with("findings", "scores", rewritten), ""))
+        text = F.concat(F.get("findings", 0)["gap"], F.array_join(F.zip_with("findings", "scores", rewritten), ""))
         row = F.col("row").withField("text", F.coalesce(text, "row.text"))
         return self._scored(docs, path).select(row.alias("row")).select("row.*")

@@ -45,7 +45,7 @@ def test_the_search_returns_exactly_the_entries_above_the_threshold(threshold):
 @pytest.mark.parametrize("params", [LeakParams(), LeakParams(max_index_bytes=1500)])
 def test_what_counts_as_a_leak(spark, params):
     question, answer, long_item = prose(30, "question"), prose(8, "answer"), prose(400, "long")
-    short = ("Which river flows through the old town?", "Verlo")
+    short = ("Which river flows through the old town?", "Quixby")
     items = [(1, question, answer), (1, question, answer), (2, *short), (3, long_item, None), (4, "Yes", "no"), (5, None, None)]
     edited = [word if position % 12 else "changed" for position, word in enumerate(f"{question} {answer}".split())]
     cases = [
