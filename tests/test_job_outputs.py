@@ -85,7 +85,7 @@ def test_profile_reports_equal_the_single_jobs(spark, awkward_dir, out_dir):
     assert_same_rows(read_result(spark, f"{out_dir}/segments"), segments)
     assert report(out_dir, "overview")[0].items() >= {"first_date": "2013-01-01", "n_stores": "6"}.items()
     names = """daily_totals weekday_profile month_profile event_effect event_type_effect
-               segment_summary intermittency_summary series_histograms price_response"""
+               volatility_threshold segment_summary intermittency_summary series_histograms price_response"""
     assert_reports_match_their_jobs(out_dir, awkward_dir, names)
 
 
