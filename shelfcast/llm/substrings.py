@@ -1,201 +1,123 @@
 """Removing passages that occurred earlier in the corpus, by seeding on anchors and extending.
 
-1. Winnowing (Schleimer, Wilkerson and Aiken, 2003) picks in every window of ``min_words`` words the
-   stretch of ``anchor_words`` with the least hash. Equal windows pick the same anchor.
-2. An aggregate finds where each anchor occurs first. Most occur once and take no further part.
-3. Each later occurrence is a seed. It is joined to the first, and the match is extended word by word
-   both ways. One partner per seed keeps the work linear, however often a passage is repeated.
-4. Where the extension stops short, the seed's windows may still equal those of another seed. Just
-   these windows are compared with each other, which makes the result exact.
-5. Each document's matches are merged into maximal repeats and cut out.
-
-The texts are shuffled once, by id, and every step reads that shuffle.
+1. Documents are joined on winnowed anchors (see ``anchors``). Inside a repeated passage, a seed agrees
+   with an earlier one through both of its flanks, which their hashes show.
+2. Where flanks differ, a match may end. Such a seed is set beside its anchor's first occurrence and
+   extended word by word both ways. One partner per seed keeps the work linear.
+3. Windows that the extension does not reach may still equal those of another seed. Just these are
+   compared with each other, which makes the result exact.
+4. Each document's matched windows are merged into maximal repeats and cut out.
+
+The texts are shuffled once, by id, and steps 2 and 4 read that same shuffle.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.hot_keys import lookup_by_key
-from shelfcast.llm.text import WHITE_SPACE, Words, as_bytes, chain_hashes, chunks, ranges, starts_run, whole_text
+from shelfcast.llm.anchors import FIRST, PARTIAL, RepeatParams, shared_seeds
+from shelfcast.llm.text import WHITE_SPACE, as_bytes, chunks, ranges, starts_run, whole_text
+from shelfcast.sources.results import write_table
+from shelfcast.workspace import new_folder
 
 _SIDES = ("before", "after")
-_SEED = "anchor bigint, doc_id bigint, position bigint, n_before bigint, n_after bigint, before string, after string"
-_CLEANED = "doc_id bigint, n_words bigint, n_removed bigint, repeats array<struct<start bigint, end bigint>>, text string"
-_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-
-
-@dataclass(frozen=True)
-class RepeatParams:
-    """The shortest repeat to remove, and the length of an anchor, which changes the cost but not the result."""
-
-    min_words: int = 20
-    anchor_words: int = 8
-
-    def __post_init__(self) -> None:
-        if not 1 <= self.anchor_words <= self.min_words:
-            raise ValueError("An anchor needs at least one word and at most as many as the shortest repeat.")
-
-    @property
-    def flank_words(self) -> int:
-        """The words of a window that lie outside its anchor."""
-        return self.min_words - self.anchor_words
-
-
-@dataclass(frozen=True)
-class _Anchors:
-    """A chunk's anchors. Each begins at word ``at``, and the windows that pick it cover ``start`` up to ``end``."""
-
-    words: Words
-    hashes: np.ndarray
-    at: np.ndarray
-    start: np.ndarray
-    end: np.ndarray
-    doc_id: np.ndarray
-    position: np.ndarray
-
-    @classmethod
-    def winnow(cls, docs: pa.RecordBatch, params: RepeatParams) -> "_Anchors":
-        words = Words.of(docs["text"])
-        hashes = chain_hashes(words.hashes(), params.anchor_words).view(np.int64)
-        # The leftmost minimum of every window, by doubling the width that each entry covers.
-        least, where, width = hashes, np.arange(len(hashes)), 1
-        while step := min(width, params.flank_words + 1 - width):
-            where = np.where(least[step:] < least[:-step], where[step:], where[:-step])
-            least, width = np.minimum(least[step:], least[:-step]), width + step
-        windows = words.window_starts(params.min_words)
-        is_first = starts_run(where[windows])
-        start, end = windows[is_first], windows[np.roll(is_first, -1)] + params.min_words
-        at = where[start]
-        text = words.owner[at]
-        return cls(words, hashes[at], at, start, end, docs["doc_id"].to_numpy()[text], at - words.starts[text])
-
-    def flank(self, first: np.ndarray, counts: np.ndarray, direction: int) -> pa.Array:
-        """Runs of words read away from an anchor, joined by spaces."""
-        at = np.repeat(first, counts) + direction * ranges(np.zeros_like(counts), counts)
-        runs = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), self.words.vocabulary.take(self.words.ids[at]))
-        return pc.binary_join(runs, pa.scalar(" ", self.words.vocabulary.type))
-
-
-def _in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[chunk] for batch in batches for chunk in chunks(batch["text"]))
-
-
-def _with_first_occurrences(docs: DataFrame, params: RepeatParams) -> DataFrame:
-    """Add ``marks`` for the anchors that occur here first: twice the position, plus one if they occur again."""
-
-    def earliest_in_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _in_chunks(batches):
-            found = _Anchors.winnow(chunk.sort_by("doc_id"), params)
-            anchor, first, count = np.unique(found.hashes, return_index=True, return_counts=True)
-            where = {"doc_id": found.doc_id[first], "position": found.position[first]}
-            yield pa.record_batch({"anchor": anchor, **where, "count": count})
-
-    anchors = docs.mapInArrow(earliest_in_chunk, "anchor bigint, doc_id bigint, position bigint, count bigint")
-    mark = 2 * F.min_by("position", "doc_id") + (F.sum("count") > 1).cast("int")
-    firsts = anchors.groupBy("anchor").agg(F.min("doc_id").alias("doc_id"), mark.alias("mark"))
-    marks = firsts.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("mark").alias("marks"))
-    return docs.join(marks, "doc_id", "left")
-
-
-def _occurrences(marked: DataFrame, params: RepeatParams, *, first: bool) -> DataFrame:
-    """The first, or else the later, occurrences of repeated anchors, with the words ``before`` and ``after``."""
-
-    def with_flanks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _in_chunks(batches):
-            found = _Anchors.winnow(chunk, params)
-            position, repeated = np.divmod(chunk["marks"].flatten().to_numpy(), 2)
-            marks = found.words.starts[pc.list_parent_indices(chunk["marks"]).to_numpy()] + position
-            wanted = np.isin(found.at, marks[repeated == 1]) if first else ~np.isin(found.at, marks)
-            at = found.at[wanted]
-            n_before, n_after = at - found.start[wanted], found.end[wanted] - at - params.anchor_words
-            yield pa.record_batch(
-                {
-                    "anchor": found.hashes[wanted],
-                    "doc_id": found.doc_id[wanted],
-                    "position": found.position[wanted],
-                    "n_before": n_before,
-                    "n_after": n_after,
-                    "before": found.flank(at - 1, n_before, -1),
-                    "after": found.flank(at + params.anchor_words, n_after, 1),
-                }
-            )
-
-    if first:
-        marked = marked.where(F.exists("marks", lambda mark: mark % 2 == 1))
-    return marked.mapInArrow(with_flanks, _SEED)
+_IN_WORD = np.array([byte not in WHITE_SPACE for byte in range(256)])
+_CLEANED = "doc_id bigint, n_words bigint, n_removed bigint, repeats array<struct<start int, end int>>, text string"
+_REPEATS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
+
+
+def _by_document(rows: DataFrame, *lists: str) -> DataFrame:
+    """Unite each document's lists, which hold no more entries than it has words."""
+    return rows.repartition("doc_id").groupBy("doc_id").agg(*(F.flatten(F.collect_list(n)).alias(n) for n in lists))
+
+
+def _with_flanks(docs: DataFrame, seeds: DataFrame, params: RepeatParams) -> DataFrame:
+    """A row per seed, with its ``anchor`` and the words ``before`` and ``after`` it, each read away from it."""
+
+    def words(start: Column, count: Column | int) -> Column:
+        return F.slice("words", start + 1, count)
+
+    position, all_words = F.col("position"), F.regexp_extract_all("text", F.lit(r"\S+"), 0)
+    holders = docs.join(_by_document(seeds, "seeds").hint("merge"), "doc_id").withColumn("words", all_words)
+    n_before, n_after = position - F.col("start"), F.col("end") - position - params.anchor_words
+    return holders.select("doc_id", "words", F.inline_outer("seeds")).select(
+        "doc_id",
+        "position",
+        F.xxhash64(words(position, params.anchor_words)).alias("anchor"),
+        n_before.alias("n_before"),
+        n_after.alias("n_after"),
+        F.array_join(F.reverse(words(F.col("start"), n_before)), " ").alias("before"),
+        F.array_join(words(position + params.anchor_words, n_after), " ").alias("after"),
+    )
 
 
 def _extend(seeds: DataFrame, firsts: DataFrame) -> DataFrame:
     """Add ``reach_before`` and ``reach_after``: for how many words a seed agrees with its anchor's first occurrence."""
 
     def reach(side: str) -> Column:
-        own, other = F.col(side), F.col(f"first_{side}")
-        agrees = F.zip_with(F.split(own, " "), F.split(other, " "), lambda left, right: left.eqNullSafe(right))
-        return F.when(own == other, F.col(f"n_{side}")).otherwise(F.array_position(agrees, False) - 1)
+        agrees = F.zip_with(side, F.split(f"first_{side}", " "), lambda own, other: own.eqNullSafe(other))
+        return F.array_position(F.array_append(agrees, False), False) - 1
 
     partners = firsts.select("anchor", *(F.col(side).alias(f"first_{side}") for side in _SIDES))
-    return seeds.join(partners, "anchor").withColumns({f"reach_{side}": reach(side) for side in _SIDES})
-
+    joined = seeds.join(partners.hint("merge"), "anchor").withColumns({side: F.split(side, " ") for side in _SIDES})
+    return joined.withColumns({f"reach_{side}": reach(side) for side in _SIDES})
 
-def _matches_with_first(extended: DataFrame, params: RepeatParams) -> DataFrame:
-    start = F.col("position") - F.col("reach_before")
-    end = F.col("position") + params.anchor_words + F.col("reach_after")
-    matches = extended.select("doc_id", start.alias("start"), end.alias("end"))
-    return matches.where(F.col("end") - F.col("start") >= params.min_words)
 
-
-def _matches_among_seeds(extended: DataFrame, params: RepeatParams) -> DataFrame:
-    """Of the windows that the extension did not cover, those that an earlier seed has too."""
+def _unmatched_windows(extended: DataFrame, params: RepeatParams) -> DataFrame:
+    """The ``new_windows``, by their start: those beyond a seed's reach that no earlier seed has either."""
     n_before, n_after = F.col("taken"), params.flank_words - F.col("taken")
-    stopped = extended.where((F.col("before") != F.col("first_before")) | (F.col("after") != F.col("first_after")))
-    windows = (
-        stopped.withColumns({side: F.split(side, " ") for side in _SIDES})
-        .withColumn("taken", F.explode(F.sequence(params.flank_words - F.col("n_after"), "n_before")))
+    flanks = F.xxhash64(n_before, F.slice("before", 1, n_before), F.slice("after", 1, n_after))
+    return (
+        extended.withColumn("taken", F.explode(F.sequence(params.flank_words - F.col("n_after"), "n_before")))
         .where((n_before > F.col("reach_before")) | (n_after > F.col("reach_after")))
-        .select(
-            "anchor",
-            F.xxhash64(n_before, F.slice("before", 1, n_before), F.slice("after", 1, n_after)).alias("flanks"),
-            F.struct("doc_id", (F.col("position") - n_before).alias("start")).alias("place"),
-        )
+        .select("anchor", flanks.alias("flanks"), "doc_id", (F.col("position") - n_before).alias("start"))
+        .groupBy("anchor", "flanks")
+        .agg(F.min(F.struct("doc_id", "start")).alias("earliest"))
+        .select("earliest.doc_id", F.array("earliest.start").alias("new_windows"))
     )
-    groups = lookup_by_key(windows, ["anchor", "flanks"], F.min("place").alias("earliest"), F.count("*").alias("count"))
-    joined = windows.join(groups.where(F.col("count") > 1), ["anchor", "flanks"])
-    later = joined.where(F.col("place") > F.col("earliest"))
-    return later.select("place.*").withColumn("end", F.col("start") + params.min_words)
-
-
-def _cut(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[list[tuple[int, int]], bytes]:
-    """Merge ranges of words into maximal repeats, and cut each out with the white space that follows it."""
-    starts, ends = np.sort(starts), np.sort(ends)
-    apart = starts[1:] > ends[:-1]
-    repeats = np.column_stack([starts[np.append(True, apart)], ends[np.append(apart, True)]])
-    in_word = ~np.isin(np.frombuffer(text, np.uint8), list(WHITE_SPACE))
-    offsets = np.append(np.flatnonzero(in_word & starts_run(in_word)), len(text))
-    bounds = [0, *offsets[repeats.ravel()], len(text)]
-    return list(map(tuple, repeats.tolist())), b"".join(text[a:b] for a, b in zip(bounds[::2], bounds[1::2]))
 
 
-def _cut_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in _in_chunks(batches):
-        texts = as_bytes(chunk["text"])
-        cuts = (
-            _cut(text, *(bound.to_numpy() for bound in found.values.flatten())) if found.is_valid else ([], text)
-            for text, found in zip(texts, chunk["matches"])
-        )
-        repeats, kept = zip(*cuts)
+def _maximal_repeats(seeds: pa.StructArray, new_windows: pa.Array, n_words: int, length: int) -> np.ndarray:
+    """Merge the windows of a document's seeds, other than the new ones, into ranges of words."""
+    start, end = seeds.field("start").to_numpy(), seeds.field("end").to_numpy()
+    matched = np.zeros(end.max(), bool)
+    matched[ranges(start, end - start - length + 1)] = True
+    matched[new_windows.to_numpy()] = False
+    windows = np.flatnonzero(matched[: max(n_words - length + 1, 0)])
+    begins = np.diff(windows, prepend=-length - 1) > length
+    return np.column_stack([windows[begins], windows[np.roll(begins, -1)] + length])
+
+
+def _cut(text: bytes, repeats: np.ndarray) -> bytes:
+    """Cut out ranges of words, each with the white space that follows it."""
+    if not len(repeats):
+        return text
+    in_word = _IN_WORD.take(np.frombuffer(text, np.uint8))
+    offsets = np.append(np.flatnonzero(in_word & starts_run(in_word)), len(text))
+    bounds = [0, *offsets[repeats.ravel()].tolist(), len(text)]
+    return b"".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2]))
+
+
+def _cut_repeats(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for docs in (batch[chunk] for batch in batches for chunk in chunks(batch["text"])):
+        texts = as_bytes(docs["text"])
+        n_words = [len(text.split()) for text in texts]
+        repeats = [
+            _maximal_repeats(seeds.values, new.values, count, length) if seeds.is_valid else np.empty((0, 2), int)
+            for seeds, new, count in zip(docs["seeds"], docs["new_windows"], n_words)
+        ]
+        spans = [list(map(tuple, own.tolist())) for own in repeats]
         yield pa.record_batch(
             {
-                "doc_id": chunk["doc_id"],
-                "n_words": [len(text.split()) for text in texts],
-                "n_removed": [sum(end - start for start, end in own) for own in repeats],
-                "repeats": pa.array(repeats, _SPANS),
-                "text": pa.array(kept, chunk["text"].type),
+                "doc_id": docs["doc_id"],
+                "n_words": n_words,
+                "n_removed": [sum(end - start for start, end in own) for own in spans],
+                "repeats": pa.array(spans, _REPEATS),
+                "text": pa.array(map(_cut, texts, repeats), docs["text"].type),
             }
         )
 
@@ -208,11 +130,10 @@ def remove_repeats(docs: DataFrame, params: RepeatParams = RepeatParams()) -> Da
     ``text`` that is left. A null text is empty. Rows that share an id must be copies and come back once;
     rows without an id have no place in the order, and are left out.
     """
-    named = docs.where(F.col("doc_id").isNotNull())
-    docs = named.groupBy(F.col("doc_id").cast("bigint").alias("doc_id")).agg(F.max(whole_text()).alias("text"))
-    marked = _with_first_occurrences(docs, params)
-    extended = _extend(_occurrences(marked, params, first=False), _occurrences(marked, params, first=True))
-    matches = _matches_with_first(extended, params).unionByName(_matches_among_seeds(extended, params))
-    by_doc = matches.repartition("doc_id").groupBy("doc_id")
-    by_doc = by_doc.agg(F.collect_list(F.struct("start", "end")).alias("matches"))
-    return docs.join(by_doc, "doc_id", "left").mapInArrow(_cut_matches, _CLEANED)
+    named = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")).where(F.col("doc_id").isNotNull())
+    seeds, role = write_table(shared_seeds(named, params), new_folder(docs.sparkSession, "seeds")), F.col("role")
+    docs = named.groupBy("doc_id").agg(F.max("text").alias("text"))
+    extended = _extend(*(_with_flanks(docs, seeds.where(role == each), params) for each in (PARTIAL, FIRST)))
+    findings = seeds.where(role != FIRST).unionByName(_unmatched_windows(extended, params), allowMissingColumns=True)
+    judged = docs.join(_by_document(findings, "seeds", "new_windows").hint("merge"), "doc_id", "left")
+    return judged.mapInArrow(partial(_cut_repeats, params.min_words), _CLEANED)
