@@ -84,7 +84,9 @@ class AdditiveModel:
     tables: dict[Term, np.ndarray]
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray, params: BoostingParams = BoostingParams()) -> "AdditiveModel":
+    def fit(
+        cls, features: np.ndarray, labels: np.ndarray, params: BoostingParams = BoostingParams()
+    ) -> "AdditiveModel":
         """Boost the features in cycles, then the pairs that explain most of what is left."""
         quantiles = np.arange(1, _BINS) / _BINS
         edges = [np.unique(np.quantile(column, quantiles)) if len(column) else column for column in features.T]

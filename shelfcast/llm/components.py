@@ -7,13 +7,18 @@ components, never add links, and move links towards each component's smallest no
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.hot_keys import lookup_by_key
 from shelfcast.sources.results import write_table
 from shelfcast.workspace import new_folder
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
-    return lookup_by_key(links, ["high"], F.min("low").alias("least"))
+    """Each node's smallest neighbour, to be joined back where a window would give a hub's links to one task.
+
+    Adaptive execution splits a hot key only if both sides of the join come straight from a shuffle.
+    Passing the key through an aggregate hides that this side is already partitioned by it.
+    """
+    groups = links.groupBy(F.col("high").alias("group"))
+    return groups.agg(F.max("high").alias("high"), F.min("low").alias("least")).drop("group")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -73,7 +73,8 @@ def _index_items(items: pa.Table, params: LeakParams) -> dict | None:
             item_of += [item] * len(own)
     if not entries:
         return None
-    return {"index": vars(InvertedIndex.of(entries)), "item_of": item_of, "parts": parts, "ids": items["item_id"].to_pylist()}
+    index = vars(InvertedIndex.of(entries))
+    return {"index": index, "item_of": item_of, "parts": parts, "ids": items["item_id"].to_pylist()}
 
 
 def _retrieve(words: Words, hashes: np.ndarray, items: dict, params: LeakParams) -> dict[tuple[int, int], float]:

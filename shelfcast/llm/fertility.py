@@ -72,7 +72,8 @@ def _word_encoder(path: str, content: bytes) -> tuple[Callable[[str], list[int]]
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
     encoding = tiktoken.Encoding(path, pat_str=_RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={})
     is_fragment = np.zeros(encoding.n_vocab, bool)
-    is_fragment[[rank for token, rank in ranks.items() if "\N{REPLACEMENT CHARACTER}" in token.decode(errors="replace")]] = True
+    for token, rank in ranks.items():
+        is_fragment[rank] = token.decode(errors="ignore").encode() != token
     return lambda word: encoding.encode_ordinary(f" {word}"), is_fragment
 
 
@@ -106,8 +107,8 @@ def _meter(path: str, content: bytes) -> Callable[[TextStats], list[np.ndarray]]
         tokens = ids[ranges((np.cumsum(sizes) - sizes)[words.ids], sizes[words.ids])]
         n_tokens = words.total(sizes).astype(np.int64)
         n_fragments = words.total(np.bincount(np.repeat(np.arange(len(sizes)), sizes), is_fragment[ids], len(sizes)))
-        divisor = np.maximum(n_tokens, 1)
-        return [stats.word_chars / divisor, n_fragments / divisor, _relative_entropy(tokens, n_tokens, len(is_fragment))]
+        divisor, entropy = np.maximum(n_tokens, 1), _relative_entropy(tokens, n_tokens, len(is_fragment))
+        return [stats.word_chars / divisor, n_fragments / divisor, entropy]
 
     return measure
 
@@ -161,7 +162,8 @@ def fit_bands(measured: DataFrame, n_vocabularies: int, rules: QualityRules = Qu
 
         return F.transform(name, band).alias(f"{name}_band")
 
-    return grouped.groupBy("script", "lang").agg(*map(quartiles, MEASURES)).select("script", "lang", *map(bands, MEASURES))
+    spreads = grouped.groupBy("script", "lang").agg(*map(quartiles, MEASURES))
+    return spreads.select("script", "lang", *map(bands, MEASURES))
 
 
 def apply_rules(docs: DataFrame, vocabulary_paths: Sequence[str], rules: QualityRules = QualityRules()) -> DataFrame:

@@ -79,8 +79,10 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     """
     identity = F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text"))
     drawn = docs.select(F.struct("*").alias("row"), F.xxhash64(F.lit(seed), identity).alias("draw"))
-    rated = drawn.join(broadcast_if_small(rates.select("source", "rate")), F.col("row.source").eqNullSafe(F.col("source")))
+    same_source = F.col("row.source").eqNullSafe(F.col("source"))
+    rated = drawn.join(broadcast_if_small(rates.select("source", "rate")), same_source)
     slots = F.array_repeat(F.lit(True), _copies(F.col("rate"), F.col("draw")).cast("int"))
     copies = rated.select("row", "draw", F.posexplode(slots).alias("copy", "slot"))
     row = F.col("row").withField("copy", F.col("copy")).withField("shuffle_key", F.xxhash64("draw", "copy"))
-    return copies.select(row.alias("row")).select("row.*").repartition("shuffle_key").sortWithinPartitions("shuffle_key")
+    keyed = copies.select(row.alias("row")).select("row.*")
+    return keyed.repartition("shuffle_key").sortWithinPartitions("shuffle_key")

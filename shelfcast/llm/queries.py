@@ -76,7 +76,8 @@ def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test items, whose last sentence is taken as the ``answer`` to the ``question`` before it."""
     question = F.coalesce(F.nullif(F.regexp_extract("text", r"(?s)^(.*[.?!])\s+\S", 1), F.lit("")), "text")
     answer = F.substr("text", F.length(question) + 1)
-    return read_table(spark, data_dir, "benchmark").select("item_id", question.alias("question"), answer.alias("answer"))
+    items = read_table(spark, data_dir, "benchmark")
+    return items.select("item_id", question.alias("question"), answer.alias("answer"))
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:

@@ -25,7 +25,8 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SPACED_WORD = re.compile(rf" [^\W_]++(?=[ ,.])|[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
 # Byte-level vocabularies write the bytes that do not print as the characters from U+0100 on.
 _UNPRINTABLE_BYTES = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
-_BYTE_SYMBOLS = [chr(256 + _UNPRINTABLE_BYTES.index(byte) if byte in _UNPRINTABLE_BYTES else byte) for byte in range(256)]
+_STAND_INS = {byte: 256 + number for number, byte in enumerate(_UNPRINTABLE_BYTES)}
+_BYTE_SYMBOLS = [chr(_STAND_INS.get(byte, byte)) for byte in range(256)]
 
 
 def count_after_merges(symbols: list[str], ranks: Mapping[str, Mapping[str, int]]) -> int:

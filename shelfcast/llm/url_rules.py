@@ -36,7 +36,8 @@ def _expressions(label_counts: list[int], path_lengths: list[int]) -> Column:
         lambda count: F.call_function("substring_index", F.col("host"), F.lit("."), -count),
     )
     paths = F.transform(F.lit(path_lengths).cast("array<int>"), lambda length: F.left("path", length))
-    return F.array_distinct(F.flatten(F.transform(hosts, lambda host: F.transform(paths, lambda path: F.concat(host, path)))))
+    by_host = F.transform(hosts, lambda host: F.transform(paths, lambda path: F.concat(host, path)))
+    return F.array_distinct(F.flatten(by_host))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, key: str = "page_id") -> DataFrame:

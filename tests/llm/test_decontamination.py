@@ -17,12 +17,10 @@ ITEMS = "item_id BIGINT, question STRING, answer STRING"
 
 def plain_shares(entries, query):
     holders, usual_length = Counter(term for entry in entries for term in set(entry)), np.mean(list(map(len, entries)))
+    rarity = {term: math.log(1 + (len(entries) - n + 0.5) / (n + 0.5)) for term, n in holders.items()}
     for entry in entries:
         damping = K1 * (1 - B + B * len(entry) / usual_length)
-        scores = {
-            term: math.log(1 + (len(entries) - holders[term] + 0.5) / (holders[term] + 0.5)) * n * (K1 + 1) / (n + damping)
-            for term, n in Counter(entry).items()
-        }
+        scores = {term: rarity[term] * n * (K1 + 1) / (n + damping) for term, n in Counter(entry).items()}
         yield sum(score for term, score in scores.items() if term in query) / sum(scores.values())
 
 
@@ -36,7 +34,7 @@ def test_the_search_returns_exactly_the_entries_above_the_threshold(threshold):
     known, term = index.look_up(np.array(sum(asked, []), np.uint64))
     query = np.repeat(np.arange(len(asked)), list(map(len, asked)))[known]
     found = {hit[:2]: hit[2] / FULL_SCORE for hit in index.search(query, term, round(threshold * FULL_SCORE))}
-    shares = {(n, entry): share for n, own in enumerate(asked) for entry, share in enumerate(plain_shares(entries, set(own)))}
+    shares = dict(np.ndenumerate([list(plain_shares(entries, set(own))) for own in asked]))
     assert found == pytest.approx({pair: shares[pair] for pair in found}, abs=1e-4)
     assert {pair for pair, share in shares.items() if share >= threshold} <= set(found)
     assert found and min(found.values()) >= threshold
@@ -46,7 +44,7 @@ def test_the_search_returns_exactly_the_entries_above_the_threshold(threshold):
 def test_what_counts_as_a_leak(spark, params):
     question, answer, long_item = prose(30, "question"), prose(8, "answer"), prose(400, "long")
     short = ("Which river flows through the old town?", "Quixby")
-    items = [(1, question, answer), (1, question, answer), (2, *short), (3, long_item, None), (4, "Yes", "no"), (5, None, None)]
+    items = [(1, question, answer)] * 2 + [(2, *short), (3, long_item, None), (4, "Yes", "no"), (5, None, None)]
     edited = [word if position % 12 else "changed" for position, word in enumerate(f"{question} {answer}".split())]
     cases = [
         (f"{question}\n{answer}", [1]),
@@ -78,6 +76,7 @@ def test_an_empty_benchmark_leaks_nothing(spark):
 
 def test_sample_documents_that_hold_an_item_are_found_and_few_others(spark, medium_dir):
     items = [row["text"] for row in table_rows(medium_dir, "benchmark")]
-    holders = {row["doc_id"] for row in table_rows(medium_dir, "documents") if any(item in row["text"] for item in items)}
+    docs = table_rows(medium_dir, "documents")
+    holders = {row["doc_id"] for row in docs if any(item in row["text"] for item in items)}
     flagged = {row.doc_id for row in queries.benchmark_contamination(spark, medium_dir).collect() if row.contaminated}
     assert holders and holders <= flagged and len(flagged - holders) <= 2

@@ -32,7 +32,8 @@ def labels(docs):
 
 
 def items(docs):
-    return docs.sparkSession.createDataFrame([(None, prose(30, 2), None)], "item_id INT, question STRING, answer STRING")
+    schema = "item_id INT, question STRING, answer STRING"
+    return docs.sparkSession.createDataFrame([(None, prose(30, 2), None)], schema)
 
 
 # Each operator, with the number of rows that it returns for the odd table.

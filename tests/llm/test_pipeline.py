@@ -16,7 +16,8 @@ def test_each_stage_takes_effect(spark, medium_dir, out_dir):
     assert all(table.column_names == queries.documents(spark, medium_dir).columns for table in tables)
     civil, distinct, unseen, redacted = ({row["doc_id"]: row for row in table.to_pylist()} for table in tables)
 
-    assert set(civil) == {row.doc_id for row in queries.toxicity_scores(spark, medium_dir).collect() if not row.predicted}
+    scores = queries.toxicity_scores(spark, medium_dir).collect()
+    assert set(civil) == {row.doc_id for row in scores if not row.predicted}
 
     first_copies = {row["text"]: key for key, row in sorted(civil.items(), reverse=True)}
     assert set(distinct) <= set(first_copies.values()) and 0.95 * len(first_copies) < len(distinct) < len(civil)
@@ -27,7 +28,7 @@ def test_each_stage_takes_effect(spark, medium_dir, out_dir):
 
     holders = {key for key, row in unseen.items() if 'token = "' in row["text"].lower()}
     assert holders and {key for key in unseen if redacted[key] != unseen[key]} == holders
-    assert all(REDACTED in redacted[key]["text"] and redacted[key]["n_chars"] == len(redacted[key]["text"]) for key in holders)
+    assert all(REDACTED in row["text"] and row["n_chars"] == len(row["text"]) for row in map(redacted.get, holders))
 
     assert all(row.text == redacted[row.doc_id]["text"] for row in mixture)
     assert len(mixture) == pytest.approx(len(redacted), rel=0.15) and max(row["copy"] for row in mixture) > 0

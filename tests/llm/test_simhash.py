@@ -88,4 +88,4 @@ def test_groups_of_sample_and_odd_texts_match_brute_force(spark, small_dir, tmp_
 def test_one_row_of_each_group_stays(spark):
     texts = [prose(80, 0), prose(80, 1), prose(80, 1), prose(80, 0).upper(), None, "", prose(80, 2)]
     docs = documents_of(spark, texts, doc_id=[9, 5, 5, 3, 8, 7, None])
-    assert [(row.doc_id, row.text) for row in in_order(drop_near_duplicates(docs))] == [(3, texts[3]), (5, texts[1]), (7, "")]
+    assert [row[:2] for row in in_order(drop_near_duplicates(docs))] == [(3, texts[3]), (5, texts[1]), (7, "")]

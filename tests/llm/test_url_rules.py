@@ -61,7 +61,8 @@ def test_a_shared_hash_prefix_is_not_a_match(spark):
     for host in (f"h{number}.net" for number in count()):
         if (twin := seen.setdefault(sha256(f"{host}/".encode()).digest()[:4], host)) != host:
             break
-    judged = judge_urls(pages_of(spark, [f"http://{host}/", f"http://{twin}/"]), rule_table(spark, [(twin, "/", BLOCK)]))
+    pages = pages_of(spark, [f"http://{host}/", f"http://{twin}/"])
+    judged = judge_urls(pages, rule_table(spark, [(twin, "/", BLOCK)]))
     assert decisions(judged) == [(None, ALLOW), (f"{twin}/", BLOCK)]
 
 
