@@ -39,7 +39,8 @@ def unlikely_zero_runs(series: DataFrame, chance: float) -> DataFrame:
     null while the run ``is_open``, since without a later sale the item may just be delisted.
     """
     sold_on = F.filter("days", lambda day: day["sales"] > 0)["date"]
-    spans = series.withColumns({"runs": _zero_runs(), "launch": F.array_min(sold_on), "last_sale": F.array_max(sold_on)})
+    bounds = {"launch": F.array_min(sold_on), "last_sale": F.array_max(sold_on)}
+    spans = series.withColumns({"runs": _zero_runs(), **bounds})
     on_sale = with_moments(spans.withColumn("days", days_between(F.col("launch"), F.col("last_sale"))))
     zero_share = (F.col("zero_days") + 1) / (F.col("n_days") + 2)
     runs = on_sale.select("*", zero_share.alias("zero_share"), F.inline("runs"))

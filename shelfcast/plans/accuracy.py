@@ -108,6 +108,6 @@ def approx_residual_quantiles(
     spark: SparkSession, data_dir: str, *, points: tuple[int, ...] = (1, 5, 50, 95, 99), forecasts_path: str = ""
 ) -> DataFrame:
     """Estimate the residuals' tails per model and segment; safety stock assumes that they are normal."""
-    paired = pairs(Inputs(spark, data_dir, forecasts_path).segmented_matches()).withColumn("residual", metrics.residual())
-    estimates = percentiles(paired, ["model", "segment"], "residual", points)
+    paired = pairs(Inputs(spark, data_dir, forecasts_path).segmented_matches())
+    estimates = percentiles(paired.withColumn("residual", metrics.residual()), ["model", "segment"], "residual", points)
     return estimates.withColumnsRenamed({"n_values": "n_pairs", "estimate": "residual"})

@@ -47,7 +47,7 @@ class _Layer(NamedTuple):
 
 
 def _layers_to_keep(layers: list[_Layer]) -> int:
-    """How many of a partition's layers to leave as they are. The first is rewritten only once the others outweigh it."""
+    """How many of a partition's layers to leave alone. The first is rewritten only once the others outweigh it."""
     if sum(layer.n_bytes for layer in layers[1:]) > layers[0].n_bytes:
         return 0
     return 1 if len(layers) > MAX_LAYERS else len(layers)
