@@ -6,7 +6,7 @@ A job's options are its keyword arguments, and the fields of those that are sett
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import is_dataclass, replace
 from datetime import date
 from typing import Any
@@ -53,11 +53,11 @@ def _chosen(defaults: dict[str, Any], given: argparse.Namespace) -> dict[str, An
     return {name: choose(name, default) for name, default in defaults.items()}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable], program: str) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="shelfcast", description="Retail demand forecasting on Spark.")
+    parser = argparse.ArgumentParser(prog=program, description="Run a Spark job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -68,13 +68,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS, program: str = "shelfcast"
+) -> None:
     """Run one job, save the rows it returns as ``<out_dir>/result`` and show the first few."""
-    given = build_parser().parse_args(arguments)
+    given = build_parser(jobs, program).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfcast").setLevel(logging.INFO)
 
-    job = JOBS[given.job]
+    job = jobs[given.job]
     settings = _chosen(_defaults(job), given)
     if "out_dir" in inspect.signature(job).parameters:
         settings["out_dir"] = given.out_dir
