@@ -24,6 +24,19 @@ from shelfcast.llm.url_rules import ALLOW, BLOCK, judge_urls, rule_table
 from shelfcast.llm.vocabularies import vocabulary_path
 from shelfcast.sources.tables import read_table
 
+__all__ = [
+    "token_counts",
+    "quality_verdicts",
+    "url_verdicts",
+    "quality_scores",
+    "simhash_groups",
+    "substring_dedup",
+    "source_mixture",
+    "secret_findings",
+    "toxicity_scores",
+    "benchmark_contamination",
+]
+
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 FERTILITY_VOCABULARIES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
 URL_RULES = (
@@ -85,15 +98,13 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
     return toxicity.ToxicityModel.fit(documents(spark, data_dir), TOXICITY_SPLIT.training_labels(spark, data_dir))
 
 
-def token_counts(
-    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None, token_limit: int = 1024
-) -> DataFrame:
+def token_counts(spark: SparkSession, data_dir: str, *, tokenizer_dir: str = "", token_limit: int = 1024) -> DataFrame:
     """Count every document's bytes and tokens, and flag those that do not fit a context of ``token_limit``."""
     counts = count_tokens(documents(spark, data_dir), vocabulary_path(COUNTING_TOKENIZER, tokenizer_dir))
     return counts.withColumn("over_limit", F.col("n_tokens") > token_limit)
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
+def quality_verdicts(spark: SparkSession, data_dir: str, *, tokenizer_dir: str = "") -> DataFrame:
     """Keep or reject every document by length, repetition and fertility; measures are the first vocabulary's."""
     paths = [vocabulary_path(name, tokenizer_dir) for name in FERTILITY_VOCABULARIES]
     measures = [F.col(name)[0].alias(name) for name in MEASURES]
