@@ -33,7 +33,7 @@ def match_actuals(forecasts: DataFrame, series: DataFrame) -> DataFrame:
     found_at = F.col("found_at")
     return (
         join_series(issued, actuals.drop("days"), "left")
-        .select("*", F.inline("issued"))
+        .select("*", F.inline_outer("issued"))
         .withColumn("found_at", F.zeroifnull(F.array_position("actual_dates", F.col("date")).cast("int")))
         .withColumns({"sales": F.get("actual_sales", found_at - 1), "matched": found_at > 0})
         .drop("issued", "actual_dates", "actual_sales", "found_at")
