@@ -19,6 +19,7 @@ from shelfcast.operators.series import SERIES, SERIES_DAY, overlay, pack
 from shelfcast.plans.inputs import Inputs
 from shelfcast.plans.preparation import START_DATE
 from shelfcast.sources.catalog import open_table
+from shelfcast.sources.stored_table import StoredTable
 from shelfcast.workspace import checkpointed, in_parallel, new_folder
 
 __all__ = [
@@ -56,6 +57,13 @@ def _latest_prices(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, PRICE_KEY, deliveries.LINE)
 
 
+def _quarantine_lines(quarantine: StoredTable, parsed: DataFrame) -> None:
+    """Set rejected lines aside. One that was set aside before its header landed gets its new status."""
+    rejected = deliveries.rejected(parsed)
+    held = broadcast_if_small(quarantine.read().select(*deliveries.LINE))
+    quarantine.add(rejected.union(parsed.join(held, deliveries.LINE, "left_semi").select(rejected.columns)))
+
+
 def upsert_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply delivered price files to the stored weekly prices; later files and lines win.
 
@@ -79,7 +87,7 @@ def upsert_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None
         spark,
         [
             partial(table.merge, deliveries.price_updates(parsed), _latest_prices),
-            partial(quarantine.add, deliveries.rejected(parsed)),
+            partial(_quarantine_lines, quarantine, parsed),
         ],
     )
     applied.upsert(due)
@@ -117,8 +125,8 @@ def refresh_panel_from_files(
     prices = _latest_prices(inputs.prices.unionByName(new_prices, allowMissingColumns=True))
     rebuilt = checkpointed(build_panel(series, inputs.calendar, inputs.stores, prices))
 
-    rejected = deliveries.rejected(sales_lines).union(deliveries.rejected(price_lines))
-    in_parallel(spark, [partial(table.upsert, rebuilt), partial(quarantine.add, rejected)])
+    parsed = sales_lines.unionByName(price_lines, allowMissingColumns=True)
+    in_parallel(spark, [partial(table.upsert, rebuilt), partial(_quarantine_lines, quarantine, parsed)])
     return rebuilt.select(*SERIES_DAY, "sales", "sell_price", "price_change_flag")
 
 

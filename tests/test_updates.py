@@ -117,6 +117,14 @@ def test_lines_that_land_after_their_file_was_applied_are_merged(spark, tmp_path
     assert sorted(merged.collect()) == [("S", "A", 1, 2.5, 1), ("S", "A", 2, 3.5, 1)]
 
 
+def test_a_line_that_lands_before_its_header_is_released_from_quarantine(spark, tmp_path, out_dir):
+    data_dir = made_up.write_tables(tmp_path / "in", {"sell_prices": [], "csv_lines": [(1, "prices", 2, "S,A,1,2.5")]})
+    assert maintenance.upsert_prices(spark, data_dir, out_dir).isEmpty()
+    made_up.add_file(data_dir, "csv_lines", [(1, "prices", 1, "store_id,item_id,wm_yr_wk,sell_price")])
+    assert maintenance.upsert_prices(spark, data_dir, out_dir).count() == 1
+    assert [row.status for row in open_table(spark, out_dir, "line_quarantine").read().collect()] == ["ok"]
+
+
 @pytest.mark.parametrize(
     ("name", "table"),
     [
