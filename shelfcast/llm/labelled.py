@@ -1,19 +1,40 @@
 """The bounded sample of labelled texts from which a classifier learns."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.text import whole_text
+from shelfcast.operators.frames import latest_per_key
+
+_SHINGLE_WORDS = 5
+
+
+def _least_shingle(seed: int) -> Column:
+    """The least hash of any shingle of ``words``, which a near copy most likely shares."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - _SHINGLE_WORDS + 1, F.lit(1)))
+    hashes = F.transform(starts, lambda start: F.xxhash64(F.lit(seed), F.slice("words", start, _SHINGLE_WORDS)))
+    return F.array_min(hashes)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """Distinct pairs of ``text`` and ``label`` from at most ``max_examples`` labelled documents.
+    """``text`` and ``label`` of at most ``max_examples`` labelled documents.
 
     ``labels`` has ``doc_id`` and ``label``; only 0 and 1 count as labels. The documents are chosen by a
     hash of their id, and ``order`` sorts the sample, so a model does not depend on how rows are stored.
-    Copies count once, or a much copied text would pass for evidence.
+    Copies count once and near copies are thinned out, or a much copied text would pass for evidence.
     """
-    usable = labels.where(F.col("label").isin(0, 1)).select("doc_id", F.col("label").cast("int")).dropna().distinct()
-    chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_examples)
-    examples = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    return examples.select("text", "label").distinct().withColumn("order", F.xxhash64("text", "label"))
+    usable = labels.where(F.col("label").isin(0, 1)).select("doc_id", F.col("label").cast("int")).dropna()
+    # Without this first cut, every task would send a whole sample to the one task that applies the limit.
+    drawn = usable.where(F.pmod(F.xxhash64("doc_id"), max(usable.count() // (2 * max_examples), 1)) == 0)
+    chosen = drawn.distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_examples)
+    signatures = {f"signature_{seed}": _least_shingle(seed) for seed in range(2)}
+    examples = (
+        docs.select("doc_id", whole_text().alias("text"))
+        .join(F.broadcast(chosen), "doc_id")
+        .withColumn("words", F.transform(F.split("text", " "), lambda word: F.xxhash64(word)))
+        .withColumns({"order": F.xxhash64("text", "label"), **signatures})
+        .drop("doc_id", "words")
+    )
+    for signature in signatures:
+        examples = latest_per_key(examples, ["label", signature], ["order"])
+    return examples.drop(*signatures)

@@ -81,9 +81,14 @@ def struct_of(**fields: np.ndarray | pa.Array | list) -> pa.StructArray:
     return pa.StructArray.from_arrays([pa.array(values) for values in fields.values()], list(fields))
 
 
+def as_list(texts: pa.Array) -> list:
+    """The texts as Python objects, several times faster than ``to_pylist`` makes them."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """The texts in UTF-8. On bytes, ``split`` and ``strip`` know just ``WHITE_SPACE``, and ``lower`` just A to Z."""
-    return texts.cast(pa.large_binary()).to_pylist()
+    return as_list(texts.cast(pa.large_binary()))
 
 
 def starts_run(values: np.ndarray) -> np.ndarray:

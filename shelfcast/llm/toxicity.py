@@ -14,7 +14,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.labelled import labelled_sample
-from shelfcast.llm.text import MIXER, Kernel, Words, chain_hashes, chunks, map_texts, ranges, starts_run, struct_of
+from shelfcast.llm.text import (
+    MIXER,
+    Kernel,
+    Words,
+    as_list,
+    chain_hashes,
+    chunks,
+    map_texts,
+    ranges,
+    starts_run,
+    struct_of,
+)
 
 THRESHOLD = 0.5
 GRAM_LENGTHS = (3, 4, 5, 6)
@@ -29,10 +40,15 @@ _GAIN = 300.0
 
 @dataclass(frozen=True)
 class ToxicityParams:
-    """The size of a model and of its training sample. ``min_evidence`` is the G statistic that earns a vector."""
+    """The size of a model and of its training sample.
 
-    max_examples: int = 30_000
+    A subword earns a vector of its own with a G statistic of ``min_evidence``. ``max_entries`` bounds the
+    pairs of an example and such a subword, which are all that is gathered for training.
+    """
+
+    max_examples: int = 24_000
     max_subwords: int = 2048
+    max_entries: int = 1_000_000
     min_evidence: float = 10.0
     dimensions: int = 16
     epochs: int = 300
@@ -42,7 +58,7 @@ class ToxicityParams:
 
 def _subwords(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Vocabulary entry and hash bucket of each subword: the word itself and the n-grams of ``<word>``."""
-    spelled = "".join([f"<{word}>" for word in words.vocabulary.to_pylist()])
+    spelled = "".join([f"<{word}>" for word in as_list(words.vocabulary)])
     characters = np.frombuffer(spelled.encode("utf-32-le"), np.uint32).astype(np.uint64)
     entries, hashes = [np.arange(len(words.vocabulary))], [words.entry_hashes()]
     entry_at = np.repeat(entries[0], pc.utf8_length(words.vocabulary).to_numpy() + 2)
@@ -65,12 +81,6 @@ def _per_text(words: Words, entries: np.ndarray, values: np.ndarray) -> tuple[np
     return *np.divmod(pairs[first], 1 << _BUCKET_BITS), np.diff(first, append=len(pairs))
 
 
-def _rows_by_bucket(dictionary: np.ndarray) -> np.ndarray:
-    rows = np.full(1 << _BUCKET_BITS, _OTHER, np.int32)
-    rows[dictionary] = np.arange(1, len(dictionary) + 1)
-    return rows
-
-
 def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each bucket, the clean and the toxic texts of one partition that hold it."""
     counts = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
@@ -86,26 +96,30 @@ def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _choose_dictionary(examples: DataFrame, params: ToxicityParams) -> np.ndarray:
     """The buckets whose presence says most about the label. Leaving the rest out keeps noise out of the mean."""
     n_clean, n_toxic = examples.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
-    counts = examples.mapInArrow(_count_buckets, "bucket bigint, clean int, toxic int").groupBy("bucket")
+    tasks = examples.coalesce(examples.sparkSession.sparkContext.defaultParallelism)
+    counts = tasks.mapInArrow(_count_buckets, "bucket bigint, clean int, toxic int").groupBy("bucket")
     clean, toxic, share = F.sum("clean"), F.sum("toxic"), n_toxic / max(n_clean + n_toxic, 1)
 
     def deviance(clean: Column, toxic: Column) -> Column:
         cells = ((clean, 1 - share), (toxic, share))
         return sum(F.when(n > 0, 2 * n * F.log(n / ((clean + toxic) * expected))).otherwise(0) for n, expected in cells)
 
-    evidence = counts.agg((deviance(clean, toxic) + deviance(n_clean - clean, n_toxic - toxic)).alias("evidence"))
-    best = evidence.where(F.col("evidence") >= params.min_evidence).orderBy(F.desc("evidence"), "bucket")
-    return np.array([row.bucket for row in best.take(params.max_subwords)], np.int64)
+    evidence = deviance(clean, toxic) + deviance(n_clean - clean, n_toxic - toxic)
+    weighed = counts.agg(evidence.alias("evidence"), (clean + toxic).alias("holders"))
+    ranked = weighed.where(F.col("evidence") >= params.min_evidence).orderBy(F.desc("evidence"), "bucket")
+    best = ranked.limit(params.max_subwords).toArrow()
+    return best["bucket"].to_numpy()[np.cumsum(best["holders"].to_numpy()) <= params.max_entries]
 
 
 def _bag_kernel(dictionary: np.ndarray) -> Kernel:
     """Gives each text its number of subwords, and the ``rows`` and ``counts`` of those in the dictionary."""
-    row_of = _rows_by_bucket(dictionary)
+    row_of = np.full(1 << _BUCKET_BITS, _OTHER, np.min_scalar_type(len(dictionary)))
+    row_of[dictionary] = np.arange(1, len(dictionary) + 1)
 
     def bags(texts: pa.Array) -> pa.Array:
         words = Words.normalized(texts)
         entries, buckets = _subwords(words)
-        known = row_of[buckets] != _OTHER
+        known = np.flatnonzero(row_of.take(buckets) != _OTHER)
         text, rows, counts = _per_text(words, entries[known], row_of[buckets[known]])
         offsets = np.searchsorted(text, np.arange(len(texts) + 1))
         return struct_of(
@@ -117,38 +131,46 @@ def _bag_kernel(dictionary: np.ndarray) -> Kernel:
     return bags
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return odds / odds.sum(axis=1, keepdims=True)
+@dataclass(frozen=True)
+class _Averages:
+    """A sparse matrix: subword ``row`` makes up this ``share`` of ``text``."""
+
+    text: np.ndarray
+    row: np.ndarray
+    share: np.ndarray
+
+    @classmethod
+    def of(cls, bags: pa.Table) -> "_Averages":
+        text, everyone = pc.list_parent_indices(bags["rows"]).to_numpy(), np.arange(bags.num_rows)
+        share = pc.list_flatten(bags["counts"]).to_numpy() / (bags["size"].to_numpy() + _PADDING)[text]
+        row = np.append(pc.list_flatten(bags["rows"]).to_numpy(), np.full(bags.num_rows, _OTHER))
+        return cls(np.append(text, everyone), row, np.append(share, 1 - np.bincount(text, share, bags.num_rows)))
+
+    def chances(self, embeddings: np.ndarray, output: np.ndarray) -> np.ndarray:
+        """The softmax of each text's mean vector. Projecting before averaging gives the same for less work."""
+        projected = embeddings @ output
+        logits = np.column_stack([np.bincount(self.text, self.share * own[self.row]) for own in projected.T])
+        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+        return odds / odds.sum(axis=1, keepdims=True)
 
 
 def _train(bags: pa.Table, n_rows: int, params: ToxicityParams) -> tuple[np.ndarray, np.ndarray]:
     """Fit the embeddings and the output layer together, by Adam on the cross-entropy of the whole sample."""
-    n_texts, target = bags.num_rows, np.eye(2)[bags["label"].to_numpy()]
-    text, row = pc.list_parent_indices(bags["rows"]).to_numpy(), pc.list_flatten(bags["rows"]).to_numpy()
-    share = pc.list_flatten(bags["counts"]).to_numpy() / (bags["size"].to_numpy() + _PADDING)[text]
-    other = 1 - np.bincount(text, share, n_texts)
-    share *= _GAIN
-
-    random = np.random.default_rng(0)
+    means, target = _Averages.of(bags), np.eye(2)[bags["label"].to_numpy()]
+    random, gain = np.random.default_rng(0), np.where(np.arange(n_rows) == _OTHER, 1, _GAIN)[:, None]
     weights = [random.normal(0, 0.01, (n_rows, params.dimensions)), random.normal(0, 0.3, (params.dimensions, 2))]
     moments = [np.zeros((2, *each.shape)) for each in weights]
     embeddings, output = weights
     for epoch in range(1, params.epochs + 1):
-        # The model is linear, so projecting before averaging gives the same logits for less work.
-        projected = embeddings @ output
-        logits = np.column_stack([np.bincount(text, share * each[row], n_texts) for each in projected.T])
-        error = _softmax(logits + np.outer(other, projected[_OTHER])) - target
-        pull = np.column_stack([np.bincount(row, share * each[text], n_rows) for each in error.T]).astype(float)
-        pull[_OTHER] = other @ error
+        errors = (means.chances(gain * embeddings, output) - target).T
+        pull = gain * np.column_stack([np.bincount(means.row, means.share * own[means.text], n_rows) for own in errors])
+        step = params.learning_rate * (1 - epoch / params.epochs)
         for values, gradient, (mean, square) in zip(weights, (pull @ output.T, embeddings.T @ pull), moments):
             gradient += params.weight_decay * values
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
-            step = params.learning_rate * (1 - epoch / params.epochs)
             values -= step * mean / (1 - 0.9**epoch) / (np.sqrt(square / (1 - 0.99**epoch)) + 1e-8)
-    embeddings[1:] *= _GAIN
-    return embeddings, output
+    return gain * embeddings, output
 
 
 @dataclass(frozen=True)
@@ -177,15 +199,11 @@ class ToxicityModel:
 
     def kernel(self) -> Kernel:
         """Scores a chunk of texts."""
-        row_of, projected = _rows_by_bucket(self.dictionary), self.embeddings @ self.output
+        bags = _bag_kernel(self.dictionary)
 
         def scores(texts: pa.Array) -> pa.Array:
-            words = Words.normalized(texts)
-            entries, buckets = _subwords(words)
-            rows = row_of[buckets]
-            sums = np.column_stack([words.total(np.bincount(entries, each[rows])) for each in projected.T])
-            sizes = words.total(np.bincount(entries))[:, None]
-            return pa.array(_softmax((sums + _PADDING * projected[_OTHER]) / (sizes + _PADDING))[:, 1])
+            means = _Averages.of(pa.Table.from_struct_array(bags(texts)))
+            return pa.array(means.chances(self.embeddings, self.output)[:, 1])
 
         return scores
 
