@@ -6,18 +6,21 @@ over. A document is rejected when a measure leaves the band that is usual for it
 """
 
 import base64
+from array import array
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from struct import pack
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.text import Kernel, map_texts, ranges, remembering, starts_run, struct_of
+from shelfcast.llm.text import Kernel, as_list, map_texts, ranges, remembering, starts_run, struct_of
 from shelfcast.llm.text_stats import SYMBOLS, TextStats
 from shelfcast.llm.vocabularies import share_vocabulary
 from shelfcast.operators.frames import broadcast_if_small
@@ -77,7 +80,7 @@ def _word_encoder(path: str, content: bytes) -> tuple[Callable[[str], list[int]]
     return lambda word: encoding.encode_ordinary(f" {word}"), is_fragment
 
 
-def _relative_entropy(tokens: np.ndarray, n_tokens: np.ndarray, vocabulary_size: int) -> np.ndarray:
+def _relative_entropy(tokens: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:
     """For each text, the mean entropy of its stretches, as a share of the most that they could have.
 
     The last stretch overlaps the one before it, so that all have the same length.
@@ -86,29 +89,45 @@ def _relative_entropy(tokens: np.ndarray, n_tokens: np.ndarray, vocabulary_size:
     text = np.repeat(np.arange(len(n_tokens)), n_stretches)
     length = np.minimum(n_tokens, ENTROPY_TOKENS)[text]
     start = np.minimum(ranges(np.zeros_like(n_stretches), n_stretches) * ENTROPY_TOKENS, n_tokens[text] - length)
-    members = tokens[ranges((np.cumsum(n_tokens) - n_tokens)[text] + start, length)]
-    keys = np.sort(np.repeat(np.arange(len(text)), length) * vocabulary_size + members)
-    first = np.flatnonzero(starts_run(keys))
-    counts = np.diff(first, append=len(keys))
-    repeats = np.bincount(keys[first] // vocabulary_size, counts * np.log(counts), len(text))
+    windows = sliding_window_view(np.pad(tokens, (0, ENTROPY_TOKENS)), ENTROPY_TOKENS)
+    stretches, short = windows[(np.cumsum(n_tokens) - n_tokens)[text] + start], length < ENTROPY_TOKENS
+    # A short text is filled up with tokens that occur once, which add nothing to the repeats.
+    column = np.arange(ENTROPY_TOKENS)
+    stretches[short] = np.where(column < length[short, None], stretches[short], -1 - column)
+    stretches.sort(axis=1)
+    is_first = starts_run(stretches.ravel())
+    is_first[::ENTROPY_TOKENS] = True
+    first = np.flatnonzero(is_first)
+    counts = np.diff(first, append=stretches.size)
+    repeats = np.bincount(first // ENTROPY_TOKENS, counts * np.log(counts), len(text))
     relative = 1 - repeats / (length * np.log(np.maximum(length, 2)))
     return np.bincount(text, relative, len(n_tokens)) / np.maximum(n_stretches, 1)
 
 
-def _meter(path: str, content: bytes) -> Callable[[TextStats], list[np.ndarray]]:
-    """A function that takes the ``MEASURES`` of a chunk under one vocabulary, word by word."""
-    encode, is_fragment = _word_encoder(path, content)
-    packed_ids = remembering(lambda word: pack(f"{len(ids := encode(word))}i", *ids))
+def _measures(stats: TextStats, entries: list[bytes], is_fragment: np.ndarray) -> list[np.ndarray]:
+    """The ``MEASURES`` of a chunk, given the packed token ids of each of its distinct words."""
+    spelled = pa.array(entries, pa.large_binary()).take(stats.words.ids)
+    ends = np.append(0, np.cumsum(pc.binary_length(spelled).to_numpy())) // 4
+    bounds = ends[np.append(stats.words.starts, len(spelled))]
+    tokens, n_tokens = np.frombuffer(spelled.buffers()[2], np.int32, ends[-1]), np.diff(bounds)
+    n_fragments = np.diff(np.searchsorted(np.flatnonzero(is_fragment.take(tokens)), bounds))
+    divisor = np.maximum(n_tokens, 1)
+    return [stats.word_chars / divisor, n_fragments / divisor, _relative_entropy(tokens, n_tokens)]
 
-    def measure(stats: TextStats) -> list[np.ndarray]:
-        words = stats.words
-        entries = list(map(packed_ids, words.vocabulary.to_pylist()))
-        ids, sizes = np.frombuffer(b"".join(entries), np.int32), np.fromiter(map(len, entries), np.int64) // 4
-        tokens = ids[ranges((np.cumsum(sizes) - sizes)[words.ids], sizes[words.ids])]
-        n_tokens = words.total(sizes).astype(np.int64)
-        n_fragments = words.total(np.bincount(np.repeat(np.arange(len(sizes)), sizes), is_fragment[ids], len(sizes)))
-        divisor, entropy = np.maximum(n_tokens, 1), _relative_entropy(tokens, n_tokens, len(is_fragment))
-        return [stats.word_chars / divisor, n_fragments / divisor, entropy]
+
+def _measuring_kernel(files: list[tuple[str, bytes]]) -> Kernel:
+    """Words are tokenized one by one and remembered, so white space costs no tokens and few are encoded twice."""
+    encoders, fragments = zip(*(_word_encoder(path, content) for path, content in files))
+    tokenize = remembering(lambda word: tuple([array("i", encode(word)).tobytes() for encode in encoders]))
+
+    def measure(texts: pa.Array) -> pa.Array:
+        stats = TextStats.of(texts)
+        counts = stats.words.counts, stats.word_chars, stats.count(SYMBOLS), stats.n_dup_lines, stats.n_repeat_words
+        script = np.array(list(_SCRIPTS))[np.argmax([stats.count(each) for each in _SCRIPTS.values()], axis=0)]
+        packed = list(chain.from_iterable(map(tokenize, as_list(stats.words.vocabulary))))
+        by_vocabulary = [_measures(stats, packed[index :: len(files)], own) for index, own in enumerate(fragments)]
+        measures = np.stack(by_vocabulary, axis=-1).tolist()
+        return struct_of(**dict(zip(BASE_COUNTS, counts)), script=script, **dict(zip(MEASURES, measures)))
 
     return measure
 
@@ -120,20 +139,8 @@ def measure_texts(docs: DataFrame, vocabulary_paths: Sequence[str]) -> DataFrame
     rank file. A text without words has 0 throughout. No shuffle.
     """
     files = [(path, share_vocabulary(docs.sparkSession, path)) for path in vocabulary_paths]
-
-    def make_kernel() -> Kernel:
-        meters = [_meter(path, content.value) for path, content in files]
-
-        def measure(texts: pa.Array) -> pa.Array:
-            stats = TextStats.of(texts)
-            counts = stats.words.counts, stats.word_chars, stats.count(SYMBOLS), stats.n_dup_lines, stats.n_repeat_words
-            script = np.array(list(_SCRIPTS))[np.argmax([stats.count(each) for each in _SCRIPTS.values()], axis=0)]
-            measures = np.stack([meter(stats) for meter in meters], axis=-1).tolist()
-            return struct_of(**dict(zip(BASE_COUNTS, counts)), script=script, **dict(zip(MEASURES, measures)))
-
-        return measure
-
-    measured = docs.select("doc_id", "lang", map_texts(make_kernel, _MEASURED).alias("measured"))
+    measures = map_texts(lambda: _measuring_kernel([(path, content.value) for path, content in files]), _MEASURED)
+    measured = docs.select("doc_id", "lang", measures.alias("measured"))
     return measured.select("doc_id", "lang", "measured.*")
 
 

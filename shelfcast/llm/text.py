@@ -19,7 +19,7 @@ CHUNK_BYTES = 1 << 20
 # An odd number with well-spread bits, for chaining hashes modulo 2**64.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
-_CACHE_BYTES, _ENTRY_BYTES = 48 << 20, 100
+_CACHE_BYTES, _ENTRY_BYTES = 72 << 20, 100
 _PUNCTUATION_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 
 # Maps a chunk of texts to one value per text.
