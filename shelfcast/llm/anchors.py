@@ -119,7 +119,7 @@ def shared_seeds(docs: DataFrame, params: RepeatParams) -> DataFrame:
     """
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = max(n_bytes // _TEXT_BYTES_PER_BUCKET, 2 * n_partitions)
+    n_buckets = max(n_bytes // _TEXT_BYTES_PER_BUCKET, 8 * n_partitions)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -71,11 +71,13 @@ def _unmatched_windows(extended: DataFrame, params: RepeatParams) -> DataFrame:
     """The ``new_windows``, by their start: those beyond a seed's reach that no earlier seed has either."""
     n_before, n_after = F.col("taken"), params.flank_words - F.col("taken")
     flanks = F.xxhash64(n_before, F.slice("before", 1, n_before), F.slice("after", 1, n_after))
+    # Grouping by the anchor itself would keep a hot anchor's windows in one task, and stop Spark from splitting it.
+    window = F.xxhash64("anchor", "flanks")
     return (
         extended.withColumn("taken", F.explode(F.sequence(params.flank_words - F.col("n_after"), "n_before")))
         .where((n_before > F.col("reach_before")) | (n_after > F.col("reach_after")))
         .select("anchor", flanks.alias("flanks"), "doc_id", (F.col("position") - n_before).alias("start"))
-        .groupBy("anchor", "flanks")
+        .groupBy(window, "flanks")
         .agg(F.min(F.struct("doc_id", "start")).alias("earliest"))
         .select("earliest.doc_id", F.array("earliest.start").alias("new_windows"))
     )
