@@ -37,10 +37,10 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def chunks(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch between texts into stretches of about ``CHUNK_BYTES``, which bounds a kernel's memory."""
+def chunks(texts: pa.Array, n_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Cut a batch between texts into stretches of about ``n_bytes``, which bounds a kernel's memory."""
     sizes = pc.binary_length(texts).to_numpy()
-    chunk = (np.cumsum(sizes) - sizes) // CHUNK_BYTES
+    chunk = (np.cumsum(sizes) - sizes) // n_bytes
     for start, stop in pairwise([*np.flatnonzero(starts_run(chunk)).tolist(), len(texts)]):
         yield slice(start, stop)
 

@@ -30,6 +30,8 @@ from shelfcast.llm.text import (
 THRESHOLD = 0.5
 GRAM_LENGTHS = (3, 4, 5, 6)
 _BUCKET_BITS = 22
+# Counting spells out every subword of a chunk, which takes about a hundred times its bytes.
+_COUNTING_CHUNK_BYTES = 1 << 18
 # Subwords outside the dictionary share the vector in this row.
 _OTHER = 0
 # Every text is given this many more of them, so that a text of a few words is not judged on a syllable.
@@ -85,7 +87,7 @@ def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """For each bucket, the clean and the toxic texts of one partition that hold it."""
     counts = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
     for batch in batches:
-        for chunk in chunks(batch["text"]):
+        for chunk in chunks(batch["text"], _COUNTING_CHUNK_BYTES):
             words = Words.normalized(batch["text"][chunk])
             text, bucket, _ = _per_text(words, *_subwords(words))
             np.add.at(counts.ravel(), batch["label"][chunk].to_numpy()[text] << _BUCKET_BITS | bucket, np.int32(1))
