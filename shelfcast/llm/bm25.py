@@ -18,6 +18,22 @@ _BLOCK_POSTINGS = 16
 _SIEVE_SHIFT = np.uint64(42)
 
 
+@dataclass(frozen=True)
+class Collection:
+    """The statistics of all entries, of which one index may hold just some. ``holders[i]`` have ``terms[i]``."""
+
+    n_entries: int
+    mean_length: float
+    terms: np.ndarray
+    holders: np.ndarray
+
+    def rarity(self, terms: np.ndarray) -> np.ndarray:
+        """The inverse document frequency of some of the terms."""
+        order = np.argsort(self.terms)
+        n_holders = self.holders[order[np.searchsorted(self.terms, terms, sorter=order)]]
+        return np.log1p((self.n_entries - n_holders + 0.5) / (n_holders + 0.5))
+
+
 @dataclass(frozen=True)
 class InvertedIndex:
     """Posting lists of hashed terms, laid end to end.
@@ -37,8 +53,8 @@ class InvertedIndex:
     block_max: np.ndarray
 
     @classmethod
-    def of(cls, entries: list[np.ndarray]) -> "InvertedIndex":
-        """Index one or more entries, each given as the hashes of its terms."""
+    def of(cls, entries: list[np.ndarray], collection: Collection) -> "InvertedIndex":
+        """Index one or more entries of a collection, each given as the hashes of its terms."""
         n_entries, lengths = len(entries), np.array([len(entry) for entry in entries])
         terms, term = np.unique(np.concatenate(entries), return_inverse=True)
         found = term * (n_entries + 1) + np.repeat(np.arange(n_entries), lengths)
@@ -46,9 +62,7 @@ class InvertedIndex:
         keys, frequency = np.unique(np.concatenate([found, closing]), return_counts=True)
         term, entry = np.divmod(keys, n_entries + 1)
 
-        n_holders = np.bincount(term) - 1
-        rarity = np.log1p((n_entries - n_holders + 0.5) / (n_holders + 0.5))
-        relative_length = np.append(lengths, 0)[entry] / lengths.mean()
+        rarity, relative_length = collection.rarity(terms), np.append(lengths, 0)[entry] / collection.mean_length
         score = rarity[term] * frequency * (K1 + 1) / (frequency + K1 * (1 - B + B * relative_length))
         weights = np.ceil(FULL_SCORE * score / np.bincount(entry, score)[entry]).astype(np.int64) * (entry < n_entries)
 

@@ -1,21 +1,29 @@
 """Finding test items in training documents: BM25 retrieval for every passage, then a check of the overlap.
 
 Case, punctuation and spacing are ignored, and terms are pairs of words, so a lightly edited item is
-still retrieved. The items travel to the documents, which are never shuffled.
+still retrieved. The items travel to the documents, in groups of a bounded size. BM25 weighs terms by
+their counts over all items, so the number of groups changes the cost and never the result.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.bm25 import FULL_SCORE, InvertedIndex
+from shelfcast.llm.bm25 import FULL_SCORE, Collection, InvertedIndex
 from shelfcast.llm.text import Kernel, Words, chain_hashes, map_texts, whole_text
-from shelfcast.workspace import checkpointed
+from shelfcast.operators.frames import MAX_BROADCAST_ROWS
+from shelfcast.sources.results import write_table
+from shelfcast.workspace import checkpointed, new_folder
 
+_PARTS = ("question", "answer")
+_HASHED_ITEMS = "group bigint, item_id bigint, parts array<array<bigint>>, entries array<array<bigint>>"
+_ARROW_HASH_LISTS = pa.list_(pa.list_(pa.int64()))
 _SHARES = ["bm25_share", "question_overlap", "answer_overlap"]
 _LEAKS = f"array<struct<item_id bigint, {', '.join(f'{name} double' for name in _SHARES)}>>"
 _ARROW_LEAKS = pa.list_(pa.struct({"item_id": pa.int64()} | dict.fromkeys(_SHARES, pa.float64())))
@@ -60,21 +68,52 @@ def _verified_overlaps(parts: list[np.ndarray], document: np.ndarray, params: Le
     return None
 
 
-def _index_items(items: pa.Table, params: LeakParams) -> dict | None:
-    """What tasks need of a group of items, as plain data; nothing if no item is long enough."""
-    columns = [Words.normalized(items[name].combine_chunks()) for name in ("question", "answer")]
-    parts = list(zip(*(np.split(words.hashes(), words.starts[1:]) for words in columns)))
-    entries, item_of = [], []
-    for item, words in enumerate(map(np.concatenate, parts)):
-        if len(words) >= max(params.overlap_words, params.term_words):
-            terms = chain_hashes(words, params.term_words)
-            own = np.array_split(terms, -(-len(terms) // params.stride))
-            entries += own
-            item_of += [item] * len(own)
-    if not entries:
-        return None
-    index = vars(InvertedIndex.of(entries))
-    return {"index": index, "item_of": item_of, "parts": parts, "ids": items["item_id"].to_pylist()}
+def _hash_items(items: pa.Table, params: LeakParams) -> pa.Table:
+    """The items that are long enough, with the word hashes of their ``parts`` and the terms of their ``entries``."""
+    columns = [Words.normalized(items[name].combine_chunks()) for name in _PARTS]
+    long_enough = sum(words.counts for words in columns) >= max(params.overlap_words, params.term_words)
+    questions, answers = (np.split(words.hashes(), words.starts[1:]) for words in columns)
+    parts, entries = [], []
+    for item in np.flatnonzero(long_enough):
+        terms = chain_hashes(np.append(questions[item], answers[item]), params.term_words)
+        parts.append([questions[item].view(np.int64), answers[item].view(np.int64)])
+        entries.append(np.array_split(terms.view(np.int64), -(-len(terms) // params.stride)))
+    kept = items.select(["group", "item_id"]).filter(long_enough)
+    with_parts = kept.append_column("parts", pa.array(parts, _ARROW_HASH_LISTS))
+    return with_parts.append_column("entries", pa.array(entries, _ARROW_HASH_LISTS))
+
+
+def _index_items(items: pa.Table, collection: Collection) -> dict:
+    """What tasks need of a group of hashed items, as plain data."""
+
+    def unsigned(lists: pa.ChunkedArray | pa.ListScalar) -> list[np.ndarray]:
+        return [hashes.values.to_numpy().view(np.uint64) for hashes in lists]
+
+    return {
+        "index": vars(InvertedIndex.of(unsigned(pc.list_flatten(items["entries"])), collection)),
+        "item_of": pc.list_parent_indices(items["entries"]).to_pylist(),
+        "parts": list(map(unsigned, items["parts"])),
+        "ids": items["item_id"].to_pylist(),
+    }
+
+
+def _indexed_groups(items: DataFrame, params: LeakParams) -> Iterator[dict]:
+    """Count terms over all items, then gather and index one bounded group after the other."""
+    items = items.select(F.col("item_id").cast("bigint"), *(whole_text(name).alias(name) for name in _PARTS))
+    n_bytes = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 8)).first()[0] or 0
+    n_groups = n_bytes // params.max_index_bytes + 1
+    groups = items.distinct().withColumn("group", F.pmod(F.xxhash64(*items.columns), n_groups)).groupBy("group")
+    hashed = checkpointed(groups.applyInArrow(lambda group: _hash_items(group, params), _HASHED_ITEMS))
+
+    entries = hashed.select("group", F.explode("entries").alias("terms"))
+    n_entries, mean_length = entries.agg(F.count("*"), F.avg(F.size("terms"))).first()
+    postings = entries.select("group", F.explode(F.array_distinct("terms")).alias("term")).groupBy("term")
+    counts = checkpointed(postings.agg(F.count("*").alias("holders"), F.collect_set("group").alias("groups")))
+    for group in range(n_groups):
+        if members := hashed.where(F.col("group") == group).toArrow():
+            own = counts.where(F.array_contains("groups", group)).drop("groups").toArrow()
+            terms, holders = own["term"].to_numpy().view(np.uint64), own["holders"].to_numpy()
+            yield _index_items(members, Collection(n_entries, mean_length, terms, holders))
 
 
 def _retrieve(words: Words, hashes: np.ndarray, items: dict, params: LeakParams) -> dict[tuple[int, int], float]:
@@ -106,33 +145,40 @@ def _leak_kernel(items: dict, params: LeakParams) -> Kernel:
 
 
 def _leak_columns(items: DataFrame, params: LeakParams) -> Iterator[Column]:
-    """For each group of items, the column of a text's leaks. The groups bound what is gathered and broadcast."""
-    parts = (whole_text(name).alias(name) for name in ("question", "answer"))
-    items = items.select(F.col("item_id").cast("bigint"), *parts).distinct()
-    n_bytes = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 8)).first()[0] or 0
-    n_groups = -(-n_bytes // params.max_index_bytes)
-    for group in range(n_groups):
-        members = items.where(F.pmod(F.xxhash64(*items.columns), n_groups) == group).toArrow()
-        if indexed := _index_items(members.sort_by([(name, "ascending") for name in items.columns]), params):
-            shared = items.sparkSession.sparkContext.broadcast(indexed)
-            yield map_texts(lambda shared=shared: _leak_kernel(shared.value, params), _LEAKS)
+    """For each group of items, the column of a text's leaks."""
+    for indexed in _indexed_groups(items, params):
+        shared = items.sparkSession.sparkContext.broadcast(indexed)
+        yield map_texts(lambda shared=shared: _leak_kernel(shared.value, params), _LEAKS)
+
+
+def _with_leaks(docs: DataFrame, items: DataFrame, params: LeakParams) -> DataFrame:
+    """Each input ``row`` beside its ``leaks``.
+
+    A task holds one index at a time. The first is searched as the rows go by. Every other takes a pass
+    of its own, which stores nothing but its hits, under the digest of their text.
+    """
+    none, digest = F.array().cast(_LEAKS), F.sha2(whole_text(), 256)
+    rows, searches = docs.select(F.struct("*").alias("row"), "text"), _leak_columns(items, params)
+    leaks = next(searches, none)
+    passes = (docs.select(digest.alias("digest"), F.explode(search).alias("leak")).distinct() for search in searches)
+    if stored := [write_table(hits, new_folder(docs.sparkSession, "leaks")) for hits in passes]:
+        hits = reduce(DataFrame.union, stored)
+        others = checkpointed(hits.groupBy("digest").agg(F.collect_list("leak").alias("others")))
+        strategy = "broadcast" if hits.count() <= MAX_BROADCAST_ROWS else "merge"
+        rows = rows.withColumn("digest", digest).join(others.hint(strategy), "digest", "left")
+        leaks = F.concat(leaks, F.coalesce("others", none))
+    return rows.select("row", F.sort_array(F.array_distinct(leaks)).alias("leaks"))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, params: LeakParams = LeakParams()) -> DataFrame:
-    """``doc_id`` and ``leaks`` for every row: each leaked ``item_id`` with its BM25 share and overlaps.
+    """``doc_id`` and ``leaks`` for every row: each leaked ``item_id``, ascending, with its BM25 share and overlaps.
 
     ``items`` has an integer ``item_id``, a ``question`` and an ``answer``, either of which may be null.
     Null and empty texts have no leaks. Repeated documents stay repeated, and repeated items count once.
-    Every further group of items takes another pass, so a task holds one index at a time.
     """
-    rows = docs.select("doc_id", "text", F.array().cast(_LEAKS).alias("leaks"))
-    for done, leaks in enumerate(_leak_columns(items, params)):
-        rows = (checkpointed(rows) if done else rows).withColumn("leaks", F.concat("leaks", leaks))
-    return rows.drop("text")
+    return _with_leaks(docs.select("doc_id", "text"), items, params).select("row.doc_id", "leaks")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, params: LeakParams = LeakParams()) -> DataFrame:
     """The rows for which ``find_leaks`` finds nothing, with all their columns."""
-    for done, leaks in enumerate(_leak_columns(items, params)):
-        docs = (checkpointed(docs) if done else docs).where(F.size(leaks) == 0)
-    return docs
+    return _with_leaks(docs, items, params).where(F.size("leaks") == 0).select("row.*")

@@ -3,14 +3,16 @@
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from shelfcast.llm import queries
-from shelfcast.llm.bm25 import FULL_SCORE, K1, B, InvertedIndex
+from shelfcast.llm.bm25 import FULL_SCORE, K1, B, Collection, InvertedIndex
 from shelfcast.llm.decontamination import LeakParams, drop_contaminated, find_leaks
-from tests.llm.corpus import documents_of, in_order, prose, table_rows
+from shelfcast.workspace import shared_root
+from tests.llm.corpus import documents_of, final_plan, in_order, prose, table_rows
 
 ITEMS = "item_id BIGINT, question STRING, answer STRING"
 
@@ -30,7 +32,9 @@ def test_the_search_returns_exactly_the_entries_above_the_threshold(threshold):
     terms, weights = [draw.getrandbits(64) for _ in range(400)], [1 / rank for rank in range(1, 401)]
     entries = [draw.choices(terms, weights, k=draw.randint(1, 30)) for _ in range(300)]
     asked = [draw.choices(terms, weights, k=draw.randint(0, 60)) + entries[n] * (n % 2) for n in range(40)]
-    index = InvertedIndex.of([np.array(entry, np.uint64) for entry in entries])
+    holders = np.unique(np.array([term for entry in entries for term in set(entry)], np.uint64), return_counts=True)
+    collection = Collection(len(entries), np.mean(list(map(len, entries))), *holders)
+    index = InvertedIndex.of([np.array(entry, np.uint64) for entry in entries], collection)
     known, term = index.look_up(np.array(sum(asked, []), np.uint64))
     query = np.repeat(np.arange(len(asked)), list(map(len, asked)))[known]
     found = {hit[:2]: hit[2] / FULL_SCORE for hit in index.search(query, term, round(threshold * FULL_SCORE))}
@@ -68,8 +72,30 @@ def test_what_counts_as_a_leak(spark, params):
     assert kept == [number for number, leaked in enumerate(expected) if not leaked]
 
 
-def test_an_empty_benchmark_leaks_nothing(spark):
-    docs, items = documents_of(spark, [prose(50, 0)]), spark.createDataFrame([], ITEMS)
+def test_more_groups_of_items_give_the_same_scores_without_copying_the_corpus(spark):
+    openings = [prose(12, "opening") * (number % 3 == 0) for number in range(30)]
+    items = [(number, f"{opening} {prose(30, number)}", prose(8, -number)) for number, opening in enumerate(openings)]
+    texts = [f"{prose(10_000, (n, 0))} {items[n][1]} {prose(200, (n, 1))} {items[n + 15][1]}" for n in range(15)]
+    docs, items = documents_of(spark, [*texts, texts[0]]), spark.createDataFrame(items, ITEMS)
+    together = in_order(find_leaks(docs, items))
+    assert all([leak.bm25_share < 1 for leak in row.leaks] == [True, True] for row in together)
+
+    shared = Path(shared_root(spark))
+    earlier = set(shared.rglob("part-*"))
+    assert in_order(find_leaks(docs, items, LeakParams(max_index_bytes=3000))) == together
+    assert 0 < sum(part.stat().st_size for part in set(shared.rglob("part-*")) - earlier) < sum(map(len, texts)) / 5
+
+
+def test_one_group_of_items_is_searched_once_and_without_a_shuffle(spark):
+    docs, items = documents_of(spark, [prose(50, 0)]), spark.createDataFrame([(1, prose(20, 0), None)], ITEMS)
+    for operator in (find_leaks, drop_contaminated):
+        plan = final_plan(operator(docs, items))
+        assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
+@pytest.mark.parametrize("rows", [[], [(1, "Too", "short"), (2, None, None)]])
+def test_a_benchmark_without_usable_items_leaks_nothing(spark, rows):
+    docs, items = documents_of(spark, [prose(50, 0)]), spark.createDataFrame(rows, ITEMS)
     assert find_leaks(docs, items).collect() == [(0, [])]
     assert drop_contaminated(docs, items).count() == 1
 
