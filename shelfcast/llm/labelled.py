@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.text import whole_text
 from shelfcast.operators.frames import latest_per_key
+from shelfcast.sources.results import write_table
+from shelfcast.workspace import new_folder
 
+_EXAMPLE = ["doc_id", "label"]
 _SHINGLE_WORDS = 5
 
 
@@ -22,19 +25,22 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     ``labels`` has ``doc_id`` and ``label``; only 0 and 1 count as labels. The documents are chosen by a
     hash of their id, and ``order`` sorts the sample, so a model does not depend on how rows are stored.
     Copies count once and near copies are thinned out, or a much copied text would pass for evidence.
+    The sample is stored in the shared folder, so reading it again does not scan the corpus.
     """
     usable = labels.where(F.col("label").isin(0, 1)).select("doc_id", F.col("label").cast("int")).dropna()
     # Without this first cut, every task would send a whole sample to the one task that applies the limit.
     drawn = usable.where(F.pmod(F.xxhash64("doc_id"), max(usable.count() // (2 * max_examples), 1)) == 0)
     chosen = drawn.distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_examples)
     signatures = {f"signature_{seed}": _least_shingle(seed) for seed in range(2)}
-    examples = (
-        docs.select("doc_id", whole_text().alias("text"))
-        .join(F.broadcast(chosen), "doc_id")
+    texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
+    signed = (
+        latest_per_key(texts, _EXAMPLE, ["text"])
         .withColumn("words", F.transform(F.split("text", " "), lambda word: F.xxhash64(word)))
         .withColumns({"order": F.xxhash64("text", "label"), **signatures})
-        .drop("doc_id", "words")
     )
+    examples = write_table(signed.drop("words"), new_folder(docs.sparkSession, "examples"))
+    # These are at most ``max_examples`` short rows, so they are thinned without a shuffle that copies could skew.
+    kept = examples.drop("text").coalesce(1)
     for signature in signatures:
-        examples = latest_per_key(examples, ["label", signature], ["order"])
-    return examples.drop(*signatures)
+        kept = latest_per_key(kept, ["label", signature], ["order", "doc_id"])
+    return examples.join(F.broadcast(kept.select(_EXAMPLE)), _EXAMPLE, "left_semi").select("text", "label", "order")

@@ -190,11 +190,10 @@ class ToxicityModel:
         Spark counts subwords and chooses the dictionary; only the sparse bags are gathered. The empty
         text is always one more clean example, so a model without toxic examples rejects nothing.
         """
-        examples = labelled_sample(docs, labels, params.max_examples).persist()
+        examples = labelled_sample(docs, labels, params.max_examples)
         dictionary = _choose_dictionary(examples, params)
         bag = map_texts(lambda: _bag_kernel(dictionary), "size bigint, rows array<int>, counts array<int>")
         bags = examples.select("order", "label", bag.alias("bag")).select("order", "label", "bag.*").toArrow()
-        examples.unpersist()
         empty_text = pa.Table.from_pylist([{"order": 0, "label": 0, "size": 0, "rows": [], "counts": []}], bags.schema)
         bags = pa.concat_tables([bags, empty_text]).sort_by("order")
         return cls(dictionary, *_train(bags, len(dictionary) + 1, params))
