@@ -37,15 +37,19 @@ _OTHER = 0
 # Every text is given this many more of them, so that a text of a few words is not judged on a syllable.
 _PADDING = 800
 # Means are scaled up by this while training, as a telling subword is a few thousandths of a text.
-_GAIN = 300.0
+_GAIN = 600.0
+# A subword's uses are counted per this many subwords of a text, about 200 words. One text adds only so many.
+_TYPICAL_SIZE, _MOST_USES = 4000, 3
+# Uses are summed as whole numbers of this fraction, so the sums do not depend on the order of rows.
+_USE_UNIT = 1 / 256
 
 
 @dataclass(frozen=True)
 class ToxicityParams:
     """The size of a model and of its training sample.
 
-    A subword earns a vector of its own with a G statistic of ``min_evidence``. ``max_entries`` bounds the
-    pairs of an example and such a subword, which are all that is gathered for training.
+    A subword earns a vector of its own if toxic texts overuse it with a G statistic of ``min_evidence``.
+    ``max_entries`` bounds the pairs of an example and such a subword, which are all that is gathered for training.
     """
 
     max_examples: int = 24_000
@@ -83,34 +87,47 @@ def _per_text(words: Words, entries: np.ndarray, values: np.ndarray) -> tuple[np
     return *np.divmod(pairs[first], 1 << _BUCKET_BITS), np.diff(first, append=len(pairs))
 
 
-def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each bucket, the clean and the toxic texts of one partition that hold it."""
-    counts = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
+def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each bucket, its uses in the clean and the toxic texts of one partition, and how many texts hold it.
+
+    A long text holds many subwords by chance, so its uses are scaled down to those of a typical text.
+    """
+    uses, holders = np.zeros((2, 1 << _BUCKET_BITS), np.int32), np.zeros(1 << _BUCKET_BITS, np.int32)
     for batch in batches:
         for chunk in chunks(batch["text"], _COUNTING_CHUNK_BYTES):
-            words = Words.normalized(batch["text"][chunk])
-            text, bucket, _ = _per_text(words, *_subwords(words))
-            np.add.at(counts.ravel(), batch["label"][chunk].to_numpy()[text] << _BUCKET_BITS | bucket, np.int32(1))
-    seen = np.flatnonzero(counts.any(axis=0))
-    yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
+            words, labels = Words.normalized(batch["text"][chunk]), batch["label"][chunk].to_numpy()
+            entries, buckets = _subwords(words)
+            text, bucket, count = _per_text(words, entries, buckets)
+            scale = np.minimum(_TYPICAL_SIZE / (words.total(np.bincount(entries)) + _PADDING), 1)
+            units = np.rint(np.minimum(count * scale[text], _MOST_USES) / _USE_UNIT).astype(np.int32)
+            np.add.at(uses.ravel(), labels[text] << _BUCKET_BITS | bucket, units)
+            np.add.at(holders, bucket, np.int32(1))
+    seen = np.flatnonzero(holders)
+    yield pa.record_batch({"bucket": seen, "clean": uses[0, seen], "toxic": uses[1, seen], "holders": holders[seen]})
+
 
+def _choose_dictionary(examples: DataFrame, params: ToxicityParams) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that toxic texts overuse most clearly, and the share of each one's uses that is toxic.
 
-def _choose_dictionary(examples: DataFrame, params: ToxicityParams) -> np.ndarray:
-    """The buckets whose presence says most about the label. Leaving the rest out keeps noise out of the mean."""
-    n_clean, n_toxic = examples.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
+    Leaving the other buckets out keeps noise out of the mean.
+    """
+    n_examples, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     tasks = examples.coalesce(examples.sparkSession.sparkContext.defaultParallelism)
-    counts = tasks.mapInArrow(_count_buckets, "bucket bigint, clean int, toxic int").groupBy("bucket")
-    clean, toxic, share = F.sum("clean"), F.sum("toxic"), n_toxic / max(n_clean + n_toxic, 1)
+    counts = tasks.mapInArrow(_count_uses, "bucket bigint, clean int, toxic int, holders int").groupBy("bucket")
+    clean, toxic, share = F.sum("clean") * _USE_UNIT, F.sum("toxic") * _USE_UNIT, n_toxic / max(n_examples, 1)
 
-    def deviance(clean: Column, toxic: Column) -> Column:
-        cells = ((clean, 1 - share), (toxic, share))
-        return sum(F.when(n > 0, 2 * n * F.log(n / ((clean + toxic) * expected))).otherwise(0) for n, expected in cells)
+    def deviance(uses: Column, expected_share: float) -> Column:
+        return F.when(uses > 0, 2 * uses * F.log(uses / ((clean + toxic) * expected_share))).otherwise(0)
 
-    evidence = deviance(clean, toxic) + deviance(n_clean - clean, n_toxic - toxic)
-    weighed = counts.agg(evidence.alias("evidence"), (clean + toxic).alias("holders"))
+    weighed = counts.agg(
+        F.when(toxic > share * (clean + toxic), deviance(clean, 1 - share) + deviance(toxic, share)).alias("evidence"),
+        ((toxic + 0.5) / (clean + toxic + 1)).alias("purity"),
+        F.sum("holders").alias("holders"),
+    )
     ranked = weighed.where(F.col("evidence") >= params.min_evidence).orderBy(F.desc("evidence"), "bucket")
     best = ranked.limit(params.max_subwords).toArrow()
-    return best["bucket"].to_numpy()[np.cumsum(best["holders"].to_numpy()) <= params.max_entries]
+    affordable = np.cumsum(best["holders"].to_numpy()) <= params.max_entries
+    return best["bucket"].to_numpy()[affordable], best["purity"].to_numpy()[affordable]
 
 
 def _bag_kernel(dictionary: np.ndarray) -> Kernel:
@@ -156,10 +173,13 @@ class _Averages:
         return odds / odds.sum(axis=1, keepdims=True)
 
 
-def _train(bags: pa.Table, n_rows: int, params: ToxicityParams) -> tuple[np.ndarray, np.ndarray]:
-    """Fit the embeddings and the output layer together, by Adam on the cross-entropy of the whole sample."""
+def _train(bags: pa.Table, purity: np.ndarray, params: ToxicityParams) -> tuple[np.ndarray, np.ndarray]:
+    """Fit the embeddings and the output layer together, by Adam on the cross-entropy of the whole sample.
+
+    Vectors are scaled by their subword's ``purity``, so weight decay holds back those that clean texts use too.
+    """
     means, target = _Averages.of(bags), np.eye(2)[bags["label"].to_numpy()]
-    random, gain = np.random.default_rng(0), np.where(np.arange(n_rows) == _OTHER, 1, _GAIN)[:, None]
+    random, n_rows, gain = np.random.default_rng(0), len(purity) + 1, np.insert(_GAIN * purity, _OTHER, 1)[:, None]
     weights = [random.normal(0, 0.01, (n_rows, params.dimensions)), random.normal(0, 0.3, (params.dimensions, 2))]
     moments = [np.zeros((2, *each.shape)) for each in weights]
     embeddings, output = weights
@@ -191,12 +211,12 @@ class ToxicityModel:
         text is always one more clean example, so a model without toxic examples rejects nothing.
         """
         examples = labelled_sample(docs, labels, params.max_examples)
-        dictionary = _choose_dictionary(examples, params)
+        dictionary, purity = _choose_dictionary(examples, params)
         bag = map_texts(lambda: _bag_kernel(dictionary), "size bigint, rows array<int>, counts array<int>")
         bags = examples.select("order", "label", bag.alias("bag")).select("order", "label", "bag.*").toArrow()
         empty_text = pa.Table.from_pylist([{"order": 0, "label": 0, "size": 0, "rows": [], "counts": []}], bags.schema)
         bags = pa.concat_tables([bags, empty_text]).sort_by("order")
-        return cls(dictionary, *_train(bags, len(dictionary) + 1, params))
+        return cls(dictionary, *_train(bags, purity, params))
 
     def kernel(self) -> Kernel:
         """Scores a chunk of texts."""

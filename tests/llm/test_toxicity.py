@@ -29,6 +29,21 @@ def test_unseen_misspellings_share_the_insults_subwords(spark):
     assert [row.text for row in in_order(model.drop_toxic(docs))] == harmless
 
 
+def test_a_word_that_clean_texts_mention_too_is_judged_by_its_rate(spark):
+    mentions = [f"{prose(600, seed)} {INSULTS[0]}" for seed in range(100)]
+    texts = mentions + [insulting(seed, INSULTS[0]) for seed in range(12)]
+    model = ToxicityModel.fit(documents_of(spark, texts), labels_of(spark, [0] * 100 + [1] * 12))
+    docs = documents_of(spark, [insulting("new", INSULTS[0]), f"{prose(600, 'new')} {INSULTS[0]}", prose(90, "new")])
+    assert [row.score >= 0.5 for row in in_order(model.score(docs))] == [True, False, False]
+
+
+def test_the_model_does_not_depend_on_how_rows_are_stored(spark):
+    docs = documents_of(spark, [prose(300, seed) for seed in range(40)] + [insulting(0, word) for word in INSULTS])
+    labels = labels_of(spark, [0] * 40 + [1] * 3)
+    one, other = (ToxicityModel.fit(docs.repartition(count), labels) for count in (1, 7))
+    assert len(one.dictionary) and one.embeddings.tolist() == other.embeddings.tolist()
+
+
 def test_held_out_accuracy(spark, medium_dir):
     toxic = {row["doc_id"]: row["toxic"] for row in table_rows(medium_dir, "labels")}
     rows = queries.toxicity_scores(spark, medium_dir).collect()
