@@ -7,8 +7,8 @@ at the start less the number of merges.
 
 import json
 import re
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
@@ -16,58 +16,83 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfcast.llm.text import Kernel, map_texts, remembering, whole_text
+from shelfcast.llm.text import Kernel, as_list, map_texts, remembering, whole_text
 from shelfcast.llm.vocabularies import share_vocabulary
 
 # Unicode's White_Space characters.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# No piece reaches from a word into the white space, comma or full stop after it, so texts can be cut there.
-_SPACED_WORD = re.compile(rf" [^\W_]++(?=[ ,.])|[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
+# No piece reaches from a word into the white space after it, so texts can be cut there.
+_SPACED_WORD = re.compile(rf"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
+# Under the plain byte-level pattern, pieces also end before punctuation and after a single line break.
+_BARE_WORD = re.compile(rf" ?+[^\W_]++(?=[\n -/:-?])|\n(?=\w)|{_SPACED_WORD.pattern}")
 # Byte-level vocabularies write the bytes that do not print as the characters from U+0100 on.
 _UNPRINTABLE_BYTES = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
 _STAND_INS = {byte: 256 + number for number, byte in enumerate(_UNPRINTABLE_BYTES)}
+_STOOD_FOR = {stand_in: byte for byte, stand_in in _STAND_INS.items()}
 _BYTE_SYMBOLS = [chr(_STAND_INS.get(byte, byte)) for byte in range(256)]
+# A byte's symbol is its value, plus the first of these at a word's end. The second marks both ends of a piece.
+_AT_WORD_END, _NO_SYMBOL = 256, 512
 
 
-def count_after_merges(symbols: list[str], ranks: Mapping[str, Mapping[str, int]]) -> int:
+@dataclass(frozen=True)
+class MergeTable:
+    """Merges over numbered symbols: ``left`` and ``right`` become ``merged[rank]`` at ``rank = ranks[left][right]``."""
+
+    ranks: list[dict[int, int]]
+    merged: list[int]
+
+    @classmethod
+    def of(cls, merges: Iterable[str | Sequence[str]], word_end: str = "") -> "MergeTable":
+        """Rank a tokenizer's merges from 1."""
+        numbers = {symbol + word_end: _AT_WORD_END + byte for byte, symbol in enumerate(_BYTE_SYMBOLS)}
+        numbers |= {symbol: byte for byte, symbol in enumerate(_BYTE_SYMBOLS)}
+        ranks, merged = [{} for _ in range(_NO_SYMBOL + 1)], [_NO_SYMBOL]
+
+        def number(symbol: str) -> int:
+            if symbol not in numbers:
+                numbers[symbol] = len(ranks)
+                ranks.append({})
+            return numbers[symbol]
+
+        for merge in merges:
+            left, right = merge.split(" ") if isinstance(merge, str) else merge
+            ranks[number(left)][number(right)] = len(merged)
+            merged.append(number(left + right))
+        return cls(ranks, merged)
+
+
+def count_after_merges(symbols: list[int], table: MergeTable) -> int:
     """The number of symbols left when every ranked pair has been merged, lowest rank and leftmost first.
 
-    ``ranks[left]`` has the rank of each symbol that ``left`` merges with. Takes O(n log n) for n
-    symbols, and uses up the list.
+    Takes O(n log n) for n symbols, and uses up the list.
     """
-    size = len(symbols)
-    # A heap entry is rank * size + position. The empty symbol stands beyond both ends and where one was merged away.
-    symbols.append("")
-    heap = [rank * size + at for at in range(size - 1) if (rank := ranks[symbols[at]].get(symbols[at + 1]))]
+    size, ranks, merged_at = len(symbols), table.ranks, table.merged
+    symbols.append(_NO_SYMBOL)
+    # A heap entry is rank * size + position. It is stale once the pair that starts there has another rank.
+    current = [ranks[symbols[at]].get(symbols[at + 1]) for at in range(size)]
+    heap = [rank * size + at for at, rank in enumerate(current) if rank]
     heapify(heap)
     before, after = list(range(-1, size)), list(range(1, size + 1))
     merges = 0
     while heap:
-        rank, left = divmod(heappop(heap), size)
-        right = after[left]
-        if ranks[symbols[left]].get(symbols[right]) != rank:
+        entry = heappop(heap)
+        left = entry % size
+        if current[left] != entry // size:
             continue
-        merged = symbols[left] = symbols[left] + symbols[right]
-        symbols[right] = ""
-        previous, following = before[left], after[right]
-        after[left], before[following] = following, left
+        merged = symbols[left] = merged_at[current[left]]
+        previous, right = before[left], after[left]
+        following = after[left] = after[right]
+        before[following], current[right] = left, None
         merges += 1
-        if rank := ranks[symbols[previous]].get(merged):
+        rank = current[previous] = ranks[symbols[previous]].get(merged)
+        if rank:
             heappush(heap, rank * size + previous)
-        if rank := ranks[merged].get(symbols[following]):
+        rank = current[left] = ranks[merged].get(symbols[following])
+        if rank:
             heappush(heap, rank * size + left)
     return size - merges
 
 
-def rank_merges(merges: Iterable[str | Sequence[str]]) -> Mapping[str, Mapping[str, int]]:
-    """Number a tokenizer's merges from 1, by left and then right symbol."""
-    ranks = defaultdict(dict)
-    for rank, merge in enumerate(merges, 1):
-        left, right = merge.split(" ") if isinstance(merge, str) else merge
-        ranks[left][right] = rank
-    return ranks
-
-
 def _check_supported(definition: dict) -> None:
     """Refuse a tokenizer under which the counts would be wrong."""
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
@@ -85,25 +110,28 @@ def text_counter(tokenizer_file: bytes) -> Callable[[str], int]:
     definition, tokenizer = json.loads(tokenizer_file), Tokenizer.from_buffer(tokenizer_file)
     normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
     split = tokenizer.pre_tokenizer.pre_tokenize_str
-    ranks = rank_merges(definition["model"]["merges"])
     word_end = definition["model"].get("end_of_word_suffix") or ""
+    table = MergeTable.of(definition["model"]["merges"], word_end)
     specials = sorted((added["content"] for added in definition["added_tokens"]), key=len, reverse=True)
     special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
-    letters_are_one_piece = not tokenizer.normalizer and definition["pre_tokenizer"]["type"] == "ByteLevel"
+    is_plain = not tokenizer.normalizer and definition["pre_tokenizer"]["type"] == "ByteLevel"
+    words = (_BARE_WORD if is_plain else _SPACED_WORD).findall
 
-    def count_piece(symbols: list[str]) -> int:
-        symbols[-1] += word_end
-        return count_after_merges(symbols, ranks)
+    def count_piece(piece: bytes) -> int:
+        symbols = list(piece)
+        if word_end:
+            symbols[-1] += _AT_WORD_END
+        return count_after_merges(symbols, table)
 
     @remembering
     def count_word(word: str) -> int:
-        if letters_are_one_piece and word.removeprefix(" ").isalpha():
-            return count_piece([_BYTE_SYMBOLS[byte] for byte in word.encode()])
-        return sum(count_piece(list(piece)) for piece, _ in split(normalize(word)))
+        if is_plain and word.removeprefix(" ").isalpha():
+            return count_piece(word.encode())
+        return sum(count_piece(piece.translate(_STOOD_FOR).encode("latin-1")) for piece, _ in split(normalize(word)))
 
     def count_text(text: str) -> int:
         parts = special.split(text)
-        return len(parts) - 1 + sum(sum(map(count_word, _SPACED_WORD.findall(part))) for part in parts)
+        return len(parts) - 1 + sum(sum(map(count_word, words(part))) for part in parts)
 
     return count_text
 
@@ -119,7 +147,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def make_kernel() -> Kernel:
         count = text_counter(tokenizer_file.value)
-        return lambda texts: pa.array(map(count, texts.to_pylist()), pa.int64())
+        return lambda texts: pa.array(map(count, as_list(texts)), pa.int64())
 
     n_bytes = F.octet_length(whole_text()).cast("bigint")
     return docs.select("doc_id", n_bytes.alias("n_bytes"), map_texts(make_kernel, "bigint").alias("n_tokens"))
