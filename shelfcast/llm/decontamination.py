@@ -5,6 +5,7 @@ still retrieved. The items travel to the documents, in groups of a bounded size.
 their counts over all items, so the number of groups changes the cost and never the result.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -50,16 +51,27 @@ class LeakParams:
     max_index_bytes: int = 4 << 20
 
 
-def _overlapping_words(part: np.ndarray, document: np.ndarray, length: int) -> int:
+class _Runs(dict):
+    """The sorted hashes of a document's runs of words, by length. Each list is made once for all items."""
+
+    def __init__(self, words: np.ndarray) -> None:
+        self.words = words
+
+    def __missing__(self, length: int) -> np.ndarray:
+        return self.setdefault(length, np.sort(chain_hashes(self.words, length)))
+
+
+def _overlapping_words(part: np.ndarray, document: _Runs, length: int) -> int:
     """How many words of a part lie in runs that the document shares. A shorter part is one run."""
     if not len(part):
         return 0
     length = min(length, len(part))
-    shared = np.isin(chain_hashes(part, length), chain_hashes(document, length))
+    runs, wanted = document[length], chain_hashes(part, length)
+    shared = np.searchsorted(runs, wanted, "right") > np.searchsorted(runs, wanted)
     return np.count_nonzero(np.convolve(shared, np.ones(length)))
 
 
-def _verified_overlaps(parts: list[np.ndarray], document: np.ndarray, params: LeakParams) -> list[float | None] | None:
+def _verified_overlaps(parts: list[np.ndarray], document: _Runs, params: LeakParams) -> list[float | None] | None:
     """The overlap of question and answer if they make a leak. A part without words has none and needs none."""
     counts = [_overlapping_words(part, document, params.overlap_words) for part in parts]
     enough = [count >= params.min_overlap * len(part) for count, part in zip(counts, parts)]
@@ -116,18 +128,18 @@ def _indexed_groups(items: DataFrame, params: LeakParams) -> Iterator[dict]:
             yield _index_items(members, Collection(n_entries, mean_length, terms, holders))
 
 
-def _retrieve(words: Words, hashes: np.ndarray, items: dict, params: LeakParams) -> dict[tuple[int, int], float]:
-    """For each text and item that some passage retrieves, the best share of the score."""
+def _retrieve(words: Words, hashes: np.ndarray, items: dict, params: LeakParams) -> dict[int, dict[int, float]]:
+    """For each text, the items that some passage of it retrieves, with their best share of the score."""
     index, starts = InvertedIndex(**items["index"]), words.window_starts(params.term_words)
     known, term = index.look_up(chain_hashes(hashes, params.term_words)[starts])
     text, n_passages = words.owner[starts[known]], words.counts // params.stride + 1
     step = (starts[known] - words.starts[text]) // params.stride
     passages = (np.cumsum(n_passages) - n_passages)[text] + np.stack([step, np.maximum(step - 1, 0)])
     text_of = np.repeat(np.arange(len(n_passages)), n_passages).tolist()
-    best, threshold = {}, max(round(params.min_bm25_share * FULL_SCORE), 1)
+    best, threshold = defaultdict(dict), max(round(params.min_bm25_share * FULL_SCORE), 1)
     for passage, entry, score in index.search(passages.ravel(), np.tile(term, 2), threshold):
-        pair = text_of[passage], items["item_of"][entry]
-        best[pair] = max(best.get(pair, 0.0), min(score / FULL_SCORE, 1.0))
+        shares, item = best[text_of[passage]], items["item_of"][entry]
+        shares[item] = max(shares.get(item, 0.0), min(score / FULL_SCORE, 1.0))
     return best
 
 
@@ -135,10 +147,11 @@ def _leak_kernel(items: dict, params: LeakParams) -> Kernel:
     def leaks(texts: pa.Array) -> pa.Array:
         words = Words.normalized(texts)
         hashes, starts, found = words.hashes(), words.starts, [[] for _ in range(len(texts))]
-        for (text, item), share in sorted(_retrieve(words, hashes, items, params).items()):
-            document = hashes[starts[text] : starts[text] + words.counts[text]]
-            if overlaps := _verified_overlaps(items["parts"][item], document, params):
-                found[text].append((items["ids"][item], share, *overlaps))
+        for text, shares in _retrieve(words, hashes, items, params).items():
+            document = _Runs(hashes[starts[text] : starts[text] + words.counts[text]])
+            for item, share in sorted(shares.items()):
+                if overlaps := _verified_overlaps(items["parts"][item], document, params):
+                    found[text].append((items["ids"][item], share, *overlaps))
         return pa.array(found, _ARROW_LEAKS)
 
     return leaks

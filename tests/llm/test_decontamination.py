@@ -106,3 +106,10 @@ def test_sample_documents_that_hold_an_item_are_found_and_few_others(spark, medi
     holders = {row["doc_id"] for row in docs if any(item in row["text"] for item in items)}
     flagged = {row.doc_id for row in queries.benchmark_contamination(spark, medium_dir).collect() if row.contaminated}
     assert holders and holders <= flagged and len(flagged - holders) <= 2
+
+
+def test_a_document_that_holds_a_whole_benchmark_gives_every_item(spark):
+    items = [(number, prose(40, ("question", number)), prose(number % 8, ("answer", number))) for number in range(1500)]
+    docs = documents_of(spark, ["\n".join(f"{question} {answer}" for _, question, answer in items)])
+    leaks = find_leaks(docs, spark.createDataFrame(items, ITEMS)).first().leaks
+    assert [(leak.item_id, leak.question_overlap) for leak in leaks] == [(number, 1) for number in range(1500)]
