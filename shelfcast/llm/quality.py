@@ -6,10 +6,11 @@ from string import ascii_uppercase, digits, punctuation
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.llm.additive_model import AdditiveModel, BoostingParams
 from shelfcast.llm.labelled import labelled_sample
+from shelfcast.llm.model_files import load_fields, save_fields
 from shelfcast.llm.text import map_texts, starts_run
 from shelfcast.llm.text_stats import SYMBOLS, TextStats
 
@@ -82,6 +83,20 @@ class QualityModel:
         matrix = pc.list_flatten(sample["features"]).to_numpy().reshape(-1, len(FEATURES))
         return cls(AdditiveModel.fit(matrix, sample["label"].to_numpy(), params))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """Read a model that ``save`` wrote."""
+        fields = load_fields(spark, path, cls)
+        if fields["features"] != FEATURES:
+            raise ValueError(f"The model at {path} was fitted to other features.")
+        tables = {tuple(term): np.array(table) for term, table in fields["tables"]}
+        return cls(AdditiveModel(list(map(np.array, fields["edges"])), fields["intercept"], tables))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as one JSON file."""
+        fields = vars(self.additive) | {"tables": list(self.additive.tables.items())}
+        save_fields(spark, path, type(self), features=FEATURES, **fields)
+
     def tables(self) -> dict[tuple[str, ...], np.ndarray]:
         """The log-odds that each feature, or pair of features, adds in each of its bins."""
         return {tuple(FEATURES[index] for index in term): table for term, table in self.additive.tables.items()}

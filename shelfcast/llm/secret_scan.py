@@ -11,9 +11,11 @@ from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.llm.model_files import load_fields, save_fields
+
 THRESHOLD = 0.5
 REDACTED = "<REDACTED>"
 NEIGHBOUR_CHARS = 48
@@ -139,6 +141,16 @@ class SecretScanner:
         vectors.unpersist()
         return cls(sql, tuple(dictionary))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SecretScanner":
+        """Read a scanner that ``save`` wrote. Its forest is SQL that Spark will run, so the file must be trusted."""
+        fields = load_fields(spark, path, cls)
+        return cls(fields["forest"], tuple(fields["dictionary"]))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the scanner as one JSON file."""
+        save_fields(spark, path, type(self), **vars(self))
+
     def _scored(self, docs: DataFrame, path: str | None) -> DataFrame:
         """Each input ``row`` with its ``findings`` and their ``scores``, both null if it has no candidate."""
         where = F.coalesce(F.col(path).cast("string"), F.lit("")) if path else F.lit("")

@@ -10,10 +10,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.labelled import labelled_sample
+from shelfcast.llm.model_files import load_fields, save_fields
 from shelfcast.llm.text import (
     MIXER,
     Kernel,
@@ -218,6 +219,16 @@ class ToxicityModel:
         bags = pa.concat_tables([bags, empty_text]).sort_by("order")
         return cls(dictionary, *_train(bags, purity, params))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """Read a model that ``save`` wrote."""
+        fields = load_fields(spark, path, cls)
+        return cls(np.array(fields["dictionary"], np.int64), np.array(fields["embeddings"]), np.array(fields["output"]))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as one JSON file."""
+        save_fields(spark, path, type(self), **vars(self))
+
     def kernel(self) -> Kernel:
         """Scores a chunk of texts."""
         bags = _bag_kernel(self.dictionary)
