@@ -53,3 +53,11 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to an unused path, making the folders above it."""
+    file_system, location = _resolve(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_resolve(spark, source)[1], location):
+        raise OSError(f"Cannot move {source} to {target}.")

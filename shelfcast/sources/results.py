@@ -1,12 +1,16 @@
-"""Writing job results, and reading them back only when they are whole."""
+"""Writing job results, and reading them back only when they are whole.
+
+A write that fails leaves the earlier result in place.
+"""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.sources.files import is_finished
-from shelfcast.workspace import in_parallel
+from shelfcast.sources.files import is_finished, write_text
+from shelfcast.sources.staging import current_folder, staged
+from shelfcast.workspace import in_parallel, new_folder
 
 # Quotes are doubled and text is never trimmed, as spreadsheets and other CSV readers expect.
 CSV_DIALECT = {
@@ -18,29 +22,46 @@ CSV_DIALECT = {
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Overwrite a Parquet table and return it as saved, so that later steps do not compute it again."""
-    rows.write.parquet(path, mode="overwrite")
+    """Replace a Parquet table and return it as saved, so that later steps do not compute it again."""
+    with staged(rows.sparkSession, path) as draft:
+        rows.write.parquet(draft)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def scratch_table(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once into the shared folder. Unlike a checkpoint, the table can be read column by column."""
+    path = new_folder(rows.sparkSession, label)
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
-    """Overwrite just those partitions of a Parquet table that ``rows`` fall into."""
+    """Replace just those partitions of a Parquet table that ``rows`` fall into, once all of them are written."""
     rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path, mode="overwrite")
+    # Spark leaves no mark of success on a table that it overwrites in part.
+    write_text(rows.sparkSession, f"{path}/_SUCCESS", "")
 
 
-def read_result(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table that an earlier job wrote, refusing one whose write was cut short."""
-    if not is_finished(spark, path):
+def finished_folder(spark: SparkSession, path: str) -> str:
+    """The folder that holds an earlier job's result, refusing one that is missing or not whole."""
+    folder = current_folder(spark, path)
+    if not is_finished(spark, folder):
         raise FileNotFoundError(f"{path} is missing or half-written; run the job that makes it first.")
-    return spark.read.parquet(path)
+    return folder
+
+
+def read_result(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table that an earlier job wrote."""
+    return spark.read.parquet(finished_folder(spark, path))
 
 
 def write_csv(rows: DataFrame, path: str, decimals: int | None = None) -> None:
-    """Overwrite a folder of CSV files with headers, optionally rounding doubles half to even."""
+    """Replace a folder of CSV files with headers, optionally rounding doubles half to even."""
     if decimals is not None:
         doubles = [name for name, kind in rows.dtypes if kind == "double"]
         rows = rows.withColumns({name: F.bround(name, decimals) for name in doubles})
-    rows.write.options(**CSV_DIALECT).csv(path, mode="overwrite")
+    with staged(rows.sparkSession, path) as draft:
+        rows.write.options(**CSV_DIALECT).csv(draft)
 
 
 def write_reports(out_dir: str, **reports: DataFrame) -> None:

@@ -1,12 +1,12 @@
 """Reading raw files, writing results, merged tables and the shared workspace."""
 
 from pathlib import Path
-from unittest.mock import Mock, patch
+from unittest.mock import DEFAULT, Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.sources import raw_csv, stored_table
+from shelfcast.sources import raw_csv, staging, stored_table
 from shelfcast.sources.files import write_text
 from shelfcast.sources.results import read_result, write_csv, write_table
 from shelfcast.sources.stored_table import MAX_LAYERS, StoredTable
@@ -49,7 +49,8 @@ def failing(rows):
 
 def test_a_result_cut_short_is_refused_until_rewritten(spark, out_dir):
     rows = spark.range(3).toDF("key")
-    write_table(rows, out_dir)
+    with pytest.raises(Exception, match="stopped"):
+        failing(rows).write.parquet(out_dir)
     with pytest.raises(Exception, match="stopped"):
         write_table(failing(rows), out_dir)
     with pytest.raises(FileNotFoundError):
@@ -58,6 +59,30 @@ def test_a_result_cut_short_is_refused_until_rewritten(spark, out_dir):
     assert read_result(spark, out_dir).count() == 3
 
 
+def test_a_failed_write_leaves_the_earlier_table_and_report(spark, out_dir):
+    rows = spark.range(3).toDF("key")
+    for write, name in ((write_table, "table"), (write_csv, "report")):
+        write(rows, f"{out_dir}/{name}")
+        with pytest.raises(Exception, match="stopped"):
+            write(failing(rows), f"{out_dir}/{name}")
+    assert read_result(spark, f"{out_dir}/table").count() == len(read_csv_folder(f"{out_dir}/report")) == 3
+
+
+@pytest.mark.parametrize(("n_moves", "in_force"), [(0, 3), (1, 3), (2, 5)])
+def test_a_job_that_dies_between_two_renames_leaves_a_whole_table(spark, out_dir, n_moves, in_force):
+    write_table(spark.range(3), out_dir)
+    dying = Mock(wraps=staging.move, side_effect=[*[DEFAULT] * n_moves, OSError("stopped")])
+    with patch.object(staging, "move", dying), pytest.raises(OSError, match="stopped"):
+        write_table(spark.range(5), out_dir)
+    assert read_result(spark, out_dir).count() == in_force
+    assert write_table(spark.range(7), out_dir).count() == read_result(spark, out_dir).count() == 7
+    assert sorted(spark.read.parquet(folder).count() for folder in staging.leftover_folders(spark, out_dir)) == [3, 5]
+
+
+def test_a_table_can_be_replaced_by_rows_read_from_it(spark, out_dir):
+    assert write_table(write_table(spark.range(5), out_dir).where("id > 1"), out_dir).count() == 3
+
+
 @pytest.fixture
 def table(spark, out_dir):
     table = StoredTable(spark, out_dir, "key BIGINT, value STRING", ["key"], "key div 10")
