@@ -1,13 +1,17 @@
 """General table steps that stay safe when one key holds a large share of the rows."""
 
+import json
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.workspace import checkpointed
 
 MAX_BROADCAST_ROWS = 200_000
+# ``monotonically_increasing_id`` counts a partition's rows in this many bits, below the partition's number.
+ROW_BITS = 33
 
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -60,3 +64,26 @@ def number_distinct(rows: DataFrame, column: str, number: str) -> DataFrame:
         starts.append(starts[-1] + sizes.get(index, 0))
     within = F.row_number().over(Window.partitionBy("range").orderBy(column)) - 1
     return ranges.select(column, (F.get(F.lit(starts), "range") + within).alias(number))
+
+
+def long_array(values: Sequence[int]) -> Column:
+    """A literal array of whole numbers, built in one call however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")
+
+
+def partition_sizes(rows: DataFrame, position: str) -> list[int]:
+    """The number of rows that each partition had when ``monotonically_increasing_id`` made ``position``."""
+    sizes = dict(rows.groupBy(F.shiftright(position, ROW_BITS)).count().collect())
+    return [sizes.get(partition, 0) for partition in range(max(sizes, default=0) + 1)]
+
+
+def number_rows(rows: DataFrame, order: Sequence[str], number: str) -> DataFrame:
+    """Number all rows from 0 in ascending ``order``, nulls first, each sorted range in a task of its own.
+
+    ``rows`` are computed twice, since Spark samples them to find the ranges.
+    """
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = checkpointed(in_order.withColumn(number, F.monotonically_increasing_id()))
+    starts = long_array([0, *accumulate(partition_sizes(ranges, number))])
+    start = F.get(starts, F.shiftright(number, ROW_BITS).cast("int"))
+    return ranges.withColumn(number, start + F.col(number) % (1 << ROW_BITS))
