@@ -1,7 +1,8 @@
 """Each operator with its production settings, as a function of a session and a folder of tables.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
-toxic), ``benchmark`` (item_id, text) and ``pages`` (page_id, url), each as ``<name>.parquet``.
+toxic), ``benchmark`` (item_id, text), ``pages`` (page_id, url) and ``embeddings`` (vec_id, embedding),
+each as ``<name>.parquet``.
 """
 
 from dataclasses import dataclass
@@ -13,15 +14,18 @@ from pyspark.sql import functions as F
 from shelfcast.llm import toxicity
 from shelfcast.llm.decontamination import find_leaks
 from shelfcast.llm.fertility import BASE_COUNTS, MEASURES, apply_rules
+from shelfcast.llm.merkle import Manifest
 from shelfcast.llm.mixing import mixing_rates, replicate
 from shelfcast.llm.quality import QualityModel
 from shelfcast.llm.secret_scan import SecretScanner
+from shelfcast.llm.sharding import shuffle_into_shards
 from shelfcast.llm.simhash import near_duplicate_groups
 from shelfcast.llm.starter_findings import starter_findings
 from shelfcast.llm.substrings import remove_repeats
 from shelfcast.llm.token_counts import count_tokens
 from shelfcast.llm.url_rules import ALLOW, BLOCK, judge_urls, rule_table
 from shelfcast.llm.vocabularies import vocabulary_path
+from shelfcast.llm.whitening import FitList, Whitening
 from shelfcast.sources.tables import read_table
 
 __all__ = [
@@ -35,6 +39,9 @@ __all__ = [
     "secret_findings",
     "toxicity_scores",
     "benchmark_contamination",
+    "shard_assignments",
+    "dataset_manifest",
+    "whitened_embeddings",
 ]
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -162,3 +169,31 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = F.transform("leaks", lambda leak: F.struct(-leak["bm25_share"], leak.alias("leak")))
     best = found.select("doc_id", F.size("leaks").alias("n_items"), F.array_min(ranked)["leak"].alias("best"))
     return best.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "best.*")
+
+
+def shard_assignments(spark: SparkSession, data_dir: str, *, n_shards: int = 24, seed: int = 0) -> DataFrame:
+    """Shuffle the documents into shards of equal row counts, and list where each arrived, with its size and checksum.
+
+    A document's size is that of its text and its eight-byte id.
+    """
+    text = F.coalesce("text", F.lit(""))
+    return shuffle_into_shards(documents(spark, data_dir), n_shards, seed).select(
+        "doc_id",
+        (F.octet_length(text).cast("bigint") + 8).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str, *, copy_dir: str = "") -> DataFrame:
+    """Give every document its Merkle proof, and check the documents of ``copy_dir``, if given, against the root."""
+    return Manifest.build(documents(spark, data_dir)).proofs(documents(spark, copy_dir) if copy_dir else None)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, *, n_components: int = 16) -> DataFrame:
+    """Project every usable embedding onto the first principal components, each scaled to unit variance."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return Whitening.fit(FitList.of(embeddings), n_components).transform(embeddings).select("vec_id", "whitened")
