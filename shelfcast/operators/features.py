@@ -4,12 +4,12 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import all_known
 from shelfcast.operators.frames import broadcast_if_small, number_distinct
-from shelfcast.operators.series import SERIES, SERIES_DAY, unpack
+from shelfcast.operators.series import SERIES, SERIES_DAY, fail_on, unpack
 from shelfcast.sources.results import read_result, write_table
 from shelfcast.workspace import checkpointed, in_parallel
 
@@ -93,6 +93,11 @@ def days_within_reach(daily: DataFrame, updates: DataFrame) -> DataFrame:
     return recent.union(older).select(daily.columns)
 
 
+def unseen_id() -> Column:
+    """Which id of an encoded row was not there when the codes were fitted; null if both were."""
+    return F.when(F.isnull("store_enc"), "unseen_store").when(F.isnull("item_enc"), "unseen_item")
+
+
 @dataclass(frozen=True)
 class IdCodes:
     """Integer codes for store and item ids, numbered from 0 in text order."""
@@ -107,6 +112,11 @@ class IdCodes:
         items = partial(number_distinct, history, "item_id", "item_enc")
         return cls(*in_parallel(history.sparkSession, [stores, items]))
 
+    @classmethod
+    def before(cls, series: DataFrame, cutoff: date | None) -> "IdCodes":
+        """Number the ids of the packed series that have a day before ``cutoff``."""
+        return cls.fit(series.where(F.get("days", 0)["date"] < F.lit(cutoff)))
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "IdCodes":
         """Read the maps that ``save`` wrote."""
@@ -118,13 +128,14 @@ class IdCodes:
         items = partial(write_table, self.items, f"{folder}/item_codes")
         return IdCodes(*in_parallel(self.stores.sparkSession, [stores, items]))
 
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Add ``store_enc`` and ``item_enc``, null for an id that was not there at fitting."""
-        return (
+    def encode(self, rows: DataFrame, strict: bool = False) -> DataFrame:
+        """Add ``store_enc`` and ``item_enc``. An id that was not there at fitting gets null, or fails if ``strict``."""
+        encoded = (
             rows.join(broadcast_if_small(self.stores), "store_id", "left")
             .join(broadcast_if_small(self.items), "item_id", "left")
             .select(*rows.columns, *ID_FEATURES)
         )
+        return fail_on(encoded, unseen_id()) if strict else encoded
 
 
 def training_rows(panel: DataFrame, codes: IdCodes, cutoff: date | None) -> DataFrame:

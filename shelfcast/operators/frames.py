@@ -6,6 +6,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from shelfcast.workspace import checkpointed
 
@@ -35,6 +36,13 @@ def grid(spark: SparkSession, **values: Sequence) -> DataFrame:
     return for_each(spark.range(1, numPartitions=1), **values).drop("id")
 
 
+def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A few rows of JSON values as one expression. Unlike ``createDataFrame``, it needs no Python worker to be read."""
+    struct = StructType.fromDDL(schema)
+    records = json.dumps([dict(zip(struct.names, row)) for row in rows])
+    return grid(spark).select(F.inline(F.from_json(F.lit(records), ArrayType(struct))))
+
+
 def with_empty_groups(rows: DataFrame, **values: Sequence) -> DataFrame:
     """Add a row of nulls for each expected group, so that aggregating yields the empty groups too."""
     return rows.unionByName(grid(rows.sparkSession, **values), allowMissingColumns=True)

@@ -7,7 +7,7 @@ from shelfcast.functions import arrays
 from shelfcast.functions.numbers import all_known
 from shelfcast.operators.features import COVARIATES, LOOKBACK
 from shelfcast.operators.horizons import unroll, with_history
-from shelfcast.operators.series import SERIES, SERIES_DAY
+from shelfcast.operators.series import SERIES, SERIES_DAY, fail_on
 
 READY = "ready"
 
@@ -56,7 +56,13 @@ def readiness_report(origins: DataFrame) -> DataFrame:
     )
 
 
-def covariates_by_step(origins: DataFrame) -> DataFrame:
-    """The covariates of every series with history on every forecast date, and whether all are known."""
+def covariates_by_step(origins: DataFrame, strict: bool = False) -> DataFrame:
+    """The covariates of every series with history on every forecast date, and whether all are known.
+
+    If ``strict``, the first day that lacks one stops the job.
+    """
     complete = all_known(*COVARIATES).alias("complete")
-    return unroll(with_history(origins), {}).select(*SERIES_DAY, "step", *COVARIATES, complete)
+    days = unroll(with_history(origins), {}).select(*SERIES_DAY, "step", *COVARIATES, complete)
+    lacking = F.concat_ws(", ", *(F.when(F.isnull(name), name) for name in COVARIATES))
+    problem = F.when(~F.col("complete"), F.format_string("no %s on %s", lacking, F.col("date").cast("string")))
+    return fail_on(days, problem) if strict else days

@@ -139,6 +139,15 @@ def select_series(rows: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
     return rows.where(F.col("store_id").isin(stores) & F.col("item_id").isin(items) & exact)
 
 
+def fail_on(rows: DataFrame, problem: Column) -> DataFrame:
+    """The same rows, except that computing one with a non-null ``problem`` stops the job and names its series.
+
+    The test is a filter inside the plan, so it costs no pass of its own and holds whichever columns are read.
+    """
+    message = F.format_string("Cannot forecast store '%s', item '%s': %s", *SERIES, problem)
+    return rows.where(F.when(problem.isNull(), True).otherwise(F.raise_error(message)))
+
+
 def top_series(series: DataFrame, counted_days: Column, count: int) -> DataFrame:
     """The ``count`` packed series with most ``units`` on their ``counted_days``, with their ``rank``.
 

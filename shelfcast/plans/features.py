@@ -20,16 +20,22 @@ def lag_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_codes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, horizon: int = HORIZON_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    horizon: int = HORIZON_DAYS,
+    strict: bool = False,
 ) -> DataFrame:
     """Fit store and item codes on the history, then encode every series of the sales and the feed.
 
     Writes ``store_codes`` and ``item_codes`` and encodes from them, so new ids get null and shift nothing.
+    With ``strict``, a new id stops the job and is named.
     """
     inputs = Inputs(spark, data_dir)
     codes = IdCodes.fit(inputs.history(horizon)).save(out_dir or new_folder(spark, "codes"))
     seen = inputs.sales.select(*SERIES).union(inputs.table("sales_reports").select(*SERIES))
-    return codes.encode(seen.dropna().distinct())
+    return codes.encode(seen.dropna().distinct(), strict)
 
 
 def training_table(
@@ -45,12 +51,20 @@ def training_table(
 
 
 def horizon_covariates(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, horizon: int = HORIZON_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    horizon: int = HORIZON_DAYS,
+    strict: bool = False,
 ) -> DataFrame:
-    """Show the calendar and price inputs of every series on every holdout day, and report the gaps."""
+    """Show the calendar and price inputs of every series on every holdout day, and report the gaps.
+
+    With ``strict``, a gap stops the job, naming the series, the day and what it lacks.
+    """
     inputs = Inputs(spark, data_dir)
     origins = at_origins(inputs.packed_panel(), holdout(inputs.dates, horizon))
-    covariates = checkpointed(covariates_by_step(origins))
+    covariates = checkpointed(covariates_by_step(origins, strict))
     incomplete = covariates.where(~F.col("complete")).select(*SERIES_DAY)
     write_reports(out_dir or new_folder(spark, "covariates"), incomplete_covariates=incomplete)
     return covariates
