@@ -18,7 +18,8 @@ from shelfcast.operators.calendar import (
 from shelfcast.operators.features import COVARIATES
 from shelfcast.operators.horizons import Horizon
 from shelfcast.operators.prices import PRICE_COLUMNS, with_prices
-from shelfcast.operators.series import SERIES, blank_days, pack, unpack
+from shelfcast.operators.series import SERIES, SERIES_DAY, blank_days, pack, unpack
+from shelfcast.workspace import checkpointed
 
 PANEL_COLUMNS = ["item_id", "store_id", "sales", "date", *CALENDAR_ATTRIBUTES, "snap", "is_event", *PRICE_COLUMNS]
 
@@ -28,6 +29,12 @@ def unpack_panel(priced: DataFrame, calendar: DataFrame, stores: DataFrame) -> D
     return with_calendar(unpack(priced), calendar, stores).select(*PANEL_COLUMNS)
 
 
+def ordered_panel(priced: DataFrame, calendar: DataFrame, stores: DataFrame) -> DataFrame:
+    """The same rows in the order of store, item and date. Whole series are dealt to the ranges, not single days."""
+    ranges = checkpointed(priced).repartitionByRange(*SERIES)
+    return unpack_panel(ranges, calendar, stores).sortWithinPartitions(*SERIES_DAY)
+
+
 def build_panel(series: DataFrame, calendar: DataFrame, stores: DataFrame, prices: DataFrame) -> DataFrame:
     """The panel rows of packed sales."""
     return unpack_panel(with_prices(series, calendar, prices), calendar, stores)

@@ -1,12 +1,14 @@
 """Data checks on daily tables. They describe problems and repair nothing."""
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from shelfcast.operators.series import SERIES, add_up_blocks, dates_in_blocks, day_blocks
+from shelfcast.operators.frames import literal_table
+from shelfcast.operators.series import SERIES, SERIES_DAY, add_up_blocks, dates_in_blocks, day_blocks
 from shelfcast.workspace import checkpointed
 
 
@@ -22,21 +24,15 @@ def null_counts(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class DailyChecks:
-    """Every check of a daily table, from one scan that leaves a row per series and 64 days."""
+    """Every check of a daily table: ``blocks`` has a row per series and 64 days, and ``zero_rows`` is a total."""
 
     blocks: DataFrame
-    columns: list[str]
+    zero_rows: Column
 
     @classmethod
     def of(cls, rows: DataFrame) -> "DailyChecks":
-        """Scan the table."""
-        known = [F.count(name).alias(f"known_{name}") for name in rows.columns]
-        return cls(checkpointed(day_blocks(rows, *known)), rows.columns)
-
-    def missing_values(self) -> DataFrame:
-        """The table's ``null_counts``."""
-        nulls = {name: F.sum(F.col("n_rows") - F.col(f"known_{name}")) for name in self.columns}
-        return _columns_with_nulls(self.blocks, nulls)
+        """Scan the table's keys and sales."""
+        return cls(checkpointed(day_blocks(rows)), F.zeroifnull(F.sum("zero_rows")))
 
     def summary(self) -> DataFrame:
         """One row with the table's size and span, duplicate keys, incomplete series and zero sales.
@@ -45,7 +41,7 @@ class DailyChecks:
         row can hide a gap. ``missing_stretches`` finds the gaps themselves.
         """
         dates = dates_in_blocks(self.blocks)
-        n_rows, n_days, zero_rows = (F.zeroifnull(F.sum(name)) for name in ("n_rows", "n_days", "zero_rows"))
+        n_rows, n_days = (F.zeroifnull(F.sum(name)) for name in ("n_rows", "n_days"))
         return add_up_blocks(self.blocks).agg(
             n_rows.alias("n_rows"),
             F.lit(min(dates, default=None)).cast("date").alias("first_date"),
@@ -56,11 +52,30 @@ class DailyChecks:
             F.lit(len(dates)).cast("bigint").alias("n_dates"),
             (n_rows - n_days).alias("duplicate_rows"),
             F.count_if(F.col("n_rows") != len(dates)).alias("incomplete_series"),
-            zero_rows.alias("zero_rows"),
-            F.try_divide(zero_rows, n_rows).alias("zero_share"),
+            self.zero_rows.alias("zero_rows"),
+            F.try_divide(self.zero_rows, n_rows).alias("zero_share"),
         )
 
 
+def write_and_check(
+    rows: DataFrame, write: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame, DailyChecks]:
+    """Save a daily table through ``write``, and return it as saved, its ``null_counts`` and its checks.
+
+    Rows, nulls and zero sales are counted on their way into the files, so only the keys are read back.
+    """
+    observation = Observation()
+    known = [F.count(name).alias(f"known_{name}") for name in rows.columns]
+    totals = F.count("*").alias("n_rows"), F.count_if(F.col("sales") == 0).alias("zero_rows")
+    table = write(rows.observe(observation, *totals, *known))
+    blocks = checkpointed(day_blocks(table.select(*SERIES_DAY, F.lit(None).cast("bigint").alias("sales"))))
+    # Spark drops an observation whose input it knows to be empty.
+    counts = Counter() if blocks.isEmpty() else observation.get
+    nulls = [(name, missing) for name in rows.columns if (missing := counts["n_rows"] - counts[f"known_{name}"])]
+    missing_values = literal_table(rows.sparkSession, nulls, "column_name STRING, n_missing BIGINT")
+    return table, missing_values, DailyChecks(blocks, F.lit(counts["zero_rows"]).cast("bigint"))
+
+
 def quality_summary(rows: DataFrame) -> DataFrame:
     """The ``summary`` of a daily table's checks."""
     return DailyChecks.of(rows).summary()

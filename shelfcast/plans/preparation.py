@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +12,15 @@ from shelfcast.operators import reshape
 from shelfcast.operators.calendar import stores_from_ids, stores_without_benefit_flag, with_calendar, with_event_flag
 from shelfcast.operators.frames import grid
 from shelfcast.operators.horizons import HORIZON_DAYS, holdout, label_split
-from shelfcast.operators.panel import build_panel, unpack_panel
+from shelfcast.operators.panel import ordered_panel, unpack_panel
 from shelfcast.operators.prices import PRICE_COLUMNS, change_deltas, with_prices
-from shelfcast.operators.quality import DailyChecks
+from shelfcast.operators.quality import write_and_check
 from shelfcast.operators.series import SERIES, SERIES_DAY, pack, select_series, top_series, unpack
 from shelfcast.plans.inputs import Inputs
 from shelfcast.sources import raw_csv
 from shelfcast.sources.raw_csv import RawFiles
 from shelfcast.sources.results import write_reports, write_table
+from shelfcast.sources.skipping import write_indexed
 from shelfcast.workspace import checkpointed, new_folder
 
 __all__ = [
@@ -82,30 +84,35 @@ def prepare_modeling_table(
     competing = in_stores.where(F.col("dept_id") == scope.dept).withColumn("units", arrays.total(F.col("days.sales")))
     items = checkpointed(reshape.rank_items(competing, scope.item_count))
     series, prices = (reshape.keep_items(rows, scope.stores, items) for rows in (in_stores.drop("dept_id"), prices))
-    ranges = checkpointed(with_prices(series, calendar, prices)).repartitionByRange(*SERIES)
-    panel = unpack_panel(ranges, calendar, stores).sortWithinPartitions(*SERIES_DAY)
+    panel = ordered_panel(with_prices(series, calendar, prices), calendar, stores)
 
-    table = write_table(panel, f"{out_dir}/modeling_table")
-    checks = DailyChecks.of(table)
-    write_reports(out_dir, missing_values=checks.missing_values(), panel_quality=checks.summary())
+    table, missing_values, checks = write_and_check(panel, partial(write_indexed, path=f"{out_dir}/modeling_table"))
+    write_reports(out_dir, missing_values=missing_values, panel_quality=checks.summary())
     return table
 
 
 def prepare_full_panel(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, start_date: date = START_DATE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    start_date: date = START_DATE,
+    indexed: bool = False,
 ) -> DataFrame:
     """Build, check and save the daily panel of every item and store in the wide sales table.
 
-    Writes ``panel``, two quality reports and the list of stores that have no benefit flag.
+    Writes ``panel``, two quality reports and the list of stores that have no benefit flag. An ``indexed``
+    panel takes one more shuffle, and lets ``panel_lookup`` skip most of its files.
     """
     out_dir = out_dir or new_folder(spark, "full_panel")
     inputs = Inputs(spark, data_dir)
-    panel = build_panel(inputs.wide_series(start_date), inputs.calendar, inputs.stores, inputs.prices)
-    table = write_table(panel, f"{out_dir}/panel")
-    checks = DailyChecks.of(table)
+    lay_out, write = (ordered_panel, write_indexed) if indexed else (unpack_panel, write_table)
+    priced = with_prices(inputs.wide_series(start_date), inputs.calendar, inputs.prices)
+    panel = lay_out(priced, inputs.calendar, inputs.stores)
+    table, missing_values, checks = write_and_check(panel, partial(write, path=f"{out_dir}/panel"))
     write_reports(
         out_dir,
-        missing_values=checks.missing_values(),
+        missing_values=missing_values,
         panel_quality=checks.summary(),
         stores_without_benefit_flag=stores_without_benefit_flag(checks.blocks, inputs.calendar, inputs.stores),
     )

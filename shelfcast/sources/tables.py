@@ -1,7 +1,12 @@
-"""The input tables. Each is ``<name>.parquet`` in one folder, as a file or a folder of files."""
+"""The input tables. Each is ``<name>.parquet`` in one folder, as a file or a folder of files.
+
+A folder of published ``SeriesTables`` will do too: it takes the tables that it lacks from the folder it was made of.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.sources.bucketed import SeriesTables
+
 # The wide sales table is absent because it has one column per day, however many there are.
 SCHEMAS = {
     "daily_sales": "store_id STRING, item_id STRING, date DATE, sales BIGINT, loaded_at TIMESTAMP_NTZ",
@@ -24,8 +29,18 @@ SCHEMAS = {
 }
 
 
+def source_folder(spark: SparkSession, data_dir: str) -> str:
+    """The folder in which new files land: ``data_dir``, or the one that it was published from."""
+    published = SeriesTables.find(spark, data_dir)
+    return published.source_dir if published else data_dir
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table as it is stored, repeated rows included."""
+    if published := SeriesTables.find(spark, data_dir):
+        if name in published.tables:
+            return published.table(name)
+        data_dir = published.source_dir
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
@@ -35,4 +50,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     # By default Spark would skip a file stamped over a week before the newest, as a late copy may be.
     reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # The braces make the path a pattern, which a file stream accepts for a single file too.
-    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
+    return reader.parquet(f"{source_folder(spark, data_dir)}/{{{name}}}.parquet")
