@@ -38,7 +38,7 @@ def _add_options(parser: argparse.ArgumentParser, defaults: dict[str, Any]) -> N
         elif isinstance(default, bool):
             parser.add_argument(flag, action=argparse.BooleanOptionalAction, **shared)
         elif isinstance(default, tuple):
-            parser.add_argument(flag, nargs="+", type=_PARSERS[type(default[0])], **shared)
+            parser.add_argument(flag, nargs="+", type=_PARSERS[type(default[0])] if default else _pair, **shared)
         elif type(default) in _PARSERS:
             parser.add_argument(flag, type=_PARSERS[type(default)], **shared)
 
