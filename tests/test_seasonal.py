@@ -82,3 +82,36 @@ def test_series_too_short_to_fit_are_reported(spark, awkward_dir, out_dir):
     short = {row["item_id"]: row["n_history"] for row in read_csv_folder(f"{out_dir}/reports/series_too_short")}
     assert short == {"one row": "1", "all null": "0", "a fifth zero": "0"}
     assert forecasts.num_rows == (31 - 3) * 28 and np.isfinite(forecasts["sales_pred"].to_numpy()).all()
+
+
+def fit_alone(days, sales, targets):
+    """The same model for one series, with a design of its own and the noise taken from its residuals."""
+    at, count = np.concatenate([days, targets])[:, None], len(days)
+    span, last, trust = days[-1] - days[0], int(count * 0.8) - 1, min(count / 28, 1) ** 6
+    bends = days[np.linspace(0, last, min(25, last) + 1).round().astype(int)[1:]]
+    terms = [(0, np.inf, at**0), (0, 5 * trust, (at - days[0]) / span), (0, 0.05 * trust, (at - bends).clip(0) / span)]
+    for component, period, order in ((1, 7, 3), (2, 365.25, 10)):
+        angles = at % period * np.arange(1, order + 1) * 2 * np.pi / period
+        terms.append((component, 10 * min(count / period / 2, 1) ** 6, np.hstack([np.sin(angles), np.cos(angles)])))
+    components, scales, blocks = zip(*terms)
+    term = np.repeat(range(5), [block.shape[1] for block in blocks])
+    known, wanted = np.vsplit(np.hstack(blocks), [count])
+    unit, scale = np.abs(sales).max() or 1, np.take(scales, term)
+    variance, noise = scale**2, np.var(sales / unit)
+    for _ in range(12):
+        weights = np.linalg.solve(known.T @ known + np.diag(max(noise, 1e-6) / variance), known.T @ sales / unit)
+        noise = np.mean((sales / unit - known @ weights) ** 2)
+        variance = np.where(term == 2, scale * (np.abs(weights) + 1e-9), variance)
+    return [wanted @ (weights * (np.take(components, term) == component)) * unit for component in range(3)]
+
+
+def test_stacked_fits_equal_separate_ones():
+    random, everyday = np.random.default_rng(0), np.arange(15_700, 16_500)
+    days = [everyday] * 70 + [np.sort(random.choice(everyday, size, False)) for size in (0, 1, 2, 3, 9, 30, 400, 790)]
+    sales = [random.poisson(1.1**number * (1 + own % 7), len(own)).astype(float) for number, own in enumerate(days)]
+    sales[:2] = np.zeros(800), np.full(800, 5.0)
+    targets = [np.arange(16_500, 16_528)] * len(days)
+    fits = dict(seasonal.fit_components(days, sales, targets))
+    assert set(fits) == set(range(len(days))) - {70, 71}
+    for number, components in fits.items():
+        np.testing.assert_allclose(components, fit_alone(days[number], sales[number], targets[number]), atol=1e-6)
