@@ -19,6 +19,7 @@ from shelfcast.operators.series import SERIES, SERIES_DAY, overlay, pack
 from shelfcast.plans.inputs import Inputs
 from shelfcast.plans.preparation import START_DATE
 from shelfcast.sources.catalog import open_table
+from shelfcast.sources.skipping import requested_rows
 from shelfcast.sources.stored_table import StoredTable
 from shelfcast.workspace import checkpointed, in_parallel, new_folder
 
@@ -64,6 +65,13 @@ def _quarantine_lines(quarantine: StoredTable, parsed: DataFrame) -> None:
     quarantine.add(rejected.union(parsed.join(held, deliveries.LINE, "left_semi").select(rejected.columns)))
 
 
+def _pending(lines: DataFrame, applied: StoredTable) -> tuple[DataFrame, DataFrame]:
+    """The files that are new or have grown since they were applied, with their ``n_lines``, and their lines."""
+    landed = lines.groupBy("file_id").agg(F.count("*").alias("n_lines"))
+    due = checkpointed(landed.join(applied.read(), landed.columns, "left_anti"))
+    return due, lines.join(broadcast_if_small(due), "file_id", "left_semi")
+
+
 def upsert_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply delivered price files to the stored weekly prices; later files and lines win.
 
@@ -75,10 +83,7 @@ def upsert_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None
     table, quarantine, applied = (
         open_table(spark, out_dir, name) for name in ("merged_prices", "line_quarantine", "applied_price_files")
     )
-    lines = inputs.table("csv_lines").where(F.col("kind") == "prices")
-    landed = lines.groupBy("file_id").agg(F.count("*").alias("n_lines"))
-    due = checkpointed(landed.join(applied.read(), landed.columns, "left_anti"))
-    pending = lines.join(broadcast_if_small(due), "file_id", "left_semi")
+    due, pending = _pending(inputs.table("csv_lines").where(F.col("kind") == "prices"), applied)
     parsed, _ = in_parallel(
         spark,
         [partial(checkpointed, deliveries.parse_price_lines(pending)), partial(table.seed, inputs.prices.distinct())],
@@ -99,13 +104,18 @@ def refresh_panel_from_files(
 ) -> DataFrame:
     """Rebuild the panel rows of the series that delivered sales or price files touch.
 
-    One new price can change fills and flags anywhere in its series, so affected series are redone
-    whole. Keeps ``merged_panel`` and ``line_quarantine``, and returns the rebuilt rows.
+    One new price can change fills and flags anywhere in its series, so affected series are redone whole.
+    A run parses only the files that ``applied_panel_files`` lacks, and redoes only their series. Keeps
+    ``merged_panel``, the winning lines as ``panel_updates``, and ``line_quarantine``. Returns the rows of every
+    series that any file has touched.
     """
     out_dir = out_dir or new_folder(spark, "merged_panel")
     inputs = Inputs(spark, data_dir)
-    table, quarantine = (open_table(spark, out_dir, name) for name in ("merged_panel", "line_quarantine"))
-    lines = inputs.table("csv_lines")
+    table, updates, quarantine, applied = (
+        open_table(spark, out_dir, name)
+        for name in ("merged_panel", "panel_updates", "line_quarantine", "applied_panel_files")
+    )
+    due, lines = _pending(inputs.table("csv_lines"), applied)
     first_panel = build_panel(inputs.wide_series(start_date), inputs.calendar, inputs.stores, inputs.prices)
     sales_lines, price_lines, _ = in_parallel(
         spark,
@@ -118,16 +128,20 @@ def refresh_panel_from_files(
 
     delivered = deliveries.dated_sales(sales_lines, inputs.calendar).drop("dept_id")
     delivered = delivered.where((F.col("date") >= start_date) & F.isnotnull("sales"))
-    new_prices = deliveries.price_updates(price_lines)
-    affected = checkpointed(delivered.select(*SERIES).union(new_prices.select(*SERIES)).distinct())
+    arrived = delivered.unionByName(deliveries.price_updates(price_lines), allowMissingColumns=True)
+    winners = updates.merge(arrived, partial(latest_per_key, key=[*SERIES_DAY, "wm_yr_wk"], precedence=deliveries.LINE))
+    affected = checkpointed(winners.select(*SERIES).distinct())
 
-    series = overlay(pack(table.look_up(affected)), pack(latest_per_key(delivered, SERIES_DAY, deliveries.LINE)))
-    prices = _latest_prices(inputs.prices.unionByName(new_prices, allowMissingColumns=True))
+    series = overlay(pack(table.look_up(affected)), pack(winners.dropna(subset="date")))
+    new_prices = winners.dropna(subset="wm_yr_wk").drop("date", "sales")
+    prices = _latest_prices(requested_rows(inputs.prices, affected).unionByName(new_prices, allowMissingColumns=True))
     rebuilt = checkpointed(build_panel(series, inputs.calendar, inputs.stores, prices))
 
     parsed = sales_lines.unionByName(price_lines, allowMissingColumns=True)
     in_parallel(spark, [partial(table.upsert, rebuilt), partial(_quarantine_lines, quarantine, parsed)])
-    return rebuilt.select(*SERIES_DAY, "sales", "sell_price", "price_change_flag")
+    applied.upsert(due)
+    ever_affected = checkpointed(updates.read().select(*SERIES).distinct())
+    return table.look_up(ever_affected).select(*SERIES_DAY, "sales", "sell_price", "price_change_flag")
 
 
 def refresh_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -27,6 +27,12 @@ TABLES = {
         "pmod(wm_yr_wk div 20, 500)",
     ),
     "applied_price_files": ("file_id BIGINT, n_lines BIGINT", ["file_id"], _BY_FILE),
+    "applied_panel_files": ("file_id BIGINT, n_lines BIGINT", ["file_id"], _BY_FILE),
+    "panel_updates": (
+        f"{_SERIES}, {_DAY}, wm_yr_wk BIGINT, sell_price DOUBLE, file_id BIGINT, line_no INT",
+        SERIES,
+        by_series(),
+    ),
     "merged_panel": (
         "item_id STRING, store_id STRING, sales BIGINT, date DATE, wm_yr_wk BIGINT, weekday STRING, "
         "wday INT, month INT, year INT, event_name_1 STRING, event_type_1 STRING, event_name_2 STRING, "
@@ -92,8 +98,10 @@ TABLES = {
         "year(trial_start)",
     ),
 }
+# Any batch touches most partitions of these tables, but often few of their series.
+_INDEXED = {"panel_updates", "merged_panel", "live_moving_average", "series_months", "live_series_profile"}
 
 
 def open_table(spark: SparkSession, out_dir: str, name: str) -> StoredTable:
     """The table ``name`` in ``out_dir``. One that was never written reads as empty."""
-    return StoredTable(spark, f"{out_dir}/{name}", *TABLES[name])
+    return StoredTable(spark, f"{out_dir}/{name}", *TABLES[name], indexed=name in _INDEXED)

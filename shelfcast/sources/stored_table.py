@@ -7,6 +7,8 @@ together now and then, so a partition never has many.
 A manifest lists the current layers, which makes a write visible all at once and spares readers any
 listing. Two manifest files are written in turn, so one that is cut short leaves the other in force.
 One job at a time may write to a table.
+
+The files of an ``indexed`` table each hold one range of series, and a merge opens only those that it needs.
 """
 
 import json
@@ -21,7 +23,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.frames import broadcast_if_small
+from shelfcast.operators.series import SERIES
 from shelfcast.sources.files import folder_bytes, list_names, read_text, write_text
+from shelfcast.sources.skipping import few_series, files_holding, record_key_ranges, with_id_filters
 
 MAX_LAYERS = 8
 
@@ -62,6 +66,7 @@ class StoredTable:
     schema: str
     key: Sequence[str]
     partition: str
+    indexed: bool = False
 
     def read(self) -> DataFrame:
         """The table as of its last finished write. Later writes do not change the returned frame."""
@@ -75,8 +80,8 @@ class StoredTable:
 
     def look_up(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share a key with ``rows``."""
-        keys = broadcast_if_small(rows.select(*self.key))
-        return self.read_partitions_of(rows).join(keys, list(self.key), "left_semi")
+        stored = self._read_series_of(rows) if self.indexed else self.read_partitions_of(rows)
+        return stored.join(broadcast_if_small(rows.select(*self.key)), list(self.key), "left_semi")
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the only rows of their keys, and return them as stored."""
@@ -109,6 +114,21 @@ class StoredTable:
         parts = {f"{version}/{name}" for version in in_use for name in self._part_names(version)}
         return [f"{self.path}/{folder}" for folder in sorted((versions - in_use) | (parts - current))]
 
+    def _read_series_of(self, rows: DataFrame) -> DataFrame:
+        """The files that can hold the series of ``rows``. Rows of other series in them may be out of date."""
+        if (series := few_series(rows, F.expr(self.partition).alias("part"))) is None:
+            return self.read_partitions_of(rows)
+        partitions, wanted = self._manifest()[1], {}
+        for each in series:
+            wanted.setdefault(each.part, []).append(each)
+        touched = {part: partitions[part] for part in wanted if part in partitions}
+        files = {
+            layer: files_holding(self.spark, f"{self.path}/{layer.folder}", wanted[part])
+            for part, layers in touched.items()
+            for layer in layers
+        }
+        return with_id_filters(self._newest(touched.values(), files), series)
+
     def _manifest(self) -> tuple[int, dict[int, list[_Layer]]]:
         """The last finished version, and each partition's layers, oldest first."""
         readable = [{"version": 0, "partitions": {}}]
@@ -122,10 +142,16 @@ class StoredTable:
         """Write ``rows``, put their layers on top of ``partitions``, and publish these as ``version``."""
         folder, written = f"version-{version}-{uuid.uuid4().hex[:8]}", []
         stamped = rows.withColumns({"version": F.lit(version).cast("bigint"), "part": F.expr(self.partition)})
-        stamped.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        if self.indexed:
+            dealt = stamped.repartitionByRange("part", *SERIES).sortWithinPartitions("part", *SERIES)
+        else:
+            dealt = stamped.hint("rebalance", "part")
+        dealt.write.partitionBy("part").parquet(f"{self.path}/{folder}")
         for name in self._part_names(folder):
             written.append(_Layer(f"{folder}/{name}", folder_bytes(self.spark, f"{self.path}/{folder}/{name}")))
             partitions.setdefault(int(name.removeprefix("part=")), []).append(written[-1])
+        if written and self.indexed:
+            record_key_ranges(self.spark, [f"{self.path}/{layer.folder}" for layer in written])
         if written:
             manifest = json.dumps({"version": version, "partitions": partitions})
             write_text(self.spark, f"{self.path}/manifest-{version % 2}.json", manifest)
@@ -134,21 +160,26 @@ class StoredTable:
     def _part_names(self, version_folder: str) -> list[str]:
         return [name for name in list_names(self.spark, f"{self.path}/{version_folder}") if name.startswith("part=")]
 
-    def _newest(self, partitions: Iterable[list[_Layer]]) -> DataFrame:
-        """Each key's rows from the last layer that has it. Partitions of one layer are only scanned."""
+    def _newest(self, partitions: Iterable[list[_Layer]], files: dict[_Layer, list[str]] | None = None) -> DataFrame:
+        """Each key's rows from the last layer that has it, reading only the given ``files`` of a layer, or else all.
+
+        Partitions of one layer are only scanned.
+        """
+        schema = f"{self.schema}, version BIGINT"
+
+        def scan(layers: list[_Layer]) -> DataFrame:
+            paths = [path for layer in layers for path in (files or {}).get(layer, [f"{self.path}/{layer.folder}"])]
+            if not paths:
+                return self.spark.createDataFrame([], schema).limit(0)
+            return self.spark.read.schema(schema).parquet(*paths)
+
         partitions = list(partitions)
-        rows = self._scan([layers[0] for layers in partitions if len(layers) == 1])
+        rows = scan([layers[0] for layers in partitions if len(layers) == 1])
         if layered := [layers for layers in partitions if len(layers) > 1]:
-            changes = self._scan([layer for layers in layered for layer in layers[1:]])
+            changes = scan([layer for layers in layered for layer in layers[1:]])
             is_last = F.col("version") == F.max("version").over(Window.partitionBy(*self.key))
             changed = changes.withColumn("is_last", is_last).where("is_last").drop("is_last")
-            first = self._scan([layers[0] for layers in layered])
+            first = scan([layers[0] for layers in layered])
             unchanged = first.join(broadcast_if_small(changes.select(*self.key)), list(self.key), "left_anti")
             rows = rows.unionByName(unchanged).unionByName(changed)
         return rows.drop("version")
-
-    def _scan(self, layers: list[_Layer]) -> DataFrame:
-        schema = f"{self.schema}, version BIGINT"
-        if not layers:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{layer.folder}" for layer in layers))

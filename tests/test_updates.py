@@ -146,6 +146,48 @@ def test_one_more_day_of_one_series_writes_one_row(spark, tmp_path, out_dir, nam
     assert rows_on_disk(f"{out_dir}/{table}") == 2001
 
 
+@pytest.mark.parametrize(
+    ("name", "tables_read"),
+    [
+        ("stream_moving_average", ["live_moving_average"]),
+        ("stream_series_profile", ["series_months", "live_series_profile"]),
+        ("refresh_panel_from_files", ["merged_panel"]),
+    ],
+)
+def test_a_batch_across_most_partitions_opens_one_file_per_series(spark, tmp_path, out_dir, name, tables_read):
+    session, arrival, items = spark.newSession(), datetime(2015, 1, 1), [str(item) for item in range(0, 2000, 100)]
+    session.conf.set("spark.sql.files.maxRecordsPerFile", 20)
+    tables = made_up.awkward_tables() | {"sales_reports": [], "csv_lines": []}
+    tables["daily_sales"] = [("CA_1", str(item), made_up.DAYS[10], item, arrival) for item in range(2000)]
+    tables["sales_wide"] = [(str(item), "FOODS_3", "CA_1", *[1] * 191) for item in range(2000)]
+    settings = {"start_date": made_up.WIDE_DAYS[-1]} if name == "refresh_panel_from_files" else {}
+    data_dir = made_up.write_tables(tmp_path / "in", tables)
+    JOBS[name](session, data_dir, out_dir, **settings)
+    stored = {table: set(open_table(session, out_dir, table).read().inputFiles()) for table in tables_read}
+
+    lines = ["store_id,item_id,d_190", *(f"CA_1,{item},3" for item in items)]
+    made_up.add_file(data_dir, "csv_lines", [(1, "sales", number, text) for number, text in enumerate(lines, 1)])
+    days = [("CA_1", item, made_up.DAYS[11], 3, arrival) for item in items]
+    made_up.add_file(data_dir, "daily_sales", days)
+    made_up.add_file(data_dir, "sales_reports", [(number, *row, None) for number, row in enumerate(days)])
+    look_up, opened = StoredTable.look_up, set()
+
+    def look_up_and_note(table, rows):
+        found = look_up(table, rows)
+        opened.update(found.inputFiles())
+        return found
+
+    with patch.object(StoredTable, "look_up", look_up_and_note):
+        JOBS[name](session, data_dir, out_dir, **settings)
+    assert all(0 < len(opened & files) <= len(items) <= len(files) / 5 for files in stored.values())
+
+
+def test_applied_files_are_not_merged_into_the_panel_again(spark, awkward_dir, out_dir):
+    first, written = maintenance.refresh_panel_from_files(spark, awkward_dir, out_dir), rows_on_disk(out_dir)
+    assert_same_rows(maintenance.refresh_panel_from_files(spark, awkward_dir, out_dir), first)
+    assert rows_on_disk(out_dir) == written
+
+
 def test_a_refresh_reads_old_days_only_for_series_short_of_recent_rows(spark):
     daily = unpack(series_of(spark, dense=[1] * 400, ended=[1] * 100, unreported=[1] * 400))
     updates = pack(spark.createDataFrame([("S", item, day(401), 2) for item in ("dense", "ended")], daily.schema))
