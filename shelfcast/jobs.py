@@ -9,12 +9,16 @@ from shelfcast.plans import (
     features,
     inventory,
     maintenance,
+    matrices,
     preparation,
     profiling,
+    publishing,
     quality,
     recursive,
+    regression,
     retraining,
     seasonal,
+    serving,
     stages,
     validation,
 )
@@ -22,6 +26,8 @@ from shelfcast.streaming import live_sales, monitors
 
 JOB_MODULES = [
     preparation,
+    matrices,
+    publishing,
     deliveries,
     quality,
     anomalies,
@@ -30,6 +36,7 @@ JOB_MODULES = [
     baselines,
     features,
     recursive,
+    regression,
     seasonal,
     accuracy,
     inventory,
@@ -37,6 +44,7 @@ JOB_MODULES = [
     monitors,
     boosting,
     validation,
+    serving,
     retraining,
     stages,
 ]

@@ -22,7 +22,16 @@ def test_job_matches_its_definition(spark, request, name, folder):
 
 @pytest.mark.parametrize(
     "name",
-    ["panel_quality_report", "intermittency_summary", "weekday_profile", "evaluate_baselines", "upsert_daily_sales"],
+    [
+        "panel_quality_report",
+        "intermittency_summary",
+        "weekday_profile",
+        "evaluate_baselines",
+        "upsert_daily_sales",
+        "date_series_matrix",
+        "publish_series_tables",
+        "panel_lookup",
+    ],
 )
 def test_empty_tables(spark, tmp_path, name):
     check(spark, name, made_up.write_tables(tmp_path, dict.fromkeys(made_up.awkward_tables(), [])))
