@@ -42,10 +42,12 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-def _histogram(cells: np.ndarray, term: Term, labels: np.ndarray, logits: np.ndarray) -> np.ndarray:
+def _histogram(
+    cells: np.ndarray, term: Term, labels: np.ndarray, weights: np.ndarray, logits: np.ndarray
+) -> np.ndarray:
     """The sums of the log-likelihood's gradient and curvature in each cell, stacked on the last axis."""
     chance, size = _sigmoid(logits), np.prod(_shape(term))
-    sums = [np.bincount(cells, values, size) for values in (labels - chance, chance * (1 - chance))]
+    sums = [np.bincount(cells, weights * values, size) for values in (labels - chance, chance * (1 - chance))]
     return np.stack(sums, axis=-1).reshape(*_shape(term), 2)
 
 
@@ -85,23 +87,29 @@ class AdditiveModel:
 
     @classmethod
     def fit(
-        cls, features: np.ndarray, labels: np.ndarray, params: BoostingParams = BoostingParams()
+        cls,
+        features: np.ndarray,
+        labels: np.ndarray,
+        params: BoostingParams = BoostingParams(),
+        weights: np.ndarray | None = None,
     ) -> "AdditiveModel":
         """Boost the features in cycles, then the pairs that explain most of what is left."""
         quantiles = np.arange(1, _BINS) / _BINS
         edges = [np.unique(np.quantile(column, quantiles)) if len(column) else column for column in features.T]
-        model = cls(edges, np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)), {})
+        weights = np.ones(len(labels)) if weights is None else weights
+        model = cls(edges, np.log((weights @ labels + 1) / (weights @ (1 - labels) + 1)), {})
         bins, logits = model.bins(features), np.full(len(labels), model.intercept)
 
         def boost(terms: list[Term], rounds: int) -> None:
             cells = {term: _cells(bins, term) for term in terms}
             for term in terms * rounds:
-                step = params.learning_rate * _tree(_histogram(cells[term], term, labels, logits), params.depth)
+                histogram = _histogram(cells[term], term, labels, weights, logits)
+                step = params.learning_rate * _tree(histogram, params.depth)
                 model.tables[term] = model.tables.get(term, 0) + step
                 logits[:] += step.ravel()[cells[term]]
 
         def strength(pair: Term) -> float:
-            return _interaction_strength(_histogram(_cells(bins, pair), pair, labels, logits))
+            return _interaction_strength(_histogram(_cells(bins, pair), pair, labels, weights, logits))
 
         boost([(feature,) for feature in range(len(edges))], params.rounds)
         pairs = sorted(combinations(range(len(edges)), 2), key=strength, reverse=True)

@@ -1,46 +1,61 @@
 """The bounded sample of labelled texts from which a classifier learns."""
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.text import whole_text
+from shelfcast.llm.text import MIXER, Words, as_bytes, chain_hashes, map_texts, starts_run, whole_text
 from shelfcast.operators.frames import latest_per_key
-from shelfcast.sources.results import write_table
-from shelfcast.workspace import new_folder
+from shelfcast.sources.results import scratch_table
 
 _EXAMPLE = ["doc_id", "label"]
 _SHINGLE_WORDS = 5
+# A sketch is a random choice of this many of a text's shingles, and this many must be shared to lower its weight.
+_SKETCH_SHINGLES, _SHARED_SHINGLES = 24, 17
 
 
-def _least_shingle(seed: int) -> Column:
-    """The least hash of any shingle of ``words``, which a near copy most likely shares."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - _SHINGLE_WORDS + 1, F.lit(1)))
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.lit(seed), F.slice("words", start, _SHINGLE_WORDS)))
-    return F.array_min(hashes)
+def _sketches(texts: pa.Array) -> pa.Array:
+    """Each text's least shingle under each of several hashes. The whole text is a shingle too, so none lacks one."""
+    words = Words.of(texts)
+    starts = words.window_starts(_SHINGLE_WORDS)
+    firsts = np.searchsorted(words.owner[starts], np.arange(len(texts)))
+    whole = np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(texts)), np.uint64)
+    hashes, least = np.insert(chain_hashes(words.hashes(), _SHINGLE_WORDS)[starts], firsts, whole), []
+    for _ in range(_SKETCH_SHINGLES):
+        hashes = (hashes ^ hashes >> np.uint64(32)) * MIXER
+        least.append(np.minimum.reduceat(hashes, firsts + np.arange(len(texts))))
+    return pa.array(list(np.column_stack(least).astype(np.int32)), pa.list_(pa.int32()))
+
+
+def _weights(examples: pa.Table) -> np.ndarray:
+    """One over the number of examples of its label with which an example shares most of its sketch."""
+    sketches = pc.list_flatten(examples["sketch"]).to_numpy().reshape(-1, _SKETCH_SHINGLES)
+    keys = 2 * sketches.T.astype(np.int64) + examples["label"].to_numpy()
+    holders = [found.counts[found.inverse_indices] for found in map(np.unique_all, keys)]
+    return 1 / np.sort(holders, axis=0)[-_SHARED_SHINGLES]
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """``text`` and ``label`` of at most ``max_examples`` labelled documents.
+    """``text``, ``label`` and ``weight`` of every distinct text among at most ``max_examples`` labelled documents.
 
     ``labels`` has ``doc_id`` and ``label``; only 0 and 1 count as labels. The documents are chosen by a
     hash of their id, and ``order`` sorts the sample, so a model does not depend on how rows are stored.
-    Copies count once and near copies are thinned out, or a much copied text would pass for evidence.
+    Near copies all stay but weigh about 1 together, or a much copied text would pass for evidence.
     The sample is stored in the shared folder, so reading it again does not scan the corpus.
     """
-    usable = labels.where(F.col("label").isin(0, 1)).select("doc_id", F.col("label").cast("int")).dropna()
+    usable = labels.where(F.col("label").isin(0, 1)).select("doc_id", F.col("label").cast("int")).dropna().distinct()
     # Without this first cut, every task would send a whole sample to the one task that applies the limit.
     drawn = usable.where(F.pmod(F.xxhash64("doc_id"), max(usable.count() // (2 * max_examples), 1)) == 0)
-    chosen = drawn.distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_examples)
-    signatures = {f"signature_{seed}": _least_shingle(seed) for seed in range(2)}
+    chosen = drawn.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_examples)
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    signed = (
-        latest_per_key(texts, _EXAMPLE, ["text"])
-        .withColumn("words", F.transform(F.split("text", " "), lambda word: F.xxhash64(word)))
-        .withColumns({"order": F.xxhash64("text", "label"), **signatures})
-    )
-    examples = write_table(signed.drop("words"), new_folder(docs.sparkSession, "examples"))
-    # These are at most ``max_examples`` short rows, so they are thinned without a shuffle that copies could skew.
-    kept = examples.drop("text").coalesce(1)
-    for signature in signatures:
-        kept = latest_per_key(kept, ["label", signature], ["order", "doc_id"])
-    return examples.join(F.broadcast(kept.select(_EXAMPLE)), _EXAMPLE, "left_semi").select("text", "label", "order")
+    marks = {"order": F.xxhash64("text", "label"), "sketch": map_texts(lambda: _sketches, "array<int>")}
+    examples = scratch_table(latest_per_key(texts, _EXAMPLE, ["text"]).withColumns(marks), "examples")
+
+    sketched = examples.drop("text").toArrow().sort_by("order")
+    distinct = sketched.filter(starts_run(sketched["order"].to_numpy()))
+    weights = distinct.select(_EXAMPLE).append_column("weight", pa.array(_weights(distinct))).combine_chunks()
+    weighted = examples.join(F.broadcast(docs.sparkSession.createDataFrame(weights)), _EXAMPLE)
+    return weighted.select("text", "label", "weight", "order")

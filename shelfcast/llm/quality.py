@@ -78,10 +78,10 @@ class QualityModel:
         Spark computes the features, and only they are gathered. Without examples every score is 0.5.
         """
         features = map_texts(lambda: _feature_lists, "array<double>").alias("features")
-        sample = labelled_sample(docs, labels, max_examples).select("order", "label", features).toArrow()
-        sample = sample.sort_by("order")
+        sample = labelled_sample(docs, labels, max_examples).select("order", "label", "weight", features)
+        sample = sample.toArrow().sort_by("order")
         matrix = pc.list_flatten(sample["features"]).to_numpy().reshape(-1, len(FEATURES))
-        return cls(AdditiveModel.fit(matrix, sample["label"].to_numpy(), params))
+        return cls(AdditiveModel.fit(matrix, sample["label"].to_numpy(), params, sample["weight"].to_numpy()))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "QualityModel":
@@ -104,7 +104,8 @@ class QualityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``score``, the chance that the text is good, for every row. No shuffle.
 
-        A null or empty text is scored with all features 0. Repeated rows stay repeated.
+        A null or empty text is scored with all features 0. Repeated rows stay repeated, other columns
+        are ignored, and an empty table gives no rows.
         """
 
         def scores(texts: pa.Array) -> pa.Array:

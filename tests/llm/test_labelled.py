@@ -2,20 +2,30 @@
 
 from collections import Counter
 
+import pytest
+
 from shelfcast.llm.labelled import labelled_sample
 from tests.llm.corpus import documents_of, prose
 
 LABELS = "doc_id BIGINT, label INT"
 
 
-def test_copies_count_once_and_near_copies_are_thinned_out(spark):
+def test_copies_count_once_and_near_copies_share_one_weight(spark):
     distinct = [prose(80, seed) for seed in range(20)]
     near_copies = [f"{prose(2000, 'shared')} ending{number}" for number in range(40)]
     docs = documents_of(spark, [*distinct, *[distinct[0]] * 40, *near_copies, "unlabelled", "mislabelled"])
     labels = spark.createDataFrame(list(enumerate([0] * 60 + [1] * 40 + [None, 2])) * 2, LABELS)
     sample = labelled_sample(docs.union(docs), labels, max_examples=1000).collect()
     assert Counter(row.text for row in sample if row.label == 0) == Counter(distinct)
-    assert 1 <= sum(row.text in near_copies for row in sample) == len(sample) - len(distinct) <= 2
+    assert sorted(row.text for row in sample if row.label == 1) == sorted(near_copies)
+    assert [sum(row.weight for row in sample if row.label == label) for label in (0, 1)] == pytest.approx([20, 1])
+
+
+def test_texts_that_share_a_footer_all_stay_and_keep_their_weight(spark):
+    texts = [f"{prose(100, number)} {prose(100, ('footer', number % 10))}" for number in range(500)] + ["", "a", "b"]
+    labels = spark.createDataFrame([(number, 1) for number in range(len(texts))], LABELS)
+    sample = labelled_sample(documents_of(spark, texts), labels, max_examples=len(texts)).collect()
+    assert sorted(row.text for row in sample) == sorted(texts) and sum(row.weight for row in sample) > 0.9 * 503
 
 
 def test_the_bound_holds_and_the_layout_does_not_matter(spark):

@@ -1,5 +1,10 @@
 """The quality classifier: held-out accuracy, interactions, and what may enter a score."""
 
+import math
+import string
+from bisect import bisect_left
+from collections import Counter
+from itertools import pairwise
 from pathlib import Path
 from statistics import mean
 from zlib import crc32
@@ -12,7 +17,7 @@ import pytest
 from shelfcast.llm import queries
 from shelfcast.llm.additive_model import AdditiveModel, BoostingParams
 from shelfcast.llm.quality import FEATURES, QualityModel, text_features
-from tests.llm.corpus import documents_of, in_order, prose, table_rows
+from tests.llm.corpus import documents_of, in_order, prose, table_rows, words_of
 
 
 def test_features_of_a_short_text():
@@ -63,3 +68,34 @@ def test_without_usable_labels_every_score_is_a_half(spark):
     model = QualityModel.fit(docs, spark.createDataFrame([(0, None), (None, 1), (1, 7)], "doc_id BIGINT, label INT"))
     assert [row.score for row in model.score(docs).collect()] == [0.5, 0.5]
     assert ("symbol_share",) in model.tables()
+
+
+def plain_features(text):
+    words, lines = words_of(text), [line for line in text.split("\n") if words_of(line)]
+    letters, n_bytes = "".join(words), len(text.encode())
+    kinds = ["#*$%&|<>", string.digits, string.ascii_uppercase, string.punctuation, "!?", "."]
+    windows = list(zip(words, words[1:], words[2:]))
+    uses = Counter(windows)
+    repeated = {start + offset for start, window in enumerate(windows) if uses[window] > 1 for offset in range(3)}
+    word_counts = sum(len(word) <= 3 for word in words), len(set(words)), sum(a == b for a, b in pairwise(words))
+    return [
+        *(sum(letter in kind for letter in letters) / len(letters) for kind in kinds),
+        sum(not letter.isascii() for letter in letters) / len(letters),
+        len(words),
+        len(letters) / len(words),
+        *(count / len(words) for count in (*word_counts, len(repeated))),
+        len(words) / len(lines),
+        (len(lines) - len(set(lines))) / len(lines),
+        -sum(count / n_bytes * math.log2(count / n_bytes) for count in Counter(text.encode()).values()),
+    ]
+
+
+def test_the_querys_scores_equal_plain_features_looked_up_one_by_one(spark, small_dir):
+    labels = queries.QUALITY_SPLIT.training_labels(spark, small_dir)
+    model = QualityModel.fit(queries.documents(spark, small_dir), labels).additive
+    scores = {row.doc_id: row.score for row in queries.quality_scores(spark, small_dir).collect()}
+    for row in table_rows(small_dir, "documents"):
+        bins = [bisect_left(edges, value - 1e-12) for edges, value in zip(model.edges, plain_features(row["text"]))]
+        cells = {term: tuple(bins[feature] // 4 ** (len(term) - 1) for feature in term) for term in model.tables}
+        logit = model.intercept + sum(model.tables[term][cell] for term, cell in cells.items())
+        assert scores[row["doc_id"]] == pytest.approx(1 / (1 + math.exp(-logit)))
