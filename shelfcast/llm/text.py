@@ -1,5 +1,6 @@
 """Whole texts as NumPy arrays of words, and the UDF that hands texts to a kernel in bounded chunks."""
 
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -45,6 +46,15 @@ def chunks(texts: pa.Array, n_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
         yield slice(start, stop)
 
 
+def cut_texts(texts: pa.Array, n_chars: int) -> tuple[pa.Array, np.ndarray]:
+    """The texts in pieces of about ``n_chars`` at most, and the text of each. Cuts fall on white space if they can."""
+    if (pc.max(pc.binary_length(texts)).as_py() or 0) <= n_chars:
+        return texts, np.arange(len(texts))
+    piece = re.compile(rf".{{1,{n_chars}}}(?:\s|\Z)|.{{{n_chars}}}", re.DOTALL | re.ASCII)
+    pieces = pa.array([piece.findall(text) or [""] for text in as_list(texts)], pa.list_(texts.type))
+    return pieces.flatten(), pc.list_parent_indices(pieces).to_numpy()
+
+
 def map_texts(make_kernel: Callable[[], Kernel], return_type: str) -> Column:
     """Apply a kernel to the ``text`` column. Each task calls ``make_kernel`` once, to load models or start caches."""
 

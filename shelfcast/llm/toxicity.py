@@ -6,6 +6,7 @@ that mean gives the score. A misspelt insult keeps most n-grams of the insult, a
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +23,13 @@ from shelfcast.llm.text import (
     as_list,
     chain_hashes,
     chunks,
+    cut_texts,
     map_texts,
     ranges,
     starts_run,
     struct_of,
 )
+from shelfcast.sources.results import scratch_table
 
 THRESHOLD = 0.5
 GRAM_LENGTHS = (3, 4, 5, 6)
@@ -43,22 +46,24 @@ _GAIN = 600.0
 _TYPICAL_SIZE, _MOST_USES = 4000, 3
 # Uses are summed as whole numbers of this fraction, so the sums do not depend on the order of rows.
 _USE_UNIT = 1 / 256
+# Training gathers this many batches at a time, and goes through all such loads this often.
+_BATCHES_PER_LOAD, _PASSES = 6, 3
 
 
 @dataclass(frozen=True)
 class ToxicityParams:
     """The size of a model and of its training sample.
 
-    A subword earns a vector of its own if toxic texts overuse it with a G statistic of ``min_evidence``.
-    ``max_entries`` bounds the pairs of an example and such a subword, which are all that is gathered for training.
+    Every subword that toxic texts overuse with a G statistic of ``min_evidence`` earns a vector of its own.
+    Training takes at least ``min_steps`` steps, each on a batch of about ``batch_entries`` pairs of an example and
+    such a subword. All examples are in some batch, so ``max_examples`` is the only bound on what is learnt from.
     """
 
     max_examples: int = 24_000
-    max_subwords: int = 2048
-    max_entries: int = 1_000_000
     min_evidence: float = 10.0
     dimensions: int = 16
-    epochs: int = 300
+    batch_entries: int = 400_000
+    min_steps: int = 300
     learning_rate: float = 0.05
     weight_decay: float = 0.1
 
@@ -78,44 +83,72 @@ def _subwords(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(entries), buckets.astype(np.int64)
 
 
-def _per_text(words: Words, entries: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Spread values of vocabulary entries over the texts: each distinct text and value, with its count."""
-    values = values[np.argsort(entries, kind="stable")]
-    sizes = np.bincount(entries, minlength=len(words.vocabulary))
-    spread = values[ranges((np.cumsum(sizes) - sizes)[words.ids], sizes[words.ids])]
-    pairs = np.sort(np.repeat(words.owner, sizes[words.ids]) << _BUCKET_BITS | spread)
-    first = np.flatnonzero(starts_run(pairs))
-    return *np.divmod(pairs[first], 1 << _BUCKET_BITS), np.diff(first, append=len(pairs))
+def _stretches(texts: pa.Array) -> Iterator[tuple[np.ndarray, Words]]:
+    """The words of some texts, a bounded stretch at a time, with the text that each piece of the stretch is from."""
+    pieces, text_of = cut_texts(texts, _COUNTING_CHUNK_BYTES)
+    for chunk in chunks(pieces, _COUNTING_CHUNK_BYTES):
+        yield text_of[chunk], Words.normalized(pieces[chunk])
+
+
+@dataclass(frozen=True)
+class _Bags:
+    """``text`` holds ``bucket`` ``count`` times. ``sizes`` has each text's number of all subwords."""
+
+    text: np.ndarray
+    bucket: np.ndarray
+    count: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, wanted: np.ndarray | None = None) -> "_Bags":
+        """Count all buckets, or those marked in ``wanted``. Memory follows the distinct ones, not a text's length."""
+        sizes, pairs, counts = np.zeros(len(texts)), np.zeros(0, np.int64), np.zeros(0)
+        for text_of, words in _stretches(texts):
+            entries, buckets = _subwords(words)
+            sizes += np.bincount(text_of, words.total(np.bincount(entries)), len(texts))
+            if wanted is not None:
+                kept = np.flatnonzero(wanted.take(buckets))
+                entries, buckets = entries[kept], buckets[kept]
+            by_entry = buckets[np.argsort(entries, kind="stable")]
+            lengths = np.bincount(entries, minlength=len(words.vocabulary))
+            spread = by_entry[ranges((np.cumsum(lengths) - lengths)[words.ids], lengths[words.ids])]
+            found = np.sort(np.repeat(text_of[words.owner], lengths[words.ids]) << _BUCKET_BITS | spread)
+            first = np.flatnonzero(starts_run(found))
+            pairs, counts = np.append(pairs, found[first]), np.append(counts, np.diff(first, append=len(found)))
+            if len(pairs) > len(first):
+                order = np.argsort(pairs, kind="stable")
+                first = np.flatnonzero(starts_run(pairs[order]))
+                pairs, counts = pairs[order[first]], np.add.reduceat(counts[order], first)
+        return cls(*np.divmod(pairs, 1 << _BUCKET_BITS), counts, sizes)
 
 
 def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each bucket, its uses in the clean and the toxic texts of one partition, and how many texts hold it.
+    """For each bucket, its weighted uses in the clean and the toxic texts of one partition.
 
     A long text holds many subwords by chance, so its uses are scaled down to those of a typical text.
     """
-    uses, holders = np.zeros((2, 1 << _BUCKET_BITS), np.int32), np.zeros(1 << _BUCKET_BITS, np.int32)
+    uses = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
     for batch in batches:
         for chunk in chunks(batch["text"], _COUNTING_CHUNK_BYTES):
-            words, labels = Words.normalized(batch["text"][chunk]), batch["label"][chunk].to_numpy()
-            entries, buckets = _subwords(words)
-            text, bucket, count = _per_text(words, entries, buckets)
-            scale = np.minimum(_TYPICAL_SIZE / (words.total(np.bincount(entries)) + _PADDING), 1)
-            units = np.rint(np.minimum(count * scale[text], _MOST_USES) / _USE_UNIT).astype(np.int32)
-            np.add.at(uses.ravel(), labels[text] << _BUCKET_BITS | bucket, units)
-            np.add.at(holders, bucket, np.int32(1))
-    seen = np.flatnonzero(holders)
-    yield pa.record_batch({"bucket": seen, "clean": uses[0, seen], "toxic": uses[1, seen], "holders": holders[seen]})
+            bags = _Bags.of(batch["text"][chunk])
+            labels, weights = (batch[name][chunk].to_numpy()[bags.text] for name in ("label", "weight"))
+            scale = np.minimum(_TYPICAL_SIZE / (bags.sizes + _PADDING), 1)
+            units = np.rint(weights * np.minimum(bags.count * scale[bags.text], _MOST_USES) / _USE_UNIT)
+            np.add.at(uses.ravel(), labels << _BUCKET_BITS | bags.bucket, units.astype(np.int32))
+    seen = np.flatnonzero(uses.any(axis=0))
+    yield pa.record_batch({"bucket": seen, "clean": uses[0, seen], "toxic": uses[1, seen]})
 
 
 def _choose_dictionary(examples: DataFrame, params: ToxicityParams) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that toxic texts overuse most clearly, and the share of each one's uses that is toxic.
+    """All buckets that toxic texts clearly overuse, and the share of each one's uses that is toxic.
 
-    Leaving the other buckets out keeps noise out of the mean.
+    Leaving the other buckets out keeps noise out of the mean. The number of buckets bounds what is gathered.
     """
-    n_examples, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    weight = F.ceil(F.col("weight") * 1e6)
+    share = examples.agg(F.sum(weight * F.col("label")) / F.sum(weight)).first()[0] or 0.0
     tasks = examples.coalesce(examples.sparkSession.sparkContext.defaultParallelism)
-    counts = tasks.mapInArrow(_count_uses, "bucket bigint, clean int, toxic int, holders int").groupBy("bucket")
-    clean, toxic, share = F.sum("clean") * _USE_UNIT, F.sum("toxic") * _USE_UNIT, n_toxic / max(n_examples, 1)
+    counts = tasks.mapInArrow(_count_uses, "bucket bigint, clean int, toxic int").groupBy("bucket")
+    clean, toxic = F.sum("clean") * _USE_UNIT, F.sum("toxic") * _USE_UNIT
 
     def deviance(uses: Column, expected_share: float) -> Column:
         return F.when(uses > 0, 2 * uses * F.log(uses / ((clean + toxic) * expected_share))).otherwise(0)
@@ -123,76 +156,102 @@ def _choose_dictionary(examples: DataFrame, params: ToxicityParams) -> tuple[np.
     weighed = counts.agg(
         F.when(toxic > share * (clean + toxic), deviance(clean, 1 - share) + deviance(toxic, share)).alias("evidence"),
         ((toxic + 0.5) / (clean + toxic + 1)).alias("purity"),
-        F.sum("holders").alias("holders"),
     )
-    ranked = weighed.where(F.col("evidence") >= params.min_evidence).orderBy(F.desc("evidence"), "bucket")
-    best = ranked.limit(params.max_subwords).toArrow()
-    affordable = np.cumsum(best["holders"].to_numpy()) <= params.max_entries
-    return best["bucket"].to_numpy()[affordable], best["purity"].to_numpy()[affordable]
+    telling = weighed.where(F.col("evidence") >= params.min_evidence).drop("evidence").toArrow().sort_by("bucket")
+    return telling["bucket"].to_numpy(), telling["purity"].to_numpy()
 
 
-def _bag_kernel(dictionary: np.ndarray) -> Kernel:
-    """Gives each text its number of subwords, and the ``rows`` and ``counts`` of those in the dictionary."""
+def _rows_by_bucket(dictionary: np.ndarray) -> np.ndarray:
     row_of = np.full(1 << _BUCKET_BITS, _OTHER, np.min_scalar_type(len(dictionary)))
     row_of[dictionary] = np.arange(1, len(dictionary) + 1)
+    return row_of
 
-    def bags(texts: pa.Array) -> pa.Array:
-        words = Words.normalized(texts)
-        entries, buckets = _subwords(words)
-        known = np.flatnonzero(row_of.take(buckets) != _OTHER)
-        text, rows, counts = _per_text(words, entries[known], row_of[buckets[known]])
-        offsets = np.searchsorted(text, np.arange(len(texts) + 1))
+
+def _bag_kernel(dictionary: np.ndarray) -> Kernel:
+    """Gives each text its number of subwords, and the ``rows`` and ``counts`` of those in the dictionary."""
+    row_of = _rows_by_bucket(dictionary)
+
+    def count(texts: pa.Array) -> pa.Array:
+        bags = _Bags.of(texts, wanted=row_of)
+        offsets = np.searchsorted(bags.text, np.arange(len(texts) + 1))
         return struct_of(
-            size=words.total(np.bincount(entries)).astype(np.int64),
-            rows=pa.ListArray.from_arrays(offsets, rows.astype(np.int32)),
-            counts=pa.ListArray.from_arrays(offsets, counts.astype(np.int32)),
+            size=bags.sizes.astype(np.int64),
+            rows=pa.ListArray.from_arrays(offsets, row_of[bags.bucket].astype(np.int32)),
+            counts=pa.ListArray.from_arrays(offsets, bags.count.astype(np.int32)),
         )
 
-    return bags
+    return count
+
+
+def _softmax(logits: np.ndarray) -> np.ndarray:
+    """The chances of the classes, which run along the first axis."""
+    odds = np.exp(logits - logits.max(axis=0))
+    return odds / odds.sum(axis=0)
 
 
 @dataclass(frozen=True)
-class _Averages:
-    """A sparse matrix: subword ``row`` makes up this ``share`` of ``text``."""
+class _Batch:
+    """Examples as a sparse matrix, in which subword ``row`` makes up this ``share`` of ``text``."""
 
     text: np.ndarray
     row: np.ndarray
     share: np.ndarray
+    labels: np.ndarray
+    weights: np.ndarray
 
     @classmethod
-    def of(cls, bags: pa.Table) -> "_Averages":
-        text, everyone = pc.list_parent_indices(bags["rows"]).to_numpy(), np.arange(bags.num_rows)
+    def of(cls, bags: pa.Table, n_batches: int) -> "_Batch":
+        """The examples stand for those of all batches. The empty text is always one more, and clean."""
+        text, everyone = pc.list_parent_indices(bags["rows"]).to_numpy(), np.arange(bags.num_rows + 1)
         share = pc.list_flatten(bags["counts"]).to_numpy() / (bags["size"].to_numpy() + _PADDING)[text]
-        row = np.append(pc.list_flatten(bags["rows"]).to_numpy(), np.full(bags.num_rows, _OTHER))
-        return cls(np.append(text, everyone), row, np.append(share, 1 - np.bincount(text, share, bags.num_rows)))
+        return cls(
+            text=np.append(text, everyone),
+            row=np.append(pc.list_flatten(bags["rows"]).to_numpy(), np.full(len(everyone), _OTHER)),
+            share=np.append(share, 1 - np.bincount(text, share, len(everyone))),
+            labels=np.append(bags["label"].to_numpy(), 0),
+            weights=np.append(bags["weight"].to_numpy() * n_batches, 1),
+        )
+
+    def gradient(self, projected: np.ndarray) -> np.ndarray:
+        """The slope of the cross-entropy in each subword's logits. Projecting before averaging saves work."""
+        logits = np.array([np.bincount(self.text, self.share * own[self.row]) for own in projected.T])
+        errors = (_softmax(logits)[1] - self.labels) * self.weights
+        return np.outer(np.bincount(self.row, self.share * errors[self.text], len(projected)), [-1, 1])
+
+
+def _batches(bags: DataFrame, params: ToxicityParams) -> Iterator[tuple[float, _Batch]]:
+    """The batch of each training step, with the share of the steps left. Every batch comes equally often."""
+    n_batches = (bags.agg(F.sum(F.size("rows"))).first()[0] or 0) // params.batch_entries + 1
+    n_loads, repeats = -(-n_batches // _BATCHES_PER_LOAD), -(-params.min_steps // (_PASSES * n_batches))
+    loads = [tuple(range(first, n_batches, n_loads)) for first in range(n_loads)]
+    dealt = bags.withColumn("batch", F.pmod("order", n_batches))
+
+    @lru_cache(maxsize=1)
+    def gather(load: tuple[int, ...]) -> dict[int, _Batch]:
+        rows = dealt.where(F.col("batch").isin(*load)).toArrow().sort_by("order")
+        return {batch: _Batch.of(rows.filter(pc.equal(rows["batch"], batch)), n_batches) for batch in load}
 
-    def chances(self, embeddings: np.ndarray, output: np.ndarray) -> np.ndarray:
-        """The softmax of each text's mean vector. Projecting before averaging gives the same for less work."""
-        projected = embeddings @ output
-        logits = np.column_stack([np.bincount(self.text, self.share * own[self.row]) for own in projected.T])
-        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
+    steps = [(load, batch) for load in loads * _PASSES for batch in load * repeats]
+    for done, (load, batch) in enumerate(steps, 1):
+        yield 1 - done / len(steps), gather(load)[batch]
 
 
-def _train(bags: pa.Table, purity: np.ndarray, params: ToxicityParams) -> tuple[np.ndarray, np.ndarray]:
-    """Fit the embeddings and the output layer together, by Adam on the cross-entropy of the whole sample.
+def _train(bags: DataFrame, purity: np.ndarray, params: ToxicityParams) -> tuple[np.ndarray, np.ndarray]:
+    """Fit the embeddings and the output layer together, by Adam on the cross-entropy.
 
     Vectors are scaled by their subword's ``purity``, so weight decay holds back those that clean texts use too.
     """
-    means, target = _Averages.of(bags), np.eye(2)[bags["label"].to_numpy()]
     random, n_rows, gain = np.random.default_rng(0), len(purity) + 1, np.insert(_GAIN * purity, _OTHER, 1)[:, None]
     weights = [random.normal(0, 0.01, (n_rows, params.dimensions)), random.normal(0, 0.3, (params.dimensions, 2))]
     moments = [np.zeros((2, *each.shape)) for each in weights]
     embeddings, output = weights
-    for epoch in range(1, params.epochs + 1):
-        errors = (means.chances(gain * embeddings, output) - target).T
-        pull = gain * np.column_stack([np.bincount(means.row, means.share * own[means.text], n_rows) for own in errors])
-        step = params.learning_rate * (1 - epoch / params.epochs)
+    for step, (left, batch) in enumerate(_batches(bags, params), 1):
+        pull, rate = gain * batch.gradient(gain * embeddings @ output), params.learning_rate * left
         for values, gradient, (mean, square) in zip(weights, (pull @ output.T, embeddings.T @ pull), moments):
             gradient += params.weight_decay * values
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
-            values -= step * mean / (1 - 0.9**epoch) / (np.sqrt(square / (1 - 0.99**epoch)) + 1e-8)
+            values -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     return gain * embeddings, output
 
 
@@ -208,16 +267,14 @@ class ToxicityModel:
     def fit(cls, docs: DataFrame, labels: DataFrame, params: ToxicityParams = ToxicityParams()) -> "ToxicityModel":
         """Learn from the whole texts of at most ``params.max_examples`` documents whose ``label`` is 0 or 1.
 
-        Spark counts subwords and chooses the dictionary; only the sparse bags are gathered. The empty
-        text is always one more clean example, so a model without toxic examples rejects nothing.
+        Spark counts subwords and chooses the dictionary; sparse bags are gathered a bounded load at a time.
+        The empty text is always one more clean example, so a model without toxic examples rejects nothing.
         """
         examples = labelled_sample(docs, labels, params.max_examples)
         dictionary, purity = _choose_dictionary(examples, params)
         bag = map_texts(lambda: _bag_kernel(dictionary), "size bigint, rows array<int>, counts array<int>")
-        bags = examples.select("order", "label", bag.alias("bag")).select("order", "label", "bag.*").toArrow()
-        empty_text = pa.Table.from_pylist([{"order": 0, "label": 0, "size": 0, "rows": [], "counts": []}], bags.schema)
-        bags = pa.concat_tables([bags, empty_text]).sort_by("order")
-        return cls(dictionary, *_train(bags, purity, params))
+        bags = examples.withColumn("bag", bag).select("order", "label", "weight", "bag.*")
+        return cls(dictionary, *_train(scratch_table(bags, "bags"), purity, params))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
@@ -230,19 +287,24 @@ class ToxicityModel:
         save_fields(spark, path, type(self), **vars(self))
 
     def kernel(self) -> Kernel:
-        """Scores a chunk of texts."""
-        bags = _bag_kernel(self.dictionary)
+        """Scores a chunk of texts. The mean is linear, so the logits of each distinct word are summed just once."""
+        row_of, projected = _rows_by_bucket(self.dictionary), (self.embeddings @ self.output).T
 
         def scores(texts: pa.Array) -> pa.Array:
-            means = _Averages.of(pa.Table.from_struct_array(bags(texts)))
-            return pa.array(means.chances(self.embeddings, self.output)[:, 1])
+            totals = np.outer([1, *projected[:, _OTHER]], np.full(len(texts), float(_PADDING)))
+            for text_of, words in _stretches(texts):
+                entries, buckets = _subwords(words)
+                for total, values in zip(totals, [None, *projected.take(row_of.take(buckets), axis=1)]):
+                    np.add.at(total, text_of, words.total(np.bincount(entries, values)))
+            return pa.array(_softmax(totals[1:] / totals[0])[1])
 
         return scores
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``score``, the chance that the text is toxic, for every row. No shuffle.
 
-        A null or empty text scores like one without any telling subword. Repeated rows stay repeated.
+        A null or empty text scores like one without any telling subword, and a very long one is read in pieces.
+        Repeated rows stay repeated, other columns are ignored, and an empty table gives no rows.
         """
         return docs.select("doc_id", map_texts(self.kernel, "double").alias("score"))
 

@@ -1,10 +1,20 @@
 """The toxicity model: held-out accuracy, and misspellings that it has never seen."""
 
+import math
+import re
+import tracemalloc
+from collections import Counter
 from statistics import mean
 from zlib import crc32
 
-from shelfcast.llm import queries
-from shelfcast.llm.toxicity import ToxicityModel
+import numpy as np
+import pyarrow as pa
+import pytest
+import xxhash
+
+from shelfcast.llm import queries, toxicity
+from shelfcast.llm.text import MIXER
+from shelfcast.llm.toxicity import ToxicityModel, ToxicityParams
 from tests.llm.corpus import documents_of, in_order, prose, table_rows
 
 # Insults made up for the test.
@@ -57,3 +67,50 @@ def test_without_toxic_examples_nothing_is_rejected(spark):
     docs = documents_of(spark, [prose(50, 0), insulting(0, INSULTS[0])])
     for labels in ([], [0, None]):
         assert ToxicityModel.fit(docs, labels_of(spark, labels)).drop_toxic(docs).count() == 2
+
+
+def plain_buckets(text):
+    """The hash bucket of every word of a text, and of each of its n-grams."""
+    for word in re.findall(r"[^\W_]+", (text or "").lower()):
+        grams = [f"<{word}>"[start : start + n] for n in (3, 4, 5, 6) for start in range(len(word) + 3 - n)]
+        hashes = [sum(ord(letter) * int(MIXER) ** power for power, letter in enumerate(gram[::-1])) for gram in grams]
+        yield from (each * int(MIXER) % 2**64 >> 42 for each in [xxhash.xxh3_64_intdigest(word.encode()), *hashes])
+
+
+def test_the_querys_scores_equal_a_plain_mean_of_vectors(spark, medium_dir):
+    model = queries.toxicity_model(spark, medium_dir)
+    row_of = {bucket: row for row, bucket in enumerate(model.dictionary.tolist(), 1)}
+    scores = {row.doc_id: row.score for row in queries.toxicity_scores(spark, medium_dir).collect()}
+    docs = [row for row in table_rows(medium_dir, "documents") if len(row["text"]) < 700]
+    for row in docs:
+        vectors = model.embeddings[[0] * 800 + [row_of.get(bucket, 0) for bucket in plain_buckets(row["text"])]]
+        clean, toxic = vectors.mean(axis=0) @ model.output
+        assert scores[row["doc_id"]] == pytest.approx(1 / (1 + math.exp(clean - toxic)))
+    assert {scores[row["doc_id"]] > 0.5 for row in docs} == {True, False}
+
+
+def test_a_long_text_is_counted_in_pieces_alike_and_in_bounded_memory(monkeypatch):
+    texts = ["", prose(900, 0), "short", prose(300, 1).replace(" ", "\n")]
+    monkeypatch.setattr(toxicity, "_COUNTING_CHUNK_BYTES", 500)
+    bags = toxicity._Bags.of(pa.array(texts))
+    expected = Counter((number, bucket) for number, text in enumerate(texts) for bucket in plain_buckets(text))
+    assert dict(zip(zip(bags.text, bags.bucket), bags.count)) == expected
+
+    monkeypatch.undo()
+    long_text = pa.array([prose(20_000, 0) * 50])
+    tracemalloc.start()
+    toxicity._Bags.of(long_text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60 << 20
+
+
+def test_small_batches_learn_every_insult_from_the_same_dictionary(spark):
+    # More insults made up for the test, each too rare to be in every batch.
+    insults = ["".join(np.random.default_rng(seed).choice(list("zxqkjhy"), 9)) for seed in range(30)]
+    texts = [prose(90, seed) for seed in range(300)] + [insulting(seed, insults[seed % 30]) for seed in range(120)]
+    docs, labels = documents_of(spark, texts), labels_of(spark, [0] * 300 + [1] * 120)
+    whole, batched = (ToxicityModel.fit(docs, labels, ToxicityParams(batch_entries=size)) for size in (10**6, 300))
+    assert len(whole.dictionary) > 700 and batched.dictionary.tolist() == whole.dictionary.tolist()
+    unseen = pa.array([insulting("new", insult) for insult in insults] + [prose(90, -seed) for seed in range(1, 31)])
+    assert (batched.kernel()(unseen).to_numpy() >= 0.5).tolist() == [True] * 30 + [False] * 30
