@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from shelfcast.llm.bm25 import FULL_SCORE, Collection, InvertedIndex
 from shelfcast.llm.text import Kernel, Words, chain_hashes, map_texts, whole_text
 from shelfcast.operators.frames import MAX_BROADCAST_ROWS
-from shelfcast.sources.results import write_table
-from shelfcast.workspace import checkpointed, new_folder
+from shelfcast.sources.results import scratch_table
+from shelfcast.workspace import checkpointed
 
 _PARTS = ("question", "answer")
 _HASHED_ITEMS = "group bigint, item_id bigint, parts array<array<bigint>>, entries array<array<bigint>>"
@@ -37,7 +37,7 @@ class LeakParams:
     Passages of twice ``stride`` words start every ``stride`` words, and items are indexed in parts of at
     most ``stride`` words, so a copied part lies whole in some passage. It is retrieved if the passage earns
     ``min_bm25_share`` of the part's own score. A word overlaps if it lies in ``overlap_words`` consecutive
-    words that the document has too; an item shorter than that cannot be told from chance and never matches.
+    words that the document has too; shorter items cannot be told from chance, and ``unchecked_items`` lists them.
     An item has leaked if ``min_overlap`` of both its question and its answer overlap, or of either one
     with at least ``telling_words`` words. Items are indexed in groups of about ``max_index_bytes`` of text.
     """
@@ -50,6 +50,11 @@ class LeakParams:
     telling_words: int = 13
     max_index_bytes: int = 4 << 20
 
+    @property
+    def min_item_words(self) -> int:
+        """The length of the shortest item that can be checked."""
+        return max(self.overlap_words, self.term_words)
+
 
 class _Runs(dict):
     """The sorted hashes of a document's runs of words, by length. Each list is made once for all items."""
@@ -80,16 +85,23 @@ def _verified_overlaps(parts: list[np.ndarray], document: _Runs, params: LeakPar
     return None
 
 
+def _entries(parts: list[np.ndarray], params: LeakParams) -> Iterator[np.ndarray]:
+    """The terms under which an item is indexed: as a whole, and by each part that can leak on its own."""
+    whole = np.concatenate(parts)
+    for words in [whole, *(part for part in parts if params.telling_words <= len(part) < len(whole))]:
+        if len(terms := chain_hashes(words, params.term_words).view(np.int64)):
+            yield from np.array_split(terms, -(-len(terms) // params.stride))
+
+
 def _hash_items(items: pa.Table, params: LeakParams) -> pa.Table:
     """The items that are long enough, with the word hashes of their ``parts`` and the terms of their ``entries``."""
     columns = [Words.normalized(items[name].combine_chunks()) for name in _PARTS]
-    long_enough = sum(words.counts for words in columns) >= max(params.overlap_words, params.term_words)
+    long_enough = sum(words.counts for words in columns) >= params.min_item_words
     questions, answers = (np.split(words.hashes(), words.starts[1:]) for words in columns)
     parts, entries = [], []
     for item in np.flatnonzero(long_enough):
-        terms = chain_hashes(np.append(questions[item], answers[item]), params.term_words)
         parts.append([questions[item].view(np.int64), answers[item].view(np.int64)])
-        entries.append(np.array_split(terms.view(np.int64), -(-len(terms) // params.stride)))
+        entries.append(list(_entries([questions[item], answers[item]], params)))
     kept = items.select(["group", "item_id"]).filter(long_enough)
     with_parts = kept.append_column("parts", pa.array(parts, _ARROW_HASH_LISTS))
     return with_parts.append_column("entries", pa.array(entries, _ARROW_HASH_LISTS))
@@ -174,7 +186,7 @@ def _with_leaks(docs: DataFrame, items: DataFrame, params: LeakParams) -> DataFr
     rows, searches = docs.select(F.struct("*").alias("row"), "text"), _leak_columns(items, params)
     leaks = next(searches, none)
     passes = (docs.select(digest.alias("digest"), F.explode(search).alias("leak")).distinct() for search in searches)
-    if stored := [write_table(hits, new_folder(docs.sparkSession, "leaks")) for hits in passes]:
+    if stored := [scratch_table(hits, "leaks") for hits in passes]:
         hits = reduce(DataFrame.union, stored)
         others = checkpointed(hits.groupBy("digest").agg(F.collect_list("leak").alias("others")))
         strategy = "broadcast" if hits.count() <= MAX_BROADCAST_ROWS else "merge"
@@ -188,10 +200,18 @@ def find_leaks(docs: DataFrame, items: DataFrame, params: LeakParams = LeakParam
 
     ``items`` has an integer ``item_id``, a ``question`` and an ``answer``, either of which may be null.
     Null and empty texts have no leaks. Repeated documents stay repeated, and repeated items count once.
+    Other columns are ignored, and an empty table gives no rows.
     """
     return _with_leaks(docs.select("doc_id", "text"), items, params).select("row.doc_id", "leaks")
 
 
+def unchecked_items(items: DataFrame, params: LeakParams = LeakParams()) -> DataFrame:
+    """``item_id`` and ``n_words`` of the items that are too short for ``find_leaks`` ever to report."""
+    texts = items.select("item_id", F.concat_ws(" ", *_PARTS).alias("text"))
+    n_words = map_texts(lambda: lambda chunk: pa.array(Words.normalized(chunk).counts), "bigint")
+    return texts.select("item_id", n_words.alias("n_words")).where(F.col("n_words") < params.min_item_words)
+
+
 def drop_contaminated(docs: DataFrame, items: DataFrame, params: LeakParams = LeakParams()) -> DataFrame:
     """The rows for which ``find_leaks`` finds nothing, with all their columns."""
     return _with_leaks(docs, items, params).where(F.size("leaks") == 0).select("row.*")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import toxicity
-from shelfcast.llm.decontamination import find_leaks
+from shelfcast.llm.decontamination import find_leaks, unchecked_items
 from shelfcast.llm.fertility import BASE_COUNTS, MEASURES, apply_rules
 from shelfcast.llm.merkle import Manifest
 from shelfcast.llm.mixing import mixing_rates, replicate
@@ -26,7 +26,9 @@ from shelfcast.llm.token_counts import count_tokens
 from shelfcast.llm.url_rules import ALLOW, BLOCK, judge_urls, rule_table
 from shelfcast.llm.vocabularies import vocabulary_path
 from shelfcast.llm.whitening import FitList, Whitening
+from shelfcast.sources.results import write_reports
 from shelfcast.sources.tables import read_table
+from shelfcast.workspace import new_folder
 
 __all__ = [
     "token_counts",
@@ -163,12 +165,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str, *, threshold: float = to
     return TOXICITY_SPLIT.report(toxicity_model(spark, data_dir).score(documents(spark, data_dir)), threshold)
 
 
-def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for every document whether it holds test items, and describe the one that it matches best."""
-    found = find_leaks(documents(spark, data_dir), benchmark_items(spark, data_dir))
+def benchmark_contamination(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """List for every document the ``item_ids`` that it holds, and describe the one that it matches best.
+
+    Of items that match equally well, the lowest id is described. Items too short to check are reported.
+    """
+    items = benchmark_items(spark, data_dir)
+    write_reports(out_dir or new_folder(spark, "contamination"), unchecked_items=unchecked_items(items))
     ranked = F.transform("leaks", lambda leak: F.struct(-leak["bm25_share"], leak.alias("leak")))
-    best = found.select("doc_id", F.size("leaks").alias("n_items"), F.array_min(ranked)["leak"].alias("best"))
-    return best.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "best.*")
+    found = find_leaks(documents(spark, data_dir), items).withColumn("best", F.array_min(ranked)["leak"])
+    counts = "size(leaks) > 0 AS contaminated", "size(leaks) AS n_items"
+    return found.selectExpr("doc_id", *counts, "best.*", "leaks.item_id AS item_ids")
 
 
 def shard_assignments(spark: SparkSession, data_dir: str, *, n_shards: int = 24, seed: int = 0) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from shelfcast.llm import queries
 from shelfcast.llm.bm25 import FULL_SCORE, K1, B, Collection, InvertedIndex
 from shelfcast.llm.decontamination import LeakParams, drop_contaminated, find_leaks
 from shelfcast.workspace import shared_root
+from tests.comparison import read_csv_folder
 from tests.llm.corpus import documents_of, final_plan, in_order, prose, table_rows
 
 ITEMS = "item_id BIGINT, question STRING, answer STRING"
@@ -75,7 +77,8 @@ def test_what_counts_as_a_leak(spark, params):
 def test_more_groups_of_items_give_the_same_scores_without_copying_the_corpus(spark):
     openings = [prose(12, "opening") * (number % 3 == 0) for number in range(30)]
     items = [(number, f"{opening} {prose(30, number)}", prose(8, -number)) for number, opening in enumerate(openings)]
-    texts = [f"{prose(10_000, (n, 0))} {items[n][1]} {prose(200, (n, 1))} {items[n + 15][1]}" for n in range(15)]
+    most = [question.rsplit(" ", 4)[0] for _, question, _ in items]
+    texts = [f"{prose(10_000, (n, 0))} {most[n]} {prose(200, (n, 1))} {most[n + 15]}" for n in range(15)]
     docs, items = documents_of(spark, [*texts, texts[0]]), spark.createDataFrame(items, ITEMS)
     together = in_order(find_leaks(docs, items))
     assert all([leak.bm25_share < 1 for leak in row.leaks] == [True, True] for row in together)
@@ -113,3 +116,49 @@ def test_a_document_that_holds_a_whole_benchmark_gives_every_item(spark):
     docs = documents_of(spark, ["\n".join(f"{question} {answer}" for _, question, answer in items)])
     leaks = find_leaks(docs, spark.createDataFrame(items, ITEMS)).first().leaks
     assert [(leak.item_id, leak.question_overlap) for leak in leaks] == [(number, 1) for number in range(1500)]
+
+
+def test_a_question_is_found_without_its_long_answer(spark):
+    items = [(number, prose(15, ("question", number)), prose(48, ("answer", number))) for number in range(50)]
+    docs = documents_of(spark, [f"{prose(7 * n, n)} {question} {prose(80, -n)}" for n, question, _ in items])
+    found = in_order(find_leaks(docs, spark.createDataFrame(items, ITEMS)))
+    assert [[leak.item_id for leak in row.leaks] for row in found] == [[number] for number in range(50)]
+
+
+def plain_leaks(texts, items):
+    """The rule applied to every document and item, without any retrieval."""
+    parted = [(key, [re.findall("[a-z]+", part) for part in parts]) for key, *parts in items]
+    for number, text in enumerate(texts):
+        spaced = f" {' '.join(re.findall('[a-z]+', text))} "
+        for key, parts in parted:
+            counts = []
+            for words in parts:
+                size = min(5, len(words))
+                starts = (at for at in range(len(words) - size + 1) if f" {' '.join(words[at : at + size])} " in spaced)
+                counts.append(len({at + offset for at in starts for offset in range(size)}))
+            enough = [2 * count >= len(words) for count, words in zip(counts, parts)]
+            if all(enough) or any(ok and count >= 13 for ok, count in zip(enough, counts)):
+                yield number, key
+
+
+def test_recall_against_checking_every_document_and_item(spark):
+    draw, texts = random.Random(0), []
+    items = [(n, prose(draw.randint(6, 120), (n, "q")), prose(draw.randint(0, 70), (n, "a"))) for n in range(60)]
+    for number in range(400):
+        _, question, answer = draw.choice(items)
+        words, edit_rate = draw.choice([question, answer, f"{question} {answer}"]).split(), draw.choice([0, 0.05, 0.15])
+        copied = ["edited" if draw.random() < edit_rate else word for word in words[draw.randint(0, len(words) // 2) :]]
+        texts.append(" ".join([prose(draw.randint(0, 90), number), *copied, prose(40, -number)]))
+    rows = find_leaks(documents_of(spark, texts), spark.createDataFrame(items, ITEMS)).collect()
+    found, expected = {(row.doc_id, leak.item_id) for row in rows for leak in row.leaks}, set(plain_leaks(texts, items))
+    assert 200 < len(expected) < 400 and found == expected
+
+
+def test_the_query_lists_all_items_breaks_ties_by_id_and_reports_the_short_ones(spark, tmp_path, out_dir):
+    items = [(9, prose(30, 9)), (4, prose(30, 4)), (7, "Too short."), (8, None)]
+    spark.createDataFrame(items, "item_id BIGINT, text STRING").write.parquet(f"{tmp_path}/benchmark.parquet")
+    documents_of(spark, [f"{items[0][1]} {items[1][1]}", "Too short."]).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = in_order(queries.benchmark_contamination(spark, str(tmp_path), out_dir))
+    assert [(row.contaminated, row.item_id, row.item_ids) for row in rows] == [(True, 4, [4, 9]), (False, None, [])]
+    unchecked = read_csv_folder(f"{out_dir}/reports/unchecked_items")
+    assert sorted((row["item_id"], row["n_words"]) for row in unchecked) == [("7", "2"), ("8", "0")]
