@@ -6,7 +6,7 @@ applied within each row, so neither scanning nor redacting shuffles anything.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -15,16 +15,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.model_files import load_fields, save_fields
+from shelfcast.workspace import new_folder
 
 THRESHOLD = 0.5
 REDACTED = "<REDACTED>"
 NEIGHBOUR_CHARS = 48
 
-_KEY_BLOCK = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?"
+# A private key runs from its BEGIN line to its END line across any headers, escapes and quoting, provided that
+# a long run of base64 follows soon. One that was cut short ends with its last long run.
+_KEY_BEGIN, _KEY_END = (rf"-----{word} [A-Z0-9 ]{{0,20}}PRIVATE KEY(?: BLOCK)?-----" for word in ("BEGIN", "END"))
+_BEFORE_DASHES = r"(?:[^-]|-(?!----))"
+_LINE_BREAK = r"""(?:[\s"',>#]|\\++[nrt]|\+(?=\s))*+"""
+_WHOLE_KEY = rf"(?={_BEFORE_DASHES}{{0,300}}?[A-Za-z0-9+/\\]{{40}}){_BEFORE_DASHES}*+{_KEY_END}"
+_CUT_KEY = rf"(?:{_LINE_BREAK}[\w-]++: [^\n\\]*+)*+(?:{_LINE_BREAK}(?:[A-Za-z0-9+/=]|\\/){{32,}}+)++"
+_OUTSIDE_KEY = "(?!-----BEGIN )"
 _URL_PASSWORD = r"(?<=:)(?<=://[\w.%-]{1,40}:)[^\s/@:]{3,}+(?=@)"
-_ASSIGNED_VALUE = r"""(?<=[=:] {0,2}["']?)(?![=:]|//)[^\s"',;&]{6,}+"""
-_LONG_TOKEN = r"(?=[\w+/-]{16})(?=[\w+/-]*?(?:\d|[a-z][A-Z]|[A-Z]{20}))[\w+/-]++(?:\.[\w-]{8,}+){0,2}={0,2}"
-CANDIDATE = rf"(?<![\w+/-])(?:{_KEY_BLOCK}|{_URL_PASSWORD}|{_ASSIGNED_VALUE}|{_LONG_TOKEN})"
+# A value that is itself a URL with a password, or an assignment to a credential, is left for the inner value to match.
+_NESTED = r"[\w+.:-]{1,40}://[\w.%-]{1,40}:[^\s/@:]{3,}+@|[\w-]{0,40}(?i:token|secret|password|key)=[^\s=]"
+_VALUE_STARTS = r"""(?:(?<=[=:] {0,2}["']?)|(?<=password is )(?=\S{0,40}\d))"""
+_ASSIGNED_VALUE = rf"""{_VALUE_STARTS}(?![=:]|//|{_NESTED})(?:{_OUTSIDE_KEY}[^\s"',;&]){{6,}}+"""
+_LOOKS_RANDOM = r"(?=[\w+/-]{16})(?=[\w+/-]*?(?:\d|[a-z][A-Z]|[A-Z]{20}))"
+_LONG_TOKEN = rf"{_LOOKS_RANDOM}(?:{_OUTSIDE_KEY}[\w+/-])++(?:\.[\w-]{{8,}}+){{0,2}}={{0,2}}"
+CANDIDATE = rf"{_KEY_BEGIN}(?:{_WHOLE_KEY}|{_CUT_KEY})|(?<![\w+/-])(?:{_URL_PASSWORD}|{_ASSIGNED_VALUE}|{_LONG_TOKEN})"
 
 # Words that identifiers, paths and placeholders are made of, and random strings are not.
 DICTIONARY = tuple(
@@ -38,7 +50,9 @@ DICTIONARY = tuple(
     """.split()
 )
 # Words that name a credential, name something harmless that looks like one, or disown the value beside them.
-_SECRET_WORDS = "secret|token|passw|pwd|credential|auth|bearer|api.?key|access.?key|private.?key|signing.?key"
+_SECRET_WORDS = (
+    "secret|token|passw|pwd|credential|auth|bearer|authorization: basic|api.?key|access.?key|private.?key|signing.?key"
+)
 _HARMLESS_WORDS = r"sha|md5|hash|digest|checksum|commit|revision|etag|uuid|integrity|version|public|(?:\b|_)id\b"
 _DISOWNING_WORDS = "example|sample|dummy|fake|placeholder"
 # The publicly documented beginnings of keys and tokens of widely used services.
@@ -68,6 +82,7 @@ def _features(finding: Column, dictionary: Sequence[str]) -> Column:
         "separator_share": share(F.regexp_count(candidate, F.lit("[^A-Za-z0-9]"))),
         "dictionary_coverage": share(length - F.length(F.regexp_replace(F.lower(candidate), known_words, ""))),
         "issued_prefix": candidate.rlike(_ISSUED_PREFIXES),
+        "key_block": candidate.startswith("-----BEGIN"),
         "settings_path": path.rlike(_SETTINGS_PATHS),
         "throwaway_path": path.rlike(_THROWAWAY_PATHS),
         "named_as_secret": names_it(_SECRET_WORDS) | (before.contains("://") & after.startswith("@")),
@@ -86,17 +101,21 @@ def training_vectors(findings: DataFrame, dictionary: Sequence[str], max_finding
     return sample.select(array_to_vector(_features(F.col("finding"), dictionary)).alias("features"), "label")
 
 
-def forest_sql(forest: RandomForestRegressionModel) -> str:
-    """The mean of a forest's trees as a SQL expression over an array ``x``."""
+def forest_sql(spark: SparkSession, forest: RandomForestRegressionModel) -> str:
+    """The mean of a forest's trees as a SQL expression over an array ``x``, read from the nodes that MLlib saves."""
+    folder = new_folder(spark, "forest")
+    forest.save(folder)
+    saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    nodes = {(node.treeID, node.id): node for node in saved.collect()}
 
-    def branch(lines: Iterator[str]) -> str:
-        words = next(lines).rstrip(")").split()
-        if words[0] == "Predict:":
-            return f"{words[1]}D"
-        return f"IF(x[{words[2]}] <= {words[4]}D, {branch(lines)}, {branch(lines)})"
+    def branch(tree: int, number: int) -> str:
+        node = nodes[tree, number]
+        if node.leftChild < 0:
+            return f"{node.prediction}D"
+        goes_left = f"x[{node.split.featureIndex}] <= {node.split.leftCategoriesOrThreshold[0]}D"
+        return f"IF({goes_left}, {branch(tree, node.leftChild)}, {branch(tree, node.rightChild)})"
 
-    lines = iter(re.findall(r"(?:If \(feature|Predict:) .*", forest.toDebugString))
-    return f"({' + '.join(branch(lines) for _ in range(forest.getNumTrees))}) / {forest.getNumTrees}"
+    return f"({' + '.join(branch(tree, 0) for tree in range(forest.getNumTrees))}) / {forest.getNumTrees}"
 
 
 def _joined(left: Column, right: Column) -> Column:
@@ -137,7 +156,8 @@ class SecretScanner:
         vectors = training_vectors(findings, dictionary, max_findings).persist()
         # On labels of 0 and 1, variance ranks splits as Gini impurity does, and a leaf holds a probability.
         forest = RandomForestRegressor(numTrees=n_trees, maxDepth=max_depth, minInstancesPerNode=3, seed=0)
-        sql = "1D" if vectors.isEmpty() else forest_sql(forest.setFeatureSubsetStrategy("0.5").fit(vectors))
+        forest.setFeatureSubsetStrategy("0.5")
+        sql = "1D" if vectors.isEmpty() else forest_sql(findings.sparkSession, forest.fit(vectors))
         vectors.unpersist()
         return cls(sql, tuple(dictionary))
 
@@ -179,6 +199,7 @@ class SecretScanner:
 
         ``doc_id`` and ``start``, in characters from 0, locate it. ``path`` names the column that says where
         a text came from; null is no path. Null and empty texts give no rows, and repeated rows repeat theirs.
+        Other columns are ignored, and an empty table gives no rows.
         """
         steps = F.transform("findings", lambda finding: F.length(finding["gap"]) + F.length(finding["candidate"]))
         located = self._scored(docs, path).withColumn("ends", _running_totals(steps))

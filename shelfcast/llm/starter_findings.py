@@ -20,6 +20,11 @@ _ENDINGS = ["", '"', '",', "' and then", " for the account", ";"]
 _DISCLAIMERS = ['"  # example only', '" (dummy value)', " is a placeholder"]
 _ISSUERS = "AIza ghp_ gho_ github_pat_ glpat- xoxb- sk_live_ sk- eyJ".split()
 _PLACEHOLDERS = "YOUR_API_KEY_HERE <your-token> ${SECRET} changeme password os.environ[ get_token() <REDACTED>".split()
+_KEY_OPENINGS = [
+    "-----BEGIN PRIVATE KEY-----",
+    "-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\n",
+    "-----BEGIN PGP PRIVATE KEY BLOCK-----\nVersion: 2\n",
+]
 _SETTINGS_PATHS = [".env", "config/settings.yml", "deploy/values.yaml"]
 _THROWAWAY_PATHS = ["tests/test_login.py", "docs/setup.md", "package-lock.json"]
 _OTHER_PATHS = ["", "", "web", "src/app.py"]
@@ -66,7 +71,10 @@ def starter_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
                 "issued",
                 *[F.concat(_one_of("issuer", *_ISSUERS), mixed)] * 4,
                 F.concat(F.lit("AKIA"), F.upper(F.left(mixed, F.lit(16)))),
-                F.concat(F.lit("-----BEGIN PRIVATE KEY-----\n"), F.repeat(mixed, 20)),
+            ),
+            "key_block": F.concat(
+                _one_of("opening", *_KEY_OPENINGS),
+                F.repeat(F.concat(_one_of("break", "\n", "\\n", "\n    "), mixed), 1 + _draw("lines", 20)),
             ),
             "password": _one_of(
                 "password",
@@ -101,6 +109,8 @@ def starter_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
         ("issued", "as_secret", "ending", "any_path", 1),
         ("issued", "as_other", "ending", "any_path", 1),
         ("issued", "prose", "ending", "any_path", 1),
+        ("key_block", "prose", "ending", "any_path", 1),
+        ("key_block", "as_harmless", "disclaimer", "any_path", 1),
         ("random", "as_harmless", "ending", "any_path", 0),
         ("random", "prose", "ending", "any_path", 0),
         ("random", "as_other", "ending", "throwaway_path", 0),
