@@ -3,6 +3,7 @@
 Prose of one language costs a steady number of tokens under a public vocabulary. Markup, shouting,
 mojibake and filler cost more or fewer, fall back to raw bytes, or use the same few tokens over and
 over. A document is rejected when a measure leaves the band that is usual for its language and script.
+The fewer documents a language has, the closer its band stays to a stated one, so stray junk cannot set its own.
 """
 
 import base64
@@ -17,23 +18,31 @@ import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.llm.plain_prose import PLAIN_PROSE
 from shelfcast.llm.text import Kernel, as_list, map_texts, ranges, remembering, starts_run, struct_of
 from shelfcast.llm.text_stats import SYMBOLS, TextStats
 from shelfcast.llm.vocabularies import share_vocabulary
-from shelfcast.operators.frames import broadcast_if_small
+from shelfcast.operators.frames import broadcast_if_small, literal_table
 from shelfcast.workspace import checkpointed
 
 BASE_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 MEASURES = ["chars_per_token", "fallback_share", "token_entropy"]
 # Entropy is averaged over stretches of this many tokens, so that it does not rise with a text's length.
 ENTROPY_TOKENS = 128
+NO_LETTERS = "none"
+# A stated band, from the least and the greatest value that a script's ``PLAIN_PROSE`` has.
+STATED_BANDS = {
+    "chars_per_token": lambda least, greatest: (0.8 * least, 1.6 * greatest),
+    "fallback_share": lambda least, greatest: (0 * least, greatest + 0.15),
+    "token_entropy": lambda least, greatest: (0.75 * least, greatest + 1),
+}
 
 # The first bytes that the letters of each script have in UTF-8.
 _SCRIPTS = {
-    "none": [],
+    NO_LETTERS: [],
     "latin": [*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC3, 0xCA)],
     "greek": [0xCE, 0xCF],
     "cyrillic": [*range(0xD0, 0xD5)],
@@ -41,6 +50,7 @@ _SCRIPTS = {
     "hebrew": [0xD7],
     "arabic": [*range(0xD8, 0xDC)],
     "indic_or_thai": [0xE0],
+    "georgian_to_khmer": [0xE1],
     "han_or_kana": [*range(0xE3, 0xEA)],
     "hangul": [*range(0xEA, 0xEE)],
 }
@@ -56,7 +66,9 @@ class QualityRules:
     """What a document must meet.
 
     A band reaches ``spreads`` interquartile ranges from the median, and at least the measure's margin,
-    so that a uniform corpus does not reject ordinary variation.
+    so that a uniform corpus does not reject ordinary variation. It is then drawn towards the stated band of its
+    script, which counts as ``stated_documents``. A group's first document counts for nothing, so one that is alone
+    meets the stated band itself.
     """
 
     min_words: int = 50
@@ -65,6 +77,7 @@ class QualityRules:
     chars_per_token_margin: float = 0.3
     fallback_share_margin: float = 0.1
     token_entropy_margin: float = 0.07
+    stated_documents: float = 4.0
 
 
 def _word_encoder(path: str, content: bytes) -> tuple[Callable[[str], list[int]], np.ndarray]:
@@ -149,8 +162,22 @@ def _base_failed(rules: QualityRules) -> Column:
     return (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
 
 
-def fit_bands(measured: DataFrame, n_vocabularies: int, rules: QualityRules = QualityRules()) -> DataFrame:
-    """For each ``script`` and ``lang``, a ``<measure>_band`` of ``low`` and ``high`` per vocabulary.
+def stated_bands(spark: SparkSession, vocabulary_paths: Sequence[str]) -> DataFrame:
+    """For each ``script``, the ``<measure>_stated`` of ``low`` and ``high`` per vocabulary, whatever the corpus."""
+    sentences = [(None, sentence, script) for script, own in PLAIN_PROSE.items() for sentence in own]
+    measured = measure_texts(literal_table(spark, sentences, "doc_id INT, text STRING, lang STRING"), vocabulary_paths)
+
+    def band(name: str, vocabulary: int) -> Column:
+        low, high = STATED_BANDS[name](F.min(F.col(name)[vocabulary]), F.max(F.col(name)[vocabulary]))
+        return F.struct(low.alias("low"), high.alias("high"))
+
+    vocabularies = range(len(vocabulary_paths))
+    bands = (F.array(*(band(name, each) for each in vocabularies)).alias(f"{name}_stated") for name in MEASURES)
+    return measured.groupBy(F.col("lang").alias("script")).agg(*bands)
+
+
+def fit_bands(measured: DataFrame, vocabulary_paths: Sequence[str], rules: QualityRules = QualityRules()) -> DataFrame:
+    """For each ``script`` with letters and each ``lang``, a ``<measure>_band`` of ``low`` and ``high`` per vocabulary.
 
     The row with a null ``lang`` covers its whole script. All documents that pass the base rules count,
     copies once. Measures are rounded to three decimals, so an exact quartile needs only a small histogram.
@@ -159,29 +186,33 @@ def fit_bands(measured: DataFrame, n_vocabularies: int, rules: QualityRules = Qu
     grouped = passed.withColumn("lang", F.explode(F.array_distinct(F.array("lang", F.lit(None)))))
 
     def quartiles(name: str) -> Column:
-        values = (F.rint(F.col(name)[index] * 1000) / 1000 for index in range(n_vocabularies))
+        values = (F.rint(F.col(name)[index] * 1000) / 1000 for index in range(len(vocabulary_paths)))
         return F.array(*(F.percentile(value, [0.25, 0.5, 0.75]) for value in values)).alias(name)
 
+    trust = (F.col("count") - 1) / (F.col("count") - 1 + rules.stated_documents)
+
     def bands(name: str) -> Column:
-        def band(quartile: Column) -> Column:
+        def band(quartile: Column, stated: Column) -> Column:
             reach = F.greatest(rules.spreads * (quartile[2] - quartile[0]), F.lit(getattr(rules, f"{name}_margin")))
-            return F.struct((quartile[1] - reach).alias("low"), (quartile[1] + reach).alias("high"))
+            own = {"low": quartile[1] - reach, "high": quartile[1] + reach}
+            return F.struct(*((trust * edge + (1 - trust) * stated[side]).alias(side) for side, edge in own.items()))
 
-        return F.transform(name, band).alias(f"{name}_band")
+        return F.zip_with(name, f"{name}_stated", band).alias(f"{name}_band")
 
-    spreads = grouped.groupBy("script", "lang").agg(*map(quartiles, MEASURES))
-    return spreads.select("script", "lang", *map(bands, MEASURES))
+    spreads = grouped.groupBy("script", "lang").agg(F.count("*").alias("count"), *map(quartiles, MEASURES))
+    stated = F.broadcast(stated_bands(measured.sparkSession, vocabulary_paths))
+    return spreads.join(stated, "script").select("script", "lang", *map(bands, MEASURES))
 
 
 def apply_rules(docs: DataFrame, vocabulary_paths: Sequence[str], rules: QualityRules = QualityRules()) -> DataFrame:
     """The columns of ``measure_texts``, with ``base_failed``, the measures ``out_of_band`` and the verdict ``kept``.
 
-    Texts that are short, null or mostly repetition fail the base rules. The others are kept if every
-    measure lies in its band under every vocabulary. A row without a ``lang`` is held to the band of its
-    script. Repeated rows stay repeated.
+    Texts that are short, null or mostly repetition fail the base rules. The others are kept if they have
+    letters and every measure lies in its band under every vocabulary. A row without a ``lang`` is held to the band
+    of its script. Repeated rows stay repeated, other columns are ignored, and an empty table gives no rows.
     """
     measured = checkpointed(measure_texts(docs, vocabulary_paths))
-    bands = checkpointed(fit_bands(measured, len(vocabulary_paths), rules))
+    bands = checkpointed(fit_bands(measured, vocabulary_paths, rules))
     bands = broadcast_if_small(bands.withColumnsRenamed({"script": "band_script", "lang": "band_lang"}))
     same_group = (F.col("script") == F.col("band_script")) & F.col("lang").eqNullSafe(F.col("band_lang"))
 
@@ -194,4 +225,5 @@ def apply_rules(docs: DataFrame, vocabulary_paths: Sequence[str], rules: Quality
         _base_failed(rules).alias("base_failed"),
         F.array_compact(F.array(*map(name_if_outside, MEASURES))).alias("out_of_band"),
     )
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("out_of_band") == 0))
+    usual = (F.col("script") != NO_LETTERS) & (F.size("out_of_band") == 0)
+    return judged.withColumn("kept", ~F.col("base_failed") & usual)

@@ -1,14 +1,18 @@
 """Quality rules: exact counts, fertility against the tokenizer's library, and bands per language."""
 
 import math
+import random
+import string
 from collections import Counter
 from statistics import mean
 
+import numpy as np
 import pytest
 import sentencepiece
 
 from shelfcast.llm import queries
-from shelfcast.llm.fertility import BASE_COUNTS, ENTROPY_TOKENS, apply_rules, measure_texts
+from shelfcast.llm.fertility import BASE_COUNTS, ENTROPY_TOKENS, MEASURES, STATED_BANDS, apply_rules, measure_texts
+from shelfcast.llm.plain_prose import PLAIN_PROSE
 from shelfcast.llm.vocabularies import vocabulary_path
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents_of, in_order, prose, run_sql, table_rows, words_of
@@ -70,3 +74,38 @@ def test_each_language_has_its_own_band_and_copies_do_not_move_it(spark, paths):
     assert [row.kept for row in rows] == [True] * 31 + [False] * 62
     assert (rows[0].script, rows[20].script) == ("latin", "greek")
     assert "fallback_share" in rows[32].out_of_band and "token_entropy" in rows[33].out_of_band
+
+
+def test_lone_junk_sets_no_band_and_every_verdict_equals_a_plain_one(spark, small_dir, paths):
+    def junk(letters):
+        """Gibberish made up for the test."""
+        draw = random.Random(0)
+        return " ".join("".join(draw.choices(letters, k=draw.randint(2, 9))) for _ in range(200))
+
+    welsh = (
+        "Roedd y pentref yn dawel iawn y bore hwnnw, ac roedd niwl yn gorwedd dros y caeau. Cerddodd y ffermwr i lawr "
+        "at yr afon gyda'i gi i chwilio am ddefaid oedd wedi crwydro yn ystod y nos. Pan gyrhaeddodd y bont, gwelodd "
+        "fod y plant eisoes yn aros am fws yr ysgol, a chododd ei law arnynt cyn troi tuag adref i gael brecwast."
+    )
+    hebrew_letters = list(map(chr, range(0x5D0, 0x5EB)))
+    lone = [(junk(string.digits), "en"), (junk(hebrew_letters), "he"), (junk(string.ascii_lowercase), "sw")]
+    usual = [(row["text"], row["lang"]) for row in table_rows(small_dir, "documents")]
+    samples = [(sentence, "sample") for sentences in PLAIN_PROSE.values() for sentence in sentences]
+    texts, langs = zip(*lone, (welsh, "cy"), *usual, *samples)
+    rows = in_order(apply_rules(documents_of(spark, texts, lang=langs), paths))
+    assert [(row.base_failed, row.kept) for row in rows[:4]] == [(False, False)] * 3 + [(False, True)]
+    assert [row.script for row in rows[-len(samples) :]] == [name for name, own in PLAIN_PROSE.items() for _ in own]
+
+    def inside(row, name, margin):
+        peers = {texts[each.doc_id]: each for each in rows if (each.script, each.lang) == (row.script, row.lang)}
+        values = np.round([each[name] for each in peers.values() if not each.base_failed], 3)
+        low, median, high = np.quantile(values, [0.25, 0.5, 0.75], axis=0)
+        reach, trust = np.maximum(3.5 * (high - low), margin), (len(values) - 1) / (len(values) + 3)
+        plain = np.array([each[name] for each in rows if (each.script, each.lang) == (row.script, "sample")])
+        stated = np.array(STATED_BANDS[name](plain.min(axis=0), plain.max(axis=0)))
+        least, greatest = trust * np.array([median - reach, median + reach]) + (1 - trust) * stated
+        return ((least <= row[name]) & (row[name] <= greatest)).all()
+
+    for row in rows:
+        in_bands = (inside(row, name, margin) for name, margin in zip(MEASURES, (0.3, 0.1, 0.07)))
+        assert row.kept == (not row.base_failed and row.script != "none" and all(in_bands))
