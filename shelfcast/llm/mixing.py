@@ -2,7 +2,7 @@
 
 Each document is repeated a Poisson number of times whose mean is its source's rate. The draw comes
 from a hash of the document, so it needs no state, no sort within a source, and a retried task
-repeats it exactly.
+repeats it exactly. The copies of a much repeated document are cut into runs, which many tasks make.
 """
 
 from collections.abc import Mapping
@@ -17,6 +17,8 @@ from shelfcast.operators.frames import broadcast_if_small
 from shelfcast.workspace import checkpointed
 
 _UNIFORM_BITS = 53
+# One task makes about this many copies of a document at most. Longer runs are cut, this many ways at a time.
+_RUN_COPIES, _FAN_OUT = 16, 1024
 
 
 def mixing_rates(
@@ -42,6 +44,11 @@ def mixing_rates(
     return sources.select("source", "size", share.alias("target_share"), rate.alias("rate"))
 
 
+def _reach(mean: float) -> float:
+    """How far from its mean a Poisson count can lie before its chance is lost in rounding."""
+    return 10 * np.sqrt(mean) + 20
+
+
 def poisson_quantiles(mean: float, shares: np.ndarray) -> np.ndarray:
     """The least counts whose cumulative Poisson probability exceeds each share.
 
@@ -49,8 +56,7 @@ def poisson_quantiles(mean: float, shares: np.ndarray) -> np.ndarray:
     """
     if not mean > 0:
         return np.zeros(len(shares), np.int64)
-    reach = 10 * np.sqrt(mean) + 20
-    counts = np.arange(max(int(mean - reach), 0), int(mean + reach))
+    counts = np.arange(max(int(mean - _reach(mean)), 0), int(mean + _reach(mean)))
     logarithms = np.cumsum(np.log(mean / np.maximum(counts, 1)))
     cumulative = np.cumsum(np.exp(logarithms - logarithms.max()))
     return counts[np.searchsorted(cumulative / cumulative[-1], shares, side="right")]
@@ -70,19 +76,43 @@ def _copies(rate: Column, draw: Column) -> Column:
     return invert(rate.cast("double"), F.shiftrightunsigned(draw, 64 - _UNIFORM_BITS) / float(1 << _UNIFORM_BITS))
 
 
+def _spread(runs: DataFrame, most_copies: float, length: int = _RUN_COPIES) -> DataFrame:
+    """Cut runs of copies, from ``first`` to before ``end``, down to ``length`` and deal them to all tasks."""
+    if length * _FAN_OUT < most_copies:
+        runs = _spread(runs, most_copies, length * _FAN_OUT)
+    firsts = F.when(F.col("end") > 0, F.sequence("first", F.col("end") - 1, F.lit(length)))
+    cut = runs.withColumn("first", F.explode(firsts)).withColumn("end", F.least("end", F.col("first") + length))
+    # Runs are far smaller than their copies, so Spark must not be left to merge these partitions.
+    return cut.repartition(int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "draw", "first")
+
+
+def copy_runs(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
+    """Each ``row`` with its ``draw`` and the copies, from ``first`` to before ``end``, that one task makes of it."""
+    identity = F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text"))
+    drawn = docs.select(F.struct("*").alias("row"), F.xxhash64(F.lit(seed), identity).alias("draw"))
+    bounds = F.lit(0).cast("bigint").alias("first"), _copies(F.col("rate"), F.col("draw")).alias("end")
+
+    def whole_runs(chosen: Column) -> DataFrame:
+        lookup = broadcast_if_small(rates.where(chosen).select("source", "rate"))
+        return drawn.join(lookup, F.col("row.source").eqNullSafe(F.col("source"))).select("row", "draw", *bounds)
+
+    runs, highest = whole_runs(F.col("rate") <= _RUN_COPIES), float(rates.agg(F.max("rate")).first()[0] or 0)
+    if highest > _RUN_COPIES:
+        runs = runs.union(_spread(whole_runs(F.col("rate") > _RUN_COPIES), highest + _reach(highest)))
+    return runs
+
+
 def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     """Repeat each row by its source's ``rate`` on average, and shuffle all copies across the cluster.
 
     Adds ``copy``, counted from 0, and ``shuffle_key``, which orders each partition and can order the whole;
-    input columns of these two names are replaced. Sources without a rate are left out. A row without an
-    id draws by its text, and repeated rows are each replicated.
+    input columns of these two names are replaced. Sources without a rate are left out, and an empty table gives
+    no rows. A row without an id draws by its text. Repeated rows are each replicated alike, so their copies tie
+    on ``shuffle_key`` and lie side by side; deduplicate first if they should not.
     """
-    identity = F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text"))
-    drawn = docs.select(F.struct("*").alias("row"), F.xxhash64(F.lit(seed), identity).alias("draw"))
-    same_source = F.col("row.source").eqNullSafe(F.col("source"))
-    rated = drawn.join(broadcast_if_small(rates.select("source", "rate")), same_source)
-    slots = F.array_repeat(F.lit(True), _copies(F.col("rate"), F.col("draw")).cast("int"))
-    copies = rated.select("row", "draw", F.posexplode(slots).alias("copy", "slot"))
-    row = F.col("row").withField("copy", F.col("copy")).withField("shuffle_key", F.xxhash64("draw", "copy"))
+    numbers = F.when(F.col("end") > 0, F.sequence("first", F.col("end") - 1))
+    copies = copy_runs(docs, rates, seed).select("row", "draw", F.explode(numbers).alias("copy"))
+    key = F.expr("xxhash64(draw, int(copy % 2147483648), nullif(copy div 2147483648, 0))")
+    row = F.col("row").withField("copy", F.col("copy")).withField("shuffle_key", key)
     keyed = copies.select(row.alias("row")).select("row.*")
     return keyed.repartition("shuffle_key").sortWithinPartitions("shuffle_key")

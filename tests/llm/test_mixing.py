@@ -6,9 +6,12 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
+import xxhash
+from pyspark.sql import functions as F
 
-from shelfcast.llm import queries
-from shelfcast.llm.mixing import mixing_rates, poisson_quantiles, replicate
+from shelfcast.llm import mixing, queries
+from shelfcast.llm.mixing import copy_runs, mixing_rates, poisson_quantiles, replicate
+from tests.llm.corpus import table_rows
 
 
 @pytest.fixture
@@ -59,3 +62,37 @@ def test_zero_and_negative_weights(docs):
     assert replicate(docs, mixing_rates(docs, {"absent": 1.0})).isEmpty()
     with pytest.raises(ValueError, match="negative"):
         mixing_rates(docs, {"web": -1})
+
+
+def test_the_query_equals_a_plain_draw_for_every_document(spark, small_dir):
+    def hashed(value, n_bytes, seed):
+        return xxhash.xxh64_intdigest(value.to_bytes(n_bytes, "little"), seed)
+
+    rows, sizes, expected = table_rows(small_dir, "documents"), Counter(), []
+    for row in rows:
+        sizes[row["source"]] += len(row["text"].encode()) + 1
+    for row in rows:
+        rate = sizes.total() / math.sqrt(sizes[row["source"]]) / sum(map(math.sqrt, sizes.values()))
+        draw = hashed(row["doc_id"], 8, hashed(0, 4, 42))
+        steps = accumulate(math.exp(-rate) * rate**count / math.factorial(count) for count in range(60))
+        copies = range(sum(step <= draw / 2**64 for step in steps))
+        expected += [(*row.values(), copy, hashed(copy, 4, hashed(draw, 8, 42))) for copy in copies]
+    found = [(*row[:-1], row.shuffle_key % 2**64) for row in queries.source_mixture(spark, small_dir).collect()]
+    assert sorted(found) == sorted(expected)
+
+
+def test_the_copies_of_a_tiny_heavy_source_are_made_by_many_tasks(spark, docs, monkeypatch):
+    monkeypatch.setattr(mixing, "_FAN_OUT", 8)
+    docs = docs.union(spark.sql("SELECT -1L, 'some text', 'tiny'"))
+    rates = mixing_rates(docs, {"tiny": 9, "web": 1})
+    runs = copy_runs(docs, rates).withColumn("task", F.spark_partition_id()).where("row.source = 'tiny'")
+    made = runs.groupBy("task").agg(F.expr("sum(end - first)"), F.expr("max(end - first)")).collect()
+    assert len(made) == 8 and all(1500 < total < 3500 and longest == 16 for _, total, longest in made)
+    copies = [row["copy"] for row in replicate(docs, rates).where("source = 'tiny'").collect()]
+    assert sorted(copies) == list(range(len(copies))) and len(copies) == pytest.approx(18_901, rel=0.03)
+
+
+def test_the_copies_of_repeated_rows_lie_side_by_side(docs):
+    twice = docs.where("doc_id < 50").union(docs.where("doc_id < 50"))
+    mixture = replicate(twice, mixing_rates(twice)).collect()
+    assert mixture and mixture[::2] == mixture[1::2]

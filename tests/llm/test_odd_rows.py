@@ -8,7 +8,7 @@ from shelfcast.llm.decontamination import drop_contaminated, find_leaks
 from shelfcast.llm.fertility import apply_rules
 from shelfcast.llm.mixing import mixing_rates, replicate
 from shelfcast.llm.quality import QualityModel
-from shelfcast.llm.secret_scan import SecretScanner
+from shelfcast.llm.secret_scan import REDACTED, SecretScanner
 from shelfcast.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from shelfcast.llm.substrings import remove_repeats
 from shelfcast.llm.token_counts import count_tokens
@@ -82,7 +82,15 @@ def test_filters_pass_rows_through_unchanged(docs, name):
 
 def test_mixing_passes_rows_through_and_replaces_only_its_own_columns(docs):
     mixture = replicate(docs.withColumn("copy", F.lit("old")), mixing_rates(docs, exponent=1, epochs=6))
-    assert mixture.dtypes == [*docs.dtypes, ("copy", "int"), ("shuffle_key", "bigint")]
+    assert mixture.dtypes == [*docs.dtypes, ("copy", "bigint"), ("shuffle_key", "bigint")]
     assert set(mixture.drop("copy", "shuffle_key").collect()) == set(docs.collect())
     empty = docs.where("doc_id < 0")
     assert replicate(empty, mixing_rates(empty)).collect() == []
+
+
+def test_findings_in_repeated_rows_with_clashing_columns(docs):
+    # A credential made up for the test.
+    leaky = docs.withColumn("text", F.concat("text", F.expr("if(doc_id = 3, ' pwd=Made9up1', '')")))
+    assert [row[:3] for row in SecretScanner("1D").scan(leaky).collect()] == [(3, len(ROWS[4][1]) + 5, "Made9up1")] * 3
+    redacted = SecretScanner("1D").redact(leaky).where("doc_id = 3").collect()
+    assert redacted == [(3, f"{ROWS[4][1]} pwd={REDACTED}", *ROWS[4][2:], *CLASHING)] * 3
