@@ -7,8 +7,7 @@ components, never add links, and move links towards each component's smallest no
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.sources.results import write_table
-from shelfcast.workspace import new_folder
+from shelfcast.sources.results import scratch_table
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
@@ -48,7 +47,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
 
     def stored(rows: DataFrame) -> DataFrame:
-        return write_table(rows.distinct(), new_folder(rows.sparkSession, "links"))
+        return scratch_table(rows.distinct(), "links")
 
     ordered = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
     links = stored(ordered.where(F.col("high") > F.col("low")))

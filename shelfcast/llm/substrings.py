@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.anchors import FIRST, PARTIAL, RepeatParams, shared_seeds
 from shelfcast.llm.text import WHITE_SPACE, as_bytes, chunks, ranges, starts_run, whole_text
-from shelfcast.sources.results import write_table
-from shelfcast.workspace import new_folder
+from shelfcast.sources.results import scratch_table
 
 _SIDES = ("before", "after")
 _IN_WORD = np.array([byte not in WHITE_SPACE for byte in range(256)])
@@ -130,10 +129,11 @@ def remove_repeats(docs: DataFrame, params: RepeatParams = RepeatParams()) -> Da
     Earlier is in a document with a smaller id, or further up in the same one. Returns ``doc_id``,
     ``n_words``, ``n_removed``, the maximal ``repeats`` as word ranges from ``start`` up to ``end``, and the
     ``text`` that is left. A null text is empty. Rows that share an id must be copies and come back once;
-    rows without an id have no place in the order, and are left out.
+    rows without an id have no place in the order, and are left out. Other columns are ignored, and an empty
+    table gives no rows.
     """
     named = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")).where(F.col("doc_id").isNotNull())
-    seeds, role = write_table(shared_seeds(named, params), new_folder(docs.sparkSession, "seeds")), F.col("role")
+    seeds, role = scratch_table(shared_seeds(named, params), "seeds"), F.col("role")
     docs = named.groupBy("doc_id").agg(F.max("text").alias("text"))
     extended = _extend(*(_with_flanks(docs, seeds.where(role == each), params) for each in (PARTIAL, FIRST)))
     findings = seeds.where(role != FIRST).unionByName(_unmatched_windows(extended, params), allowMissingColumns=True)

@@ -140,7 +140,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of every row, under a byte-level BPE ``tokenizer.json``.
 
     Nothing is added, padded or cut off, and the string of a special token counts as that one token.
-    A null or empty text has 0 of both. Repeated rows and null ids come back as they are. No shuffle.
+    A null or empty text has 0 of both. Repeated rows and null ids come back as they are, other columns are
+    ignored, and an empty table gives no rows. No shuffle.
     """
     tokenizer_file = share_vocabulary(docs.sparkSession, tokenizer_path)
     _check_supported(json.loads(tokenizer_file.value))

@@ -48,7 +48,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, key: st
     block, then the last in text order. Where none fits, ``rule`` is null and the verdict is ``default``.
 
     A URL that is null or lacks ``://`` has an empty host and path. Repeated pages come back once. Rules
-    without a host or verdict are ignored, and a null path is empty.
+    without a host or verdict are ignored, and a null path is empty. Other columns are ignored, and an empty
+    table gives no rows.
     """
     rules = rules.where((F.col("host") != "") & F.col("verdict").isNotNull()).fillna({"path": ""})
     sizes = rules.agg(F.collect_set(F.size(F.split("host", r"\."))), F.collect_set(F.length("path"))).first()

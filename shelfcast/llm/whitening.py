@@ -99,9 +99,9 @@ class Whitening:
 
     @classmethod
     def fit(cls, fit_list: FitList, n_components: int | None = None) -> "Whitening":
-        """Keep the first ``n_components``, or all. Those without variance are left out, so one vector or none gives none.
+        """Keep the first ``n_components``, or all. Those without variance are left out.
 
-        Components of equal variance are some orthonormal basis of their space.
+        So one vector, or none, gives no component. Those of equal variance are some basis of their space.
         """
         moments = Moments.of(fit_list.vectors, fit_list.count, fit_list.dimension)
         variances, components = eigenpairs(moments.covariance)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from shelfcast.llm import queries
 from shelfcast.llm.secret_scan import REDACTED
-from tests.llm.corpus import DOCUMENTS, table_rows
+from tests.llm.corpus import DOCUMENTS, prose, table_rows
 
 
 def test_each_stage_takes_effect(spark, medium_dir, out_dir):
@@ -39,3 +39,15 @@ def test_stages_take_null_rows_and_extra_columns(spark, small_dir, name, stage):
     docs = spark.createDataFrame([(1, None, None, None, None)], DOCUMENTS).withColumn("score", F.lit("extra"))
     rows = stage(spark, docs, small_dir).select(docs.columns).collect()
     assert set(rows) <= set(docs.collect()) and (len(rows) == 1 or stage is corpus_pipeline.mix_sources)
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_stages_take_long_texts_repeats_empty_tables_and_no_lengths(spark, small_dir, name, stage):
+    rows = [(1, prose(150_000, 1), "web"), *[(2, prose(60, 2), "web")] * 3]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, source STRING").coalesce(2)
+    kept = sorted(stage(spark, docs, small_dir).select(docs.columns).collect())
+    if stage is corpus_pipeline.mix_sources:
+        assert set(kept) <= set(rows) and kept.count(rows[1]) % 3 == 0
+    else:
+        assert kept == (rows[:2] if stage is corpus_pipeline.remove_near_duplicates else rows)
+    assert stage(spark, docs.where("doc_id < 0"), small_dir).collect() == []
