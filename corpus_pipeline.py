@@ -2,6 +2,7 @@
 
 Each stage takes a session, the documents that the stage before kept and the folder of input tables.
 Its result is written as Parquet and read again, so a lost executor never repeats an earlier stage.
+Every stage reads whole texts of any length, passes further columns through, and gives no rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,32 +19,48 @@ from shelfcast.workspace import new_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labelled documents calls toxic. A null text is empty."""
+    """Drop the documents that a model of the folder's labelled documents calls toxic.
+
+    A null text is empty, repeated rows share their fate, and an empty table gives no rows.
+    """
     return queries.toxicity_model(spark, sf_dir).drop_toxic(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group whose fingerprints of 3-word shingles link at 2 bits or fewer.
 
-    Texts without words form one group, a repeated row stays once, and rows without an id go.
+    Texts without words form one group, a repeated row stays once, rows without an id go, and an empty
+    table gives no rows.
     """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark. Null and empty texts stay."""
+    """Drop the documents that hold an item of the folder's benchmark.
+
+    Null and empty texts stay, repeated rows share their fate, and an empty table gives no rows.
+    """
     return drop_contaminated(docs, queries.benchmark_items(spark, sf_dir))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials with a marker, and recount ``n_chars`` where there is one. Every row stays."""
-    redacted = SecretScanner.fit(starter_findings(spark)).redact(docs, path="source")
+    """Replace credentials with a marker, and recount ``n_chars`` where there is one.
+
+    Every row stays, repeated or not. A null text stays null, and an empty table gives no rows.
+    """
+    redacted = SecretScanner.fit(starter_findings(spark)).redact(docs, "source" if "source" in docs.columns else None)
+    if "n_chars" not in docs.columns:
+        return redacted
     n_chars = F.when(F.col("text").contains(REDACTED), F.length("text")).otherwise(F.col("n_chars"))
     return redacted.withColumn("n_chars", n_chars)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and shuffle documents so that each source's share follows the square root of its size."""
+    """Repeat and shuffle documents so that each source's share follows the square root of its size.
+
+    Null is a source like any other, and a null text counts as empty. Repeated rows get the same copies, which lie
+    side by side. Columns named ``copy`` or ``shuffle_key`` are replaced, and an empty table gives no rows.
+    """
     return replicate(docs, mixing_rates(docs))
 
 
