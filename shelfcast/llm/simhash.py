@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.text import as_bytes, map_texts
 from shelfcast.llm.vantage_tree import ShardTree, close_pairs
+from shelfcast.operators.frames import broadcast_if_small
 from shelfcast.workspace import checkpointed
 
 _SAMPLE_PER_SHARD = 32
+# This many ids take about 100 MB as a hash table.
+_MAX_BROADCAST_IDS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -105,7 +108,8 @@ def near_duplicate_groups(docs: DataFrame, params: SimHashParams = SimHashParams
     """``doc_id``, its signed ``fingerprint`` and ``component_id``, the smallest id that links lead to.
 
     Null and empty texts have fingerprint 0 and link like any other. Repeated rows stay repeated; rows
-    that share an id must be copies. Rows without an id cannot be named, and are left out.
+    that share an id must be copies. Rows without an id cannot be named, and are left out. Other columns
+    are ignored, and an empty table gives no rows.
     """
 
     def fingerprints(texts: pa.Array) -> pa.Array:
@@ -120,7 +124,17 @@ def near_duplicate_groups(docs: DataFrame, params: SimHashParams = SimHashParams
 
 
 def drop_near_duplicates(docs: DataFrame, params: SimHashParams = SimHashParams()) -> DataFrame:
-    """One row, with all its columns, for the document with the smallest id in each group."""
-    groups = near_duplicate_groups(docs, params)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("first_id"))
-    return docs.dropDuplicates(["doc_id"]).join(first, docs["doc_id"] == first["first_id"], "left_semi")
+    """One row, with all its columns, for the document with the smallest id in each group.
+
+    Only the ids that go or repeat are joined to the documents, so no text is shuffled while they can be broadcast.
+    """
+    ids = near_duplicate_groups(docs, params).groupBy(F.col("doc_id").alias("id"))
+    fates = ids.agg(F.count("*").alias("n_rows"), F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays"))
+    exceptions = checkpointed(fates.where("n_rows > 1 OR NOT stays"))
+
+    def matched(chosen: DataFrame, how: str) -> DataFrame:
+        listed = broadcast_if_small(chosen.select("id"), _MAX_BROADCAST_IDS)
+        return docs.where(F.isnotnull("doc_id")).join(listed, docs["doc_id"] == listed["id"], how)
+
+    single, repeated = matched(exceptions, "left_anti"), exceptions.where("stays")
+    return single if repeated.isEmpty() else single.union(matched(repeated, "left_semi").dropDuplicates(["doc_id"]))
