@@ -1,4 +1,4 @@
-"""Cleaning, deduplicating and mixing text corpora for language-model training.
+"""Cleaning, deduplicating, mixing and sharding text corpora for language-model training.
 
 Operators take a DataFrame of documents with an integer ``doc_id`` and a ``text``. They read whole
 texts, treat a null text as empty, and return an empty result for an empty table. Those that report

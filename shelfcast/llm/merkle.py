@@ -95,7 +95,7 @@ class _Subtree:
 
 @dataclass(frozen=True)
 class _Tier:
-    """The levels of a forest that one round of superblocks covers. A full subtree stands over ``span`` leaves.
+    """The levels of a forest that one layer of superblocks covers. A full subtree stands over ``span`` leaves.
 
     A node is known by the ``position`` of its first leaf, and its tree by the ``start`` and ``size`` of its
     leaves. The subtrees that begin within one span make a superblock, so small trees share a task and a
