@@ -14,7 +14,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfcast.llm.text import MIXER, Words, chain_hashes, chunks, starts_run, struct_of
 
@@ -30,10 +29,11 @@ _TEXT_BYTES_PER_BUCKET = 16 << 20
 
 @dataclass(frozen=True)
 class RepeatParams:
-    """The shortest repeat that counts, and the length of an anchor, which changes the cost but not the result."""
+    """The shortest repeat that counts. The length of an anchor and a task's share of text change only the cost."""
 
     min_words: int = 20
     anchor_words: int = 8
+    text_bytes_per_task: int = 64 << 20
 
     def __post_init__(self) -> None:
         if not 1 <= self.anchor_words <= self.min_words:
@@ -112,12 +112,12 @@ def _judge_bucket(blocks: pa.Table) -> pa.Table:
     return pa.table({"doc_id": seeds["doc_id"][first], "role": seeds["role"][first], "seeds": lists})
 
 
-def shared_seeds(docs: DataFrame, params: RepeatParams) -> DataFrame:
+def shared_seeds(docs: DataFrame, n_bytes: int, params: RepeatParams) -> DataFrame:
     """``doc_id``, ``role`` and a list of ``seeds`` for the anchors that are shared; a document may have many rows.
 
     A seed's anchor begins at word ``position``, and its flanks reach from ``start`` up to ``end``.
+    ``n_bytes`` is the size of all texts, which the number of buckets follows.
     """
-    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = max(n_bytes // _TEXT_BYTES_PER_BUCKET, 8 * n_partitions)
 

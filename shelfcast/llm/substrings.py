@@ -8,7 +8,8 @@
    compared with each other, which makes the result exact.
 4. Each document's matched windows are merged into maximal repeats and cut out.
 
-The texts are shuffled once, by id, and steps 2 and 4 read that same shuffle.
+The texts are shuffled once, by id, into as many tasks as their size calls for, and steps 2 and 4 read that
+same shuffle. Only where ids repeat does an aggregate come before it, so that no task gets all copies of a row.
 """
 
 from collections.abc import Iterator
@@ -29,9 +30,16 @@ _CLEANED = "doc_id bigint, n_words bigint, n_removed bigint, repeats array<struc
 _REPEATS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
 
-def _by_document(rows: DataFrame, *lists: str) -> DataFrame:
+def _measure(docs: DataFrame) -> tuple[int, bool]:
+    """The bytes of all texts, and whether any id comes twice. Only ids and sizes are shuffled."""
+    ids = docs.groupBy("doc_id").agg(F.count("*").alias("n_rows"), F.sum(F.octet_length("text")).alias("n_bytes"))
+    return tuple(ids.agg(F.zeroifnull(F.sum("n_bytes")), F.count_if(F.col("n_rows") > 1) > 0).first())
+
+
+def _by_document(rows: DataFrame, n_tasks: int, *lists: str) -> DataFrame:
     """Unite each document's lists, which hold no more entries than it has words."""
-    return rows.repartition("doc_id").groupBy("doc_id").agg(*(F.flatten(F.collect_list(n)).alias(n) for n in lists))
+    united = (F.flatten(F.collect_list(name)).alias(name) for name in lists)
+    return rows.repartition(n_tasks, "doc_id").groupBy("doc_id").agg(*united)
 
 
 def _with_flanks(docs: DataFrame, seeds: DataFrame, params: RepeatParams) -> DataFrame:
@@ -41,7 +49,7 @@ def _with_flanks(docs: DataFrame, seeds: DataFrame, params: RepeatParams) -> Dat
         return F.slice("words", start + 1, count)
 
     position, all_words = F.col("position"), F.regexp_extract_all("text", F.lit(r"\S+"), 0)
-    holders = docs.join(_by_document(seeds, "seeds").hint("merge"), "doc_id").withColumn("words", all_words)
+    holders = docs.join(seeds.hint("merge"), "doc_id").withColumn("words", all_words)
     n_before, n_after = position - F.col("start"), F.col("end") - position - params.anchor_words
     return holders.select("doc_id", "words", F.inline_outer("seeds")).select(
         "doc_id",
@@ -133,9 +141,15 @@ def remove_repeats(docs: DataFrame, params: RepeatParams = RepeatParams()) -> Da
     table gives no rows.
     """
     named = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")).where(F.col("doc_id").isNotNull())
-    seeds, role = scratch_table(shared_seeds(named, params), "seeds"), F.col("role")
-    docs = named.groupBy("doc_id").agg(F.max("text").alias("text"))
-    extended = _extend(*(_with_flanks(docs, seeds.where(role == each), params) for each in (PARTIAL, FIRST)))
+    n_bytes, ids_repeat = _measure(named)
+    seeds, role = scratch_table(shared_seeds(named, n_bytes, params), "seeds"), F.col("role")
+
+    n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(-(-n_bytes // params.text_bytes_per_task), n_partitions)
+    distinct = named.groupBy("doc_id").agg(F.max("text").alias("text")) if ids_repeat else named
+    docs = distinct.repartition(n_tasks, "doc_id")
+    contested = (_by_document(seeds.where(role == each), n_tasks, "seeds") for each in (PARTIAL, FIRST))
+    extended = _extend(*(_with_flanks(docs, own, params) for own in contested))
     findings = seeds.where(role != FIRST).unionByName(_unmatched_windows(extended, params), allowMissingColumns=True)
-    judged = docs.join(_by_document(findings, "seeds", "new_windows").hint("merge"), "doc_id", "left")
+    judged = docs.join(_by_document(findings, n_tasks, "seeds", "new_windows").hint("merge"), "doc_id", "left")
     return judged.mapInArrow(partial(_cut_repeats, params.min_words), _CLEANED)
