@@ -127,14 +127,18 @@ def test_a_question_is_found_without_its_long_answer(spark):
 
 def plain_leaks(texts, items):
     """The rule applied to every document and item, without any retrieval."""
-    parted = [(key, [re.findall("[a-z]+", part) for part in parts]) for key, *parts in items]
-    for number, text in enumerate(texts):
-        spaced = f" {' '.join(re.findall('[a-z]+', text))} "
+
+    def plain_words(text):
+        return tuple(re.findall(r"[^\W_]+", (text or "").lower()))
+
+    parted = [(key, list(map(plain_words, parts))) for key, *parts in items]
+    for number, own in enumerate(map(plain_words, texts)):
+        runs = {own[at : at + size] for at in range(len(own)) for size in range(1, 6)}
         for key, parts in parted:
             counts = []
             for words in parts:
                 size = min(5, len(words))
-                starts = (at for at in range(len(words) - size + 1) if f" {' '.join(words[at : at + size])} " in spaced)
+                starts = (at for at in range(len(words) - size + 1) if words[at : at + size] in runs)
                 counts.append(len({at + offset for at in starts for offset in range(size)}))
             enough = [2 * count >= len(words) for count, words in zip(counts, parts)]
             if all(enough) or any(ok and count >= 13 for ok, count in zip(enough, counts)):
@@ -154,6 +158,14 @@ def test_recall_against_checking_every_document_and_item(spark):
     assert 200 < len(expected) < 400 and found == expected
 
 
+def test_the_query_finds_just_the_leaks_of_checking_every_sample_document_and_item(spark, medium_dir):
+    docs = table_rows(medium_dir, "documents")
+    items = queries.benchmark_items(spark, medium_dir).select("item_id", "question", "answer").collect()
+    expected = {(docs[number]["doc_id"], key) for number, key in plain_leaks([row["text"] for row in docs], items)}
+    rows = queries.benchmark_contamination(spark, medium_dir).collect()
+    assert expected and {(row.doc_id, key) for row in rows for key in row.item_ids} == expected
+
+
 def test_the_query_lists_all_items_breaks_ties_by_id_and_reports_the_short_ones(spark, tmp_path, out_dir):
     items = [(9, prose(30, 9)), (4, prose(30, 4)), (7, "Too short."), (8, None)]
     spark.createDataFrame(items, "item_id BIGINT, text STRING").write.parquet(f"{tmp_path}/benchmark.parquet")
