@@ -14,6 +14,8 @@ from shelfcast.operators.frames import grid, long_array
 _UNIFORM_BITS = 53
 # The halves of the matrix are dealt to more tasks after this many halvings.
 _HALVINGS_PER_STAGE = 5
+# One task draws for a part's receivers in turn, so more than this many are served in groups.
+_GROUP_SIZE = 256
 
 
 def _walk_tail(falling: tuple[Column, Column], rising: tuple[Column, Column], reach: Column, goal: Column) -> Column:
@@ -62,50 +64,83 @@ def hypergeometric(population: Column, marked: Column, drawn: Column, hashed: Co
     return let(let(F.greatest(F.least(peak, marked, drawn), marked + drawn - population), table_at), invert)
 
 
-def _total(counts: Column) -> Column:
-    return F.aggregate(counts, F.lit(0).cast("bigint"), lambda total, count: total + count)
+def _party(number: Column, count: Column) -> Column:
+    return F.struct(number.alias("id"), count.alias("count"))
 
 
-def _halves(seed: int) -> Column:
-    """The two halves of a part of the matrix, which share its ``counts`` as drawn.
+def _total(parties: Column) -> Column:
+    return F.aggregate(parties, F.lit(0).cast("bigint"), lambda total, party: total + party["count"])
 
-    A part is the senders from ``sender`` on, one for each of its ``supplies``.
+
+def _non_empty(parties: Column) -> Column:
+    return F.filter(parties, lambda party: party["count"] > 0)
+
+
+def _halves(seed: Column) -> Column:
+    """A part of the matrix, cut between its ``senders``. The halves share the counts of its ``receivers`` as drawn.
+
+    Each half lists only the receivers that get something from it.
     """
-    middle = F.expr("int((size(supplies) + 1) div 2)")
-    first_half, second_half = F.slice("supplies", 1, middle), F.slice("supplies", middle + 1, middle)
-    part = F.xxhash64(F.lit(seed), "sender", F.size("supplies"))
+    middle = F.expr("int((size(senders) + 1) div 2)")
+    first_half, second_half = F.slice("senders", 1, middle), F.slice("senders", middle + 1, middle)
+    part = F.xxhash64(seed, F.expr("senders[0].id"), F.size("senders"))
 
     def urn(left: Column, wanted: Column, taken: Column) -> Column:
         return F.struct(left.alias("left"), wanted.alias("wanted"), taken.alias("taken"))
 
-    def take(state: Column, count: Column) -> Column:
-        own = hypergeometric(state["left"], count, state["wanted"], F.xxhash64(part, F.size(state["taken"])))
+    def take(state: Column, receiver: Column) -> Column:
+        count = receiver["count"]
+        own = hypergeometric(state["left"], count, state["wanted"], F.xxhash64(part, receiver["id"]))
         return let(own, lambda n: urn(state["left"] - count, state["wanted"] - n, F.concat(state["taken"], F.array(n))))
 
-    def half(sender: Column, supplies: Column, counts: Column) -> Column:
-        return F.struct(sender.alias("sender"), supplies.alias("supplies"), counts.alias("counts"))
+    def half(senders: Column, counts: Column) -> Column:
+        receivers = _non_empty(F.zip_with("receivers.id", counts, _party))
+        return F.struct(senders.alias("senders"), receivers.alias("receivers"))
 
     def halves(taken: Column) -> Column:
-        rest = F.zip_with("counts", taken, lambda count, first: count - first)
-        both = F.array(half(F.col("sender"), first_half, taken), half(F.col("sender") + middle, second_half, rest))
-        return F.filter(both, lambda each: F.array_max(each["supplies"]) > 0)
+        rest = F.zip_with("receivers.count", taken, lambda count, first: count - first)
+        both = F.array(half(first_half, taken), half(second_half, rest))
+        return F.filter(both, lambda each: F.size(each["senders"]) > 0)
+
+    full = urn(_total(F.col("senders")), _total(first_half), F.array().cast("array<bigint>"))
+    return let(F.aggregate("receivers", full, take)["taken"], halves)
+
 
-    full = urn(_total(F.col("supplies")), _total(first_half), F.array().cast("array<bigint>"))
-    return let(F.aggregate("counts", full, take)["taken"], halves)
+def _split_groups(coarse: DataFrame, n_senders: int, demands: Sequence[int], seed: int) -> DataFrame:
+    """Share out what a ``coarse`` matrix sends to each group of receivers among the group's members.
+
+    A group gathers one count per sender. Its senders are halved again and again, and all halves of all
+    groups are drawn in parallel.
+    """
+    n_groups, most_tasks = max(-(-len(demands) // _GROUP_SIZE), 1), coarse.sparkSession.sparkContext.defaultParallelism
+    senders = F.sort_array(F.collect_list(_party(F.col("sender"), F.col("count"))))
+    groups = coarse.repartition(min(n_groups, most_tasks), "receiver").groupBy("receiver").agg(senders.alias("senders"))
+
+    first = F.col("receiver") * _GROUP_SIZE
+    members = F.transform(F.slice(long_array(demands), first + 1, _GROUP_SIZE), lambda n, at: _party(first + at, n))
+    parts = groups.select("senders", _non_empty(members).alias("receivers"))
+    halves = _halves(F.xxhash64(F.lit(seed), F.lit(len(demands))))
+    for halving in range((n_senders - 1).bit_length()):
+        if halving and halving % _HALVINGS_PER_STAGE == 0:
+            corner = F.expr("senders[0].id"), F.expr("receivers[0].id")
+            parts = parts.repartition(min(n_groups << halving, most_tasks), *corner)
+        parts = parts.select(F.inline(halves))
+    return parts.selectExpr("senders[0].id AS sender", "inline(receivers) AS (receiver, count)")
 
 
 def communication_matrix(spark: SparkSession, supplies: Sequence[int], demands: Sequence[int], seed: int) -> DataFrame:
-    """For each ``sender`` that has anything, the ``counts`` that it sends to every receiver.
+    """The ``count`` that goes from a ``sender`` to a ``receiver``, for every pair where it is not 0.
 
-    The rows add up to ``supplies`` and the columns to ``demands``, and each such matrix is as likely as a
-    uniform permutation makes it. The senders are halved again and again, and the halves are drawn in parallel.
+    The counts add up to ``supplies`` by sender and to ``demands`` by receiver, and each such matrix is as
+    likely as a uniform permutation makes it. The matrix is drawn for groups of receivers first. An empty
+    part is never split, so a large matrix costs by the rows it moves and not by its area.
     """
     if sum(supplies) != sum(demands):
         raise ValueError("Supplies and demands must have the same total.")
-    margins = {"supplies": long_array(supplies), "counts": long_array(demands)}
-    parts, halves = grid(spark, sender=[0]).withColumns(margins), _halves(seed)
-    for halving in range((len(supplies) - 1).bit_length()):
-        if halving and halving % _HALVINGS_PER_STAGE == 0:
-            parts = parts.repartition(min(1 << halving, spark.sparkContext.defaultParallelism), "sender")
-        parts = parts.select(F.inline(halves))
-    return parts.select("sender", "counts").where(F.array_max("counts") > 0)
+    if len(demands) > _GROUP_SIZE:
+        by_group = [sum(demands[first : first + _GROUP_SIZE]) for first in range(0, len(demands), _GROUP_SIZE)]
+        coarse = communication_matrix(spark, supplies, by_group, seed)
+    else:
+        offers = grid(spark, receiver=[0]).select("*", F.posexplode(long_array(supplies)).alias("sender", "count"))
+        coarse = offers.where(F.col("count") > 0)
+    return _split_groups(coarse, len(supplies), demands, seed)

@@ -56,7 +56,7 @@ def _permute_locally(docs: DataFrame, seed: int) -> DataFrame:
 
 def _routes(matrix: DataFrame, stretch_rows: int) -> DataFrame:
     """The ``first`` and ``last`` position that go to each ``block``, listed under every ``stretch`` that they touch."""
-    cells = matrix.select("sender", F.posexplode("counts").alias("block", "count")).where(F.col("count") > 0)
+    cells = matrix.withColumnRenamed("receiver", "block")
     sent = F.sum("count").over(Window.partitionBy("sender").orderBy("block"))
     runs = cells.withColumn("last", F.shiftleft(F.col("sender").cast("bigint"), ROW_BITS) + sent - 1)
     stretches = F.expr(f"sequence(first div {stretch_rows}, last div {stretch_rows})")
