@@ -1,4 +1,4 @@
-"""Tuning a regression model of one's choice, and forecasting with the winner."""
+"""Tuning and training a regression model of one's choice."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -9,18 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions import metrics
-from shelfcast.models.estimators import ForecastTask
+from shelfcast.models.estimators import ForecastTask, RegressionForecaster
 from shelfcast.models.ridge import RidgeRegression
 from shelfcast.models.validator import ParamMap, RollingOriginValidator
 from shelfcast.operators.horizons import FOLDS, at_origins, holdout, validation_folds
 from shelfcast.operators.readiness import READY, readiness_report
 from shelfcast.operators.runs import RUN
 from shelfcast.operators.series import SERIES_DAY
+from shelfcast.plans.boosting import panel_and_holdout
 from shelfcast.plans.inputs import Inputs
 from shelfcast.sources.results import write_csv, write_reports, write_table
 from shelfcast.workspace import checkpointed, in_parallel, new_folder
 
-__all__ = ["tuned_linear_forecast"]
+__all__ = ["tuned_linear_forecast", "train_regression_model"]
 
 
 def tuned_linear_forecast(
@@ -32,13 +33,15 @@ def tuned_linear_forecast(
     learner: Estimator | None = None,
     grid: Sequence[ParamMap] | None = None,
     folds: int = FOLDS,
+    save_model: bool = False,
 ) -> DataFrame:
     """Tune a ridge regression on the validation folds, refit the best and forecast the holdout recursively.
 
     Any other MLlib ``learner`` and its ``grid`` can take the place of the ridge and its ``penalties``. Every
     row shows the winning parameters and their ``mean_cv_wape``. Run again with the same ``out_dir``, the search
     makes only the fits that ``fold_scores`` lacks. Writes ``tuning_results``, best first, the run
-    ``tuned_forecasts``, its pooled accuracy and the series that cannot be forecast.
+    ``tuned_forecasts``, its pooled accuracy and the series that cannot be forecast. With ``save_model``, the
+    winner is kept as ``model``, for ``forecast_from_saved_model``.
     """
     if learner is None:
         learner = RidgeRegression()
@@ -54,8 +57,9 @@ def tuned_linear_forecast(
     best, types = ranking.where(F.col("rank") == 1).first(), dict(ranking.dtypes)
     winner = [F.lit(best[name]).cast(types[name]).alias(name) for name in (*validator.parameters, "mean_cv_wape")]
     run = F.lit(type(learner).__name__).alias("model"), F.lit(horizon.cutoff).cast("date").alias("cutoff")
-    forecasts = task.forecast(validator.best(ranking)).select(*run, *SERIES_DAY, "sales_pred", "sales", *winner)
-    saved = write_table(forecasts, f"{out_dir}/tuned_forecasts")
+    forecasts = task.forecast(validator.best(ranking), f"{out_dir}/model" if save_model else "")
+    columns = [*run, *SERIES_DAY, "sales_pred", "sales", *winner]
+    saved = write_table(forecasts.select(columns), f"{out_dir}/tuned_forecasts")
 
     statuses = readiness_report(at_origins(series, horizon))
     if not task.n_examples:
@@ -66,3 +70,24 @@ def tuned_linear_forecast(
         unforecastable_series=statuses.where(F.col("status") != READY),
     )
     return saved.drop(*RUN)
+
+
+def train_regression_model(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    penalty: float = 0.01,
+    learner: Estimator | None = None,
+) -> DataFrame:
+    """Train a ridge regression, save the ``model``, and forecast each holdout day one day ahead with the saved copy.
+
+    Any MLlib ``learner`` whose model can be saved may take the place of the ridge and its ``penalty``. The output
+    folder serves as the ``model_dir`` of ``forecast_from_saved_model``. A history without a complete row
+    raises ``ValueError`` and leaves an earlier model in place.
+    """
+    folder = f"{out_dir or new_folder(spark, 'regression_model')}/model"
+    series, horizon = panel_and_holdout(spark, data_dir)
+    ForecastTask.of(series, horizon).fit(learner or RidgeRegression(penalty)).save(folder)
+    scored = RegressionForecaster.load(spark, folder).one_day_ahead(series, horizon.cutoff)
+    return scored.select(*SERIES_DAY, "sales_pred", "sales")
