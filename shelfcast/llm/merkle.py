@@ -23,6 +23,7 @@ from shelfcast.workspace import checkpointed
 LEAF_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 HOLE = "*"
 
+_WELL_FORMED_STEP = rf"\A([0-9a-f]{{64}})*[{HOLE}]([0-9a-f]{{64}})*\z"
 _NODE = ["position", "start", "size", "digest"]
 _OUTER = "subtree bigint, subroot string, path array<string>"
 _PROVEN = "doc_id bigint, position bigint, leaf string, subroot string, proof array<string>, folded_root string"
@@ -53,8 +54,16 @@ def leaf_digest(columns: Sequence[str] = LEAF_COLUMNS) -> Column:
 
 
 def fold_proof(leaf: Column, proof: Column) -> Column:
-    """The root to which a proof leads from a leaf, for checking single rows without the rest of the corpus."""
-    return F.aggregate(proof, leaf, lambda node, step: F.sha2(F.replace(step, F.lit(HOLE), node), 256))
+    """The root to which a proof leads from a leaf, for checking single rows without the rest of the corpus.
+
+    It is null unless every step has exactly one hole between whole digests. A step without a hole would
+    lead to the same root from any leaf.
+    """
+
+    def climb(node: Column, step: Column) -> Column:
+        return F.when(step.rlike(_WELL_FORMED_STEP), F.sha2(F.replace(step, F.lit(HOLE), node), 256))
+
+    return F.aggregate(proof, leaf, climb)
 
 
 def _hash(text: str) -> str:
