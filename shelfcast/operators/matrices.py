@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions import arrays
@@ -34,12 +34,16 @@ def rows_by_date(columns: DataFrame, dates: Sequence[date]) -> DataFrame:
 
     Tiles of neighbouring series are transposed first, and each date's pieces are then strung together. So
     values travel in runs and without ids, and a large store is spread over tasks by tile and then by date.
+    A tile is turned before it is cut into dates, or every date's row would carry a copy of the whole tile.
     """
+
+    def on_date(day: Column, position: Column) -> Column:
+        return F.struct(day.alias("date"), F.transform("members", lambda sales: F.get(sales, position)).alias("sales"))
+
     tiles = columns.groupBy("store_id", F.expr(f"number div {_TILE_SERIES}").alias("tile"))
     tiles = tiles.agg(F.sort_array(F.collect_list(F.struct("number", "sales")))["sales"].alias("members"))
-    days = tiles.select("*", F.posexplode(arrays.date_array(dates)).alias("day", "date"))
-    piece = F.struct("tile", F.transform("members", lambda sales: F.get(sales, "day")).alias("sales"))
-    pieces = days.select("date", "store_id", piece.alias("piece")).groupBy("date", "store_id")
+    days = tiles.select("store_id", "tile", F.inline(F.transform(arrays.date_array(dates), on_date)))
+    pieces = days.select("date", "store_id", F.struct("tile", "sales").alias("piece")).groupBy("date", "store_id")
     return pieces.agg(F.flatten(F.sort_array(F.collect_list("piece"))["sales"]).alias("sales"))
 
 

@@ -1,5 +1,7 @@
 """Tables of dates by series give back exactly the history that went in."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,3 +50,9 @@ def test_too_many_columns_are_an_error(spark, awkward_dir):
         date_series_matrix(spark, awkward_dir, pairs=pairs)
     with pytest.raises(ValueError, match="too many"):
         top_series_columns(spark, awkward_dir, count=len(pairs))
+
+
+def test_a_dates_row_does_not_carry_the_whole_tile(spark, awkward_dir, capsys):
+    date_series_matrix(spark, awkward_dir).explain()
+    carried = re.findall(r"Generate .*, \[(.*?)\], false, \[", capsys.readouterr().out)
+    assert carried and not any("members" in columns for columns in carried)
