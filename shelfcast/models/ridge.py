@@ -1,18 +1,20 @@
 """Ridge regression whose penalty means the same whatever the units of features and label."""
 
+import pyarrow as pa
 from pyspark.ml import Estimator
-from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from shelfcast.models.moments import moments_of
 
 
 class RidgeRegression(Estimator):
     """Minimises the mean squared error plus ``penalty`` times the sum of each (weight * feature's deviation) ** 2.
 
-    The intercept is free, and a constant feature gets weight 0. Spark sums the normal equations over all rows.
+    The intercept is free, and a constant feature gets weight 0. Spark sums the moments of all rows once for
+    any number of penalties. MLlib solves for a few rows with those moments, which its ``summary`` then describes.
     """
 
     penalty = Param(Params._dummy(), "penalty", "the price of large standardised weights", TypeConverters.toFloat)
@@ -22,11 +24,12 @@ class RidgeRegression(Estimator):
         self._set(penalty=penalty)
 
     def _fit(self, dataset: DataFrame) -> LinearRegressionModel:
-        extremes = Summarizer.metrics("min", "max").summary(F.col("features"))
-        (lowest, highest), label_deviation = dataset.agg(extremes, F.stddev_pop("label")).first()
+        moments = moments_of(dataset)
+        rows = moments.equivalent_rows()
         # Rounding gives a constant such as 2.99 a tiny variance, which standardising would blow up.
-        varies = (lowest.toArray() != highest.toArray()).astype(float)
-        masked = ElementwiseProduct(scalingVec=varies, inputCol="features", outputCol="varying").transform(dataset)
+        features, labels = (rows * (moments.lowest != moments.highest))[:, :-1], rows[:, -1]
+        few = dataset.sparkSession.createDataFrame(pa.table({"features": list(features), "label": labels}))
         # MLlib divides its penalty by the label's deviation.
-        regression = LinearRegression(solver="normal", regParam=self.getOrDefault(self.penalty) * label_deviation)
-        return regression.fit(masked.select(F.col("varying").alias("features"), "label"))
+        price = self.getOrDefault(self.penalty) * float((labels - labels[0]).std())
+        regression = LinearRegression(solver="normal", regParam=price)
+        return regression.fit(few.coalesce(1).withColumn("features", array_to_vector("features")))

@@ -18,7 +18,7 @@ from shelfcast.operators.runs import RUN
 from shelfcast.operators.series import SERIES_DAY
 from shelfcast.plans.boosting import panel_and_holdout
 from shelfcast.plans.inputs import Inputs
-from shelfcast.sources.results import write_csv, write_reports, write_table
+from shelfcast.sources.results import stored_series, write_csv, write_reports, write_table
 from shelfcast.workspace import checkpointed, in_parallel, new_folder
 
 __all__ = ["tuned_linear_forecast", "train_regression_model"]
@@ -49,7 +49,7 @@ def tuned_linear_forecast(
     validator = RollingOriginValidator(learner, grid or [{}])
     out_dir = out_dir or new_folder(spark, "tuned_forecasts")
     inputs = Inputs(spark, data_dir)
-    series, horizon = checkpointed(inputs.packed_panel()), holdout(inputs.dates)
+    series, horizon = stored_series(inputs.packed_panel()), holdout(inputs.dates)
     search = partial(validator.rank, series, validation_folds(inputs.dates, folds=folds), f"{out_dir}/fold_scores")
     ranking, task = in_parallel(spark, [lambda: checkpointed(search()), partial(ForecastTask.of, series, horizon)])
     write_csv(ranking.orderBy("rank"), f"{out_dir}/tuning_results")

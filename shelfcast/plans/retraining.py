@@ -16,6 +16,7 @@ from shelfcast.operators.panel import build_packed_panel
 from shelfcast.operators.series import SERIES_DAY, overlay, pack, unpack
 from shelfcast.plans.inputs import Inputs
 from shelfcast.sources.catalog import open_table
+from shelfcast.sources.results import stored_series
 from shelfcast.workspace import checkpointed, in_parallel, new_folder
 
 __all__ = ["scheduled_retraining"]
@@ -88,7 +89,7 @@ def scheduled_retraining(
     if not inputs.dates:
         return trials.read()
 
-    series = checkpointed(_current_panel(inputs))
+    series = stored_series(_current_panel(inputs))
     last = _last_trial(spark, out_dir)
     serving, tried_until = last or (holdout(inputs.dates).cutoff, inputs.dates[-1])
     new = [day for day in distinct_dates(unpack(series)) if day > tried_until]
