@@ -59,9 +59,14 @@ def with_calendar(rows: DataFrame, calendar: DataFrame, stores: DataFrame) -> Da
 
     Rows of unknown dates and stores stay, with nulls.
     """
-    joined = with_state(rows.join(F.broadcast(calendar), "date", "left"), stores)
+    described = with_state_calendar(with_state(rows, stores), calendar)
+    return described.select(*rows.columns, *CALENDAR_ATTRIBUTES, "snap", "is_event")
+
+
+def with_state_calendar(rows: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Like ``with_calendar``, for rows that have their ``state_id``. They stay where they are, and in their order."""
     flags = [own_benefit_flag(calendar).alias("snap"), is_event().alias("is_event")]
-    return joined.select(*rows.columns, *CALENDAR_ATTRIBUTES, *flags)
+    return rows.join(F.broadcast(calendar), "date", "left").select(*rows.columns, *CALENDAR_ATTRIBUTES, *flags)
 
 
 def lookup_by_date(attributes: DataFrame) -> Callable[[Column, str], Column]:

@@ -15,13 +15,35 @@ MAX_BROADCAST_ROWS = 200_000
 ROW_BITS = 33
 
 
+def _has_at_most(rows: DataFrame, count: int) -> bool:
+    return rows.select().offset(count).isEmpty()
+
+
 def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Broadcast a narrow lookup table if a count shows that it is small.
 
     A larger one is joined by sort-merge, where adaptive execution splits the hot keys.
     """
-    small = lookup.select().offset(max_rows).isEmpty()
-    return F.broadcast(lookup) if small else lookup.hint("merge")
+    return F.broadcast(lookup) if _has_at_most(lookup, max_rows) else lookup.hint("merge")
+
+
+def sifted(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that match one of the ``keys``, and few others, by a broadcast Bloom filter of a bounded size."""
+    code = f"xxhash64({', '.join(keys.columns)})"
+    word = F.expr(f"pmod(shiftright({code}, 18), {MAX_BROADCAST_ROWS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({code}, {shift}) & 63))" for shift in (0, 6, 12)))
+    alike = keys.select([F.col(name).try_cast(rows.schema[name].dataType) for name in keys.columns])
+    sieve = alike.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
+def rows_of_keys(rows: DataFrame, keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """A semi join for tables with many rows per key. If the keys are too many to broadcast, only likely rows move."""
+    keys = keys.distinct()
+    if _has_at_most(keys, max_rows):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    return sifted(rows, keys).join(keys.hint("shuffle_hash"), keys.columns, "left_semi")
 
 
 def for_each(rows: DataFrame, **values: Sequence) -> DataFrame:

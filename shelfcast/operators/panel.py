@@ -14,12 +14,12 @@ from shelfcast.operators.calendar import (
     own_benefit_flag,
     with_calendar,
     with_state,
+    with_state_calendar,
 )
 from shelfcast.operators.features import COVARIATES
 from shelfcast.operators.horizons import Horizon
 from shelfcast.operators.prices import PRICE_COLUMNS, with_prices
-from shelfcast.operators.series import SERIES, SERIES_DAY, blank_days, pack, unpack
-from shelfcast.workspace import checkpointed
+from shelfcast.operators.series import SERIES, blank_days, in_ranges, pack, unpack
 
 PANEL_COLUMNS = ["item_id", "store_id", "sales", "date", *CALENDAR_ATTRIBUTES, "snap", "is_event", *PRICE_COLUMNS]
 
@@ -29,10 +29,13 @@ def unpack_panel(priced: DataFrame, calendar: DataFrame, stores: DataFrame) -> D
     return with_calendar(unpack(priced), calendar, stores).select(*PANEL_COLUMNS)
 
 
-def ordered_panel(priced: DataFrame, calendar: DataFrame, stores: DataFrame) -> DataFrame:
-    """The same rows in the order of store, item and date. Whole series are dealt to the ranges, not single days."""
-    ranges = checkpointed(priced).repartitionByRange(*SERIES)
-    return unpack_panel(ranges, calendar, stores).sortWithinPartitions(*SERIES_DAY)
+def ordered_panel(priced: DataFrame, calendar: DataFrame, stores: DataFrame, *leading: Column) -> DataFrame:
+    """The same rows in the order of any ``leading`` values of a series, then of store, item and date.
+
+    Whole series are dealt to the ranges and sorted, never single days.
+    """
+    days = unpack(in_ranges(with_state(priced, stores), *leading))
+    return with_state_calendar(days, calendar).select(*PANEL_COLUMNS)
 
 
 def build_panel(series: DataFrame, calendar: DataFrame, stores: DataFrame, prices: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ which tails, lags, forecasts and per-series statistics need no other. An array h
 per date, so its size follows the time span and not the size of the table.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -13,9 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions import arrays
+from shelfcast.sources.results import stored_series
 
 SERIES = ["store_id", "item_id"]
 SERIES_DAY = [*SERIES, "date"]
+# A range is worth a task from the first number of days on, and can be sorted in memory up to the second.
+_MIN_RANGE_DAYS, _MAX_RANGE_DAYS = 200_000, 1_000_000
 
 
 def pack(rows: DataFrame, columns: Sequence[str] = ("sales",), key: Sequence[str] = SERIES) -> DataFrame:
@@ -36,6 +40,20 @@ def unpack(series: DataFrame, position: str | None = None) -> DataFrame:
     return days.select(*[name for name in series.columns if name != "days"], "_day.*", *numbering)
 
 
+def in_ranges(series: DataFrame, *leading: Column) -> DataFrame:
+    """Deal packed series to ranges of a bounded size, in the order of any ``leading`` values and then of their ids.
+
+    ``series`` are computed once. They travel as an array per field, which compresses far better than whole days.
+    """
+    fields = series.schema["days"].dataType.elementType.names
+    stored = stored_series(series.withColumns({name: F.col("days")[name] for name in fields}).drop("days"))
+    n_days = stored.agg(F.sum(F.size("date"))).first()[0] or 1
+    cores = series.sparkSession.sparkContext.defaultParallelism
+    count = math.ceil(max(n_days / _MAX_RANGE_DAYS, min(n_days / _MIN_RANGE_DAYS, cores)))
+    ranges = stored.repartitionByRange(count, *leading, *SERIES).sortWithinPartitions(*leading, *SERIES)
+    return ranges.withColumn("days", F.arrays_zip(*fields)).select(series.columns)
+
+
 def day_blocks(rows: DataFrame, *aggregates: Column) -> DataFrame:
     """Per series and ``block`` of 64 days: ``n_rows``, ``zero_rows``, and the dates as ``day_bits`` and ``zero_bits``.
 

@@ -13,7 +13,7 @@ from posixpath import basename
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.frames import MAX_BROADCAST_ROWS, broadcast_if_small
+from shelfcast.operators.frames import MAX_BROADCAST_ROWS, rows_of_keys
 from shelfcast.operators.series import SERIES
 from shelfcast.sources.files import read_text, write_text
 from shelfcast.sources.results import finished_folder
@@ -73,8 +73,7 @@ def with_id_filters(rows: DataFrame, series: Sequence[Row]) -> DataFrame:
 
 def requested_rows(table: DataFrame, requests: DataFrame) -> DataFrame:
     """The rows of the series that ``requests`` names. Ids match exactly, and a null matches nothing."""
-    wanted = broadcast_if_small(requests.select(*SERIES).distinct())
-    return table.join(wanted, SERIES, "left_semi").select(table.columns)
+    return rows_of_keys(table, requests.select(*SERIES)).select(table.columns)
 
 
 def read_files(table: DataFrame, files: Sequence[str], series: Sequence[Row]) -> DataFrame:
