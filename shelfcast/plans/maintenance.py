@@ -4,6 +4,7 @@ The first run in an output folder seeds the table from the settled inputs. Every
 and becomes visible all at once, so a job can be stopped at any point and simply run again.
 """
 
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -13,9 +14,9 @@ from pyspark.sql import functions as F
 from shelfcast.operators import deliveries, reports, runs
 from shelfcast.operators.features import affected_lag_features, days_within_reach, lag_features
 from shelfcast.operators.frames import broadcast_if_small, latest_per_key
-from shelfcast.operators.panel import build_panel
-from shelfcast.operators.prices import PRICE_KEY
-from shelfcast.operators.series import SERIES, SERIES_DAY, overlay, pack
+from shelfcast.operators.panel import ordered_panel
+from shelfcast.operators.prices import PRICE_KEY, with_prices
+from shelfcast.operators.series import SERIES, SERIES_DAY, join_series, overlay, pack
 from shelfcast.plans.inputs import Inputs
 from shelfcast.plans.preparation import START_DATE
 from shelfcast.sources.catalog import open_table
@@ -99,6 +100,13 @@ def upsert_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return table.read().drop("line_no")
 
 
+def _upsert_panel(table: StoredTable, series: DataFrame, prices: DataFrame, inputs: Inputs) -> DataFrame:
+    """Store the panel rows of packed sales. Series take their places before they become days, so no day is shuffled."""
+    priced = with_prices(series, inputs.calendar, prices)
+    rows = ordered_panel(priced, inputs.calendar, inputs.stores, F.expr(table.partition))
+    return replace(table, presorted=True).upsert(rows)
+
+
 def refresh_panel_from_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, start_date: date = START_DATE
 ) -> DataFrame:
@@ -115,14 +123,18 @@ def refresh_panel_from_files(
         open_table(spark, out_dir, name)
         for name in ("merged_panel", "panel_updates", "line_quarantine", "applied_panel_files")
     )
+
+    def seed_panel() -> None:
+        if table.is_empty():
+            _upsert_panel(table, inputs.wide_series(start_date), inputs.prices, inputs)
+
     due, lines = _pending(inputs.table("csv_lines"), applied)
-    first_panel = build_panel(inputs.wide_series(start_date), inputs.calendar, inputs.stores, inputs.prices)
     sales_lines, price_lines, _ = in_parallel(
         spark,
         [
             partial(checkpointed, deliveries.parse_sales_lines(lines)),
             partial(checkpointed, deliveries.parse_price_lines(lines)),
-            partial(table.seed, first_panel),
+            seed_panel,
         ],
     )
 
@@ -135,13 +147,15 @@ def refresh_panel_from_files(
     series = overlay(pack(table.look_up(affected)), pack(winners.dropna(subset="date")))
     new_prices = winners.dropna(subset="wm_yr_wk").drop("date", "sales")
     prices = _latest_prices(requested_rows(inputs.prices, affected).unionByName(new_prices, allowMissingColumns=True))
-    rebuilt = checkpointed(build_panel(series, inputs.calendar, inputs.stores, prices))
 
     parsed = sales_lines.unionByName(price_lines, allowMissingColumns=True)
-    in_parallel(spark, [partial(table.upsert, rebuilt), partial(_quarantine_lines, quarantine, parsed)])
+    rebuilt, _ = in_parallel(
+        spark, [partial(_upsert_panel, table, series, prices, inputs), partial(_quarantine_lines, quarantine, parsed)]
+    )
     applied.upsert(due)
-    ever_affected = checkpointed(updates.read().select(*SERIES).distinct())
-    return table.look_up(ever_affected).select(*SERIES_DAY, "sales", "sell_price", "price_change_flag")
+    affected_earlier = checkpointed(join_series(updates.read().select(*SERIES).distinct(), affected, "left_anti"))
+    rows = rebuilt.unionByName(table.look_up(affected_earlier))
+    return rows.select(*SERIES_DAY, "sales", "sell_price", "price_change_flag")
 
 
 def refresh_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

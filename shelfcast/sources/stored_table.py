@@ -22,7 +22,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators.frames import broadcast_if_small
+from shelfcast.operators.frames import broadcast_if_small, rows_of_keys
 from shelfcast.operators.series import SERIES
 from shelfcast.sources.files import folder_bytes, list_names, read_text, write_text
 from shelfcast.sources.skipping import few_series, files_holding, record_key_ranges, with_id_filters
@@ -59,7 +59,10 @@ def _layers_to_keep(layers: list[_Layer]) -> int:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table at ``path``. ``partition`` is an integer SQL expression that is the same for all rows of a ``key``."""
+    """A table at ``path``. ``partition`` is an integer SQL expression that is the same for all rows of a ``key``.
+
+    With ``presorted``, upserted rows are written as they lie, so they should come in ranges of partition and series.
+    """
 
     spark: SparkSession
     path: str
@@ -67,6 +70,7 @@ class StoredTable:
     key: Sequence[str]
     partition: str
     indexed: bool = False
+    presorted: bool = False
 
     def read(self) -> DataFrame:
         """The table as of its last finished write. Later writes do not change the returned frame."""
@@ -80,13 +84,19 @@ class StoredTable:
 
     def look_up(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share a key with ``rows``."""
-        stored = self._read_series_of(rows) if self.indexed else self.read_partitions_of(rows)
-        return stored.join(broadcast_if_small(rows.select(*self.key)), list(self.key), "left_semi")
+        keys = rows.select(*self.key)
+        if self.indexed:
+            return rows_of_keys(self._read_series_of(rows), keys)
+        return self.read_partitions_of(rows).join(broadcast_if_small(keys), list(self.key), "left_semi")
+
+    def is_empty(self) -> bool:
+        """Whether no row was ever stored."""
+        return not self._manifest()[1]
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the only rows of their keys, and return them as stored."""
         version, partitions = self._manifest()
-        written = self._add_layers(version + 1, partitions, rows)
+        written = self._add_layers(version + 1, partitions, rows, self.presorted)
         kept = {part: layers[: _layers_to_keep(layers)] for part, layers in partitions.items()}
         if folded := [layers[len(kept[part]) :] for part, layers in partitions.items() if layers != kept[part]]:
             self._add_layers(version + 2, kept, self._newest(folded))
@@ -94,7 +104,7 @@ class StoredTable:
 
     def seed(self, rows: DataFrame) -> None:
         """Store the table's first content; does nothing once the table holds rows."""
-        if not self._manifest()[1]:
+        if self.is_empty():
             self.upsert(rows)
 
     def merge(self, updates: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -138,11 +148,15 @@ class StoredTable:
         last = max(readable, key=lambda manifest: manifest["version"])
         return last["version"], {int(part): list(map(_Layer._make, own)) for part, own in last["partitions"].items()}
 
-    def _add_layers(self, version: int, partitions: dict[int, list[_Layer]], rows: DataFrame) -> list[_Layer]:
+    def _add_layers(
+        self, version: int, partitions: dict[int, list[_Layer]], rows: DataFrame, presorted: bool = False
+    ) -> list[_Layer]:
         """Write ``rows``, put their layers on top of ``partitions``, and publish these as ``version``."""
         folder, written = f"version-{version}-{uuid.uuid4().hex[:8]}", []
         stamped = rows.withColumns({"version": F.lit(version).cast("bigint"), "part": F.expr(self.partition)})
-        if self.indexed:
+        if presorted:
+            dealt = stamped
+        elif self.indexed:
             dealt = stamped.repartitionByRange("part", *SERIES).sortWithinPartitions("part", *SERIES)
         else:
             dealt = stamped.hint("rebalance", "part")
@@ -180,6 +194,7 @@ class StoredTable:
             is_last = F.col("version") == F.max("version").over(Window.partitionBy(*self.key))
             changed = changes.withColumn("is_last", is_last).where("is_last").drop("is_last")
             first = scan([layers[0] for layers in layered])
-            unchanged = first.join(broadcast_if_small(changes.select(*self.key)), list(self.key), "left_anti")
+            keys = changes.select(*self.key).distinct() if self.indexed else changes.select(*self.key)
+            unchanged = first.join(broadcast_if_small(keys), list(self.key), "left_anti")
             rows = rows.unionByName(unchanged).unionByName(changed)
         return rows.drop("version")
