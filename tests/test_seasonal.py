@@ -1,6 +1,7 @@
 """The per-series trend and seasonality model."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -115,3 +116,15 @@ def test_stacked_fits_equal_separate_ones():
     assert set(fits) == set(range(len(days))) - {70, 71}
     for number, components in fits.items():
         np.testing.assert_allclose(components, fit_alone(days[number], sales[number], targets[number]), atol=1e-6)
+
+
+def test_a_large_batch_is_answered_in_slices(monkeypatch):
+    days = pa.array([list(range(count)) for count in (40, 1, 60, 0, 50)])
+    batch = days, days.cast(pa.list_(pa.float64())), days
+    (whole,) = seasonal.fit_in_slices(iter([batch]))
+    monkeypatch.setattr(seasonal, "_SLICE_SERIES", 2)
+    slices = list(seasonal.fit_in_slices(iter([batch])))
+    assert list(map(len, slices)) == [2, 2, 1]
+    trends = pa.concat_arrays(slices).field("trend")
+    assert trends.value_lengths().to_pylist() == [40, None, 60, None, 50]
+    np.testing.assert_allclose(trends.flatten(), whole.field("trend").flatten(), atol=1e-9)
