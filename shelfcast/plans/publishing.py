@@ -7,8 +7,7 @@ from shelfcast.operators.ledger import series_accounts
 from shelfcast.operators.panel import ordered_panel
 from shelfcast.operators.series import SERIES, join_series
 from shelfcast.plans.inputs import Inputs
-from shelfcast.sources.bucketed import SeriesTables, bucket_count
-from shelfcast.sources.files import folder_bytes
+from shelfcast.sources.bucketed import SeriesTables, bucket_count, working_bytes
 from shelfcast.sources.results import write_reports
 from shelfcast.sources.skipping import look_up, write_indexed
 from shelfcast.sources.tables import source_folder
@@ -27,13 +26,13 @@ def publish_series_tables(
 
     ``<out_dir>/series_tables`` then serves any job as its input folder, and spares it the shuffle of both
     tables. This session's SQL can read them as ``published_daily_sales`` and ``published_sell_prices``.
-    Without ``n_buckets``, their number follows the size of the sales.
+    Without ``n_buckets``, their number follows the rows of the larger table.
     """
     inputs = Inputs(spark, source_folder(spark, data_dir))
     published = SeriesTables.publish(
         f"{out_dir or new_folder(spark, 'published')}/series_tables",
         {name: (inputs.table(name).distinct(), time) for name, time in _TIME_COLUMNS.items()},
-        n_buckets or bucket_count(folder_bytes(spark, f"{inputs.data_dir}/daily_sales.parquet")),
+        n_buckets or bucket_count(max(working_bytes(inputs.table(name)) for name in _TIME_COLUMNS)),
         inputs.data_dir,
     )
     published.register()

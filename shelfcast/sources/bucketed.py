@@ -24,6 +24,7 @@ from shelfcast.workspace import in_parallel
 VIEW_PREFIX = "published_"
 _LAYOUT = "_layout.json"
 _BUCKET_BYTES = 64 << 20
+_FIELD_BYTES = 8
 _MIN_BUCKETS, _MAX_BUCKETS = 8, 65_536
 # Spark ends the name of a bucket's file with the bucket's number.
 _BUCKET_FILE = re.compile(r"part-.*_(\d+)\.c\d+\..*")
@@ -34,6 +35,11 @@ def bucket_count(n_bytes: int) -> int:
     return min(max(1 << (n_bytes // _BUCKET_BYTES).bit_length(), _MIN_BUCKETS), _MAX_BUCKETS)
 
 
+def working_bytes(rows: DataFrame) -> int:
+    """About what a table takes in a shuffle. Its files are no guide, since they may hold a row in a byte or two."""
+    return rows.count() * len(rows.columns) * _FIELD_BYTES
+
+
 def _write_buckets(rows: DataFrame, time_column: str, n_buckets: int, path: str) -> None:
     """One sorted file per bucket. Spark writes buckets only to a named table, whose name is dropped again."""
     spark, name = rows.sparkSession, f"draft_{uuid.uuid4().hex}"

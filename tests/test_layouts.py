@@ -120,3 +120,10 @@ def test_counts_taken_during_a_write_equal_a_scan_and_only_keys_are_read_back(sp
     _, missing_values, checks = write_and_check(rows.repartitionByRange(3, "date"), write_and_hide_values)
     assert_same_rows(missing_values, null_counts(rows))
     assert_same_rows(checks.summary(), quality_summary(rows))
+
+
+def test_buckets_follow_the_rows_however_well_the_files_compress(spark, awkward_dir, out_dir, monkeypatch):
+    monkeypatch.setattr("shelfcast.sources.bucketed._BUCKET_BYTES", 40_000)
+    publish_series_tables(spark, awkward_dir, out_dir)
+    n_buckets = SeriesTables.find(spark, f"{out_dir}/series_tables").n_buckets
+    assert n_buckets > 8 and read_table(spark, awkward_dir, "daily_sales").count() / n_buckets <= 1000
