@@ -1,14 +1,16 @@
 """Recorded values that do not reflect demand: empty shelves, bulk orders and mistyped prices."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions import arrays
 from shelfcast.functions.numbers import TOLERANCE, finite
+from shelfcast.operators.features import with_positions
 from shelfcast.operators.segments import with_moments
-from shelfcast.operators.series import SERIES, SERIES_DAY, days_between, unpack
+from shelfcast.operators.series import SERIES, SERIES_DAY, days_between
 
 # No promotion or price rise moves a price this many times away from its usual level.
 PRICE_FACTOR = 4.0
@@ -60,12 +62,29 @@ def spikes(series: DataFrame, deviations: float, window: int = 28, min_values: i
 
     Unknown sales are skipped, and a day is judged once its window has ``min_values`` known ones. The
     deviation is taken as at least 1, or a slow seller's every sale would be a spike.
+
+    Windows are slices of the packed series, so no task sorts or holds the days of more than one.
     """
-    before = Window.partitionBy(*SERIES).orderBy("date").rowsBetween(-window, -1)
-    statistics = {"n_recent": F.count, "recent_mean": F.avg, "recent_std": F.stddev_samp}
-    recent = [statistic("sales").over(before).alias(name) for name, statistic in statistics.items()]
+
+    def total(term: Callable[[Column], Column]) -> Column:
+        return F.aggregate("recent", F.lit(0.0), lambda so_far, sales: so_far + term(sales))
+
+    def statistics(mean: Column) -> Column:
+        squares, count = total(lambda sales: (sales - mean) * (sales - mean)), F.size("recent").cast("bigint")
+        deviation = F.sqrt(F.try_divide(squares, count - 1))
+        return F.struct(count.alias("n_recent"), mean.alias("recent_mean"), deviation.alias("recent_std"))
+
+    length = F.least("position", F.lit(window))
+    recent = F.slice("sales_path", F.col("position") - length + 1, length)
+    # The one-row generators keep later filters from being pushed down with these expressions inlined.
+    days = with_positions(series).select(*SERIES_DAY, "sales", F.explode(F.array(recent)).alias("recent"))
+    if deviations >= 0:
+        days = days.where(F.col("sales") > F.array_min("recent") + deviations)
+    mean = F.try_divide(total(lambda sales: sales), F.size("recent"))
+    known = days.withColumn("recent", F.array_compact("recent"))
+    measured = known.select(*SERIES_DAY, "sales", F.inline(F.transform(F.array(mean), statistics)))
     z_score = (F.col("sales") - F.col("recent_mean")) / F.greatest("recent_std", F.lit(1.0))
-    scored = unpack(series).select(*SERIES_DAY, "sales", *recent).withColumn("z_score", z_score)
+    scored = measured.withColumn("z_score", z_score)
     return scored.where((F.col("n_recent") >= min_values) & (F.col("z_score") > deviations + TOLERANCE))
 
 

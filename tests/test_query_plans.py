@@ -87,3 +87,7 @@ def test_feature_code_stays_small_enough_for_the_jvm_to_compile(spark, small_dir
 def test_only_a_lookup_counted_as_small_is_broadcast(spark, plan_of, lookup_rows, join):
     lookup = broadcast_if_small(spark.range(lookup_rows).withColumn("found", F.lit(True)), max_rows=10)
     assert join in plan_of(spark.range(100).join(lookup, "id", "left"))
+
+
+def test_spikes_are_found_without_sorting_the_days(spark, awkward_dir, plan_of):
+    assert not re.search(r"- (Sort|Window) ", plan_of(JOBS["sales_spikes"](spark, awkward_dir)))
