@@ -48,6 +48,11 @@ def mean(units: Column) -> Column:
     return F.try_divide(total(units), count_known(units))
 
 
+def positions(values: Column) -> Column:
+    """The zero-based positions of all elements."""
+    return F.when(F.size(values) > 0, F.sequence(F.lit(0), F.size(values) - 1)).otherwise(F.array())
+
+
 def positions_where(values: Column, condition: Callable[[Column], Column]) -> Column:
     """The zero-based positions of the elements that meet a condition."""
     return F.array_compact(F.transform(values, lambda value, position: F.when(condition(value), position)))

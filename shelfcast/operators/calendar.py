@@ -6,10 +6,12 @@ The calendar has one row per date, 36,525 for a century, so it is always safe to
 import json
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions import arrays
 from shelfcast.operators.frames import broadcast_if_small, grid
 
 CALENDAR_ATTRIBUTES = [
@@ -69,19 +71,56 @@ def with_state_calendar(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(calendar), "date", "left").select(*rows.columns, *CALENDAR_ATTRIBUTES, *flags)
 
 
-def lookup_by_date(attributes: DataFrame) -> Callable[[Column, str], Column]:
-    """A function from a date and a column name to the value of one of a calendar's numeric ``attributes``.
+class DateLookup:
+    """A calendar's numeric ``attributes`` for the dates of packed series.
 
-    No join reaches into packed series, so each column becomes a literal array indexed by day.
+    No join reaches into packed series, so each column becomes a literal array indexed by day. Its first
+    and last entries stand for all dates before and after the calendar.
     """
-    by_date = {row["date"]: row for row in attributes.collect()}
-    first, last = (extreme(by_date, default=date(1970, 1, 1)) for extreme in (min, max))
-    span = [by_date.get(first + timedelta(offset)) for offset in range((last - first).days + 1)]
-    columns = {
-        name: F.from_json(F.lit(json.dumps([row and row[name] for row in span])), f"array<{kind}>")
-        for name, kind in attributes.drop("date").dtypes
-    }
-    return lambda day, name: F.get(columns[name], F.datediff(day, F.lit(first)))
+
+    def __init__(self, attributes: DataFrame) -> None:
+        by_date = {row["date"]: row for row in attributes.collect()}
+        self._first, self._last = (extreme(by_date, default=date(1970, 1, 1)) for extreme in (min, max))
+        span = (by_date.get(self._first + timedelta(offset)) for offset in range((self._last - self._first).days + 1))
+        self._rows, self._kinds = [None, *span, None], dict(attributes.dtypes)
+
+    def on(self, day: Column, name: str) -> Column:
+        """The value on one date."""
+        return F.get(self._column(name), self._index(day))
+
+    def stretches(self, dates: Column) -> Column:
+        """Cut an array of dates at its gaps, giving each stretch's ``start`` in the calendar and its ``length``."""
+
+        def cut(dates: Column) -> Column:
+            def begins(position: Column) -> Column:
+                day = F.get(dates, position)
+                follows = F.datediff(day, F.get(dates, position - 1)).eqNullSafe(1)
+                return ~follows | (day <= F.lit(self._first)) | (day > F.lit(self._last))
+
+            def between(starts: Column) -> Column:
+                def stretch(position: Column, number: Column) -> Column:
+                    start = F.least(F.greatest(self._index(F.get(dates, position)), F.lit(0)), F.lit(beyond))
+                    end = F.coalesce(F.get(starts, number + 1), F.size(dates))
+                    return F.struct(start.alias("start"), (end - position).alias("length"))
+
+                return F.transform(starts, stretch)
+
+            return arrays.let(F.filter(arrays.positions(dates), begins), between)
+
+        beyond = len(self._rows) - 1
+        return arrays.let(dates, cut)
+
+    def along(self, stretches: Column, name: str, default: int | None = None) -> Column:
+        """The value on each day of the ``stretches``, or ``default`` without one. A stretch is copied in one piece."""
+        values = self._column(name, default)
+        return F.flatten(F.transform(stretches, lambda own: F.slice(values, own["start"] + 1, own["length"])))
+
+    def _column(self, name: str, default: int | None = None) -> Column:
+        values = [default if row is None or row[name] is None else row[name] for row in self._rows]
+        return F.from_json(F.lit(json.dumps(values)), f"array<{self._kinds[name]}>")
+
+    def _index(self, day: Column) -> Column:
+        return F.datediff(day, F.date_sub(F.lit(self._first), 1))
 
 
 def stores_without_benefit_flag(rows: DataFrame, calendar: DataFrame, stores: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from shelfcast.functions import arrays
 from shelfcast.operators.calendar import (
     CALENDAR_ATTRIBUTES,
+    DateLookup,
     benefit_columns,
     is_event,
-    lookup_by_date,
     own_benefit_flag,
     with_calendar,
     with_state,
@@ -19,7 +19,7 @@ from shelfcast.operators.calendar import (
 from shelfcast.operators.features import COVARIATES
 from shelfcast.operators.horizons import Horizon
 from shelfcast.operators.prices import PRICE_COLUMNS, with_prices
-from shelfcast.operators.series import SERIES, blank_days, in_ranges, pack, unpack
+from shelfcast.operators.series import SERIES, blank_days, in_ranges, pack, unpack, with_days
 
 PANEL_COLUMNS = ["item_id", "store_id", "sales", "date", *CALENDAR_ATTRIBUTES, "snap", "is_event", *PRICE_COLUMNS]
 
@@ -52,24 +52,21 @@ def pack_panel(panel: DataFrame) -> DataFrame:
 def build_packed_panel(series: DataFrame, calendar: DataFrame, stores: DataFrame, prices: DataFrame) -> DataFrame:
     """The same as ``pack_panel(build_panel(...))``, made without unpacking the series."""
     numbers = ["wday", "month", is_event().cast("int").alias("is_event"), *benefit_columns(calendar).values()]
-    on_date = lookup_by_date(calendar.select("date", *numbers))
-
-    def describe(day: Column) -> Column:
-        read = partial(on_date, day["date"])
-        fields = {
-            "date": day["date"],
-            "sales": day["sales"],
-            "wday": read("wday"),
-            "month": read("month"),
-            "is_event": F.coalesce(read("is_event"), F.lit(0)),
-            "snap": own_benefit_flag(calendar, read),
-            "sell_price": day["sell_price"],
-            "price_change_flag": day["price_change_flag"].cast("int"),
-        }
-        return F.struct(*[value.alias(name) for name, value in fields.items()])
-
+    lookup = DateLookup(calendar.select("date", *numbers))
+    read = partial(lookup.along, F.col("stretches"))
+    fields = {
+        "date": F.col("days.date"),
+        "sales": F.col("days.sales"),
+        "wday": read("wday"),
+        "month": read("month"),
+        "is_event": read("is_event", default=0),
+        "snap": F.coalesce(own_benefit_flag(calendar, read), F.array()),
+        "sell_price": F.col("days.sell_price"),
+        "price_change_flag": F.col("days.price_change_flag").cast("array<int>"),
+    }
     located = with_state(with_prices(series, calendar, prices), stores)
-    return located.select(*SERIES, F.transform("days", describe).alias("days"))
+    cut = located.withColumn("stretches", lookup.stretches(F.col("days.date")))
+    return with_days(cut, fields).select(*SERIES, "days")
 
 
 def with_planned_days(

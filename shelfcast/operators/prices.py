@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from shelfcast.functions import arrays
 from shelfcast.functions.numbers import finite
 from shelfcast.operators.anomalies import with_price_check
-from shelfcast.operators.calendar import lookup_by_date
-from shelfcast.operators.series import SERIES, days_before, join_series, pack, unpack
+from shelfcast.operators.calendar import DateLookup
+from shelfcast.operators.series import SERIES, day_fields, days_before, join_series, pack, unpack, with_days
 
 PRICE_KEY = [*SERIES, "wm_yr_wk"]
 PRICE_COLUMNS = ["sell_price", "price_change_flag"]
@@ -18,32 +18,46 @@ def with_prices(series: DataFrame, calendar: DataFrame, prices: DataFrame) -> Da
 
     A day without a price for its week takes that of the series' nearest earlier priced day, else of
     its nearest later one. Prices never cross series. Each series meets its weeks as one map, so the
-    days are neither shuffled by week nor sorted for a window.
+    days are neither shuffled by week nor sorted for a window. Prices are found and filled week by week,
+    and each is then repeated over all days up to the next change.
     """
     known = prices.where(F.isnotnull("sell_price") & ~F.isnan("sell_price"))
     by_week = F.map_from_entries(F.collect_set(F.struct("wm_yr_wk", "sell_price")))
     joined = join_series(series, known.groupBy(*SERIES).agg(by_week.alias("price_by_week")), "left")
-    on_date = lookup_by_date(calendar.select("date", "wm_yr_wk"))
+    weeks = DateLookup(calendar.select("date", "wm_yr_wk"))
 
-    def listed(weeks: Column) -> Column:
-        """The price on a series' first day in each week; the fill spreads it over the others."""
+    def week_starts(dates: Column) -> Column:
+        def week(position: Column) -> Column:
+            return weeks.on(F.get(dates, position), "wm_yr_wk")
 
-        def on_first_day(week: Column, position: Column) -> Column:
-            return F.when(~week.eqNullSafe(F.get(weeks, position - 1)), F.try_element_at("price_by_week", week))
+        return F.filter(arrays.positions(dates), lambda position: ~week(position).eqNullSafe(week(position - 1)))
 
-        return F.transform(weeks, on_first_day)
+    def listed(position: Column) -> Column:
+        return F.try_element_at("price_by_week", weeks.on(F.get("days", position)["date"], "wm_yr_wk"))
 
-    def attach(filled: Column) -> Column:
-        def priced(day: Column, position: Column) -> Column:
-            price = F.get(filled, position)
-            changed = F.coalesce(price != F.get(filled, position - 1), F.lit(False))
-            return day.withField("sell_price", price).withField("price_change_flag", changed)
+    def changes(filled: Column) -> Column:
+        def if_new(price: Column, week: Column) -> Column:
+            change = F.struct(F.get("week_starts", week).alias("start"), price.alias("price"))
+            return F.when(~price.eqNullSafe(F.get(filled, week - 1)), change)
 
-        return F.transform("days", priced)
+        return F.array_compact(F.transform(filled, if_new))
 
-    weeks = F.transform("days", lambda day: on_date(day["date"], "wm_yr_wk"))
-    days = arrays.let(arrays.fill_gaps(arrays.let(weeks, listed)), attach)
-    return joined.withColumn("days", days).drop("price_by_week")
+    def length(change: Column, number: Column) -> Column:
+        return F.coalesce(F.get("price_changes", number + 1)["start"], F.size("days")) - change["start"]
+
+    def held(change: Column, number: Column) -> Column:
+        return F.array_repeat(change["price"], length(change, number))
+
+    def flagged(change: Column, number: Column) -> Column:
+        return F.concat(F.array(number > 0), F.array_repeat(F.lit(False), length(change, number) - 1))
+
+    weekly = joined.withColumn("week_starts", arrays.let(F.col("days.date"), week_starts))
+    filled = arrays.fill_gaps(F.transform("week_starts", listed))
+    by_change = weekly.withColumn("price_changes", arrays.let(filled, changes))
+    price, flag = (F.flatten(F.transform("price_changes", spread)) for spread in (held, flagged))
+    flag = F.when(F.size("price_changes") > 0, flag).otherwise(F.array_repeat(F.lit(False), F.size("days")))
+    priced = with_days(by_change, day_fields(series) | dict(zip(PRICE_COLUMNS, (price, flag))))
+    return priced.drop("price_by_week", "week_starts", "price_changes")
 
 
 def with_price_as_of(rows: DataFrame, prices: DataFrame, calendar: DataFrame, day: str) -> DataFrame:

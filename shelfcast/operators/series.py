@@ -7,7 +7,7 @@ per date, so its size follows the time span and not the size of the table.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,6 +40,21 @@ def unpack(series: DataFrame, position: str | None = None) -> DataFrame:
     return days.select(*[name for name in series.columns if name != "days"], "_day.*", *numbering)
 
 
+def with_days(series: DataFrame, fields: Mapping[str, Column]) -> DataFrame:
+    """Replace ``days`` by entries of the given ``fields``, each an array by day. A shorter one ends in nulls.
+
+    Filters cannot cross the one-row generator, so the days are made once however often a later step reads them.
+    """
+    days = F.arrays_zip(*(values.alias(name) for name, values in fields.items()))
+    once = F.inline(F.array(F.struct(F.col("_days").alias("days"))))
+    return series.withColumn("_days", days).select(*(once if name == "days" else name for name in series.columns))
+
+
+def day_fields(series: DataFrame) -> dict[str, Column]:
+    """Each field of ``days`` as an array of its own."""
+    return {name: F.col("days")[name] for name in series.schema["days"].dataType.elementType.names}
+
+
 def in_ranges(series: DataFrame, *leading: Column) -> DataFrame:
     """Deal packed series to ranges of a bounded size, in the order of any ``leading`` values and then of their ids.
 
@@ -142,7 +157,7 @@ def days_between(first: Column | date | None, last: Column | date | None) -> Col
 
 def count_rows_before(series: DataFrame, cutoff: date | None) -> int:
     """The number of days that packed series have before ``cutoff``."""
-    return series.agg(F.sum(F.size(days_before(cutoff)))).first()[0] or 0
+    return series.agg(F.sum(F.size(F.filter("days.date", lambda day: day < F.lit(cutoff))))).first()[0] or 0
 
 
 def series_tail(series: DataFrame, count: int) -> DataFrame:
