@@ -40,7 +40,9 @@ def _of_batch(batch: pa.RecordBatch) -> tuple:
     return len(rows), mean, centred.T @ centred, rows.min(axis=0), rows.max(axis=0)
 
 
-def _merge(first: tuple, second: tuple) -> tuple:
+def _merge(first: tuple | None, second: tuple | None) -> tuple | None:
+    if first is None or second is None:
+        return first or second
     one, other = Moments(*first), Moments(*second)
     n_rows, shift = one.n_rows + other.n_rows, other.mean - one.mean
     scatter = one.scatter + other.scatter + np.outer(shift, shift) * (one.n_rows * other.n_rows / n_rows)
@@ -73,5 +75,6 @@ def moments_of(examples: DataFrame) -> Moments:
             features = _arrays.get(examples, vector_to_array("features"))
             numbers = examples.select(features.alias("features"), F.col("label").cast("double"))
             partials = numbers.mapInArrow(_of_task, "moments BINARY").rdd.map(lambda row: pickle.loads(row.moments))
-            _known[examples] = Moments(*partials.treeReduce(_merge, merge_depth(partials)))
+            total = partials.treeAggregate(None, _merge, _merge, merge_depth(partials))
+            _known[examples] = Moments(*total) if total else Moments(0, *np.empty((4, 0)))
         return _known[examples]

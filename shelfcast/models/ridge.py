@@ -25,6 +25,8 @@ class RidgeRegression(Estimator):
 
     def _fit(self, dataset: DataFrame) -> LinearRegressionModel:
         moments = moments_of(dataset)
+        if not moments.n_rows:
+            raise ValueError("There are no rows to learn from.")
         rows = moments.equivalent_rows()
         # Rounding gives a constant such as 2.99 a tiny variance, which standardising would blow up.
         features, labels = (rows * (moments.lowest != moments.highest))[:, :-1], rows[:, -1]
