@@ -13,7 +13,7 @@ from shelfcast.models.trees import TreeParams
 from shelfcast.operators import reports
 from shelfcast.operators.horizons import Horizon, at_origins, distinct_dates, holdout
 from shelfcast.operators.panel import build_packed_panel
-from shelfcast.operators.series import SERIES_DAY, overlay, pack, unpack
+from shelfcast.operators.series import SERIES_DAY, overlay, pack, side_by_side, unpack
 from shelfcast.plans.inputs import Inputs
 from shelfcast.sources.catalog import open_table
 from shelfcast.sources.results import stored_series
@@ -47,7 +47,7 @@ def _current_panel(inputs: Inputs) -> DataFrame:
     A report dated after its own arrival is a typing error and must not set off a trial.
     """
     arrived = reports.winners(inputs.checked_reports().where(F.col("date") <= F.to_date("received_at")))
-    merged = overlay(inputs.series(), pack(arrived))
+    merged = overlay(pack(side_by_side(inputs.sales)), pack(arrived))
     return build_packed_panel(merged, inputs.calendar, inputs.stores, inputs.prices)
 
 
